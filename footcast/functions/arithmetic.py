@@ -37,11 +37,6 @@ def correlation(x: Column | str, y: Column | str) -> Column:
     return F.when(varies(x) & varies(y), coefficient)
 
 
-def or_zero(value: Column | str) -> Column:
-    """The value, or 0 where it is null."""
-    return F.coalesce(value, F.lit(0))
-
-
 def uniform(seed: int, purpose: str, *ids: Column | str) -> Column:
     """A number in [0, 1) that depends only on the seed, the purpose and the ids.
 

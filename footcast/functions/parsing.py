@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from footcast.functions.dates import ISO_DATE
-from footcast.schemas import BOOLEAN, DATE, DOUBLE, INT, LOCAL_TIME, LONG, STRING
+from footcast.schemas import BOOLEAN, DATE, DOUBLE, INT, LOCAL_TIME, LONG, STRING, schema_of
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -35,6 +35,10 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def _texts(names: Sequence[str]) -> StructType:
+    return schema_of(**dict.fromkeys(names, STRING))
+
+
 def is_json_object(text: Column) -> Column:
     """Whether the text is exactly one standard JSON object.
 
@@ -43,20 +47,30 @@ def is_json_object(text: Column) -> Column:
     hash of the text, which the text cannot contain and so cannot imitate.
     """
     marker = F.sha2(text, 256)
-    framed = F.concat(F.lit("["), text, F.lit(',{"end":"'), marker, F.lit('"}]'))
-    parsed = F.from_json(framed, "array<struct<end:string>>", _STANDARD_JSON)
-    reaches_end = F.get(parsed, 1)["end"].eqNullSafe(marker)
-    return text.isNotNull() & text.rlike(r"\A\s*\{") & reaches_end
+    framed = F.concat(F.lit("["), text, F.lit(',{"_end":"'), marker, F.lit('"}]'))
+    elements = F.from_json(framed, ArrayType(_texts(["_end"])), _STANDARD_JSON)
+    reaches_end = F.get(elements, 1)["_end"] == marker
+    return F.coalesce(text.rlike(r"\A\s*\{") & reaches_end, F.lit(False))
+
 
+def json_strings(text: Column, names: Sequence[str]) -> Column:
+    """A struct of a JSON object's named members, each null unless it is a JSON string.
 
-def json_members(text: Column, names: Sequence[str]) -> Column:
-    """A struct of the named top-level members, as variants that remember their JSON type."""
-    return F.from_json(text, ", ".join(f"{name} variant" for name in names), _STANDARD_JSON)
+    ``from_json`` reads ``5`` and ``"5"`` as the same text. So a copy is parsed as well, with a
+    space after every quote; there names and strings, and nothing else, start with a space.
+    """
+    spaced = F.replace(text, F.lit('"'), F.lit('" '))
+    readings = F.struct(
+        F.from_json(text, _texts(names)).alias("plain"),
+        F.from_json(spaced, _texts([f" {name}" for name in names])).alias("spaced"),
+    )
 
+    def strings_of(read: Column) -> Column:
+        is_string = {name: read["spaced"][f" {name}"].startswith(" ") for name in names}
+        return F.struct(*[F.when(is_string[n], read["plain"][n]).alias(n) for n in names])
 
-def json_string(member: Column) -> Column:
-    """The decoded text of a member that is a JSON string; null for any other type."""
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+    # Passing the readings through a lambda evaluates them once rather than once per member.
+    return F.transform(F.array(readings), strings_of)[0]
 
 
 def _unquoted(field: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footcast.columns import SERIES
 from footcast.functions.dates import REPORTING_SPAN, DateSpan
+from footcast.functions.nulls import present
 
 _MAX_ITERATIONS = 500
 _TOLERANCE = 1e-6
@@ -19,7 +20,7 @@ def seasonal_profiles(
     """Each sufficiently visited landmark's ``profile``, its shares by month, and its peak month."""
     month = F.month("visit_timestamp")
     return (
-        visits.dropna(subset=SERIES)
+        visits.where(present(*SERIES))
         .where(span.holds("visit_timestamp"))
         .groupBy(*SERIES)
         .agg(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footcast.columns import CATEGORICAL_INPUTS, NUMERIC_INPUTS, SERIES_WEEK
-from footcast.functions.arithmetic import or_zero
+from footcast.functions.nulls import or_zero, present
 from footcast.operators.holdout import TimeSplit
 from footcast.operators.joins import lookup
 from footcast.operators.ordering import with_row_number
@@ -45,7 +45,7 @@ def indicator_encoding(split: TimeSplit, inputs: ModelInputs = ModelInputs()) ->
 
     def categories(rows: DataFrame) -> DataFrame:
         values = F.posexplode(F.array(*inputs.categorical)).alias("position", "value")
-        return rows.select(*SERIES_WEEK, values).dropna(subset=["value"])
+        return rows.select(*SERIES_WEEK, values).where(present("value"))
 
     def name_at(names: Sequence[str]) -> Column:
         return F.lit(list(names))[F.col("position")]

@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from footcast.columns import CITY_DAY, SERIES
-from footcast.functions.arithmetic import or_zero
 from footcast.functions.dates import REPORTING_SPAN, DateSpan, by_month, is_weekend
+from footcast.functions.nulls import or_zero
 from footcast.operators.demand_score import TRAVEL_SEASONS, city_day_conditions
-from footcast.operators.joins import lookup
 from footcast.operators.reports import visits_per_day
 from footcast.schemas import DOUBLE, LONG, STRING, schema_of
 from footcast.sources.storage import materialize
@@ -169,5 +168,6 @@ def fit_demand_factors(
     for factor, names in FACTORS.items():
         levels = [(factor, name) for name in names if (factor, name) in cells]
         norm = next((multipliers[level] for level in levels if multipliers[level]), 1.0)
-        rows += [(*level, cells[level], observed[level], multipliers[level] / norm) for level in levels]
+        for level in levels:
+            rows.append((*level, cells[level], observed[level], multipliers[level] / norm))
     return small_table(visits.sparkSession, rows, _RESULT)

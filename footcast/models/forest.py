@@ -43,7 +43,7 @@ class ForestSettings:
     inputs_per_split: str = "onethird"
 
 
-# Within about 1% of the full forest's error, for jobs that train only in order to do something else.
+# Within about 1% of the full forest's error, for jobs in which training is only one step.
 COMPACT_FOREST = ForestSettings(trees=24)
 
 
@@ -85,7 +85,7 @@ class ForestEncoder:
             F.count("*"), fill_values(inputs.numeric), growth, F.min(TARGET), F.max(TARGET)
         )
         store_means = partial(_write_means, means, means_path)
-        (rows, fills, overall, lowest, highest), _ = concurrently(spark, [totals.first, store_means])
+        rows, fills, overall, lowest, highest = concurrently(spark, [totals.first, store_means])[0]
         if not rows:
             raise ValueError("there are no rows to train on")
         return cls(inputs, means_path, fills.asDict(), overall, (lowest, highest), rows)
@@ -122,7 +122,8 @@ class ForestEncoder:
         partitions = max(_MIN_PARTITIONS, math.ceil(self.train_rows / _ROWS_PER_PARTITION))
         return (
             self.encode(train)
-            .select(*SERIES_WEEK, "_inputs", "_level", F.try_divide(TARGET, "_level").alias("_growth"))
+            .withColumn("_growth", F.col(TARGET) / F.col("_level"))
+            .select(*SERIES_WEEK, "_inputs", "_level", "_growth")
             .repartition(partitions, *SERIES_WEEK)
             .sortWithinPartitions(*SERIES_WEEK)
         )
@@ -161,6 +162,6 @@ class DemandForest:
     def predict(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
         """Add the forecast of next week's visits, which depends on the row's inputs alone."""
         lowest, highest = map(F.lit, self.encoder.target_range)
-        visits = F.col("_level") * F.col("_predicted_growth")
+        visits = F.least(F.greatest(F.col("_level") * F.col("_predicted_growth"), lowest), highest)
         scored = self.trees.transform(self.encoder.encode(rows))
-        return scored.select(*rows.columns, F.least(F.greatest(visits, lowest), highest).alias(name))
+        return scored.select(*rows.columns, visits.alias(name))

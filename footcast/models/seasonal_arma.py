@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footcast.columns import COUNT, SERIES, TARGET, WEEK
-from footcast.functions.arithmetic import or_zero
+from footcast.functions.nulls import or_zero
 from footcast.models import arma_fit
 from footcast.operators.holdout import TimeSplit
 from footcast.operators.weekly import series_window

@@ -36,7 +36,7 @@ class _Score(NamedTuple):
     mae: float
 
 
-def _validate(fold: TimeSplit, candidates: Sequence[ForestSettings]) -> dict[ForestSettings, _Score]:
+def _validate(fold: TimeSplit, candidates: list[ForestSettings]) -> dict[ForestSettings, _Score]:
     """Score every candidate on one fold. They share the fold's encoding."""
     encoder = ForestEncoder.fit(fold.train)
 

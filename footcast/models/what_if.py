@@ -13,14 +13,17 @@ from footcast.session import shuffle_partitions
 Variant = dict[str, Column]
 
 
-def _score_variants(forest: DemandForest, rows: DataFrame, variants: dict[str, Variant]) -> DataFrame:
+def _score_variants(
+    forest: DemandForest, rows: DataFrame, variants: dict[str, Variant]
+) -> DataFrame:
     """One row per row and ``variant``, with its prediction and the ``unaltered`` one."""
     altered: dict[str, Column] = {}
     for variant, changes in variants.items():
         for column, value in changes.items():
             so_far = altered.get(column, F.col(column))
             altered[column] = F.when(F.col("variant") == variant, value).otherwise(so_far)
-    copies = forest.predict(rows, "unaltered").withColumn("variant", F.explode(F.lit(list(variants))))
+    scored = forest.predict(rows, "unaltered")
+    copies = scored.withColumn("variant", F.explode(F.lit(list(variants))))
     return forest.predict(copies.withColumns(altered))
 
 

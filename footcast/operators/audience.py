@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from footcast.columns import SERIES
 from footcast.functions.dates import REPORTING_SPAN, DateSpan, month_number, month_start
+from footcast.functions.nulls import present
 from footcast.operators.joins import lookup
 from footcast.operators.ordering import order_statistics
 from footcast.operators.records import distinct_visits
+from footcast.sources.storage import materialize
 
 
 def flag_repeat_visits(visits: DataFrame) -> DataFrame:
@@ -22,7 +24,7 @@ def flag_repeat_visits(visits: DataFrame) -> DataFrame:
     """
     order = F.struct(F.isnull("visit_timestamp"), "visit_timestamp", "visit_id")
     first_visits = (
-        visits.dropna(subset=["user_id"])
+        visits.where(present("user_id"))
         .groupBy("user_id")
         .agg(F.min(order)["visit_id"].alias("visit_id"))
         .select("visit_id", F.lit(True).alias("_first"))
@@ -36,7 +38,7 @@ def flag_repeat_visits(visits: DataFrame) -> DataFrame:
 
 
 def cohort_retention(visits: DataFrame, span: DateSpan = REPORTING_SPAN) -> DataFrame:
-    """The share of users active in each later month, by the month and source of their first visit."""
+    """The share of users active in each later month, by their first visit's month and source."""
     user_months = (
         visits.where(span.holds("visit_timestamp") & F.isnotnull("user_id"))
         .groupBy("user_id", month_number("visit_timestamp").alias("month"))
@@ -61,35 +63,38 @@ def segment_profile(visits: DataFrame, catalogue: DataFrame) -> DataFrame:
     ``avg_stay_ratio`` compares the time on site with the catalogue's typical visit. The median is
     exact.
     """
-    measured = ("user_id", "user_segment", "device", "party_size", "session_duration_sec")
+    group = ("user_segment", "device", "category")
+    measured = ("user_id", "party_size", "session_duration_sec")
+    once = distinct_visits(visits, *SERIES, "user_segment", "device", *measured)
     attributes = catalogue.select(*SERIES, "category", "avg_visit_time_min")
-    # Keys are wrapped in structs so that the joins below match a null with a null.
-    rows = lookup(
-        distinct_visits(visits, *SERIES, *measured), attributes, SERIES, "visit_id", skew_like=visits
-    ).withColumn("group", F.struct("user_segment", "device", "category"))
+    # Three aggregations follow. They share these narrow rows, not the cost of removing copies.
+    rows = materialize(
+        lookup(once, attributes, SERIES, "visit_id", skew_like=visits).drop("visit_id", *SERIES)
+    )
 
     typical_sec = F.when(F.col("avg_visit_time_min") > 0, F.col("avg_visit_time_min") * 60.0)
-    totals = rows.groupBy("group").agg(
+    totals = rows.groupBy(*group).agg(
         F.count("*").alias("visits"),
         F.count_distinct("user_id").alias("users"),
         F.avg("party_size").alias("avg_party_size"),
         F.avg(F.col("session_duration_sec") / typical_sec).alias("avg_stay_ratio"),
     )
-    middle = order_statistics(
-        rows,
-        "session_duration_sec",
-        {"lower": lambda n: F.ceil(n / 2), "upper": lambda n: F.floor(n / 2) + 1},
-        within=["group"],
-    )
-    segment = F.struct("group.user_segment").alias("segment")
-    segment_sizes = rows.groupBy(segment).agg(F.count("*").alias("segment_visits"))
-    groups = totals.join(middle, "group", "left").select("*", segment)
-    return groups.join(segment_sizes, "segment").select(
-        "group.*",
-        "visits",
-        "users",
-        (F.col("visits") / F.col("segment_visits")).alias("segment_share"),
-        "avg_party_size",
+    middle = {"lower": lambda n: F.ceil(n / 2), "upper": lambda n: F.floor(n / 2) + 1}
+    medians = order_statistics(rows, "session_duration_sec", middle, group).select(
+        F.struct(*group).alias("group"),
         (F.col("lower") / 2 + F.col("upper") / 2).alias("median_duration_sec"),
-        "avg_stay_ratio",
+    )
+    segments = rows.groupBy(F.col("user_segment").alias("segment")).count()
+    return (
+        totals.join(medians, F.struct(*group) == F.col("group"), "left")
+        .join(segments, F.col("user_segment").eqNullSafe(F.col("segment")))
+        .select(
+            *group,
+            "visits",
+            "users",
+            (F.col("visits") / F.col("count")).alias("segment_share"),
+            "avg_party_size",
+            "median_duration_sec",
+            "avg_stay_ratio",
+        )
     )

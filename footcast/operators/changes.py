@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footcast.columns import CITY_DAY, SERIES
+from footcast.functions.nulls import present
 from footcast.functions.weather import WeatherThresholds, derived_flags
 from footcast.operators.joins import lookup
-from footcast.operators.records import latest_per_key
+from footcast.operators.records import distinct_visits, latest_per_key
 from footcast.schemas import VISITS
 
 READING_ORDER = ("received_at", "reading_id")
@@ -40,9 +41,9 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
 
 def touched_landmarks(visits: DataFrame, decided: DataFrame) -> DataFrame:
     """The landmarks that :func:`deciding_changes` take a visit from or give one to."""
-    before = lookup(visits, decided.select("visit_id"), ["visit_id"], "visit_id", "left_semi")
+    before = distinct_visits(visits, *SERIES).join(decided, "visit_id", "left_semi")
     after = decided.where(~F.col("is_deleted"))
-    return before.select(*SERIES).union(after.select(*SERIES)).dropna().distinct()
+    return before.select(*SERIES).union(after.select(*SERIES)).where(present(*SERIES)).distinct()
 
 
 def changed_visits_of(landmarks: DataFrame, visits: DataFrame, decided: DataFrame) -> DataFrame:
@@ -62,4 +63,4 @@ def flag_readings(feed: DataFrame, limits: WeatherThresholds = WeatherThresholds
 
 def latest_readings(feed: DataFrame) -> DataFrame:
     """The last reading received for each city and day, ties going to the highest id."""
-    return latest_per_key(feed.dropna(subset=CITY_DAY), CITY_DAY, READING_ORDER)
+    return latest_per_key(feed.where(present(*CITY_DAY)), CITY_DAY, READING_ORDER)

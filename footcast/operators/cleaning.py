@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footcast.columns import SERIES
 from footcast.functions.dates import REPORTING_SPAN, DateSpan
+from footcast.functions.nulls import present
 from footcast.operators.joins import lookup
 
 
@@ -21,7 +22,7 @@ class VisitRules:
 
 def lacks_key() -> Column:
     """Whether a visit cannot be placed because its city, landmark or time is null."""
-    return F.isnull("city") | F.isnull("landmark_id") | F.isnull("visit_timestamp")
+    return ~present(*SERIES, "visit_timestamp")
 
 
 def judge_visits(

@@ -6,6 +6,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footcast.functions.nulls import or_zero
 from footcast.functions.parsing import computed_once, csv_fields, csv_value
 from footcast.operators.joins import lookup
 from footcast.schemas import RAW_TABLES, STRING
@@ -29,18 +30,17 @@ def parse_lines(lines: DataFrame, dataset: str) -> DataFrame:
     )
     data_lines = own.where((F.col("line_no") > 1) & (F.col("line") != ""))
 
-    texts = {field: F.get("_fields", index) for index, field in enumerate(schema)}
-    record = F.struct(*[csv_value(text, f.dataType).alias(f.name) for f, text in texts.items()])
-    faults = [
-        F.isnull("_fields"),
-        F.size("_fields") != len(schema),
-        *[(t != "") & F.isnull(f"_record.{f.name}") for f, t in texts.items() if f.dataType != STRING],
-    ]
+    values, faults = [], [F.isnull("_fields"), F.size("_fields") != len(schema)]
+    for index, column in enumerate(schema):
+        field = F.get("_fields", index)
+        values.append(csv_value(field, column.dataType).alias(column.name))
+        if column.dataType != STRING:
+            faults.append((field != "") & F.isnull(f"_record.{column.name}"))
     status = F.when(F.isnull("_headed"), "bad_header").when(reduce(or_, faults), "malformed")
     return (
         lookup(data_lines, headed_files, ["file_name"], "line_id", skew_like=own)
         .withColumn("_fields", computed_once(csv_fields(F.col("line"))))
-        .withColumn("_record", computed_once(record))
+        .withColumn("_record", computed_once(F.struct(*values)))
         .withColumn("status", status.otherwise("ok"))
         .select(
             *lines.columns,
@@ -57,7 +57,8 @@ def accepted_records(parsed: DataFrame) -> DataFrame:
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The other lines as they came, with their file, number and ``reason``."""
-    return parsed.where(F.col("status") != "ok").drop("record").withColumnRenamed("status", "reason")
+    rejected = parsed.where(F.col("status") != "ok")
+    return rejected.drop("record").withColumnRenamed("status", "reason")
 
 
 def load_report(lines: DataFrame, tables: dict[str, DataFrame], rejected: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def load_report(lines: DataFrame, tables: dict[str, DataFrame], rejected: DataFr
         table.agg(
             F.lit(dataset).alias("dataset"),
             F.count("*").alias("loaded_rows"),
-            sum(F.count_if(F.isnull(name)) for name in RAW_TABLES[dataset].names).alias("null_cells"),
+            sum(F.count("*") - F.count(name) for name in table.columns).alias("null_cells"),
         )
         for dataset, table in tables.items()
     ]
@@ -87,4 +88,5 @@ def load_report(lines: DataFrame, tables: dict[str, DataFrame], rejected: DataFr
         lambda left, right: left.unionByName(right, allowMissingColumns=True),
         [files, rejections, *loads],
     )
-    return counts.groupBy("dataset").agg(*[F.sum(name).alias(name) for name in LOAD_COUNTS]).fillna(0)
+    totals = [or_zero(F.sum(name)).alias(name) for name in LOAD_COUNTS]
+    return counts.groupBy("dataset").agg(*totals)

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footcast.columns import CITY_DAY, SERIES
-from footcast.functions.arithmetic import correlation, or_zero
+from footcast.functions.arithmetic import correlation
 from footcast.functions.dates import REPORTING_SPAN, DateSpan, by_month, is_weekend
+from footcast.functions.nulls import or_zero, present
 from footcast.operators.joins import lookup
 from footcast.operators.reports import visits_per_day
 
@@ -122,9 +123,9 @@ def daily_scores(
 
 
 def calibrate_scores(scores: DataFrame, visits: DataFrame) -> DataFrame:
-    """Per landmark: the visits that one score point stands for, and how well the two move together."""
+    """Per landmark: the visits that a score point stands for, and how closely the two agree."""
     days = (
-        scores.dropna(subset=["demand_score"])
+        scores.where(present("demand_score"))
         .join(visits_per_day(visits, *SERIES), [*SERIES, "date"], "left")
         .select(*SERIES, "demand_score", or_zero("visits").alias("actual"))
     )

@@ -119,10 +119,8 @@ def persistence_intervals(
         )
     )
     forecast = F.col(COUNT).cast("double")
-    bounds = [
-        F.greatest(forecast + F.coalesce(side, F.lit(pooled[side])), F.lit(0)).alias(f"{side}_bound")
-        for side in positions
-    ]
+    errors = {f"{side}_bound": F.coalesce(side, F.lit(pooled[side])) for side in positions}
+    bounds = [F.greatest(forecast + error, F.lit(0)).alias(name) for name, error in errors.items()]
     return (
         split.test.join(own_errors, list(SERIES), "left")
         .select(

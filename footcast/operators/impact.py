@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footcast.columns import CITY_DAY, SERIES, WEEK
-from footcast.functions.arithmetic import correlation, or_zero, varies
+from footcast.functions.arithmetic import correlation, varies
 from footcast.functions.dates import REPORTING_SPAN, SEASONS, DateSpan, season, week_start
+from footcast.functions.nulls import or_zero, present
 from footcast.functions.weather import WEATHER_FLAGS
 from footcast.operators.calendars import date_range, with_holiday_flag
 from footcast.operators.joins import lookup
@@ -85,7 +86,7 @@ def event_uplift(
             F.max(F.when(F.col("offset") == 0, count)).alias("visits"),
             F.avg(F.when(is_control, count)).alias("expected"),
         )
-        .dropna(subset=["expected"])
+        .where(present("expected"))
         .groupBy("event_type", "event_intensity")
         .agg(
             F.count("*").alias("event_days"),
@@ -124,7 +125,10 @@ def holiday_uplift(
         with_holiday_flag(city_weeks, holidays)
         .withColumn("season", F.explode(F.lit(list(SEASONS))))
         .groupBy("city", "season")
-        .agg(seasonal_visits(is_holiday).alias("holiday"), seasonal_visits(~is_holiday).alias("other"))
+        .agg(
+            seasonal_visits(is_holiday).alias("holiday"),
+            seasonal_visits(~is_holiday).alias("other"),
+        )
         .join(weeks_per_season, "season")
         .select(
             "city",
@@ -142,7 +146,7 @@ def price_sensitivity(visits: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Per category, the least-squares line of log visits on ticket price, and their correlation."""
     price, log_visits = F.col("ticket_price"), F.log("visits")
     return (
-        catalogue.dropna(subset=["ticket_price"])
+        catalogue.where(present("ticket_price"))
         .join(visits_per_landmark(visits), list(SERIES))
         .groupBy("category")
         .agg(

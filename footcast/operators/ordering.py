@@ -5,42 +5,42 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footcast.functions.nulls import present
 from footcast.sources.storage import materialize
 
 
 def with_running_total(
     rows: DataFrame,
     weight: Column,
-    bucket: Column,
+    bucket: str,
     order: Sequence[Column | str],
     within: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``running_total``, the sum of ``weight`` up to each row, and the ``grand_total``.
 
-    ``bucket`` cuts the order into consecutive ranges. Each range is sorted and summed by a task
-    of its own, and only one total per range passes through the window that turns them into
+    The column ``bucket`` cuts the order into consecutive ranges. Each range is sorted and summed
+    by itself, and only one total per range passes through the window that turns them into
     offsets. Totals restart for each value of ``within``. Neither may be null.
     """
-    bucketed = rows.withColumn("_bucket", bucket)
     group = Window.partitionBy(*within)
     offsets = (
-        bucketed.groupBy(*within, "_bucket")
+        rows.groupBy(*within, bucket)
         .agg(F.sum(weight).alias("_total"))
         .select(
             *within,
-            "_bucket",
-            (F.sum("_total").over(group.orderBy("_bucket")) - F.col("_total")).alias("_offset"),
+            bucket,
+            (F.sum("_total").over(group.orderBy(bucket)) - F.col("_total")).alias("_offset"),
             F.sum("_total").over(group).alias("grand_total"),
         )
     )
     so_far = (
-        Window.partitionBy(*within, "_bucket")
+        Window.partitionBy(*within, bucket)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        bucketed.withColumn("_in_bucket", F.sum(weight).over(so_far))
-        .join(offsets, [*within, "_bucket"])
+        rows.withColumn("_in_bucket", F.sum(weight).over(so_far))
+        .join(offsets, [*within, bucket])
         .select(
             *rows.columns,
             (F.col("_offset") + F.col("_in_bucket")).alias("running_total"),
@@ -55,7 +55,7 @@ def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -
     ranged = materialize(
         rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     )
-    numbered = with_running_total(ranged, F.lit(1), F.col("_range"), order)
+    numbered = with_running_total(ranged, F.lit(1), "_range", order)
     return numbered.select(*rows.columns, F.col("running_total").alias(name))
 
 
@@ -71,9 +71,15 @@ def order_statistics(
     counted from 1. Equal values are counted before any shuffle, and the counts are summed in
     ranges of 65,536 values, so no task ever holds a whole group.
     """
-    histogram = rows.dropna(subset=[value]).groupBy(*within, value).count()
+    histogram = (
+        rows.where(present(value))
+        .groupBy(*within, value)
+        .count()
+        # As a struct, a group with null keys is still equal to itself.
+        .withColumns({"_group": F.struct(*within), "_range": F.shiftright(value, 16)})
+    )
     cumulative = with_running_total(
-        histogram, F.col("count"), F.shiftright(value, 16), [value], within
+        histogram, F.col("count"), "_range", [value], ["_group"] if within else []
     )
     reached, size = F.col("running_total"), F.col("grand_total")
     return cumulative.groupBy(*within).agg(

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footcast.columns import CITY_DAY, CITY_WEEK, SERIES, WEEK
-from footcast.functions.arithmetic import or_zero, rounded_quotient
+from footcast.functions.arithmetic import rounded_quotient
 from footcast.functions.dates import REPORTING_SPAN, DateSpan
+from footcast.functions.nulls import or_zero, present
 from footcast.functions.weather import derived_flags
 from footcast.operators.cleaning import lacks_key
 from footcast.operators.joins import lookup
@@ -21,7 +22,7 @@ def daily_volume_profile(visits: DataFrame) -> DataFrame:
 
     The quartiles see one count per calendar day, however many visits the city has.
     """
-    days = visits_per_day(visits.dropna(subset=["city", "visit_timestamp"]), "city")
+    days = visits_per_day(visits.where(present("city", "visit_timestamp")), "city")
     quartiles = F.percentile("visits", [0.25, 0.5, 0.75])
     return days.groupBy("city").agg(
         F.count("*").alias("days_count"),
@@ -37,7 +38,7 @@ def daily_volume_profile(visits: DataFrame) -> DataFrame:
 
 def value_shares(visits: DataFrame, column: str, places: int = 3) -> DataFrame:
     """Each non-null value of ``column`` with its visits and share of them, largest first."""
-    counts = visits.dropna(subset=[column]).groupBy(column).agg(F.count("*").alias("visits"))
+    counts = visits.where(present(column)).groupBy(column).agg(F.count("*").alias("visits"))
     share = rounded_quotient(F.col("visits"), F.col("_total"), places, halves_to_even=True)
     return (
         counts.withColumn("_total", counts.agg(F.sum("visits")).scalar())
@@ -90,10 +91,6 @@ def _visits_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("visits")))
 
 
-def _all_present(columns: tuple[str, ...]) -> Column:
-    return ~reduce(or_, map(F.isnull, columns))
-
-
 def audit_raw_data(
     visits: DataFrame,
     catalogue: DataFrame,
@@ -107,7 +104,7 @@ def audit_raw_data(
         F.count("*").alias("rows"), F.count_if(conflict).alias("conflicts")
     )
     listed = catalogue.select(*SERIES, F.lit(True).alias("listed"))
-    dated = _all_present(CITY_DAY)
+    dated = present(*CITY_DAY)
     most_rows_per_day = F.max(F.when(dated, F.col("rows")))
     findings = [
         _observe(
@@ -120,7 +117,7 @@ def audit_raw_data(
             visits_per_landmark(visits).join(listed, list(SERIES), "left"),
             distinct_cities=F.count_distinct("city"),
             distinct_landmark_ids=F.count_distinct("landmark_id"),
-            unlisted_landmark_visits=_visits_where(_all_present(SERIES) & F.isnull("listed")),
+            unlisted_landmark_visits=_visits_where(present(*SERIES) & F.isnull("listed")),
         ),
         _observe(
             visits_per_day(visits, "city").join(weather_days, list(CITY_DAY), "left"),
@@ -142,11 +139,10 @@ def audit_raw_data(
 
 
 def series_coverage(visits: DataFrame, catalogue: DataFrame, weather: DataFrame) -> DataFrame:
-    """Per landmark: the gaps in its weekly history and the training rows they or lost weather mar."""
+    """Per landmark: the gaps in its history, and the training rows hit by gaps or no weather."""
     in_order = series_window()
-    weeks = lookup(
-        weekly_counts(visits), weekly_weather(weather), CITY_WEEK, "landmark_id", skew_like=catalogue
-    ).select(
+    counts, weather_weeks = weekly_counts(visits), weekly_weather(weather)
+    weeks = lookup(counts, weather_weeks, CITY_WEEK, "landmark_id", skew_like=catalogue).select(
         *SERIES,
         WEEK,
         F.isnull("weather_days").alias("lacks_weather"),

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footcast.columns import CITY_DAY, SERIES, WEEK
-from footcast.functions.arithmetic import or_zero, rounded_quotient
+from footcast.functions.arithmetic import rounded_quotient
 from footcast.functions.dates import is_weekend, month_start, week_start, year_month
+from footcast.functions.nulls import or_zero
 
 
 def _rounded_mean(integers: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from footcast.columns import COUNT, PREDICTION, SERIES, SERIES_WEEK, WEEK
 from footcast.functions.dates import parse_iso_date
-from footcast.functions.parsing import computed_once, is_json_object, json_members, json_string
+from footcast.functions.parsing import computed_once, is_json_object, json_strings
 from footcast.operators.joins import lookup
 from footcast.operators.weekly import is_labelled, with_lags
 
@@ -27,9 +27,8 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     names a member that is absent or not a string. The fields are null unless the status is ``ok``.
     """
     body, members = F.col("body"), F.col("_members")
-    decoded = payloads.withColumn(
-        "_members", computed_once(F.when(is_json_object(body), json_members(body, REQUEST_FIELDS)))
-    ).withColumns({name: json_string(members[name]) for name in REQUEST_FIELDS})
+    parsed = computed_once(F.when(is_json_object(body), json_strings(body, REQUEST_FIELDS)))
+    decoded = payloads.withColumn("_members", parsed).select("*", "_members.*")
     bad_field = _first_null_field()
     return decoded.select(
         *payloads.columns,

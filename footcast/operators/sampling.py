@@ -1,4 +1,4 @@
-"""Weighted sampling and weighted labelling that repeat exactly, whatever the row order or layout."""
+"""Weighted sampling and labelling that repeat exactly, whatever the row order or layout."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footcast.functions.arithmetic import uniform
+from footcast.functions.nulls import present
 from footcast.operators.ordering import with_row_number, with_running_total
 from footcast.operators.records import distinct_visits
 from footcast.session import shuffle_partitions
@@ -15,33 +16,36 @@ from footcast.session import shuffle_partitions
 Label = str | int | bool
 Chances = Mapping[Label, float]
 
-# Sums of this type are exact, and so the same in any order. It holds totals below 10^20.
+# Weights are summed as decimals and then as whole ticks. Both sums are the same in any row order.
 _EXACT_WEIGHT = "decimal(38,18)"
+_TICKS = 2.0**62
+
+
+def _total_weight(rows: DataFrame, weight: str) -> float:
+    value = F.col(weight)
+    is_faulty = value.isNull() | (value < 0) | (value >= math.inf)
+    total, faults = rows.agg(F.sum(value.cast(_EXACT_WEIGHT)), F.count_if(is_faulty)).first()
+    if faults or total == 0:
+        raise ValueError(f"{weight} must be finite, never null or negative, and not always zero")
+    return float(total or 1)
 
 
 def _with_intervals(rows: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
     """Give each row an interval [``_low``, ``_high``) as long as its share of the total weight.
 
-    The intervals tile [0, 1) in the order of the keys' hashes. Buckets are leading bits of that
-    hash, so their number changes the parallelism but not the order.
+    The intervals tile [0, 1) in the order of the keys' hashes. A ``_bucket`` is the leading bits
+    of that hash, so the number of buckets changes the parallelism but not the order.
     """
-    checked = F.when(F.col(weight) >= 0, F.col(weight)).otherwise(
-        F.raise_error(f"{weight} must not be null or negative")
-    )
+    ticks = F.floor(F.col(weight) / _total_weight(rows, weight) * _TICKS)
     bucket_bits = shuffle_partitions(rows.sparkSession).bit_length() + 4
-    weighted = rows.withColumns(
-        {"_weight": checked.cast(_EXACT_WEIGHT), "_hash": F.xxhash64(*keys)}
-    )
-    summed = with_running_total(
-        weighted, F.col("_weight"), F.shiftright("_hash", 64 - bucket_bits), ["_hash", *keys]
-    )
-    total = F.when(F.col("grand_total") > 0, F.col("grand_total").cast("double")).otherwise(
-        F.raise_error(f"{weight} must be positive in at least one row")
-    )
-    return summed.select(
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    bucketed = hashed.withColumn("_bucket", F.shiftright("_hash", 64 - bucket_bits))
+    reached, total = F.col("running_total"), F.col("grand_total")
+    return with_running_total(bucketed, ticks, "_bucket", ["_hash", *keys]).select(
         *rows.columns,
-        ((F.col("running_total") - F.col("_weight")).cast("double") / total).alias("_low"),
-        (F.col("running_total").cast("double") / total).alias("_high"),
+        "_bucket",
+        ((reached - ticks) / total).alias("_low"),
+        (reached / total).alias("_high"),
     )
 
 
@@ -70,15 +74,17 @@ def sample_with_replacement(
         _with_intervals(rows, keys, weight)
         .withColumn("_cell", F.explode(F.sequence(cell("_low"), cell("_high"))))
         .join(points, "_cell", "left")
-        .groupBy(*rows.columns)
+        # Where the draws are few enough to broadcast, grouping by bucket spares a shuffle.
+        .groupBy("_bucket", *rows.columns)
         .agg(F.count_if(is_hit).alias("draws"))
+        .drop("_bucket")
     )
 
 
 def rank_weighted_users(visits: DataFrame, exponent: float = 1.08) -> DataFrame:
     """Rank all users by their distinct visits and weigh each by ``user_rank ** -exponent``."""
     activity = (
-        distinct_visits(visits.dropna(subset=["user_id"]), "user_id")
+        distinct_visits(visits.where(present("user_id")), "user_id")
         .groupBy("user_id")
         .agg(F.count("*").alias("visits"))
     )

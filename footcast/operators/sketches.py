@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from footcast.columns import SERIES
 from footcast.functions.dates import month_start, year_month
+from footcast.functions.nulls import present
 from footcast.operators.levels import aggregate_by_level
 from footcast.operators.reports import top_landmarks
 
@@ -24,7 +25,7 @@ def unique_visitors(visits: DataFrame, log2_registers: int = 13) -> DataFrame:
     sketches. The default size has a standard error of about 1.2%.
     """
     sketches = (
-        visits.dropna(subset=["user_id", *SERIES, "visit_timestamp"])
+        visits.where(present("user_id", *SERIES, "visit_timestamp"))
         .groupBy(*SERIES, month_start("visit_timestamp").alias("ym"))
         .agg(F.count("*").alias("rows"), F.hll_sketch_agg("user_id", log2_registers).alias("users"))
     )
@@ -42,7 +43,7 @@ def session_quantiles(visits: DataFrame, rank_error: float = 0.001) -> DataFrame
         "session_duration_sec", list(DURATION_QUANTILES.values()), round(1 / rank_error)
     )
     return aggregate_by_level(
-        visits.dropna(subset=[*SERIES, "session_duration_sec"]),
+        visits.where(present(*SERIES, "session_duration_sec")),
         {"landmark": SERIES, "city": ("city",)},
         F.count("*").alias("sessions"),
         *[estimates[index].alias(name) for index, name in enumerate(DURATION_QUANTILES)],
@@ -55,14 +56,14 @@ def heavy_users(visits: DataFrame, min_share: float = 0.002) -> DataFrame:
     A frequent-items pass nominates at most ``2 / min_share`` users and misses no heavy one. A
     second pass counts just those, and everyone else as one group.
     """
-    users = visits.select("user_id").dropna()
+    users = visits.select("user_id").where(present("user_id"))
     candidates = users.freqItems(["user_id"], min_share / 2).first()[0]
     nominated = F.when(F.col("user_id").isin(candidates), F.col("user_id"))
     counts = users.groupBy(nominated.alias("user_id")).agg(F.count("*").alias("approx_visits"))
     return (
         counts.withColumn("total_visits", counts.agg(F.sum("approx_visits")).scalar())
         .where(F.col("approx_visits") / F.col("total_visits") >= min_share)
-        .dropna(subset=["user_id"])
+        .where(present("user_id"))
     )
 
 
@@ -72,7 +73,7 @@ def audience_overlap(visits: DataFrame, landmarks: int = 20, log2_entries: int =
     Each of them gets one theta sketch of its users. Only those few sketches are paired, never
     users or visits.
     """
-    known = visits.dropna(subset=["user_id", *SERIES])
+    known = visits.where(present("user_id", *SERIES))
     busiest = F.broadcast(top_landmarks(known, landmarks))
     sketches = (
         known.join(busiest, list(SERIES))

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footcast.columns import SERIES
-from footcast.functions.arithmetic import or_zero
 from footcast.functions.dates import month_number, month_start, year_month
+from footcast.functions.nulls import or_zero, present
 from footcast.operators.joins import lookup
 from footcast.operators.levels import PLACE_LEVELS, aggregate_by_level
 from footcast.operators.records import distinct_visits
@@ -19,8 +19,8 @@ def _people() -> Column:
 
 
 def monthly_rollup(visits: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Monthly visits, exact distinct users, people and ticket value per landmark, city and in all."""
-    once = distinct_visits(visits.dropna(subset=_PLACED), *_PLACED, "user_id", "party_size")
+    """Monthly visits, distinct users, people and ticket value per landmark, city and in all."""
+    once = distinct_visits(visits.where(present(*_PLACED)), *_PLACED, "user_id", "party_size")
     prices = catalogue.select(*SERIES, "ticket_price")
     priced = lookup(once, prices, SERIES, "visit_id", skew_like=visits)
     subtotals = aggregate_by_level(
@@ -41,7 +41,7 @@ def year_over_year(visits: DataFrame) -> DataFrame:
     visits can make no more than sqrt(2n) different counts.
     """
     monthly = (
-        visits.dropna(subset=_PLACED)
+        visits.where(present(*_PLACED))
         .groupBy(*SERIES, month_start("visit_timestamp").alias("month_start"))
         .agg(F.count("*").alias("visits"))
     )
@@ -74,7 +74,7 @@ def year_over_year(visits: DataFrame) -> DataFrame:
 
 def _movements(visits: DataFrame) -> DataFrame:
     """Per landmark and instant: the net ``change`` in people present and the ``arrivals``."""
-    timed = visits.dropna(subset=_PLACED).where(F.col("session_duration_sec") > 0)
+    timed = visits.where(present(*_PLACED)).where(F.col("session_duration_sec") > 0)
     start = F.col("visit_timestamp")
     end = start + F.col("session_duration_sec") * F.expr("INTERVAL 1 SECOND")
 
@@ -99,13 +99,15 @@ def daily_peak_occupancy(visits: DataFrame) -> DataFrame:
     tasks as it has hours. The people carried into an hour, from however long ago, then follow
     from a window over one row per hour.
     """
-    hour = (*SERIES, "date", "hour")
+    # Sorts compare a short prefix first. Leading with a hash makes that prefix tell hours apart.
+    hour = ("hour_hash", *SERIES, "date", "hour")
     since_hour_began = F.sum("change").over(Window.partitionBy(*hour).orderBy("instant"))
     # Head counts are negated, so that one minimum finds the highest count at the earliest instant.
     candidate = F.struct((-F.col("present")).alias("negated"), "instant")
     hours = (
         _movements(visits)
         .withColumns({"date": F.to_date("instant"), "hour": F.hour("instant")})
+        .withColumn("hour_hash", F.xxhash64(*hour[1:]))
         .withColumn("present", since_hour_began)
         .groupBy(*hour)
         .agg(

@@ -9,14 +9,16 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footcast.columns import CITY_DAY, CITY_WEEK, COUNT, SERIES, SERIES_WEEK, TARGET, WEEK
-from footcast.functions.arithmetic import or_zero
 from footcast.functions.dates import days_between, is_weekend, season, week_start
+from footcast.functions.nulls import or_zero, present
 from footcast.operators.calendars import with_holiday_flag
 from footcast.operators.joins import lookup
 from footcast.schemas import WEEKLY_FEATURES
 
 ROLLING_ROWS = 4
 MIN_HISTORY_ROWS = 2
+# The columns of a visit that the weekly summary reads.
+SUMMARISED = (*SERIES, "visit_timestamp", "is_returning_user", "session_duration_sec", "party_size")
 
 
 def series_window() -> WindowSpec:
@@ -25,7 +27,7 @@ def series_window() -> WindowSpec:
 
 
 def _by_landmark_week(visits: DataFrame) -> GroupedData:
-    placed = visits.dropna(subset=[*SERIES, "visit_timestamp"])
+    placed = visits.where(present(*SERIES, "visit_timestamp"))
     return placed.groupBy(*SERIES, week_start("visit_timestamp").alias(WEEK))
 
 
@@ -49,7 +51,7 @@ def weekly_visit_summary(visits: DataFrame) -> DataFrame:
 
 
 def _by_city_week(days: DataFrame) -> GroupedData:
-    return days.dropna(subset=CITY_DAY).groupBy("city", week_start("date").alias(WEEK))
+    return days.where(present(*CITY_DAY)).groupBy("city", week_start("date").alias(WEEK))
 
 
 def weekly_weather(weather: DataFrame) -> DataFrame:
@@ -114,7 +116,7 @@ def labelled_weeks(visits: DataFrame) -> DataFrame:
 
 
 def fill_empty_weeks(counts: DataFrame) -> DataFrame:
-    """Add a count of 0 for each empty week from a landmark's first to the latest of any landmark."""
+    """Add a count of 0 for each empty week from a landmark's first to the latest of all."""
     # Mentioning the count lets the subquery reuse the shuffle that made it instead of rescanning.
     latest = counts.where(F.col(COUNT) >= 0).agg(F.max(WEEK)).scalar()
     until = F.coalesce(F.date_sub(F.lead(WEEK).over(series_window()), 7), "_latest")

@@ -1,6 +1,7 @@
 """Runnable jobs: each reads a folder of tables, applies operators and stores what it must.
 
-Every job takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that write also take an
-``output_dir``; without one they work in a fresh scratch folder. Beside each module, a ``*_sql``
-module restates its exact results in DuckDB SQL, which the tests compare the jobs with.
+A module's ``__all__`` lists its jobs, which the command line offers under the same names. A job
+takes a session and locations, most often just ``data_dir``, and returns a DataFrame. Jobs that
+write also take an ``output_dir``; without one they work in a fresh scratch folder. Beside each
+module, a ``*_sql`` module restates the exact results in DuckDB SQL for the tests to compare with.
 """

@@ -7,6 +7,21 @@ from footcast.operators import audience, impact, volumes, weekly
 from footcast.sources.storage import materialize
 from footcast.sources.tables import read_catalogue, read_table, read_tables
 
+__all__ = [
+    "daily_peak_occupancy",
+    "demand_rollup",
+    "event_type_uplift",
+    "holiday_week_uplift",
+    "price_sensitivity",
+    "returning_visitor_flag",
+    "seasonal_profile_clusters",
+    "segment_behaviour_profile",
+    "visitor_cohort_retention",
+    "weather_impact",
+    "weekly_demand_anomalies",
+    "year_over_year_growth",
+]
+
 
 def weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how rain, heat and cold move indoor and outdoor landmarks from their usual level."""

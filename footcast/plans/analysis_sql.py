@@ -52,7 +52,9 @@ WITH counts AS (
 ), weeks AS (
     SELECT city, {season_of("monday")} AS season, {holiday_flag("monday")} = 1 AS is_holiday,
            coalesce(n, 0) AS n
-    FROM (SELECT DISTINCT city, DATE '2023-01-02' + 7 * unnest(range(104))::INT AS monday FROM counts)
+    FROM (
+        SELECT DISTINCT city, DATE '2023-01-02' + 7 * unnest(range(104))::INT AS monday FROM counts
+    )
     LEFT JOIN counts USING (city, monday)
 )
 SELECT city, season, count(*) FILTER (is_holiday) AS holiday_weeks,
@@ -99,7 +101,8 @@ SELECT city, landmark_id, month_start, visits, coalesce(earlier, 0) AS prior_yea
        visits / sum(visits) OVER (PARTITION BY city, month_start) AS city_share,
        (rank() OVER (PARTITION BY city, month_start ORDER BY visits DESC))::INT AS city_rank
 FROM monthly LEFT JOIN (
-    SELECT city, landmark_id, (month_start + INTERVAL 1 YEAR)::DATE AS month_start, visits AS earlier
+    SELECT city, landmark_id, (month_start + INTERVAL 1 YEAR)::DATE AS month_start,
+           visits AS earlier
     FROM monthly
 ) USING (city, landmark_id, month_start)
 """
@@ -148,7 +151,8 @@ WITH members AS (
     WINDOW own AS (PARTITION BY user_id ORDER BY visit_timestamp, visit_id)
 )
 SELECT cohort_month, source AS referral_source, months_since::INT AS months_since,
-       count(DISTINCT user_id) AS active_users, cohort_users, active_users / cohort_users AS retention
+       count(DISTINCT user_id) AS active_users, cohort_users,
+       active_users / cohort_users AS retention
 FROM (
     SELECT *, count(DISTINCT user_id) OVER (PARTITION BY cohort_month, source) AS cohort_users
     FROM members

@@ -13,6 +13,17 @@ from footcast.operators.weekly import weekly_counts
 from footcast.plans.features import scratch_features, scratch_labelled_weeks
 from footcast.sources.tables import read_table
 
+__all__ = [
+    "baseline_metric_breakdowns",
+    "exponential_smoothing_forecast",
+    "feature_drift",
+    "forecast_intervals",
+    "linear_demand_model",
+    "rolling_origin_backtest",
+    "seasonal_arma_coefficients",
+    "seasonal_arma_forecast",
+]
+
 
 def _split_counts(spark: SparkSession, data_dir: str) -> TimeSplit:
     return split_by_time(scratch_labelled_weeks(spark, data_dir), need_training=False)
@@ -30,7 +41,7 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each holdout persistence forecast an 80% range, and show whether the actual fell in it."""
+    """Give each holdout persistence forecast an 80% range, and show whether it held."""
     return evaluation.persistence_intervals(_split_counts(spark, data_dir))
 
 

@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footcast.models.factors import fit_demand_factors
 from footcast.operators.demand_score import calibrate_scores, daily_scores
+from footcast.sources.defaults import read_city_factors
 from footcast.sources.tables import read_catalogue, read_table, read_tables
 
+__all__ = ["daily_demand_score", "demand_factor_fit", "demand_score_calibration"]
+
 
 def daily_demand_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the demand to expect at every catalogued landmark on every day, by fixed rules."""
-    context = read_tables(spark, data_dir, "weather_daily", "city_events", "city_factors")
-    return daily_scores(read_catalogue(spark, data_dir), *context)
+    weather, events = read_tables(spark, data_dir, "weather_daily", "city_events")
+    factors = read_city_factors(spark, data_dir)
+    return daily_scores(read_catalogue(spark, data_dir), weather, events, factors)
 
 
 def demand_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from footcast.operators import sketches
 from footcast.sources.tables import read_table
 
+__all__ = [
+    "approx_audience_overlap",
+    "approx_heavy_users",
+    "approx_session_quantiles",
+    "approx_unique_visitors",
+]
+
 
 def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct visitors of each landmark-month, city-month and city, and in all."""

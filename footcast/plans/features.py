@@ -14,14 +14,23 @@ from footcast.operators.changes import flag_readings
 from footcast.operators.holdout import HOLDOUT_WEEKS, split_by_time
 from footcast.operators.requests import look_up_history
 from footcast.plans.ingest import load_raw_csv_tables
+from footcast.sources.defaults import read_holidays
 from footcast.sources.storage import materialize, require_apart, scratch_folder
-from footcast.sources.tables import (
-    read_catalogue,
-    read_table,
-    read_tables,
-    table_path,
-    write_table,
-)
+from footcast.sources.tables import read_catalogue, read_table, read_tables, table_path, write_table
+
+__all__ = [
+    "calendar_features",
+    "csv_to_weekly_features",
+    "encoded_features",
+    "gap_filled_lag_features",
+    "lag_rolling_features",
+    "request_lookup",
+    "time_split",
+    "weather_flags",
+    "weekly_city_context",
+    "weekly_features",
+    "weekly_visits",
+]
 
 logger = logging.getLogger(__name__)
 
@@ -33,7 +42,7 @@ def read_context(
 ) -> list[DataFrame]:
     """The catalogue, weather, events and holidays that features are built from, besides visits."""
     if holidays is None:
-        holidays = read_table(spark, data_dir, "holiday_dates")
+        holidays = read_holidays(spark, data_dir)
     weather, events = read_tables(spark, data_dir, "weather_daily", "city_events")
     return [read_catalogue(spark, data_dir), weather, events, holidays]
 
@@ -68,27 +77,27 @@ def scratch_labelled_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(weekly.labelled_weeks(read_table(spark, data_dir, "visits")))
 
 
-def weekly_features(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    holidays: DataFrame | None = None,
+def _publish_features(
+    spark: SparkSession, data_dir: str, output_dir: str, holidays: DataFrame | None = None
 ) -> DataFrame:
-    """Store the training table, one row per landmark and week, as ``weekly_features``."""
-    path = table_path(output_dir or scratch_folder(spark), FEATURE_TABLE)
+    path = table_path(output_dir, FEATURE_TABLE)
     stored = store_features(spark, data_dir, path, holidays)
     logger.info("Stored %d feature rows at %s", stored.count(), path)
     return stored
 
 
+def weekly_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the training table, one row per landmark and week, and log its row count."""
+    return _publish_features(spark, data_dir, output_dir or scratch_folder(spark))
+
+
 def csv_to_weekly_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load ``raw_csv_lines`` into stored tables, then store the feature table built from those."""
     output_dir = output_dir or scratch_folder(spark)
     load_raw_csv_tables(spark, data_dir, output_dir)
-    holidays = read_table(spark, data_dir, "holiday_dates")
-    return weekly_features(spark, output_dir, output_dir, holidays)
+    return _publish_features(spark, output_dir, output_dir, read_holidays(spark, data_dir))
 
 
 def weekly_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +112,7 @@ def weekly_city_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the days that the visit log spans, with their week, season and holiday attributes."""
-    return day_calendar(*read_tables(spark, data_dir, "visits", "holiday_dates"))
+    return day_calendar(read_table(spark, data_dir, "visits"), read_holidays(spark, data_dir))
 
 
 def lag_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:

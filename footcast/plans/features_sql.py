@@ -202,9 +202,11 @@ SELECT request_id, week_start,
             WHEN week_start ISNULL THEN 'invalid_date'
             WHEN known ISNULL THEN 'unknown_series'
             WHEN history.week_start ISNULL THEN 'no_such_week'
-            WHEN visits_last_2_weeks ISNULL OR next_week_visit_count ISNULL THEN 'incomplete_history'
+            WHEN visits_last_2_weeks ISNULL OR next_week_visit_count ISNULL
+                 THEN 'incomplete_history'
             ELSE 'ok' END AS status,
-       if(status = 'ok', history.current_week_visit_count, NULL)::DOUBLE AS current_week_visit_count,
+       if(status = 'ok', history.current_week_visit_count, NULL)::DOUBLE
+           AS current_week_visit_count,
        if(status = 'ok', history.visits_last_week, NULL)::DOUBLE AS visits_last_week,
        if(status = 'ok', history.rolling_mean_4w, NULL) AS rolling_mean_4w
 FROM ({DATED_REQUESTS})

@@ -6,7 +6,8 @@ To apply a model that is already saved, use :mod:`footcast.plans.modelling` inst
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footcast.columns import COUNT, PREDICTION, SERIES, SERIES_WEEK, TARGET, WEEK
+from footcast.columns import SERIES, SERIES_WEEK, TARGET, WEEK
+from footcast.functions.nulls import present
 from footcast.models import what_if
 from footcast.models.comparison import MODEL_FORECASTS, holdout_forecasts
 from footcast.models.forest import COMPACT_FOREST, DemandForest
@@ -17,9 +18,23 @@ from footcast.operators.weekly import weekly_inputs
 from footcast.plans import modelling
 from footcast.plans.features import read_context, scratch_features, store_features
 from footcast.plans.workspace import Workspace
+from footcast.schemas import DATE, DOUBLE, STRING, schema_of
 from footcast.sources.incremental import KeyedTable
 from footcast.sources.storage import materialize
-from footcast.sources.tables import read_table
+from footcast.sources.tables import read_table, table_path
+
+__all__ = [
+    "batch_scoring",
+    "best_model_per_series",
+    "demand_scenarios",
+    "evaluate_models",
+    "forest_feature_importance",
+    "forest_tuning",
+    "next_week_forecast",
+    "request_scoring",
+    "top_landmark_forecasts",
+    "train_demand_forest",
+]
 
 
 def prepare_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Workspace:
@@ -40,7 +55,7 @@ def train_demand_forest(
 
 
 def evaluate_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Forecast one holdout by persistence, the forest and seasonal models, and write the reports."""
+    """Forecast one holdout by persistence, forest and seasonal models, and write the reports."""
     paths = prepare_model(spark, data_dir, output_dir)
     forecasts = modelling.evaluate_saved_model(spark, paths.features, paths.model, paths.reports)
     return forecasts.select(*SERIES_WEEK, TARGET, *MODEL_FORECASTS.values())
@@ -55,7 +70,7 @@ def batch_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def request_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer each logged forecast request with the saved model, or say why it cannot be."""
     paths = prepare_model(spark, data_dir, output_dir)
-    requests = read_table(spark, data_dir, "score_requests")
+    requests = table_path(data_dir, "score_requests")
     return modelling.score_requests(spark, paths.features, paths.model, requests)
 
 
@@ -66,7 +81,7 @@ def _three_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_landmark_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabulate actuals and the three forecasts for the five busiest landmark ids, ready to chart."""
+    """Tabulate actuals and the three forecasts of the five busiest landmark ids, for charts."""
     forecasts = materialize(_three_forecasts(spark, data_dir))
     return evaluation.busiest_landmark_rows(forecasts, MODEL_FORECASTS)
 
@@ -91,7 +106,7 @@ def _fit_to_all_weeks(spark: SparkSession, data_dir: str) -> tuple[DemandForest,
     """A forest trained without a holdout, and all scorable rows, the unlabelled latest included."""
     visits = read_table(spark, data_dir, "visits")
     rows = materialize(weekly_inputs(visits, *read_context(spark, data_dir)))
-    return DemandForest.fit(rows.dropna(subset=[TARGET]), COMPACT_FOREST), rows
+    return DemandForest.fit(rows.where(present(TARGET)), COMPACT_FOREST), rows
 
 
 def demand_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +114,21 @@ def demand_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     return what_if.scenario_effects(*_fit_to_all_weeks(spark, data_dir))
 
 
+def forecast_table(spark: SparkSession, output_dir: str | None) -> KeyedTable:
+    """The forecasts of all runs of :func:`next_week_forecast`, one per landmark and week."""
+    schema = schema_of(
+        city=STRING,
+        landmark_id=STRING,
+        week_start=DATE,
+        forecast_week=DATE,
+        current_week_visit_count=DOUBLE,
+        rolling_mean_4w=DOUBLE,
+        predicted_next_week_visit_count=DOUBLE,
+    )
+    path = Workspace.at(spark, output_dir).forecasts
+    return KeyedTable(spark, path, schema, keys=[*SERIES, "forecast_week"])
+
+
 def next_week_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -107,8 +137,5 @@ def next_week_forecast(
     A rerun replaces a landmark's forecast of the same week and keeps those of other weeks.
     """
     forest, rows = _fit_to_all_weeks(spark, data_dir)
-    forecasts = forest.predict(rows.where(F.isnull(TARGET))).select(
-        *SERIES_WEEK, F.date_add(WEEK, 7).alias("forecast_week"), COUNT, "rolling_mean_4w", PREDICTION
-    )
-    path = Workspace.at(spark, output_dir).forecasts
-    return KeyedTable(spark, path, forecasts.schema, [*SERIES, "forecast_week"]).upsert(forecasts)
+    latest = rows.where(F.isnull(TARGET)).withColumn("forecast_week", F.date_add(WEEK, 7))
+    return forecast_table(spark, output_dir).upsert(forest.predict(latest))

@@ -13,6 +13,7 @@ from footcast.plans import modelling
 from footcast.plans.features import weekly_features
 from footcast.plans.workspace import Workspace
 from footcast.schemas import RAW_TABLES
+from footcast.sources.defaults import read_holidays
 from footcast.sources.storage import (
     MissingOutputError,
     child,
@@ -21,7 +22,14 @@ from footcast.sources.storage import (
     require_apart,
     write_document,
 )
-from footcast.sources.tables import read_table, require_declared_columns, table_path, write_tables
+from footcast.sources.tables import (
+    read_raw_tables,
+    require_declared_columns,
+    table_path,
+    write_tables,
+)
+
+__all__ = ["full_forecast_run"]
 
 logger = logging.getLogger(__name__)
 
@@ -82,10 +90,11 @@ class ForecastRun:
         write_document(spark, self._record_path(stage), self._settings(stage))
 
     def _store_tables(self) -> None:
-        require_apart(self.spark, self.paths.tables, self.data_dir)
-        require_declared_columns(self.spark, self.data_dir, _INPUT_TABLES)
-        tables = {name: read_table(self.spark, self.data_dir, name) for name in _INPUT_TABLES}
-        write_tables(self.spark, self.paths.tables, tables)
+        spark, source = self.spark, self.data_dir
+        require_apart(spark, self.paths.tables, source)
+        require_declared_columns(spark, source, RAW_TABLES)
+        tables = {**read_raw_tables(spark, source), "holiday_dates": read_holidays(spark, source)}
+        write_tables(spark, self.paths.tables, tables)
 
     def _record_path(self, stage: str) -> str:
         return child(self.paths.stages, f"{stage}.json")
@@ -93,7 +102,7 @@ class ForecastRun:
     def _settings(self, stage: str) -> dict:
         settings = {"data_dir": self.data_dir}
         if stage in ("train", "evaluate"):
-            settings |= {"holdout_weeks": self.holdout_weeks, "seed": self.seed, **asdict(self.forest)}
+            settings.update(asdict(self.forest), holdout_weeks=self.holdout_weeks, seed=self.seed)
         return settings
 
     def _has_output(self, stage: str) -> bool:

@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 from footcast.operators import csv_records
 from footcast.operators.requests import REQUEST_FIELDS, parse_payloads
 from footcast.schemas import RAW_TABLES
-from footcast.session import concurrently
+from footcast.session import concurrently, persisted
 from footcast.sources.csv_files import read_csv, read_csv_lines, write_csv
 from footcast.sources.storage import child, materialize, scratch_folder
 from footcast.sources.tables import read_table, write_tables
 
+__all__ = [
+    "export_raw_csv",
+    "load_csv_folder",
+    "load_raw_csv_tables",
+    "parse_visit_csv",
+    "validate_request_payloads",
+]
+
 REJECTED_LINES = "rejected_lines"
 
 
@@ -50,7 +58,7 @@ def parse_visit_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each raw table to ``NAME.csv``, check the counts, and return the visits as read back."""
+    """Write each raw table to ``NAME.csv``, check the counts and return the visits read back."""
     output_dir = output_dir or scratch_folder(spark)
 
     def export(name: str) -> DataFrame:
@@ -73,12 +81,13 @@ def validate_request_payloads(
 
     Returns each payload's verdict as read back from the two tables.
     """
-    parsed = parse_payloads(read_table(spark, data_dir, "request_payloads"))
     is_ok = F.col("status") == "ok"
-    parts = {
-        "accepted_requests": parsed.where(is_ok).drop("body", "first_bad_field"),
-        "rejected_payloads": parsed.where(~is_ok).drop(*REQUEST_FIELDS),
-    }
-    accepted, rejected = write_tables(spark, output_dir or scratch_folder(spark), parts).values()
+    with persisted(parse_payloads(read_table(spark, data_dir, "request_payloads"))) as parsed:
+        parts = {
+            "accepted_requests": parsed.where(is_ok).drop("body", "first_bad_field"),
+            "rejected_payloads": parsed.where(~is_ok).drop(*REQUEST_FIELDS),
+        }
+        stored = write_tables(spark, output_dir or scratch_folder(spark), parts)
+    accepted, rejected = stored.values()
     verdicts = accepted.unionByName(rejected, allowMissingColumns=True)
     return verdicts.select("payload_id", "status", "first_bad_field", *REQUEST_FIELDS)

@@ -25,7 +25,8 @@ def parsed_lines(dataset: str) -> str:
         kind, spelling = _TYPES[field.dataType.simpleString()]
         text = f"fields[{index}]"
         value = f"try_cast(nullif({text}, '') AS {kind})"
-        checks.append(f"({text} = '' OR regexp_full_match({text}, '{spelling}') AND {value} NOTNULL)")
+        fits = f"regexp_full_match({text}, '{spelling}') AND {value} NOTNULL"
+        checks.append(f"({text} = '' OR {fits})")
         values.append(f"CASE WHEN status = 'ok' THEN {value} END AS {field.name}")
     return f"""
     SELECT line_id, status, {", ".join(values)}
@@ -52,7 +53,8 @@ def _load_counts(dataset: str) -> str:
     nulls = " + ".join(f"({name} IS NULL)::INT" for name in RAW_TABLES[dataset].names)
     return f"""
     SELECT '{dataset}' AS dataset,
-           (SELECT count(DISTINCT file_name) FROM raw_csv_lines WHERE dataset = '{dataset}') AS files,
+           (SELECT count(DISTINCT file_name) FROM raw_csv_lines
+            WHERE dataset = '{dataset}') AS files,
            count(*) FILTER (status = 'ok') AS loaded_rows,
            count(*) FILTER (status = 'malformed') AS malformed_rows,
            count(*) FILTER (status = 'bad_header') AS bad_header_rows,

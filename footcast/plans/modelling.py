@@ -14,7 +14,7 @@ from footcast.models.store import TrainedModel, load_model, model_metadata, save
 from footcast.operators.evaluation import busiest_landmark_rows, errors_by
 from footcast.operators.holdout import HOLDOUT_WEEKS, split_by_time
 from footcast.operators.requests import answer_requests, requested_rows
-from footcast.schemas import DOUBLE, LONG, STRING, schema_of
+from footcast.schemas import DOUBLE, LONG, STRING, TABLES, schema_of
 from footcast.session import concurrently
 from footcast.sources.csv_files import read_csv, write_csv
 from footcast.sources.storage import (
@@ -26,11 +26,19 @@ from footcast.sources.storage import (
 )
 from footcast.sources.tables import read_features, small_table
 
+__all__ = [
+    "evaluate_saved_model",
+    "latest_metrics",
+    "score_features",
+    "score_requests",
+    "train_model",
+]
+
 logger = logging.getLogger(__name__)
 
 SUMMARY_FILE = "metrics_summary.json"
 _METRICS = schema_of(
-    model=STRING, cutoff=STRING, train_rows=LONG, test_rows=LONG, mae=DOUBLE, rmse=DOUBLE, mape=DOUBLE
+    model=STRING, cutoff=STRING, train_rows=LONG, test_rows=LONG, **dict.fromkeys(MEASURES, DOUBLE)
 )
 
 
@@ -78,7 +86,7 @@ def evaluate_saved_model(
     model = load_model(spark, model_path)
     if split.cutoff < model.cutoff:
         raise ValueError(
-            f"a holdout from {split.cutoff} overlaps the model's training, which ends {model.cutoff}"
+            f"a holdout from {split.cutoff} overlaps the training weeks before {model.cutoff}"
         )
     forecasts = materialize(holdout_forecasts(split, model.forest))
     reports = {
@@ -134,9 +142,10 @@ def score_features(
 
 
 def score_requests(
-    spark: SparkSession, feature_path: str, model_path: str, requests: DataFrame
+    spark: SparkSession, feature_path: str, model_path: str, request_path: str
 ) -> DataFrame:
     """Answer a table of requests. Each requested row is scored once, however often it is asked."""
     forest = load_model(spark, model_path).forest
+    requests = spark.read.schema(TABLES["score_requests"]).parquet(request_path)
     asked_for = materialize(requested_rows(read_features(spark, feature_path), requests))
     return answer_requests(requests, forest.predict(asked_for), "request_id")

@@ -6,16 +6,25 @@ from pyspark.sql import functions as F
 from footcast.operators import profiling
 from footcast.operators.cleaning import judge_visits
 from footcast.schemas import RAW_TABLES
-from footcast.sources.storage import scratch_folder
+from footcast.sources.storage import child, scratch_folder
 from footcast.sources.tables import (
     read_catalogue,
     read_raw_tables,
     read_table,
     read_tables,
     require_declared_columns,
-    write_tables,
+    write_split,
 )
 
+__all__ = [
+    "clean_visits",
+    "daily_volume_profile",
+    "raw_data_audit",
+    "raw_table_profile",
+    "referral_shares",
+    "series_coverage_audit",
+]
+
 
 def daily_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise how many visits a day brings in each city."""
@@ -46,13 +55,15 @@ def series_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_visits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split the distinct visits into ``clean_visits`` and ``quarantined_visits``.
+    """Replace the ``clean`` and ``quarantine`` tables in ``judged_visits`` from the visit log.
 
-    Both tables hold the visits unchanged, with their copies and status. Returns those verdicts as
-    read back from the two tables.
+    Each distinct visit lands unchanged in one of them, with its copies and status. Returns those
+    verdicts as read back from the two tables.
     """
-    judged = judge_visits(read_table(spark, data_dir, "visits"), read_catalogue(spark, data_dir))
-    is_clean = F.col("status") == "ok"
-    parts = {"clean_visits": judged.where(is_clean), "quarantined_visits": judged.where(~is_clean)}
-    clean, quarantined = write_tables(spark, output_dir or scratch_folder(spark), parts).values()
-    return clean.union(quarantined).select("visit_id", "copies", "status")
+    clean, quarantine = write_split(
+        judge_visits(read_table(spark, data_dir, "visits"), read_catalogue(spark, data_dir)),
+        child(output_dir or scratch_folder(spark), "judged_visits"),
+        F.when(F.col("status") == "ok", "clean").otherwise("quarantine"),
+        ["clean", "quarantine"],
+    )
+    return clean.union(quarantine).select("visit_id", "copies", "status")

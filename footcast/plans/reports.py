@@ -5,6 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from footcast.operators import reports
 from footcast.sources.tables import read_catalogue, read_table
 
+__all__ = [
+    "event_impact",
+    "monthly_seasonality",
+    "price_vs_demand",
+    "referral_mix",
+    "returning_user_impact",
+    "top_landmarks",
+    "weekend_ratio",
+    "weekly_trend",
+]
+
 
 def top_landmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 20 most visited landmarks."""

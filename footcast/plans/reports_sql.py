@@ -71,7 +71,9 @@ SELECT city, (events > 0)::INT AS has_event,
 FROM (
     SELECT days.city, days.date, n,
            count(city_events.date) AS events, coalesce(max(event_intensity), 0) AS intensity
-    FROM (SELECT city, visit_timestamp::DATE AS date, count(*) AS n FROM visits GROUP BY ALL) AS days
+    FROM (
+        SELECT city, visit_timestamp::DATE AS date, count(*) AS n FROM visits GROUP BY ALL
+    ) AS days
     LEFT JOIN city_events USING (city, date)
     GROUP BY 1, 2, 3
 )

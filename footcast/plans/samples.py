@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footcast.columns import SERIES
 from footcast.functions.arithmetic import uniform
+from footcast.functions.nulls import present
 from footcast.operators import sampling
 from footcast.operators.records import distinct_visits
 from footcast.plans.demand_index import daily_demand_score
 from footcast.sources.storage import materialize
 from footcast.sources.tables import read_table
 
+__all__ = ["weighted_label_assignment", "weighted_site_day_sample", "weighted_user_sample"]
+
 DRAWS = 500_000
 
 # The chance of each user segment, and of each device within a segment.
@@ -26,8 +29,9 @@ def weighted_site_day_sample(
 ) -> DataFrame:
     """Spread an exact number of draws over the landmark-days, by their demand score."""
     keys = (*SERIES, "date")
-    scored = daily_demand_score(spark, data_dir).select(*keys, "demand_score").dropna()
-    return sampling.sample_with_replacement(materialize(scored), keys, "demand_score", draws, seed)
+    scored = daily_demand_score(spark, data_dir).where(present("demand_score"))
+    candidates = materialize(scored.select(*keys, "demand_score"))
+    return sampling.sample_with_replacement(candidates, keys, "demand_score", draws, seed)
 
 
 def weighted_user_sample(
@@ -43,7 +47,7 @@ def weighted_label_assignment(spark: SparkSession, data_dir: str, seed: int = 42
 
     Labels are hashes of the ids, so a user's visits agree on the segment without any join.
     """
-    visits = read_table(spark, data_dir, "visits").dropna(subset=["user_id"])
+    visits = read_table(spark, data_dir, "visits").where(present("user_id"))
     segment = sampling.weighted_label(uniform(seed, "segment", "user_id"), SEGMENT_CHANCES)
     device = sampling.weighted_label_by(
         uniform(seed, "device", "visit_id"), "assigned_segment", DEVICE_CHANCES

@@ -18,6 +18,16 @@ from footcast.streaming.scoring import RequestScoring
 from footcast.streaming.visits import VisitIngest, VisitorState
 from footcast.streaming.weather import WeeklyWeather
 
+__all__ = [
+    "stream_daily_demand_context",
+    "stream_forecast_errors",
+    "stream_request_scoring",
+    "stream_visit_ingest",
+    "stream_visitor_state",
+    "stream_weekly_visits",
+    "stream_weekly_weather",
+]
+
 
 def _backfill(job: StreamJob, data_dir: str, table: str) -> DataFrame:
     return job.catch_up(replay_table(job.spark, data_dir, table, child(job.folder, "arrivals")))

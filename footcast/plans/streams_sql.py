@@ -58,7 +58,8 @@ SELECT city, date_trunc('week', date)::DATE AS week_start,
        count(*) FILTER (holds AND temp_c >= 28) AS hot_days_count
 FROM (
     SELECT *, NOT is_late AND 1 = row_number() OVER (
-                  PARTITION BY city, date, is_late ORDER BY received_at DESC, reading_id DESC) AS holds
+                  PARTITION BY city, date, is_late ORDER BY received_at DESC, reading_id DESC
+              ) AS holds
     FROM (
         SELECT DISTINCT *, received_at::DATE - date > 7 AS is_late
         FROM weather_feed WHERE city NOTNULL AND date NOTNULL

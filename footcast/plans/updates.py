@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from footcast.columns import CITY_DAY, SERIES
 from footcast.operators import changes
-from footcast.operators.weekly import feature_table
+from footcast.operators.records import distinct_visits
+from footcast.operators.weekly import SUMMARISED, feature_table
 from footcast.plans.features import FEATURE_TABLE, read_context
 from footcast.schemas import (
     BOOLEAN,
@@ -20,7 +21,7 @@ from footcast.sources.incremental import KeyedTable
 from footcast.sources.storage import child, materialize, scratch_folder
 from footcast.sources.tables import read_tables
 
-ARRIVAL_BATCHES = 3
+__all__ = ["merge_visit_changes", "refresh_weekly_features", "upsert_weather_feed"]
 
 
 class VisitTable:
@@ -56,7 +57,8 @@ class WeatherTable:
 
     def create(self, weather: DataFrame) -> None:
         """Store the starting weather, unless an earlier run did."""
-        unrevised = {"reading_id": F.lit(None).cast(LONG), "received_at": F.lit(None).cast(LOCAL_TIME)}
+        nothing = F.lit(None)
+        unrevised = {"reading_id": nothing.cast(LONG), "received_at": nothing.cast(LOCAL_TIME)}
         self.table.create(weather.withColumns(unrevised))
 
     def merge(self, readings: DataFrame) -> None:
@@ -77,7 +79,7 @@ class FeatureTable:
 
     def create(self, visits: DataFrame) -> None:
         """Store the features of the distinct visits, unless an earlier run did."""
-        self.table.create(feature_table(visits.distinct(), *self._context))
+        self.table.create(feature_table(distinct_visits(visits, *SUMMARISED), *self._context))
 
     def refresh(self, visits: DataFrame, visit_changes: DataFrame) -> DataFrame:
         """Rebuild the landmarks that the changes touch, and return their new rows.
@@ -85,6 +87,7 @@ class FeatureTable:
         ``visit_changes`` holds all changes made to ``visits`` so far. A landmark is rebuilt whole,
         because a week that gains or loses its only visit shifts the lags of its neighbours.
         """
+        visits = visits.select("visit_id", *SUMMARISED)
         decided = changes.deciding_changes(visit_changes)
         touched = materialize(changes.touched_landmarks(visits, decided))
         rebuilt = feature_table(changes.changed_visits_of(touched, visits, decided), *self._context)
@@ -96,7 +99,7 @@ class FeatureTable:
 
 
 def merge_visit_changes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = ARRIVAL_BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Merge corrections, additions and cancellations into the stored visits, batch by batch."""
     visits, visit_changes = read_tables(spark, data_dir, "visits", "visit_changes")
@@ -121,7 +124,7 @@ def upsert_weather_feed(
 def refresh_weekly_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Update the stored feature table after visit changes, rebuilding only the landmarks touched."""
+    """Update the stored features after visit changes, rebuilding only the landmarks touched."""
     visits, visit_changes = read_tables(spark, data_dir, "visits", "visit_changes")
     path = child(output_dir or scratch_folder(spark), FEATURE_TABLE)
     stored = FeatureTable(spark, path, read_context(spark, data_dir))

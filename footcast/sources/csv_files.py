@@ -13,6 +13,8 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset, this would be the NUL character, which the reader would then drop from values.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footcast.functions.nulls import present
 from footcast.schemas import BOOLEAN, LONG, schema_of
 from footcast.sources.storage import SUCCESS_MARKER, child, matching_paths, replacing
 
@@ -120,7 +121,7 @@ class KeyedTable:
         no shuffle while the changes are small enough for Spark to broadcast.
         """
         snapshot, pending = self._current(before)
-        base = self._snapshots.read(snapshot)
+        base = self._snapshots.read(snapshot).where(present(*self.keys))
         if not pending:
             return base
         keys = list(self.keys)

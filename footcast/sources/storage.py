@@ -33,6 +33,12 @@ def replacing(rows: DataFrame) -> DataFrameWriter:
     )
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file, or a folder that Spark finished writing."""
     files, location = _locate(spark, path)
@@ -40,7 +46,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
+    """The paths that match a Hadoop glob pattern."""
     files, location = _locate(spark, pattern)
     return [match.getPath().toString() for match in files.globStatus(location) or []]
 

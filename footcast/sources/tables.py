@@ -4,15 +4,16 @@ from collections.abc import Iterable, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from footcast.columns import SERIES, WEEK
+from footcast.functions.nulls import present
 from footcast.schemas import LANDMARK_META, LONG, RAW_TABLES, TABLES, schema_of
 from footcast.session import concurrently
-from footcast.sources.storage import MissingOutputError, child, is_complete, replacing
+from footcast.sources.storage import MissingOutputError, child, exists, is_complete, replacing
 
 
 def table_path(folder: str, name: str) -> str:
@@ -46,7 +47,7 @@ def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     line = F.coalesce("line_id", F.lit(0))
     attributes = [name for name in LANDMARK_META.names if name not in SERIES]
     return (
-        listings.dropna(subset=SERIES)
+        listings.where(present(*SERIES))
         .groupBy(*SERIES)
         .agg(*[F.min_by(name, line).alias(name) for name in attributes])
     )
@@ -90,6 +91,23 @@ def write_tables(
     return dict(zip(tables, concurrently(spark, writes)))
 
 
+def write_split(
+    rows: DataFrame, path: str, destination: Column, names: Sequence[str]
+) -> list[DataFrame]:
+    """Replace several tables in a single pass over ``rows``, and return them as stored.
+
+    ``destination`` gives one of the ``names`` for each row. Each table is the folder
+    ``destination=NAME`` below ``path``, and exists even if no row goes to it.
+    """
+    spark = rows.sparkSession
+    replacing(rows.withColumn("destination", destination)).partitionBy("destination").parquet(path)
+    folders = [child(path, f"destination={name}") for name in names]
+    for folder in folders:
+        if not exists(spark, folder):
+            replacing(rows.limit(0)).parquet(folder)
+    return [spark.read.schema(rows.schema).parquet(folder) for folder in folders]
+
+
 def read_features(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored weekly feature table, refusing one that is missing or half-written."""
     if not is_complete(spark, path):

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footcast.columns import CITY_DAY, SERIES, SERIES_WEEK
-from footcast.functions.arithmetic import or_zero
 from footcast.functions.dates import week_start
 from footcast.functions.errors import error_measures
+from footcast.functions.nulls import or_zero, present
 from footcast.operators.weekly import weekly_visit_summary
 from footcast.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, STRING, schema_of
 from footcast.sources.incremental import KeyedTable
@@ -81,7 +81,7 @@ class DailyDemand(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
-            stream.dropna(subset=["city", "visit_timestamp"])
+            stream.where(present("city", "visit_timestamp"))
             .withColumn("days_later", F.explode(F.lit(list(range(7)))))
             .groupBy("city", F.date_add(F.to_date("visit_timestamp"), "days_later").alias("date"))
             .agg(
@@ -127,7 +127,7 @@ class ForecastErrors(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         days_later = F.col("days_later")
         return (
-            stream.dropna(subset=[*SERIES, "visit_timestamp"])
+            stream.where(present(*SERIES, "visit_timestamp"))
             .withColumn("days_later", F.explode(F.lit([0, 7])))
             .withColumn("target_week", F.date_add(week_start("visit_timestamp"), days_later))
             .groupBy(*SERIES, "target_week")

@@ -1,5 +1,6 @@
 """What the streaming jobs share: file sources, checkpoints and the batch loop."""
 
+import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,10 +23,10 @@ def watch_folder(
 def replay_table(
     spark: SparkSession, data_dir: str, table: str, staging_dir: str, batches: int = 3
 ) -> DataFrame:
-    """Stream a stored table in at least ``batches`` parts, as a backfill would.
+    """Stream a stored table in about ``batches`` parts, as a backfill would.
 
-    A table with enough files is read in place. Otherwise it is first cut into consecutive pieces
-    in ``staging_dir``, once, so that a restarted stream finds the same files.
+    A table with enough files is read in place. Otherwise it is first cut into smaller files in
+    ``staging_dir``, once, so that a restarted stream finds the same files.
     """
     stored = read_table(spark, data_dir, table)
     folder = table_path(data_dir, table)
@@ -33,10 +34,10 @@ def replay_table(
         folder = table_path(staging_dir, table)
         if not is_complete(spark, folder):
             pieces = batches * max(stored.rdd.getNumPartitions(), 1)
-            in_order = stored.repartitionByRange(pieces, "_metadata.file_path", "_metadata.row_index")
-            replacing(in_order).parquet(folder)
+            piece_rows = math.ceil(stored.count() / pieces)
+            replacing(stored).option("maxRecordsPerFile", piece_rows).parquet(folder)
         stored = read_table(spark, staging_dir, table)
-    return watch_folder(spark, folder, table, max(len(stored.inputFiles()) // batches, 1))
+    return watch_folder(spark, folder, table, math.ceil(len(stored.inputFiles()) / batches))
 
 
 def among_dates_of(rows: DataFrame, column: str) -> Column:

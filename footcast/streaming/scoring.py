@@ -33,7 +33,9 @@ class RequestScoring(StreamJob):
     micro-batch only has to look its answers up.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, feature_path: str, model_path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, feature_path: str, model_path: str
+    ) -> None:
         super().__init__(spark, folder)
         scored = load_model(spark, model_path).forest.predict(read_features(spark, feature_path))
         self._predictions = materialize(scored.select(*SERIES_WEEK, PREDICTION))

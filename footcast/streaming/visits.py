@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footcast.columns import SERIES, WEEK
-from footcast.functions.arithmetic import or_zero
 from footcast.functions.dates import month_start, week_start
+from footcast.functions.nulls import or_zero, present
 from footcast.operators.cleaning import lacks_key
 from footcast.schemas import BOOLEAN, DATE, LOCAL_TIME, LONG, STRING, VISITS, schema_of
 from footcast.session import concurrently
@@ -24,7 +24,9 @@ from footcast.streaming.job import StreamJob, among_dates_of
 
 _MONTH = "visit_month"
 _UNDATED = date(9999, 12, 1)
-_SIGHTINGS = StructType([VISITS[name] for name in ("visit_id", "user_id", *SERIES, "visit_timestamp")])
+_SIGHTINGS = schema_of(
+    visit_id=STRING, user_id=LONG, city=STRING, landmark_id=STRING, visit_timestamp=LOCAL_TIME
+)
 _VISITORS = schema_of(
     user_id=LONG,
     visits=LONG,
@@ -97,7 +99,7 @@ class VisitorState(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        known = stream.dropna(subset=["user_id", "visit_timestamp"])
+        known = stream.where(present("user_id", "visit_timestamp"))
         return known.select(*_SIGHTINGS.names, _filing_month())
 
     def store(self, rows: DataFrame, batch: int) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footcast.columns import CITY_DAY, CITY_WEEK, WEEK
 from footcast.functions.dates import week_start
+from footcast.functions.nulls import present
 from footcast.operators.changes import READING_ORDER, flag_readings, latest_readings
 from footcast.operators.weekly import weekly_weather
 from footcast.schemas import DATE, DOUBLE, LONG, STRING, TABLES, schema_of
@@ -46,7 +47,7 @@ class WeeklyWeather(StreamJob):
         self.weeks = KeyedTable(spark, child(folder, "weekly_weather"), _WEEKS, CITY_WEEK)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.dropna(subset=CITY_DAY).withColumn(WEEK, week_start("date"))
+        return stream.where(present(*CITY_DAY)).withColumn(WEEK, week_start("date"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
         is_late = F.datediff(F.to_date("received_at"), "date") > self.grace_days

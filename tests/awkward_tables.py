@@ -9,15 +9,18 @@ import json
 import random
 from datetime import date, datetime, timedelta
 
+from footcast.functions.weather import WEATHER_FLAGS
 from footcast.schemas import RAW_TABLES
 from tests.support import monday
 
 CITIES = ["Avon", "AVON", "Avon ", "Žel", "", "\U0001f3f0", "￦"]
+CITY_FACTORS = {"Avon": 1.12, "Žel": 0.9, "": 1.0, "Unvisited": 1.0, "AVON": 0.0}
 LANDMARKS = ["mill", "Mill", "gate", 'a,"b"', ""]
 TEXTS = ["web", "Web", " web ", "", None, "口コミ", 'x,"y"\\', "one\ntwo\r\nthree\r", "l" * 5000]
 FIRST_DAY = date(2022, 12, 20)
 DAYS = 755
 INT_MAX = 2**31 - 1
+DURATIONS = [299, 300, 3600, 18000, 90000, 0, -INT_MAX, None, INT_MAX]
 ODD_TIMES = [
     None,
     datetime(2000, 1, 1),
@@ -59,7 +62,7 @@ def _visit(rng, number):
         "party_size": rng.choice([1, 2, 3, 6, 7, 0, -1, None, INT_MAX]),
         "device": rng.choice(TEXTS[:5]),
         "referral_source": rng.choice(TEXTS) if rng.random() < 0.1 else "organic",
-        "session_duration_sec": rng.choice([299, 300, 3600, 18000, 90000, 0, -INT_MAX, None, INT_MAX]),
+        "session_duration_sec": rng.choice(DURATIONS),
         "is_returning_user": rng.choice([True, False, None]),
         "user_segment": rng.choice(["budget", "luxury", None]),
     }
@@ -86,7 +89,7 @@ def _measures(rng):
 
 
 def _weather(rng, city, day):
-    flags = {name: rng.choice([True, False, None]) for name in RAW_TABLES["weather_daily"].names[4:]}
+    flags = {name: rng.choice([True, False, None]) for name in WEATHER_FLAGS}
     return {"city": city, "date": day, **_measures(rng), **flags}
 
 
@@ -125,13 +128,17 @@ def _reading(rng, number):
 def _request(rng):
     week = str(monday(rng.randrange(-3, 110)))
     odd_dates = [None, "", "2023-02-30", f" {week}", f"{week}\n", "2023-1-2", str(_day(rng))]
-    return {**_place(rng), "week_start_date": rng.choice([week, "2024-06-03", rng.choice(odd_dates)])}
+    return {
+        **_place(rng),
+        "week_start_date": rng.choice([week, "2024-06-03", rng.choice(odd_dates)]),
+    }
 
 
 def _body(rng):
     request = _request(rng)
     text = json.dumps(request, ensure_ascii=rng.random() < 0.5, indent=rng.choice([None, 1]))
-    broken = [None, "", "null", text[:-1], f"[{text}]", text + text, json.dumps(request | {"city": 5})]
+    mistyped = json.dumps(request | {"city": 5})
+    broken = [None, "", "null", text[:-1], f"[{text}]", text + text, mistyped]
     return rng.choice(broken) if rng.random() < 0.3 else text
 
 
@@ -149,7 +156,11 @@ def _csv_lines(rng, tables):
     for name, schema in RAW_TABLES.items():
         header = ",".join(schema.names)
         data = [_csv_line(rng, row) for row in tables[name]]
-        files = {"a.csv": [header, *data[10:], header], "old.csv": [header[:-1], *data[:5]], "0": [""]}
+        files = {
+            "main.csv": [header, *data[10:], header],
+            "old.csv": [header[:-1], *data[:5]],
+            "blank.csv": [""],
+        }
         for file_name, content in files.items():
             lines += [(name, file_name, number, line) for number, line in enumerate(content, 1)]
         lines += [(name, "headless.csv", number, line) for number, line in enumerate(data[5:10], 2)]
@@ -172,7 +183,7 @@ def build(seed=7):
     return {
         **tables,
         "holiday_dates": [(_day(rng), None) for _ in range(6)] + [(date(2023, 1, 1), "Twice")] * 2,
-        "city_factors": [("Avon", 1.12), ("Žel", 0.9), ("", 1.0), ("Unvisited", 1.0), ("AVON", 0.0)],
+        "city_factors": list(CITY_FACTORS.items()),
         "raw_csv_lines": _csv_lines(rng, tables | {"landmark_meta": relisted}),
         "visit_changes": _with_copies(rng, [_change(rng, number) for number in range(200)]),
         "weather_feed": _with_copies(rng, [_reading(rng, number) for number in range(400)]),

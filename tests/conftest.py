@@ -6,7 +6,7 @@ import pytest
 
 from footcast.session import build_session
 from tests import awkward_tables
-from tests.support import session_setting, write_tables
+from tests.support import session_setting, write_data_dir
 
 
 @pytest.fixture(scope="session")
@@ -39,4 +39,9 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables.build())
+    return write_data_dir(tmp_path_factory.mktemp("awkward"), **awkward_tables.build())
+
+
+@pytest.fixture(scope="session", params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)

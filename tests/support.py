@@ -56,7 +56,7 @@ def table(spark, name, rows=()):
     return spark.createDataFrame(arrow_table(name, rows), TABLES[name])
 
 
-def write_tables(folder, **tables):
+def write_data_dir(folder, **tables):
     """Write a whole data folder. The tables not given are empty."""
     Path(folder).mkdir(exist_ok=True)
     for name in TABLES:

@@ -6,7 +6,7 @@ from pkgutil import iter_modules
 import pytest
 
 from footcast import plans
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, write_data_dir
 
 # These refuse to run without training weeks.
 NEED_HISTORY = {"time_split", "forecast_intervals"}
@@ -34,7 +34,7 @@ def test_on_awkward_tables_without_broadcasts(spark, awkward_dir, no_broadcast,
 
 
 def test_on_empty_tables(spark, tmp_path, job, sql):
-    data_dir = write_tables(tmp_path)
+    data_dir = write_data_dir(tmp_path)
     if job.__name__ in NEED_HISTORY:
         with pytest.raises(ValueError, match="training"):
             job(spark, data_dir)
