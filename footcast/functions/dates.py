@@ -78,14 +78,15 @@ def is_weekend(moment: Column | str) -> Column:
     return F.weekday(moment) >= 5
 
 
-def by_month(moment: Column | str, values: dict[int, str | float | int]) -> Column:
-    """The value that ``values`` gives to the month, 1 to 12, of a date or time."""
-    return F.element_at(F.lit([values[month] for month in range(1, 13)]), F.month(moment))
+def by_month(moment: Column | str, values: dict[tuple[int, ...], str | float]) -> Column:
+    """The value of the group of months that a date or time falls in. The groups cover the year."""
+    monthly = {month: value for months, value in values.items() for month in months}
+    return F.element_at(F.lit([monthly[month] for month in range(1, 13)]), F.month(moment))
 
 
 def season(moment: Column | str) -> Column:
     """The meteorological season of a date or time."""
-    return by_month(moment, {month: name for name, months in SEASONS.items() for month in months})
+    return by_month(moment, {months: name for name, months in SEASONS.items()})
 
 
 def parse_iso_date(text: Column) -> Column:

@@ -3,24 +3,28 @@
 A landmark's expected visits on a day are its own base times one multiplier per factor. The Poisson
 maximum-likelihood fit is found by iterative proportional fitting (Deming and Stephan, 1940). The
 bases, one per landmark, are never stored: given the multipliers they have a closed form, which a
-Spark job applies on the fly. Only one total for each of at most 96 kinds of day leaves the cluster.
+Spark job applies on the fly. All that leaves the cluster is one total per kind of day, that is, per
+combination of levels.
 """
 
-import math
-from collections import Counter
+import logging
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footcast.columns import CITY_DAY, SERIES
-from footcast.functions.dates import REPORTING_SPAN, DateSpan, by_month, is_weekend
+from footcast.functions.dates import REPORTING_SPAN, DateSpan, is_weekend
 from footcast.functions.nulls import or_zero
-from footcast.operators.demand_score import TRAVEL_SEASONS, city_day_conditions
+from footcast.operators.demand_score import TRAVEL_SEASONS, city_day_conditions, travel_season
 from footcast.operators.reports import visits_per_day
 from footcast.schemas import DOUBLE, LONG, STRING, schema_of
 from footcast.sources.storage import materialize
 from footcast.sources.tables import small_table
 
+logger = logging.getLogger(__name__)
+
 # The levels of each factor. The first is the norm, with a multiplier of 1.
 FACTORS = {
     "season": tuple(TRAVEL_SEASONS),
@@ -28,32 +32,42 @@ FACTORS = {
     "event": ("no", "yes"),
     "rain": ("other", "indoor", "outdoor"),
 }
+# A landmark's setting is fitted as a fifth factor. The bases absorb it, so it changes no result,
+# but it saves most of the passes that telling indoor rain from indoor landmarks would take.
+_AXES = {**FACTORS, "setting": FACTORS["rain"]}
+_SHAPE = tuple(map(len, _AXES.values()))
+
 _RESULT = schema_of(factor=STRING, level=STRING, cells=LONG, visits=LONG, multiplier=DOUBLE)
 _TOLERANCE = 1e-9
-_MAX_PASSES = 100
-_MAX_SWEEPS = 1000
+_MAX_PASSES = 50
+_SWEEPS_PER_PASS = 100
 
-Level = tuple[str, str]
+
+def _kind_of_day() -> Column:
+    """The position of a day's levels in a flattened array with one axis per factor."""
+    levels = {
+        "season": travel_season("date"),
+        "weekend": F.when(is_weekend("date"), "yes").otherwise("no"),
+        "event": F.when(F.col("has_event"), "yes").otherwise("no"),
+        "rain": F.when(F.col("is_rainy"), F.col("setting")).otherwise("other"),
+        "setting": F.col("setting"),
+    }
+    kind = F.lit(0)
+    for factor, names in _AXES.items():
+        kind = kind * len(names) + F.array_position(F.lit(list(names)), levels[factor]) - 1
+    return kind.alias("kind")
 
 
 def _exposures(
     visits: DataFrame, catalogue: DataFrame, weather: DataFrame, events: DataFrame, span: DateSpan
 ) -> DataFrame:
-    """The days, cells and visits of each kind, for landmarks that share a city and a setting.
+    """The cells and visits of each kind of day, for landmarks that share a city and a setting.
 
     Such landmarks live through the same days, so the fit needs only their totals.
     """
     stated = F.col("indoor_outdoor")
     setting = F.when(stated.isin("indoor", "outdoor"), stated).otherwise("other")
     sites = catalogue.select(*SERIES, setting.alias("setting"))
-    seasons = {month: name for name, months in TRAVEL_SEASONS.items() for month in months}
-    kind = F.struct(
-        by_month("date", seasons).alias("season"),
-        F.when(is_weekend("date"), "yes").otherwise("no").alias("weekend"),
-        F.when(F.col("has_event"), "yes").otherwise("no").alias("event"),
-        F.when(F.col("is_rainy"), F.col("setting")).otherwise("other").alias("rain"),
-        "setting",
-    )
     observed = (
         visits_per_day(visits.where(span.holds("visit_timestamp")), *SERIES)
         .join(sites, list(SERIES))
@@ -64,85 +78,60 @@ def _exposures(
         city_day_conditions(catalogue, weather, events, span)
         .join(sites.groupBy("city", "setting").count(), "city")
         .join(observed, [*CITY_DAY, "setting"], "left")
-        .groupBy("city", "setting", kind.alias("kind"))
-        .agg(
-            F.count("*").alias("days"),
-            F.sum("count").alias("cells"),
-            or_zero(F.sum("visits")).alias("visits"),
-        )
+        .groupBy("city", "setting", _kind_of_day())
+        .agg(F.sum("count").alias("cells"), or_zero(F.sum("visits")).alias("visits"))
         .groupBy("city", "setting")
         .agg(
             F.sum("visits").alias("total"),
-            F.collect_list(F.struct("kind", "days", "cells", "visits")).alias("kinds"),
+            F.collect_list(F.struct("kind", "cells", "visits")).alias("kinds"),
         )
     )
 
 
-def _levels(kind: Row) -> list[Level]:
-    return list(kind.asDict().items())
+def _sums_by_kind(exposures: DataFrame, *amounts: Column | str) -> np.ndarray:
+    """Each amount summed over all landmarks, as an array with one axis per factor."""
+    totals = exposures.select("*", F.inline("kinds")).groupBy("kind").agg(*map(F.sum, amounts))
+    sums = np.zeros((len(amounts), np.prod(_SHAPE)))
+    for kind, *values in totals.collect():
+        sums[:, kind] = values
+    return sums.reshape(-1, *_SHAPE)
 
 
-def _level_totals(amounts: dict[Row, float]) -> Counter[Level]:
-    totals = Counter()
-    for kind, amount in amounts.items():
-        totals.update(dict.fromkeys(_levels(kind), amount))
-    return totals
+def _level_totals(by_kind: np.ndarray, axis: int) -> np.ndarray:
+    return by_kind.sum(axis=tuple(other for other in range(by_kind.ndim) if other != axis))
 
 
-def _base_demand(exposures: DataFrame, multipliers: dict[Level, float]) -> dict[Row, float]:
-    """Per kind of day, the sum over its cells of the bases that fit the given multipliers best."""
-    names = F.lit([f"{factor}={level}" for factor, level in multipliers])
-    table = F.map_from_arrays(names, F.lit(list(multipliers.values())))
-
-    def add_day_kind(total: Column, entry: Column) -> Column:
-        weight = entry["days"]
-        for factor in dict.fromkeys(factor for factor, _ in multipliers):
-            weight *= table[F.concat(F.lit(f"{factor}="), entry["kind"][factor])]
-        return total + weight
-
-    base = F.try_divide("total", F.aggregate("kinds", F.lit(0.0), add_day_kind))
-    sums = (
-        exposures.withColumn("base", or_zero(base))
-        .select("base", F.inline("kinds"))
-        .groupBy("kind")
-        .agg(F.sum(F.col("base") * F.col("days")))
-    )
-    return dict(sums.collect())
-
-
-def _rescale(
-    multipliers: dict[Level, float], base_demand: dict[Row, float], observed: Counter[Level]
-) -> float:
-    """Scale each factor in turn to its observed totals. Returns the largest relative change."""
-    largest = 0.0
-    for factor in dict.fromkeys(factor for factor, _ in multipliers):
-        expected = _level_totals(
-            {
-                kind: demand * math.prod(multipliers[level] for level in _levels(kind))
-                for kind, demand in base_demand.items()
-            }
-        )
-        for level, total in expected.items():
-            if level[0] == factor and total > 0:
-                multipliers[level] *= observed[level] / total
-                largest = max(largest, abs(observed[level] / total - 1))
-    return largest
-
+def _combined(multipliers: list[np.ndarray]) -> np.ndarray:
+    return reduce(np.multiply.outer, multipliers)
 
-def _fit_multipliers(exposures: DataFrame, observed: Counter[Level]) -> dict[Level, float]:
-    """Alternate between the bases, on the cluster, and the multipliers, until neither moves.
 
-    The setting is fitted as a fifth factor. The bases absorb it, so it changes no result, but it
-    saves most of the passes that telling indoor rain from indoor landmarks would take.
-    """
-    multipliers = {level: float(visits > 0) for level, visits in observed.items()}
-    for _ in range(_MAX_PASSES if multipliers else 0):
-        base_demand = _base_demand(exposures, multipliers)
-        if _rescale(multipliers, base_demand, observed) < _TOLERANCE:
-            break
-        for _ in range(_MAX_SWEEPS):
-            if _rescale(multipliers, base_demand, observed) < _TOLERANCE / 10:
-                break
+def _base_demand(exposures: DataFrame, multipliers: list[np.ndarray]) -> np.ndarray:
+    """Per kind of day, the sum over its cells of the bases that fit the given multipliers best."""
+    of_kind = F.lit(_combined(multipliers).ravel())
+    weighted_cells = F.aggregate(
+        "kinds", F.lit(0.0), lambda total, day: total + day["cells"] * of_kind[day["kind"]]
+    )
+    with_bases = exposures.withColumn("base", or_zero(F.try_divide("total", weighted_cells)))
+    return _sums_by_kind(with_bases, F.col("base") * F.col("cells"))[0]
+
+
+def _sweep(multipliers: list[np.ndarray], base_demand: np.ndarray, observed: np.ndarray) -> None:
+    """Scale each factor in turn, so that its levels' expected visits equal the observed ones."""
+    for axis, of_levels in enumerate(multipliers):
+        expected = _level_totals(base_demand * _combined(multipliers), axis)
+        of_levels *= _level_totals(observed, axis) / np.where(expected > 0, expected, 1)
+
+
+def _fit_multipliers(exposures: DataFrame, observed: np.ndarray) -> list[np.ndarray]:
+    """Alternate between the bases, on the cluster, and the multipliers, until neither moves."""
+    multipliers = [np.ones(levels) for levels in _SHAPE]
+    for _ in range(_MAX_PASSES):
+        before, base_demand = _combined(multipliers), _base_demand(exposures, multipliers)
+        for _ in range(_SWEEPS_PER_PASS):
+            _sweep(multipliers, base_demand, observed)
+        if np.allclose(_combined(multipliers), before, rtol=_TOLERANCE, atol=0):
+            return multipliers
+    logger.warning("The demand factors have not settled; the visits may not determine them")
     return multipliers
 
 
@@ -153,21 +142,18 @@ def fit_demand_factors(
     events: DataFrame,
     span: DateSpan = REPORTING_SPAN,
 ) -> DataFrame:
-    """One row per factor and level: its landmark-days (``cells``), visits and multiplier.
+    """One row per factor and level that occurs: its landmark-days, visits and multiplier.
 
     A level without visits has the multiplier 0. If that is a factor's norm, the first level with
     visits takes its place.
     """
     exposures = materialize(_exposures(visits, catalogue, weather, events, span))
-    kinds = exposures.select(F.inline("kinds")).groupBy("kind").sum("cells", "visits").collect()
-    cells = _level_totals({kind: count for kind, count, _ in kinds})
-    observed = _level_totals({kind: count for kind, _, count in kinds})
+    cells, observed = _sums_by_kind(exposures, "cells", "visits").astype(int)
     multipliers = _fit_multipliers(exposures, observed)
 
     rows = []
-    for factor, names in FACTORS.items():
-        levels = [(factor, name) for name in names if (factor, name) in cells]
-        norm = next((multipliers[level] for level in levels if multipliers[level]), 1.0)
-        for level in levels:
-            rows.append((*level, cells[level], observed[level], multipliers[level] / norm))
+    for axis, (factor, names) in enumerate(FACTORS.items()):
+        relative = multipliers[axis] / next(filter(None, multipliers[axis]), 1.0)
+        levels = zip(names, _level_totals(cells, axis), _level_totals(observed, axis), relative)
+        rows += [(factor, name, count, *fit) for name, count, *fit in levels if count]
     return small_table(visits.sparkSession, rows, _RESULT)

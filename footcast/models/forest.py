@@ -2,10 +2,11 @@
 
 Two choices let the same forest serve five landmarks or millions:
 
-* It learns next week's count relative to the landmark's recent level, with rows weighted by that
-  level. Spark's trees split on quantile bins, which lump the few giant landmarks in with merely
-  large ones; on the raw count they would be forecast far too low. A forecast is the level times
-  the learned growth, kept within the range of the training targets as a plain forest's would be.
+* It learns next week's count relative to the landmark's recent level. Spark's trees split on
+  quantile bins, which lump the few giant landmarks in with merely large ones; on the raw count
+  they would be forecast far too low. A forecast is the level times the learned growth, kept within
+  the range of the training targets as a plain forest's would be. With no splits spent on size,
+  shallow trees are enough.
 * Each category is one ordered input, the mean growth of its training rows, instead of one
   indicator per value. That is the order in which a regression tree would split the values anyway,
   and it keeps the model 26 inputs wide. The means are tables beside the model.
@@ -29,6 +30,7 @@ from footcast.sources.storage import child, replacing, scratch_folder
 from footcast.sources.tables import require_columns
 
 _CATEGORY_MEANS = schema_of(_value=STRING, _mean=DOUBLE)
+_MAX_GROWTH = 10.0
 _ROWS_PER_PARTITION = 200_000
 _MIN_PARTITIONS = 8
 
@@ -38,7 +40,7 @@ class ForestSettings:
     """The size and shape of the forest."""
 
     trees: int = 400
-    max_depth: int = 6
+    max_depth: int = 5
     min_leaf_rows: int = 2
     inputs_per_split: str = "onethird"
 
@@ -53,6 +55,11 @@ def recent_level() -> Column:
     return F.greatest((F.coalesce(COUNT, trailing) + 3 * trailing) / 4, F.lit(1.0))
 
 
+def _growth() -> Column:
+    """What the trees learn. It is bounded, so that one flood of copies cannot sway a whole leaf."""
+    return F.least(F.col(TARGET) / recent_level(), F.lit(_MAX_GROWTH)).alias("_growth")
+
+
 def _write_means(means: DataFrame, path: str) -> None:
     replacing(means).partitionBy("input").parquet(path)
 
@@ -74,10 +81,10 @@ class ForestEncoder:
         require_columns(train, [*inputs.names, TARGET], "the training table")
         spark = train.sparkSession
         means_path = scratch_folder(spark)
-        train = train.withColumn("_level", recent_level())
-        growth = F.sum(TARGET) / F.sum("_level")
+        train = train.withColumn("_growth", _growth())
+        growth = F.avg("_growth")
         means = (
-            train.unpivot([TARGET, "_level"], list(inputs.categorical), "input", "_value")
+            train.unpivot("_growth", list(inputs.categorical), "input", "_value")
             .groupBy("input", "_value")
             .agg(growth.alias("_mean"))
         )
@@ -101,7 +108,7 @@ class ForestEncoder:
         return means.toDF(name, f"_mean_{name}")
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the vector ``_inputs`` and the ``_level``. Nulls and unseen categories are filled."""
+        """Add the vector ``_inputs``. Nulls and unseen categories are filled."""
         require_columns(rows, self.inputs.names, "the table to score")
         encoded = rows
         for name in self.inputs.categorical:
@@ -110,9 +117,7 @@ class ForestEncoder:
         fills = {f"_mean_{name}": self.overall_growth for name in self.inputs.categorical}
         fills |= {name: self.fills[name] for name in self.inputs.numeric}
         values = F.array(*[F.coalesce(name, F.lit(fill)) for name, fill in fills.items()])
-        return encoded.select(
-            *rows.columns, array_to_vector(values).alias("_inputs"), recent_level().alias("_level")
-        )
+        return encoded.select(*rows.columns, array_to_vector(values).alias("_inputs"))
 
     def examples(self, train: DataFrame) -> DataFrame:
         """The encoded training rows, in a layout that depends on nothing but the rows.
@@ -122,8 +127,7 @@ class ForestEncoder:
         partitions = max(_MIN_PARTITIONS, math.ceil(self.train_rows / _ROWS_PER_PARTITION))
         return (
             self.encode(train)
-            .withColumn("_growth", F.col(TARGET) / F.col("_level"))
-            .select(*SERIES_WEEK, "_inputs", "_level", "_growth")
+            .select(*SERIES_WEEK, "_inputs", _growth())
             .repartition(partitions, *SERIES_WEEK)
             .sortWithinPartitions(*SERIES_WEEK)
         )
@@ -149,7 +153,6 @@ class DemandForest:
         regressor = RandomForestRegressor(
             featuresCol="_inputs",
             labelCol="_growth",
-            weightCol="_level",
             predictionCol="_predicted_growth",
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
@@ -162,6 +165,6 @@ class DemandForest:
     def predict(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
         """Add the forecast of next week's visits, which depends on the row's inputs alone."""
         lowest, highest = map(F.lit, self.encoder.target_range)
-        visits = F.least(F.greatest(F.col("_level") * F.col("_predicted_growth"), lowest), highest)
+        visits = F.least(F.greatest(recent_level() * F.col("_predicted_growth"), lowest), highest)
         scored = self.trees.transform(self.encoder.encode(rows))
         return scored.select(*rows.columns, visits.alias(name))

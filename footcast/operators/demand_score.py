@@ -44,6 +44,11 @@ class ScoreRules:
     floor: float = 0.2
 
 
+def travel_season(moment: Column | str) -> Column:
+    """The travel season of a date or time."""
+    return by_month(moment, {months: name for name, months in TRAVEL_SEASONS.items()})
+
+
 def _strongest_events(events: DataFrame) -> DataFrame:
     """Each city-day's most intense event; ties go to the first type in code point order."""
     event = F.struct(
@@ -78,10 +83,7 @@ def city_day_conditions(
 def _score(rules: ScoreRules) -> Column:
     outdoor, indoor = F.col("indoor_outdoor") == "outdoor", F.col("indoor_outdoor") == "indoor"
     rainy, temperature = F.col("is_rainy"), F.col("temp_c")
-    season = by_month(
-        "date",
-        {month: rules.seasons[name] for name, months in TRAVEL_SEASONS.items() for month in months},
-    )
+    season = by_month("date", {TRAVEL_SEASONS[name]: f for name, f in rules.seasons.items()})
     rain = F.when(rainy & outdoor, rules.rain_outdoor).when(rainy & indoor, rules.rain_indoor)
     comfort = (
         F.when(temperature > rules.hot_above_c, rules.hot_outdoor)

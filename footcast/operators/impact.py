@@ -129,7 +129,7 @@ def holiday_uplift(
             seasonal_visits(is_holiday).alias("holiday"),
             seasonal_visits(~is_holiday).alias("other"),
         )
-        .join(weeks_per_season, "season")
+        .join(F.broadcast(weeks_per_season), "season")
         .select(
             "city",
             "season",

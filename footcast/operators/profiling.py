@@ -162,3 +162,25 @@ def series_coverage(visits: DataFrame, catalogue: DataFrame, weather: DataFrame)
     )
     listed = catalogue.select(*SERIES, F.lit(True).alias("is_listed"))
     return coverage.join(listed, list(SERIES), "left").fillna(False, ["is_listed"])
+
+
+def misspelt_keys(visits: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The unlisted landmarks in the log that a listed one matches but for case and padding.
+
+    Of several matches the first in code point order is named; ``candidates`` counts them.
+    """
+    folded = F.struct(*[F.lower(F.trim(name)).alias(name) for name in SERIES]).alias("folded")
+    listed = catalogue.groupBy(folded).agg(
+        F.min(F.struct(*SERIES)).alias("listed"), F.count("*").alias("candidates")
+    )
+    unlisted = visits_per_landmark(visits).join(catalogue, list(SERIES), "left_anti")
+    return (
+        unlisted.select("*", folded)
+        .join(listed, "folded")
+        .select(
+            *SERIES,
+            "visits",
+            *[F.col("listed")[name].alias(f"listed_{name}") for name in SERIES],
+            "candidates",
+        )
+    )

@@ -1,5 +1,7 @@
 """Simple and per-landmark forecasts, and the checks that need no trained forest."""
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from footcast.operators import evaluation
 from footcast.operators.holdout import TimeSplit, split_by_time
 from footcast.operators.weekly import weekly_counts
 from footcast.plans.features import scratch_features, scratch_labelled_weeks
-from footcast.sources.tables import read_table
+from footcast.schemas import DOUBLE, STRING, schema_of
+from footcast.sources.tables import read_table, small_table
 
 __all__ = [
     "baseline_metric_breakdowns",
@@ -19,6 +22,7 @@ __all__ = [
     "feature_drift",
     "forecast_intervals",
     "linear_demand_model",
+    "linear_model_weights",
     "rolling_origin_backtest",
     "seasonal_arma_coefficients",
     "seasonal_arma_forecast",
@@ -72,3 +76,11 @@ def linear_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the holdout with one ridge regression over all landmarks."""
     split = split_by_time(scratch_features(spark, data_dir))
     return RidgeModel.fit(split.train).predict(split.test).select(*SERIES_WEEK, TARGET, PREDICTION)
+
+
+def linear_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by how many visits one standard deviation of each input moves the ridge forecast."""
+    model = RidgeModel.fit(split_by_time(scratch_features(spark, data_dir)).train)
+    rows = [(*astuple(scaled), weight) for scaled, weight in model.weights.items()]
+    schema = schema_of(feature=STRING, train_mean=DOUBLE, train_std=DOUBLE, weight=DOUBLE)
+    return small_table(spark, [("intercept", None, None, model.intercept), *rows], schema)

@@ -19,6 +19,7 @@ from footcast.sources.tables import (
 __all__ = [
     "clean_visits",
     "daily_volume_profile",
+    "misspelt_landmark_keys",
     "raw_data_audit",
     "raw_table_profile",
     "referral_shares",
@@ -54,6 +55,12 @@ def series_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.series_coverage(visits, read_catalogue(spark, data_dir), weather)
 
 
+def misspelt_landmark_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the spellings that split a landmark's visits off into a series of their own."""
+    visits = read_table(spark, data_dir, "visits")
+    return profiling.misspelt_keys(visits, read_catalogue(spark, data_dir))
+
+
 def clean_visits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the ``clean`` and ``quarantine`` tables in ``judged_visits`` from the visit log.
 

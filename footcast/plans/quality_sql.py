@@ -84,6 +84,19 @@ FROM (
 GROUP BY city, landmark_id
 """
 
+MISSPELT_LANDMARK_KEYS = f"""
+SELECT v.city, v.landmark_id, v.visits,
+       first(m.city ORDER BY m.city, m.landmark_id) AS listed_city,
+       first(m.landmark_id ORDER BY m.city, m.landmark_id) AS listed_landmark_id,
+       count(*) AS candidates
+FROM (SELECT city, landmark_id, count(*) AS visits FROM visits GROUP BY ALL) AS v
+JOIN (SELECT DISTINCT city, landmark_id FROM landmark_meta) AS m
+  ON lower(trim(m.city, ' ')) = lower(trim(v.city, ' '))
+ AND lower(trim(m.landmark_id, ' ')) = lower(trim(v.landmark_id, ' '))
+WHERE NOT {_IS_LISTED}
+GROUP BY 1, 2, 3
+"""
+
 CLEAN_VISITS = f"""
 SELECT visit_id, count(*) AS copies, status
 FROM (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from footcast.schemas import BOOLEAN, LOCAL_TIME, RAW_TABLES, STRING
-from footcast.sources.storage import child, matching_paths, replacing
+from footcast.sources.storage import child, matching_paths, replacing, require_replaceable
 
 _DIALECT = {
     "header": True,
@@ -34,6 +34,7 @@ def _as_written(field: StructField) -> Column:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace a folder of UTF-8 CSV files, each with a header. Nulls are empty fields."""
+    require_replaceable(rows.sparkSession, path)
     replacing(rows.select(*map(_as_written, rows.schema))).options(**_DIALECT).csv(path)
 
 

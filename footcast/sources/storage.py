@@ -63,6 +63,15 @@ def require_apart(spark: SparkSession, output_path: str, *input_paths: str) -> N
             raise ValueError(f"writing to {output_path} would replace the input {input_path}")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to write over a folder that holds anything but an earlier output, whole or not."""
+    if not exists(spark, path) or is_complete(spark, path):
+        return
+    for name in map(posixpath.basename, matching_paths(spark, child(path, "*"))):
+        if not name.startswith(("part-", "_", ".")) and "=" not in name:
+            raise FileExistsError(f"{path} holds {name}, which no job wrote; choose another folder")
+
+
 def write_document(spark: SparkSession, path: str, document: dict) -> None:
     """Replace a small JSON file, such as a model's metadata."""
     content = json.dumps(document, indent=2).encode()

@@ -13,7 +13,14 @@ from footcast.columns import SERIES, WEEK
 from footcast.functions.nulls import present
 from footcast.schemas import LANDMARK_META, LONG, RAW_TABLES, TABLES, schema_of
 from footcast.session import concurrently
-from footcast.sources.storage import MissingOutputError, child, exists, is_complete, replacing
+from footcast.sources.storage import (
+    MissingOutputError,
+    child,
+    exists,
+    is_complete,
+    replacing,
+    require_replaceable,
+)
 
 
 def table_path(folder: str, name: str) -> str:
@@ -79,6 +86,7 @@ def require_declared_columns(spark: SparkSession, folder: str, names: Iterable[s
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored."""
+    require_replaceable(rows.sparkSession, path)
     replacing(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -100,6 +108,7 @@ def write_split(
     ``destination=NAME`` below ``path``, and exists even if no row goes to it.
     """
     spark = rows.sparkSession
+    require_replaceable(spark, path)
     replacing(rows.withColumn("destination", destination)).partitionBy("destination").parquet(path)
     folders = [child(path, f"destination={name}") for name in names]
     for folder in folders:

@@ -28,6 +28,8 @@ def test_ridge_reaches_the_closed_form_minimum(spark, data_dir):
 
     predicted = backtests.linear_demand_model(spark, data_dir).drop(TARGET)
     assert_same_rows(predicted, [(*key, value) for key, value in expected.items()])
+    listed = backtests.linear_model_weights(spark, data_dir).select("feature", "weight").collect()
+    assert dict(listed) == pytest.approx({"intercept": target.mean(), **dict(zip(inputs, weights))})
 
 
 def test_ridge_leaves_out_inputs_that_say_nothing(spark):

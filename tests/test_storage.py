@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from footcast.plans import features, quality
 from footcast.schemas import LONG, STRING, schema_of
 from footcast.sources import storage
+from footcast.sources.csv_files import write_csv
 from footcast.sources.incremental import AppendTable, KeyedTable
 from footcast.sources.tables import (
     read_features,
@@ -50,6 +51,16 @@ def test_an_output_may_not_replace_an_input(spark, tmp_path):
             features.store_features(spark, data_dir, output)
 
 
+def test_only_earlier_outputs_are_replaced(spark, tmp_path):
+    (tmp_path / "part-00000.parquet").write_text("left by a run that stopped")
+    assert write_table(spark.range(3), str(tmp_path)).count() == 3
+
+    (tmp_path / "_SUCCESS").rename(tmp_path / "notes.txt")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_csv(spark.range(3), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_cut_off_document_reads_as_empty(spark, tmp_path):
     storage.write_document(spark, str(tmp_path / "whole.json"), {"a": 1})
     (tmp_path / "cut.json").write_text('{"a": ')
