@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footcast.columns import CATEGORICAL_INPUTS, NUMERIC_INPUTS, SERIES_WEEK
+from footcast.columns import CATEGORICAL_INPUTS, NUMERIC_INPUTS, SERIES, SERIES_WEEK
 from footcast.functions.nulls import or_zero, present
 from footcast.operators.holdout import TimeSplit
 from footcast.operators.joins import lookup
@@ -52,7 +52,7 @@ def indicator_encoding(split: TimeSplit, inputs: ModelInputs = ModelInputs()) ->
 
     word = ["position", "value"]
     vocabulary = with_row_number(categories(split.train).select(*word).distinct(), word, "number")
-    indicators = lookup(categories(split.rows), vocabulary, word, "landmark_id", "inner").select(
+    indicators = lookup(categories(split.rows), vocabulary, word, SERIES, "inner").select(
         *SERIES_WEEK,
         (F.col("number") - 1).alias("feature_index"),
         F.concat_ws("=", name_at(inputs.categorical), "value").alias("feature"),

@@ -21,7 +21,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footcast.columns import COUNT, PREDICTION, SERIES_WEEK, TARGET
+from footcast.columns import COUNT, PREDICTION, SERIES, SERIES_WEEK, TARGET
 from footcast.models.encoding import ModelInputs, fill_values
 from footcast.operators.joins import lookup
 from footcast.schemas import DOUBLE, STRING, schema_of
@@ -31,8 +31,9 @@ from footcast.sources.tables import require_columns
 
 _CATEGORY_MEANS = schema_of(_value=STRING, _mean=DOUBLE)
 _MAX_GROWTH = 10.0
-_ROWS_PER_PARTITION = 200_000
-_MIN_PARTITIONS = 8
+_MAX_PARTITION_ROWS = 200_000
+# What one more partition costs in histograms to merge, measured in rows times trees.
+_PARTITION_OVERHEAD = 125_000
 
 
 @dataclass(frozen=True)
@@ -113,18 +114,21 @@ class ForestEncoder:
         encoded = rows
         for name in self.inputs.categorical:
             means = self._means_of(rows.sparkSession, name)
-            encoded = lookup(encoded, means, [name], "landmark_id", skew_like=rows)
+            encoded = lookup(encoded, means, [name], SERIES, skew_like=rows)
         fills = {f"_mean_{name}": self.overall_growth for name in self.inputs.categorical}
         fills |= {name: self.fills[name] for name in self.inputs.numeric}
         values = F.array(*[F.coalesce(name, F.lit(fill)) for name, fill in fills.items()])
-        return encoded.select(*rows.columns, array_to_vector(values).alias("_inputs"))
+        # Single precision hides the last digits of sums and means, which vary with row order.
+        vector = array_to_vector(values.cast("array<float>"))
+        return encoded.select(*rows.columns, vector.alias("_inputs"))
 
-    def examples(self, train: DataFrame) -> DataFrame:
-        """The encoded training rows, in a layout that depends on nothing but the rows.
+    def examples(self, train: DataFrame, trees: int) -> DataFrame:
+        """The encoded training rows, laid out the same on any cluster and from any files.
 
         Bootstrap samples follow partitions and row order, so this makes a seed repeatable.
         """
-        partitions = max(_MIN_PARTITIONS, math.ceil(self.train_rows / _ROWS_PER_PARTITION))
+        balanced = math.sqrt(self.train_rows * trees / _PARTITION_OVERHEAD)
+        partitions = math.ceil(max(balanced, self.train_rows / _MAX_PARTITION_ROWS))
         return (
             self.encode(train)
             .select(*SERIES_WEEK, "_inputs", _growth())
@@ -160,7 +164,7 @@ class DemandForest:
             featureSubsetStrategy=settings.inputs_per_split,
             seed=seed,
         )
-        return cls(encoder, regressor.fit(encoder.examples(train)))
+        return cls(encoder, regressor.fit(encoder.examples(train, settings.trees)))
 
     def predict(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
         """Add the forecast of next week's visits, which depends on the row's inputs alone."""

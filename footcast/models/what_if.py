@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from footcast.columns import PREDICTION, SERIES, SERIES_WEEK, TARGET, WEEK
 from footcast.models.forest import DemandForest
-from footcast.session import shuffle_partitions
+
+_RING_ROWS = 1000
 
 # The new values of the columns that a variant alters.
 Variant = dict[str, Column]
@@ -37,7 +38,7 @@ def input_importance(forest: DemandForest, holdout: DataFrame) -> DataFrame:
     names = forest.encoder.inputs.names
     # Rows are dealt into random rings, and each takes its values from the next in its ring.
     scrambled = F.xxhash64(*SERIES_WEEK)
-    rings = shuffle_partitions(holdout.sparkSession)
+    rings = holdout.count() // _RING_ROWS + 1
     ring = Window.partitionBy(F.pmod(scrambled, rings)).orderBy(scrambled, *SERIES_WEEK)
     values = F.struct(*names)
     paired = holdout.withColumn(

@@ -69,7 +69,7 @@ def segment_profile(visits: DataFrame, catalogue: DataFrame) -> DataFrame:
     attributes = catalogue.select(*SERIES, "category", "avg_visit_time_min")
     # Three aggregations follow. They share these narrow rows, not the cost of removing copies.
     rows = materialize(
-        lookup(once, attributes, SERIES, "visit_id", skew_like=visits).drop("visit_id", *SERIES)
+        lookup(once, attributes, SERIES, ["visit_id"], skew_like=visits).drop("visit_id", *SERIES)
     )
 
     typical_sec = F.when(F.col("avg_visit_time_min") > 0, F.col("avg_visit_time_min") * 60.0)

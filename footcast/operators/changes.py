@@ -48,11 +48,8 @@ def touched_landmarks(visits: DataFrame, decided: DataFrame) -> DataFrame:
 
 def changed_visits_of(landmarks: DataFrame, visits: DataFrame, decided: DataFrame) -> DataFrame:
     """The distinct visits of the :func:`touched_landmarks` once the changes are applied."""
-    unchanged = (
-        lookup(visits, landmarks, SERIES, "visit_id", "left_semi")
-        .distinct()
-        .join(decided, "visit_id", "left_anti")
-    )
+    own = lookup(visits.distinct(), landmarks, SERIES, ["visit_id"], "left_semi", skew_like=visits)
+    unchanged = own.join(decided, "visit_id", "left_anti")
     return unchanged.unionByName(decided.where(~F.col("is_deleted")).select(*visits.columns))
 
 

@@ -43,5 +43,5 @@ def judge_visits(
         .when(~F.col("session_duration_sec").between(*rules.duration_sec), "bad_duration")
         .otherwise("ok")
     )
-    matched = lookup(deliveries, listed, SERIES, "visit_id", skew_like=visits)
+    matched = lookup(deliveries, listed, SERIES, ["visit_id"], skew_like=visits)
     return matched.select(*deliveries.columns, status.alias("status"))

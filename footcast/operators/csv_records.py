@@ -38,7 +38,7 @@ def parse_lines(lines: DataFrame, dataset: str) -> DataFrame:
             faults.append((field != "") & F.isnull(f"_record.{column.name}"))
     status = F.when(F.isnull("_headed"), "bad_header").when(reduce(or_, faults), "malformed")
     return (
-        lookup(data_lines, headed_files, ["file_name"], "line_id", skew_like=own)
+        lookup(data_lines, headed_files, ["file_name"], ["line_id"], skew_like=own)
         .withColumn("_fields", computed_once(csv_fields(F.col("line"))))
         .withColumn("_record", computed_once(F.struct(*values)))
         .withColumn("status", status.otherwise("ok"))

@@ -11,6 +11,7 @@ from footcast.functions.dates import REPORTING_SPAN, DateSpan, by_month, is_week
 from footcast.functions.nulls import or_zero, present
 from footcast.operators.joins import lookup
 from footcast.operators.reports import visits_per_day
+from footcast.session import shuffle_partitions
 
 # The months of each travel season. These are not the meteorological seasons.
 TRAVEL_SEASONS = {
@@ -65,7 +66,10 @@ def city_day_conditions(
     catalogue: DataFrame, weather: DataFrame, events: DataFrame, span: DateSpan = REPORTING_SPAN
 ) -> DataFrame:
     """Every day of the span in every catalogued city, with its weather and strongest event."""
-    days = catalogue.select("city").distinct().withColumn("date", F.explode(span.days()))
+    spark = catalogue.sparkSession
+    # Adaptive execution would pack the few cities into one task, unaware of the days to come.
+    cities = catalogue.select("city").distinct().repartition(shuffle_partitions(spark))
+    days = cities.withColumn("date", F.explode(span.days()))
     return (
         days.join(weather.where(span.holds("date")), list(CITY_DAY), "left")
         .join(_strongest_events(events.where(span.holds("date"))), list(CITY_DAY), "left")
@@ -116,8 +120,8 @@ def daily_scores(
     settled per city first, so the landmark-day grid comes out of the last join and is never
     shuffled.
     """
-    conditions = city_day_conditions(catalogue, weather, events, span)
-    grid = lookup(catalogue, conditions.join(city_factors, "city", "left"), ["city"], "landmark_id")
+    days = city_day_conditions(catalogue, weather, events, span).join(city_factors, "city", "left")
+    grid = lookup(catalogue, days, ["city"], SERIES, "inner")
     score = F.col("demand_score")
     return grid.select(
         *SERIES, "date", "event_type", "event_intensity", _score(rules).alias("demand_score")

@@ -17,6 +17,7 @@ from footcast.operators.joins import lookup
 from footcast.operators.reports import visits_per_day, visits_per_landmark
 
 CONTROL_DAY_OFFSETS = (-14, -7, 7, 14)
+_EVENT_KIND = ("event_type", "event_intensity")
 
 
 def weather_impact(visits: DataFrame, catalogue: DataFrame, weather: DataFrame) -> DataFrame:
@@ -30,12 +31,12 @@ def weather_impact(visits: DataFrame, catalogue: DataFrame, weather: DataFrame)
         catalogue.select(*SERIES, "indoor_outdoor"),
         days.groupBy("city", "flags").agg(F.count("*").alias("days")),
         ["city"],
-        "landmark_id",
+        SERIES,
         "inner",
     )
     daily = visits_per_day(visits, *SERIES)
     observed = (
-        lookup(daily, days, CITY_DAY, "landmark_id", "inner", skew_like=catalogue)
+        lookup(daily, days, CITY_DAY, SERIES, "inner", skew_like=catalogue)
         .groupBy(*SERIES, "flags")
         .agg(F.sum("visits").alias("visits"))
     )
@@ -80,14 +81,14 @@ def event_uplift(
     count = or_zero("count")
     is_control = ~F.coalesce("has_event", F.lit(False))
     return (
-        lookup(probes, city_days, ["city", "day"], "event_type")
-        .groupBy(*CITY_DAY, "event_type", "event_intensity")
+        lookup(probes, city_days, ["city", "day"], _EVENT_KIND)
+        .groupBy(*CITY_DAY, *_EVENT_KIND)
         .agg(
             F.max(F.when(F.col("offset") == 0, count)).alias("visits"),
             F.avg(F.when(is_control, count)).alias("expected"),
         )
         .where(present("expected"))
-        .groupBy("event_type", "event_intensity")
+        .groupBy(*_EVENT_KIND)
         .agg(
             F.count("*").alias("event_days"),
             F.sum("visits").alias("visits"),

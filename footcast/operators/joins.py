@@ -12,7 +12,7 @@ def lookup(
     facts: DataFrame,
     dimension: DataFrame,
     keys: Sequence[str],
-    spread_by: str,
+    spread_by: Sequence[str],
     how: str = "left",
     skew_like: DataFrame | None = None,
 ) -> DataFrame:
@@ -20,13 +20,14 @@ def lookup(
 
     A dimension within the session's broadcast threshold is left for Spark to broadcast. Beyond
     it, each key with more than one task's share of the facts is cut into parts by a hash of the
-    ``spread_by`` column, and only those keys' dimension rows are repeated, once per part.
+    ``spread_by`` columns, and only those keys' dimension rows are repeated, once per part.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Finding the hot keys takes a
     second pass over the facts. Where those are costly to compute, ``skew_like`` offers a cheaper
     table that holds some or all of the key columns in about the same proportions.
     """
-    if _within_broadcast_threshold(dimension):
+    broadcastable_sides = [dimension, facts] if how == "inner" else [dimension]
+    if any(map(_within_broadcast_threshold, broadcastable_sides)):
         return facts.join(dimension, list(keys), how)
 
     evidence = facts if skew_like is None else skew_like
@@ -35,7 +36,7 @@ def lookup(
     is_hot = F.xxhash64(*skewed_keys) == F.col("_hot_key")
     parts = F.coalesce("_parts", F.lit(1))
     salted_facts = facts.join(hot, is_hot, "left").select(
-        *facts.columns, F.pmod(F.xxhash64(spread_by), parts).alias("_salt")
+        *facts.columns, F.pmod(F.xxhash64(*spread_by), parts).alias("_salt")
     )
     salted_dimension = dimension.join(hot, is_hot, "left").select(
         *dimension.columns, F.explode(F.sequence(F.lit(0), parts - 1)).alias("_salt")

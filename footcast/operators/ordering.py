@@ -77,6 +77,7 @@ def order_statistics(
         .count()
         # As a struct, a group with null keys is still equal to itself.
         .withColumns({"_group": F.struct(*within), "_range": F.shiftright(value, 16)})
+        .where(present("_range"))
     )
     cumulative = with_running_total(
         histogram, F.col("count"), "_range", [value], ["_group"] if within else []

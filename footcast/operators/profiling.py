@@ -1,6 +1,7 @@
 """Profiles and audits that show the state of the raw tables before anything is built on them."""
 
 from functools import reduce
+from itertools import starmap
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ from footcast.operators.cleaning import lacks_key
 from footcast.operators.joins import lookup
 from footcast.operators.reports import visits_per_day, visits_per_landmark
 from footcast.operators.weekly import MIN_HISTORY_ROWS, series_window, weekly_counts, weekly_weather
+from footcast.schemas import INT, STRING, schema_of
+from footcast.sources.tables import small_table
 
 
 def daily_volume_profile(visits: DataFrame) -> DataFrame:
@@ -47,38 +50,30 @@ def value_shares(visits: DataFrame, column: str, places: int = 3) -> DataFrame:
     )
 
 
-def _cells(name: str, table: DataFrame) -> DataFrame:
-    """A table's cells as text, plus a weightless row so that an empty table keeps its columns."""
+def _as_text(column: str, kind: str) -> Column:
     # Adding 0 turns -0.0 into 0.0, so that equal numbers are equal as text.
-    texts = [
-        (F.col(column) + 0.0 if kind == "double" else F.col(column)).cast("string").alias(column)
-        for column, kind in table.dtypes
-    ]
-    placeholder = table.sparkSession.range(0, 1, 1, 1).select(F.lit(0).alias("_rows"))
-    return (
-        table.select(F.lit(1).alias("_rows"), *texts)
-        .unionByName(placeholder, allowMissingColumns=True)
-        .unpivot("_rows", table.columns, "column_name", "value")
-        .withColumns({"table_name": F.lit(name), "column_count": F.lit(len(texts))})
-    )
+    return (F.col(column) + 0.0 if kind == "double" else F.col(column)).cast("string")
 
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Each table's shape, with the exact null and distinct counts of every column, in one pass."""
-    column = ("table_name", "column_name", "column_count")
-    return (
-        reduce(DataFrame.unionByName, [_cells(name, table) for name, table in tables.items()])
-        .groupBy(*column, "value")
-        .agg(F.sum("_rows").alias("_rows"))
-        .groupBy(*column)
-        .agg(
-            F.sum("_rows").alias("row_count"),
-            or_zero(F.sum(F.when(F.col("value").isNull(), F.col("_rows")))).alias("null_count"),
-            F.count("value").alias("distinct_count"),
-        )
-        .select(
-            "table_name", "column_name", "row_count", "column_count", "null_count", "distinct_count"
-        )
+    columns, scans = [], []
+    for name, table in tables.items():
+        first = len(columns)
+        cells = table.select(F.posexplode(F.array(*starmap(_as_text, table.dtypes))))
+        scans.append(cells.select((F.col("pos") + first).alias("number"), "col"))
+        for number, column in enumerate(table.columns, first):
+            columns.append((number, name, column, len(table.columns)))
+    values = reduce(DataFrame.union, scans).groupBy("number", "col").count()
+    counts = values.groupBy("number").agg(
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(F.isnull("col"), F.col("count"))).alias("null_count"),
+        F.count("col").alias("distinct_count"),
+    )
+    schema = schema_of(number=INT, table_name=STRING, column_name=STRING, column_count=INT)
+    profile = small_table(values.sparkSession, columns, schema).join(counts, "number", "left")
+    return profile.fillna(0).select(
+        "table_name", "column_name", "row_count", "column_count", "null_count", "distinct_count"
     )
 
 
@@ -142,7 +137,7 @@ def series_coverage(visits: DataFrame, catalogue: DataFrame, weather: DataFrame)
     """Per landmark: the gaps in its history, and the training rows hit by gaps or no weather."""
     in_order = series_window()
     counts, weather_weeks = weekly_counts(visits), weekly_weather(weather)
-    weeks = lookup(counts, weather_weeks, CITY_WEEK, "landmark_id", skew_like=catalogue).select(
+    weeks = lookup(counts, weather_weeks, CITY_WEEK, SERIES, skew_like=catalogue).select(
         *SERIES,
         WEEK,
         F.isnull("weather_days").alias("lacks_weather"),

@@ -58,8 +58,8 @@ def look_up_history(requests: DataFrame, counts: DataFrame) -> DataFrame:
     measures = (COUNT, "visits_last_week", "rolling_mean_4w")
     history = with_lags(counts).select(*SERIES_WEEK, *measures, is_labelled().alias("_complete"))
     series = counts.select(*SERIES, F.lit(True).alias("_known")).distinct()
-    matched = lookup(with_requested_week(requests), series, SERIES, "request_id")
-    matched = lookup(matched, history, SERIES_WEEK, "request_id", skew_like=requests)
+    matched = lookup(with_requested_week(requests), series, SERIES, ["request_id"])
+    matched = lookup(matched, history, SERIES_WEEK, ["request_id"], skew_like=requests)
     status = (
         _refusal()
         .when(F.isnull("_known"), "unknown_series")
@@ -89,7 +89,7 @@ def answer_requests(requests: DataFrame, predictions: DataFrame, id_column: str)
     """
     known = predictions.groupBy(*SERIES_WEEK).agg(F.min(PREDICTION).alias(PREDICTION))
     status = _refusal().when(F.isnull(PREDICTION), "not_found").otherwise("ok")
-    return lookup(with_requested_week(requests), known, SERIES_WEEK, id_column).select(
+    return lookup(with_requested_week(requests), known, SERIES_WEEK, [id_column]).select(
         id_column,
         *REQUEST_FIELDS,
         status.alias("status"),

@@ -22,7 +22,7 @@ def monthly_rollup(visits: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Monthly visits, distinct users, people and ticket value per landmark, city and in all."""
     once = distinct_visits(visits.where(present(*_PLACED)), *_PLACED, "user_id", "party_size")
     prices = catalogue.select(*SERIES, "ticket_price")
-    priced = lookup(once, prices, SERIES, "visit_id", skew_like=visits)
+    priced = lookup(once, prices, SERIES, ["visit_id"], skew_like=visits)
     subtotals = aggregate_by_level(
         priced.withColumn("ym", month_start("visit_timestamp")),
         {level: ("ym", *keys) for level, keys in PLACE_LEVELS.items()},
@@ -41,8 +41,9 @@ def year_over_year(visits: DataFrame) -> DataFrame:
     visits can make no more than sqrt(2n) different counts.
     """
     monthly = (
-        visits.where(present(*_PLACED))
-        .groupBy(*SERIES, month_start("visit_timestamp").alias("month_start"))
+        visits.withColumn("month_start", month_start("visit_timestamp"))
+        .where(present(*SERIES, "month_start"))
+        .groupBy(*SERIES, "month_start")
         .agg(F.count("*").alias("visits"))
     )
     city_month = Window.partitionBy("city", "month_start")
@@ -61,7 +62,7 @@ def year_over_year(visits: DataFrame) -> DataFrame:
         Window.partitionBy(*SERIES).orderBy(month_number("month_start")).rangeBetween(-12, -12)
     )
     compared = monthly.withColumn("prior_year_visits", or_zero(F.sum("visits").over(year_before)))
-    return lookup(compared, standings, standing, "landmark_id", skew_like=monthly).select(
+    return lookup(compared, standings, standing, SERIES, skew_like=monthly).select(
         *SERIES,
         "month_start",
         "visits",

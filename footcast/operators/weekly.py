@@ -5,6 +5,8 @@ series is at most one row per calendar week, however busy its landmark, so windo
 are small and even.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -21,6 +23,15 @@ MIN_HISTORY_ROWS = 2
 SUMMARISED = (*SERIES, "visit_timestamp", "is_returning_user", "session_duration_sec", "party_size")
 
 
+class FeatureContext(NamedTuple):
+    """The tables that features draw on besides the visits. The catalogue has no repeated keys."""
+
+    catalogue: DataFrame
+    weather: DataFrame
+    events: DataFrame
+    holidays: DataFrame
+
+
 def series_window() -> WindowSpec:
     """Each landmark's rows in week order."""
     return Window.partitionBy(*SERIES).orderBy(WEEK)
@@ -132,25 +143,17 @@ def fill_empty_weeks(counts: DataFrame) -> DataFrame:
     )
 
 
-def weekly_inputs(
-    visits: DataFrame,
-    catalogue: DataFrame,
-    weather: DataFrame,
-    events: DataFrame,
-    holidays: DataFrame,
-) -> DataFrame:
+def weekly_inputs(visits: DataFrame, context: FeatureContext) -> DataFrame:
     """Every landmark-week that has enough history to be scored, with all model inputs.
 
     The target is null in each landmark's latest week. Missing catalogue entries and weather leave
-    nulls, missing events leave zeros, and neither loses a row. ``catalogue`` has one row per
-    landmark.
+    nulls, missing events leave zeros, and neither loses a row.
     """
+    catalogue, weather, events, holidays = context
     rows = with_lags(weekly_visit_summary(visits)).where(has_history())
     # The lags leave the rows partitioned by landmark, which the catalogue join reuses.
     rows = rows.join(catalogue, list(SERIES), "left")
-    rows = lookup(
-        rows, weekly_context(weather, events), CITY_WEEK, "landmark_id", skew_like=catalogue
-    )
+    rows = lookup(rows, weekly_context(weather, events), CITY_WEEK, SERIES, skew_like=catalogue)
     rows = with_holiday_flag(rows, holidays).withColumns(
         {
             "events_count_week": or_zero("events_count_week"),
@@ -163,16 +166,9 @@ def weekly_inputs(
     return rows.to(WEEKLY_FEATURES)
 
 
-def feature_table(
-    visits: DataFrame,
-    catalogue: DataFrame,
-    weather: DataFrame,
-    events: DataFrame,
-    holidays: DataFrame,
-) -> DataFrame:
+def feature_table(visits: DataFrame, context: FeatureContext) -> DataFrame:
     """The training table: the rows of :func:`weekly_inputs` whose next week is known."""
-    inputs = weekly_inputs(visits, catalogue, weather, events, holidays)
-    return inputs.where(F.col(TARGET).isNotNull())
+    return weekly_inputs(visits, context).where(present(TARGET))
 
 
 def anomalous_weeks(counts: DataFrame, threshold: float = 3.000001) -> DataFrame:

@@ -15,7 +15,7 @@ from footcast.operators.holdout import HOLDOUT_WEEKS, split_by_time
 from footcast.operators.requests import look_up_history
 from footcast.plans.ingest import load_raw_csv_tables
 from footcast.sources.defaults import read_holidays
-from footcast.sources.storage import materialize, require_apart, scratch_folder
+from footcast.sources.storage import materialize, scratch_folder
 from footcast.sources.tables import read_catalogue, read_table, read_tables, table_path, write_table
 
 __all__ = [
@@ -38,13 +38,12 @@ FEATURE_TABLE = "weekly_features"
 
 
 def read_context(
-    spark: SparkSession, data_dir: str, holidays: DataFrame | None = None
-) -> list[DataFrame]:
+    spark: SparkSession, data_dir: str, holiday_dir: str | None = None
+) -> weekly.FeatureContext:
     """The catalogue, weather, events and holidays that features are built from, besides visits."""
-    if holidays is None:
-        holidays = read_holidays(spark, data_dir)
+    holidays = read_holidays(spark, holiday_dir or data_dir)
     weather, events = read_tables(spark, data_dir, "weather_daily", "city_events")
-    return [read_catalogue(spark, data_dir), weather, events, holidays]
+    return weekly.FeatureContext(read_catalogue(spark, data_dir), weather, events, holidays)
 
 
 def checked_features(features: DataFrame) -> DataFrame:
@@ -57,19 +56,14 @@ def checked_features(features: DataFrame) -> DataFrame:
     return features.withColumn(TARGET, target)
 
 
-def store_features(
-    spark: SparkSession, data_dir: str, feature_path: str, holidays: DataFrame | None = None
-) -> DataFrame:
-    """Build and check the feature table, replace the one at ``feature_path`` and return it."""
-    require_apart(spark, feature_path, data_dir)
+def _build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     visits = read_table(spark, data_dir, "visits")
-    features = weekly.feature_table(visits, *read_context(spark, data_dir, holidays))
-    return write_table(checked_features(features), feature_path)
+    return weekly.feature_table(visits, read_context(spark, data_dir))
 
 
 def scratch_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table in scratch space, for a job that reads it several times."""
-    return store_features(spark, data_dir, scratch_folder(spark))
+    return materialize(_build_features(spark, data_dir))
 
 
 def scratch_labelled_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,18 +71,16 @@ def scratch_labelled_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(weekly.labelled_weeks(read_table(spark, data_dir, "visits")))
 
 
-def _publish_features(
-    spark: SparkSession, data_dir: str, output_dir: str, holidays: DataFrame | None = None
-) -> DataFrame:
+def _store_features(features: DataFrame, output_dir: str) -> DataFrame:
     path = table_path(output_dir, FEATURE_TABLE)
-    stored = store_features(spark, data_dir, path, holidays)
+    stored = write_table(checked_features(features), path)
     logger.info("Stored %d feature rows at %s", stored.count(), path)
     return stored
 
 
 def weekly_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the training table, one row per landmark and week, and log its row count."""
-    return _publish_features(spark, data_dir, output_dir or scratch_folder(spark))
+    return _store_features(_build_features(spark, data_dir), output_dir or scratch_folder(spark))
 
 
 def csv_to_weekly_features(
@@ -97,7 +89,9 @@ def csv_to_weekly_features(
     """Load ``raw_csv_lines`` into stored tables, then store the feature table built from those."""
     output_dir = output_dir or scratch_folder(spark)
     load_raw_csv_tables(spark, data_dir, output_dir)
-    return _publish_features(spark, output_dir, output_dir, read_holidays(spark, data_dir))
+    context = read_context(spark, output_dir, holiday_dir=data_dir)
+    features = weekly.feature_table(read_table(spark, output_dir, "visits"), context)
+    return _store_features(features, output_dir)
 
 
 def weekly_visits(spark: SparkSession, data_dir: str) -> DataFrame:

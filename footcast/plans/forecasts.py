@@ -16,7 +16,7 @@ from footcast.operators import evaluation
 from footcast.operators.holdout import split_by_time
 from footcast.operators.weekly import weekly_inputs
 from footcast.plans import modelling
-from footcast.plans.features import read_context, scratch_features, store_features
+from footcast.plans.features import read_context, scratch_features, weekly_features
 from footcast.plans.workspace import Workspace
 from footcast.schemas import DATE, DOUBLE, STRING, schema_of
 from footcast.sources.incremental import KeyedTable
@@ -40,7 +40,7 @@ __all__ = [
 def prepare_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Workspace:
     """Store the feature table and a compact forest, and return where they are."""
     paths = Workspace.at(spark, output_dir)
-    store_features(spark, data_dir, paths.features)
+    weekly_features(spark, data_dir, paths.root)
     modelling.train_model(spark, paths.features, paths.model, settings=COMPACT_FOREST)
     return paths
 
@@ -50,7 +50,7 @@ def train_demand_forest(
 ) -> DataFrame:
     """Train and save the full 400-tree forest, and return its predictions for the holdout."""
     paths = Workspace.at(spark, output_dir)
-    store_features(spark, data_dir, paths.features)
+    weekly_features(spark, data_dir, paths.root)
     return modelling.train_model(spark, paths.features, paths.model)
 
 
@@ -105,7 +105,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fit_to_all_weeks(spark: SparkSession, data_dir: str) -> tuple[DemandForest, DataFrame]:
     """A forest trained without a holdout, and all scorable rows, the unlabelled latest included."""
     visits = read_table(spark, data_dir, "visits")
-    rows = materialize(weekly_inputs(visits, *read_context(spark, data_dir)))
+    rows = materialize(weekly_inputs(visits, read_context(spark, data_dir)))
     return DemandForest.fit(rows.where(present(TARGET)), COMPACT_FOREST), rows
 
 

@@ -1,8 +1,11 @@
 """Tables, features, training and evaluation as one job that can be stopped and restarted."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +40,12 @@ STAGES = ("tables", "features", "train", "evaluate")
 _INPUT_TABLES = (*RAW_TABLES, "holiday_dates")
 
 
+class _Stage(NamedTuple):
+    run: Callable[[], object]
+    find_output: Callable[[], object]
+    settings: dict
+
+
 @dataclass(frozen=True)
 class ForecastRun:
     """Runs the stages in order, each on the stored output of those before.
@@ -70,24 +79,30 @@ class ForecastRun:
             raise MissingOutputError(f"stage {stage} needs stage {STAGES[done]} to finish first")
         self._run(stage)
 
-    def _run(self, stage: str) -> None:
-        logger.info("Running stage %s", stage)
-        spark, paths = self.spark, self.paths
-        for outdated in reversed(STAGES[STAGES.index(stage) :]):
-            write_document(spark, self._record_path(outdated), {})
-        if stage == "tables":
-            self._store_tables()
-        elif stage == "features":
-            weekly_features(spark, paths.tables, paths.root)
-        elif stage == "train":
-            modelling.train_model(
-                spark, paths.features, paths.model, self.holdout_weeks, self.seed, self.forest
-            )
-        else:
-            modelling.evaluate_saved_model(
-                spark, paths.features, paths.model, paths.reports, self.holdout_weeks
-            )
-        write_document(spark, self._record_path(stage), self._settings(stage))
+    def _stage(self, name: str) -> _Stage:
+        spark, paths, weeks = self.spark, self.paths, self.holdout_weeks
+        source = {"data_dir": self.data_dir}
+        training = {**source, "holdout_weeks": weeks, "seed": self.seed, **asdict(self.forest)}
+        stored = (spark, paths.features, paths.model)
+        stages = {
+            "tables": _Stage(self._store_tables, self._has_tables, source),
+            "features": _Stage(
+                partial(weekly_features, spark, paths.tables, paths.root),
+                partial(is_complete, spark, paths.features),
+                source,
+            ),
+            "train": _Stage(
+                partial(modelling.train_model, *stored, weeks, self.seed, self.forest),
+                partial(model_metadata, spark, paths.model),
+                training,
+            ),
+            "evaluate": _Stage(
+                partial(modelling.evaluate_saved_model, *stored, paths.reports, weeks),
+                partial(modelling.read_summary, spark, paths.reports),
+                training,
+            ),
+        }
+        return stages[name]
 
     def _store_tables(self) -> None:
         spark, source = self.spark, self.data_dir
@@ -96,28 +111,24 @@ class ForecastRun:
         tables = {**read_raw_tables(spark, source), "holiday_dates": read_holidays(spark, source)}
         write_tables(spark, self.paths.tables, tables)
 
-    def _record_path(self, stage: str) -> str:
-        return child(self.paths.stages, f"{stage}.json")
-
-    def _settings(self, stage: str) -> dict:
-        settings = {"data_dir": self.data_dir}
-        if stage in ("train", "evaluate"):
-            settings.update(asdict(self.forest), holdout_weeks=self.holdout_weeks, seed=self.seed)
-        return settings
-
-    def _has_output(self, stage: str) -> bool:
-        spark, paths = self.spark, self.paths
-        if stage == "tables":
-            return all(is_complete(spark, table_path(paths.tables, name)) for name in _INPUT_TABLES)
-        if stage == "features":
-            return is_complete(spark, paths.features)
-        if stage == "train":
-            return bool(model_metadata(spark, paths.model))
-        return bool(read_document(spark, child(paths.reports, modelling.SUMMARY_FILE)))
-
-    def _is_finished(self, stage: str) -> bool:
-        record = read_document(self.spark, self._record_path(stage))
-        return record == self._settings(stage) and self._has_output(stage)
+    def _has_tables(self) -> bool:
+        paths = [table_path(self.paths.tables, name) for name in _INPUT_TABLES]
+        return all(is_complete(self.spark, path) for path in paths)
+
+    def _record_path(self, name: str) -> str:
+        return child(self.paths.stages, f"{name}.json")
+
+    def _is_finished(self, name: str) -> bool:
+        stage, record = self._stage(name), read_document(self.spark, self._record_path(name))
+        return record == stage.settings and bool(stage.find_output())
+
+    def _run(self, name: str) -> None:
+        logger.info("Running stage %s", name)
+        for outdated in reversed(STAGES[STAGES.index(name) :]):
+            write_document(self.spark, self._record_path(outdated), {})
+        stage = self._stage(name)
+        stage.run()
+        write_document(self.spark, self._record_path(name), stage.settings)
 
 
 def full_forecast_run(

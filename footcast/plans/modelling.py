@@ -111,12 +111,17 @@ def evaluate_saved_model(
     return forecasts
 
 
+def read_summary(spark: SparkSession, report_dir: str) -> dict:
+    """The summary of the last evaluation; empty if none has finished."""
+    return read_document(spark, child(report_dir, SUMMARY_FILE))
+
+
 def latest_metrics(spark: SparkSession, report_dir: str, model_path: str) -> DataFrame:
     """One row of errors per model from the saved summary, else the saved model's own row.
 
     With neither, the metrics are unavailable and there are no rows.
     """
-    saved = read_document(spark, child(report_dir, SUMMARY_FILE))
+    saved = read_summary(spark, report_dir)
     if saved:
         errors = {model: saved[model] for model in MODEL_FORECASTS}
     elif saved := model_metadata(spark, model_path):

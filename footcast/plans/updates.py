@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footcast.columns import CITY_DAY, SERIES
 from footcast.operators import changes
 from footcast.operators.records import distinct_visits
-from footcast.operators.weekly import SUMMARISED, feature_table
+from footcast.operators.weekly import SUMMARISED, FeatureContext, feature_table
 from footcast.plans.features import FEATURE_TABLE, read_context
 from footcast.schemas import (
     BOOLEAN,
@@ -73,13 +73,13 @@ class WeatherTable:
 class FeatureTable:
     """A stored feature table whose rows are replaced a landmark at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, context: list[DataFrame]) -> None:
+    def __init__(self, spark: SparkSession, path: str, context: FeatureContext) -> None:
         self.table = KeyedTable(spark, path, WEEKLY_FEATURES, SERIES)
         self._context = context
 
     def create(self, visits: DataFrame) -> None:
         """Store the features of the distinct visits, unless an earlier run did."""
-        self.table.create(feature_table(distinct_visits(visits, *SUMMARISED), *self._context))
+        self.table.create(feature_table(distinct_visits(visits, *SUMMARISED), self._context))
 
     def refresh(self, visits: DataFrame, visit_changes: DataFrame) -> DataFrame:
         """Rebuild the landmarks that the changes touch, and return their new rows.
@@ -90,7 +90,7 @@ class FeatureTable:
         visits = visits.select("visit_id", *SUMMARISED)
         decided = changes.deciding_changes(visit_changes)
         touched = materialize(changes.touched_landmarks(visits, decided))
-        rebuilt = feature_table(changes.changed_visits_of(touched, visits, decided), *self._context)
+        rebuilt = feature_table(changes.changed_visits_of(touched, visits, decided), self._context)
         return self.table.upsert(rebuilt, delete=touched)
 
     def read(self) -> DataFrame:

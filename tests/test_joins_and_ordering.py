@@ -29,11 +29,11 @@ def test_a_salted_lookup_equals_a_plain_join(spark, no_broadcast, how):
     facts = skewed_facts(spark)
     dimension = spark.range(400).selectExpr("id % 300 AS key", "id AS value")
     plain = facts.join(dimension, "key", how)
-    assert_same_rows(lookup(facts, dimension, ["key"], "id", how), plain)
+    assert_same_rows(lookup(facts, dimension, ["key"], ["id"], how), plain)
 
 
 def test_a_salted_lookup_spreads_hot_keys(spark, uncoalesced):
-    joined = lookup(skewed_facts(spark), spark.range(500).toDF("key"), ["key"], "id")
+    joined = lookup(skewed_facts(spark), spark.range(500).toDF("key"), ["key"], ["id"])
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 9000
     assert max(sizes) < 9000 / 3

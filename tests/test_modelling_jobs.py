@@ -1,4 +1,4 @@
-"""Training, evaluating and scoring on the sample tables, with the files these jobs leave."""
+"""Training, evaluating and scoring, with the files these jobs leave."""
 
 import json
 from pathlib import Path
@@ -37,12 +37,13 @@ def errors(rows, forecast):
 
 
 def read_report(folder):
-    return pd.concat(map(pd.read_csv, Path(folder).glob("part-*.csv")))
+    parts = Path(folder).glob("part-*.csv")
+    return pd.concat(pd.read_csv(part, keep_default_na=False) for part in parts)
 
 
 @pytest.fixture(scope="module")
-def weeks(sample_dir):
-    return indexed(run_sql(sample_dir, LABELLED_WEEKS).to_pandas())
+def weeks(data_dir):
+    return indexed(run_sql(data_dir, LABELLED_WEEKS).to_pandas())
 
 
 @pytest.fixture(scope="module")
@@ -51,13 +52,13 @@ def holdout(weeks):
 
 
 @pytest.fixture(scope="module")
-def evaluated(spark, sample_dir, tmp_path_factory):
+def evaluated(spark, data_dir, tmp_path_factory):
     paths = Workspace.at(spark, str(tmp_path_factory.mktemp("evaluated")))
-    return paths, indexed(forecasts.evaluate_models(spark, sample_dir, paths.root).toPandas())
+    return paths, indexed(forecasts.evaluate_models(spark, data_dir, paths.root).toPandas())
 
 
-def test_the_saved_full_forest_beats_persistence(spark, sample_dir, weeks, holdout, tmp_path):
-    rows = indexed(forecasts.train_demand_forest(spark, sample_dir, str(tmp_path)).toPandas())
+def test_the_saved_full_forest_beats_persistence(spark, data_dir, weeks, holdout, tmp_path):
+    rows = indexed(forecasts.train_demand_forest(spark, data_dir, str(tmp_path)).toPandas())
     train = weeks[weeks.age > 12]
     assert rows[TARGET].to_dict() == holdout[TARGET].to_dict()
     assert set(rows.train_rows) == {len(train)}
@@ -70,9 +71,9 @@ def test_the_saved_full_forest_beats_persistence(spark, sample_dir, weeks, holdo
     assert model.holdout_metrics == pytest.approx(errors(rows, PREDICTION))
 
 
-def test_evaluation_joins_the_three_forecasts(spark, sample_dir, holdout, evaluated):
+def test_evaluation_joins_the_three_forecasts(spark, data_dir, holdout, evaluated):
     _, rows = evaluated
-    seasonal = indexed(backtests.seasonal_arma_forecast(spark, sample_dir).toPandas())
+    seasonal = indexed(backtests.seasonal_arma_forecast(spark, data_dir).toPandas())
     assert rows.pred_baseline.to_dict() == holdout[COUNT].to_dict()
     assert rows.pred_sarimax.to_dict() == pytest.approx(seasonal.forecast.to_dict())
     assert errors(rows, "pred_ml")["mae"] < errors(rows, "pred_baseline")["mae"]
@@ -101,9 +102,9 @@ def test_a_holdout_may_not_reach_into_the_training_weeks(spark, evaluated, tmp_p
         modelling.evaluate_saved_model(spark, paths.features, paths.model, str(tmp_path), 13)
 
 
-def test_scoring_says_what_is_missing(spark, sample_dir, evaluated, tmp_path):
+def test_scoring_says_what_is_missing(spark, data_dir, evaluated, tmp_path):
     (paths, _), nowhere = evaluated, str(tmp_path / "nowhere")
-    requests = table_path(sample_dir, "score_requests")
+    requests = table_path(data_dir, "score_requests")
     with pytest.raises(MissingOutputError, match="model"):
         modelling.score_requests(spark, paths.features, nowhere, requests)
     with pytest.raises(MissingOutputError, match="feature table"):
@@ -134,27 +135,27 @@ def test_batch_keyed_and_streamed_scoring_agree(spark, data_dir, tmp_path):
         assert (status == "invalid_request") == (None in request)
 
 
-def test_the_busiest_ids_keep_all_their_forecasts(spark, sample_dir, evaluated):
+def test_the_busiest_ids_keep_all_their_forecasts(spark, data_dir, evaluated):
     _, everything = evaluated
     totals = everything.groupby("landmark_id")[TARGET].sum().nlargest(5)
-    rows = indexed(forecasts.top_landmark_forecasts(spark, sample_dir).toPandas())
+    rows = indexed(forecasts.top_landmark_forecasts(spark, data_dir).toPandas())
     ranked = set(zip(rows.landmark_rank, rows.index.get_level_values(1), rows.holdout_total))
     assert ranked == {(rank, *total) for rank, total in enumerate(totals.items(), 1)}
     expected = everything[everything.index.isin(totals.index, level="landmark_id")]
     pd.testing.assert_frame_equal(rows[expected.columns], expected)
 
 
-def test_each_landmark_has_one_best_model(spark, sample_dir, evaluated):
+def test_each_landmark_has_one_best_model(spark, data_dir, evaluated):
     expected = []
     for series, rows in evaluated[1].groupby(list(SERIES)):
         scores = {m: [*map(float, errors(rows, c).values())] for m, c in MODEL_FORECASTS.items()}
         best = min(scores, key=lambda model: scores[model][:2])
         expected += [(*series, m, len(rows), *score, m == best) for m, score in scores.items()]
-    assert_same_rows(forecasts.best_model_per_series(spark, sample_dir), expected)
+    assert_same_rows(forecasts.best_model_per_series(spark, data_dir), expected)
 
 
-def test_tuning_validates_on_the_weeks_before_the_holdout(spark, sample_dir, weeks):
-    rows = forecasts.forest_tuning(spark, sample_dir).toPandas()
+def test_tuning_validates_on_the_weeks_before_the_holdout(spark, data_dir, weeks):
+    rows = forecasts.forest_tuning(spark, data_dir).toPandas()
     assert len(rows) == 8
     for row in rows.itertuples():
         validation = weeks[(weeks.age - 1) // 12 == row.fold]
@@ -167,17 +168,21 @@ def test_tuning_validates_on_the_weeks_before_the_holdout(spark, sample_dir, wee
     assert best.mae.mean() < best.baseline_mae.mean()
 
 
-def test_next_weeks_forecast_is_replaced_by_a_rerun(spark, sample_dir, tmp_path):
+def test_next_weeks_forecast_is_replaced_by_a_rerun(spark, data_dir, weeks, tmp_path):
     latest = f"""
         SELECT city, landmark_id, week_start, week_start + 7 AS forecast_week,
                {COUNT}::DOUBLE AS {COUNT}, rolling_mean_4w
         FROM ({LAG_ROLLING_FEATURES}) WHERE {TARGET} ISNULL AND rolling_mean_4w NOTNULL
     """
     for _ in range(2):
-        result = forecasts.next_week_forecast(spark, sample_dir, str(tmp_path))
-    assert_matches_sql(result.drop(PREDICTION), sample_dir, latest)
+        result = forecasts.next_week_forecast(spark, data_dir, str(tmp_path))
+    assert_matches_sql(result.drop(PREDICTION), data_dir, latest)
     assert_same_rows(forecasts.forecast_table(spark, str(tmp_path)).read(), result)
-    rows = result.toPandas()
+    assert result.toPandas()[PREDICTION].between(weeks[TARGET].min(), weeks[TARGET].max()).all()
+
+
+def test_next_weeks_forecast_orders_landmarks_of_different_sizes(spark, sample_dir):
+    rows = forecasts.next_week_forecast(spark, sample_dir).toPandas()
     assert rows[PREDICTION].rank().corr(rows.rolling_mean_4w.rank()) > 0.9
 
 

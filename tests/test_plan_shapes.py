@@ -36,7 +36,7 @@ def unabridged_plans(spark):
 
 def test_features_scan_few_columns_once_and_need_one_window(spark, sample_dir, no_broadcast):
     visits = read_table(spark, sample_dir, "visits")
-    plan = final_plan(feature_table(visits, *features.read_context(spark, sample_dir)))
+    plan = final_plan(feature_table(visits, features.read_context(spark, sample_dir)))
     (scan,) = visit_scans(plan)
     assert "IsNotNull(visit_timestamp)" in scan
     assert not re.search("visit_id|user_id|device|referral_source|user_segment", scan)

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from footcast.plans import features, quality
+from footcast.plans import modelling, quality
 from footcast.schemas import LONG, STRING, schema_of
 from footcast.sources import storage
 from footcast.sources.csv_files import write_csv
@@ -48,7 +48,7 @@ def test_an_output_may_not_replace_an_input(spark, tmp_path):
     storage.require_apart(spark, str(tmp_path / "dat"), data_dir)
     for output in (data_dir, f"file:{tmp_path}/"):
         with pytest.raises(ValueError, match="would replace"):
-            features.store_features(spark, data_dir, output)
+            modelling.score_features(spark, data_dir, data_dir, output)
 
 
 def test_only_earlier_outputs_are_replaced(spark, tmp_path):

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from footcast.plans import streams_sql
+from footcast.plans import streams, streams_sql
 from footcast.plans.forecasts import prepare_model
 from footcast.schemas import VISITS
 from footcast.sources.incremental import KeyedTable
@@ -17,7 +17,7 @@ from footcast.streaming.job import replay_table, watch_folder
 from footcast.streaming.scoring import RequestScoring
 from footcast.streaming.visits import VisitIngest, VisitorState
 from footcast.streaming.weather import WeeklyWeather
-from tests.support import assert_matches_sql, assert_same_rows, weekly_series, write_data_dir
+from tests.support import assert_matches_sql, assert_same_rows, table, weekly_series, write_data_dir
 
 
 def crash_and_resume(job, data_dir, name, inbox, monkeypatch):
@@ -92,3 +92,14 @@ def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, tmp_p
         assert job.accepted.batches() == [0, 1, 2]
     stored = job.accepted.read().select(*VISITS.names)
     assert_same_rows(stored, read_table(spark, data_dir, "visits"))
+
+
+def test_a_table_of_many_files_is_streamed_in_place_and_followed(spark, tmp_path):
+    data_dir, output_dir = str(tmp_path / "data"), tmp_path / "output"
+    for total in (6, 12):
+        arrivals = table(spark, "visits", weekly_series([6]))
+        writer = arrivals.write.mode("append").option("maxRecordsPerFile", 1)
+        writer.parquet(table_path(data_dir, "visits"))
+        (week,) = streams.stream_weekly_visits(spark, data_dir, str(output_dir)).collect()
+        assert week.current_week_visit_count == total
+    assert not (output_dir / "arrivals").exists()
