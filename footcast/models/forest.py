@@ -72,7 +72,6 @@ class ForestEncoder:
     inputs: ModelInputs
     means_path: str
     fills: dict[str, float]
-    overall_growth: float
     target_range: tuple[float, float]
     train_rows: int
 
@@ -93,34 +92,39 @@ class ForestEncoder:
             F.count("*"), fill_values(inputs.numeric), growth, F.min(TARGET), F.max(TARGET)
         )
         store_means = partial(_write_means, means, means_path)
-        rows, fills, overall, lowest, highest = concurrently(spark, [totals.first, store_means])[0]
+        rows, usual, overall, lowest, highest = concurrently(spark, [totals.first, store_means])[0]
         if not rows:
             raise ValueError("there are no rows to train on")
-        return cls(inputs, means_path, fills.asDict(), overall, (lowest, highest), rows)
+        fills = dict.fromkeys(inputs.categorical, overall) | usual.asDict()
+        return cls(inputs, means_path, fills, (lowest, highest), rows)
 
     def copy_means(self, spark: SparkSession, path: str) -> None:
         """Store the category means at a lasting location."""
         means = spark.read.schema(schema_of(_CATEGORY_MEANS, input=STRING)).parquet(self.means_path)
         _write_means(means, path)
 
-    def _means_of(self, spark: SparkSession, name: str) -> DataFrame:
-        # Each input is read from its own folder, so that Spark sizes up each join separately.
-        means = spark.read.schema(_CATEGORY_MEANS).parquet(child(self.means_path, f"input={name}"))
-        return means.toDF(name, f"_mean_{name}")
+    @property
+    def columns(self) -> dict[str, str]:
+        """For each input, the column of the encoded rows that holds it as a number."""
+        means = {name: f"_mean_{name}" for name in self.inputs.categorical}
+        return means | {name: name for name in self.inputs.numeric}
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the vector ``_inputs``. Nulls and unseen categories are filled."""
+        """Join in the mean of each category; it is null for a null or unseen value."""
         require_columns(rows, self.inputs.names, "the table to score")
-        encoded = rows
+        encoded, reader = rows, rows.sparkSession.read.schema(_CATEGORY_MEANS)
         for name in self.inputs.categorical:
-            means = self._means_of(rows.sparkSession, name)
-            encoded = lookup(encoded, means, [name], SERIES, skew_like=rows)
-        fills = {f"_mean_{name}": self.overall_growth for name in self.inputs.categorical}
-        fills |= {name: self.fills[name] for name in self.inputs.numeric}
-        values = F.array(*[F.coalesce(name, F.lit(fill)) for name, fill in fills.items()])
+            # Each input is read from its own folder, so that Spark sizes up each join separately.
+            means = reader.parquet(child(self.means_path, f"input={name}"))
+            named = means.toDF(name, self.columns[name])
+            encoded = lookup(encoded, named, [name], SERIES, skew_like=rows)
+        return encoded
+
+    def vector(self) -> Column:
+        """The inputs of an encoded row, with nulls replaced by their training means."""
+        filled = [F.coalesce(column, F.lit(self.fills[n])) for n, column in self.columns.items()]
         # Single precision hides the last digits of sums and means, which vary with row order.
-        vector = array_to_vector(values.cast("array<float>"))
-        return encoded.select(*rows.columns, vector.alias("_inputs"))
+        return array_to_vector(F.array(*filled).cast("array<float>")).alias("_inputs")
 
     def examples(self, train: DataFrame, trees: int) -> DataFrame:
         """The encoded training rows, laid out the same on any cluster and from any files.
@@ -131,7 +135,7 @@ class ForestEncoder:
         partitions = math.ceil(max(balanced, self.train_rows / _MAX_PARTITION_ROWS))
         return (
             self.encode(train)
-            .select(*SERIES_WEEK, "_inputs", _growth())
+            .select(*SERIES_WEEK, self.vector(), _growth())
             .repartition(partitions, *SERIES_WEEK)
             .sortWithinPartitions(*SERIES_WEEK)
         )
@@ -168,7 +172,11 @@ class DemandForest:
 
     def predict(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
         """Add the forecast of next week's visits, which depends on the row's inputs alone."""
+        return self.predict_encoded(self.encoder.encode(rows), name).select(*rows.columns, name)
+
+    def predict_encoded(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
+        """Like :meth:`predict` for rows that are already encoded, and so without any join."""
         lowest, highest = map(F.lit, self.encoder.target_range)
         visits = F.least(F.greatest(recent_level() * F.col("_predicted_growth"), lowest), highest)
-        scored = self.trees.transform(self.encoder.encode(rows))
+        scored = self.trees.transform(rows.select("*", self.encoder.vector()))
         return scored.select(*rows.columns, visits.alias(name))

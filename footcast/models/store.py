@@ -45,7 +45,6 @@ def save_model(spark: SparkSession, model: TrainedModel, path: str) -> None:
         "cutoff": model.cutoff.isoformat(),
         "holdout_metrics": model.holdout_metrics,
         "fills": encoder.fills,
-        "overall_growth": encoder.overall_growth,
         "target_range": encoder.target_range,
     }
     write_document(spark, child(path, _METADATA), metadata)
@@ -65,7 +64,6 @@ def load_model(spark: SparkSession, path: str) -> TrainedModel:
         ModelInputs(tuple(metadata["categorical_inputs"]), tuple(metadata["numeric_inputs"])),
         child(path, _MEANS),
         metadata["fills"],
-        metadata["overall_growth"],
         tuple(metadata["target_range"]),
         metadata["train_rows"],
     )

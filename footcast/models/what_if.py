@@ -17,15 +17,18 @@ Variant = dict[str, Column]
 def _score_variants(
     forest: DemandForest, rows: DataFrame, variants: dict[str, Variant]
 ) -> DataFrame:
-    """One row per row and ``variant``, with its prediction and the ``unaltered`` one."""
+    """One row per encoded row and ``variant``, with its prediction and the ``unaltered`` one.
+
+    The copies are scored where they are made, and never shuffled.
+    """
     altered: dict[str, Column] = {}
     for variant, changes in variants.items():
         for column, value in changes.items():
             so_far = altered.get(column, F.col(column))
             altered[column] = F.when(F.col("variant") == variant, value).otherwise(so_far)
-    scored = forest.predict(rows, "unaltered")
+    scored = forest.predict_encoded(rows, "unaltered")
     copies = scored.withColumn("variant", F.explode(F.lit(list(variants))))
-    return forest.predict(copies.withColumns(altered))
+    return forest.predict_encoded(copies.withColumns(altered))
 
 
 def input_importance(forest: DemandForest, holdout: DataFrame) -> DataFrame:
@@ -35,16 +38,17 @@ def input_importance(forest: DemandForest, holdout: DataFrame) -> DataFrame:
     ``split_share`` is the input's share of the variance that the trees' splits explain. It sees
     only growth against the recent level, so it understates the counts that make up that level.
     """
-    names = forest.encoder.inputs.names
+    columns = forest.encoder.columns
     # Rows are dealt into random rings, and each takes its values from the next in its ring.
     scrambled = F.xxhash64(*SERIES_WEEK)
     rings = holdout.count() // _RING_ROWS + 1
     ring = Window.partitionBy(F.pmod(scrambled, rings)).orderBy(scrambled, *SERIES_WEEK)
-    values = F.struct(*names)
-    paired = holdout.withColumn(
+    values = F.struct(*columns.values())
+    paired = forest.encoder.encode(holdout).withColumn(
         "_donor", F.coalesce(F.lead(values).over(ring), F.first(values).over(ring))
     )
-    scored = _score_variants(forest, paired, {n: {n: F.col("_donor")[n]} for n in names})
+    swaps = {name: {column: F.col("_donor")[column]} for name, column in columns.items()}
+    scored = _score_variants(forest, paired, swaps)
 
     def miss(forecast: str) -> Column:
         return F.abs(F.col(TARGET) - F.col(forecast))
@@ -59,7 +63,7 @@ def input_importance(forest: DemandForest, holdout: DataFrame) -> DataFrame:
             .alias("importance_rank"),
             "feature",
             "mae_increase",
-            F.map_from_arrays(F.lit(list(names)), shares)[F.col("feature")].alias("split_share"),
+            F.map_from_arrays(F.lit(list(columns)), shares)[F.col("feature")].alias("split_share"),
         )
     )
 
@@ -100,7 +104,7 @@ def scenario_effects(
     recent = rows.withColumn("_age", age).where(F.col("_age") <= recent_weeks)
     change = F.avg(F.col(PREDICTION) - F.col("unaltered"))
     return (
-        _score_variants(forest, recent, scenarios.variants())
+        _score_variants(forest, forest.encoder.encode(recent), scenarios.variants())
         .groupBy(*SERIES, F.col("variant").alias("scenario"))
         .agg(
             F.count("*").alias("weeks"),

@@ -61,10 +61,10 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     for name, table in tables.items():
         first = len(columns)
         cells = table.select(F.posexplode(F.array(*starmap(_as_text, table.dtypes))))
-        scans.append(cells.select((F.col("pos") + first).alias("number"), "col"))
+        scans.append(cells.groupBy((F.col("pos") + first).alias("number"), "col").count())
         for number, column in enumerate(table.columns, first):
             columns.append((number, name, column, len(table.columns)))
-    values = reduce(DataFrame.union, scans).groupBy("number", "col").count()
+    values = reduce(DataFrame.union, scans)
     counts = values.groupBy("number").agg(
         F.sum("count").alias("row_count"),
         F.sum(F.when(F.isnull("col"), F.col("count"))).alias("null_count"),
