@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from footcast.functions.nulls import present
 from footcast.schemas import BOOLEAN, LONG, schema_of
 from footcast.sources.storage import SUCCESS_MARKER, child, matching_paths, replacing
+from footcast.sources.tables import read_partitions
 
 
 @dataclass(frozen=True)
@@ -24,7 +25,6 @@ class AppendTable:
     spark: SparkSession
     path: str
     schema: StructType
-    partition_by: Sequence[str] = ()
 
     def folder(self, batch: int | str) -> str:
         """Where a batch is kept."""
@@ -37,18 +37,14 @@ class AppendTable:
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store ``rows`` as the given batch and return them as stored."""
-        writer = replacing(rows.select(*self.schema.names))
-        writer.partitionBy(*self.partition_by).parquet(self.folder(batch))
+        replacing(rows.select(*self.schema.names)).parquet(self.folder(batch))
         return self.read([batch])
 
     def read(self, batches: Sequence[int] | None = None, numbered: bool = False) -> DataFrame:
         """The rows of the given batches, or of all; with a ``batch`` column if ``numbered``."""
         batches = self.batches() if batches is None else batches
         schema = schema_of(self.schema, batch=LONG)
-        reader = self.spark.read.schema(schema)
-        if batches:
-            reader = reader.option("basePath", self.path)
-        rows = reader.parquet(*map(self.folder, batches))
+        rows = read_partitions(self.spark, self.path, list(map(self.folder, batches)), schema)
         return rows.select(*(schema if numbered else self.schema).names)
 
 

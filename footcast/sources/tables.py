@@ -60,6 +60,14 @@ def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_partitions(
+    spark: SparkSession, path: str, folders: Sequence[str], schema: StructType
+) -> DataFrame:
+    """Read some partition folders of the table at ``path``. With none, it need not exist yet."""
+    reader = spark.read.schema(schema)
+    return (reader.option("basePath", path) if folders else reader).parquet(*folders)
+
+
 def register_views(spark: SparkSession, folder: str, names: Iterable[str] = RAW_TABLES) -> None:
     """Make tables available to ``spark.sql`` under their names."""
     for name in names:

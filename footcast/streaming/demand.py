@@ -14,6 +14,7 @@ from footcast.functions.errors import error_measures
 from footcast.functions.nulls import or_zero, present
 from footcast.operators.weekly import weekly_visit_summary
 from footcast.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, STRING, schema_of
+from footcast.session import persisted
 from footcast.sources.incremental import KeyedTable
 from footcast.sources.storage import child
 from footcast.streaming.job import StreamJob, among_dates_of
@@ -91,13 +92,11 @@ class DailyDemand(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        days = (
-            rows.where(F.col("visits") > 0)
-            .join(self._weather, list(CITY_DAY), "left")
-            .join(self._events, list(CITY_DAY), "left")
-            .withColumn("max_event_intensity", or_zero("intensity"))
-        )
-        self.table.upsert(days, batch)
+        with persisted(rows.where(F.col("visits") > 0)) as days:
+            is_changed_day = among_dates_of(days, "date")
+            for context in (self._weather, self._events):
+                days = days.join(context.where(is_changed_day), list(CITY_DAY), "left")
+            self.table.upsert(days.withColumn("max_event_intensity", or_zero("intensity")), batch)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -5,25 +5,25 @@ them all in executor state, each batch is checked against the stored visits. Cop
 and so share their month, which means that only the months in the batch have to be read.
 """
 
-from datetime import date
+from collections.abc import Collection
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footcast.columns import SERIES, WEEK
-from footcast.functions.dates import month_start, week_start
+from footcast.functions.dates import week_start, year_month
 from footcast.functions.nulls import or_zero, present
 from footcast.operators.cleaning import lacks_key
-from footcast.schemas import BOOLEAN, DATE, LOCAL_TIME, LONG, STRING, VISITS, schema_of
+from footcast.schemas import BOOLEAN, LOCAL_TIME, LONG, STRING, VISITS, schema_of
 from footcast.session import concurrently
-from footcast.sources.incremental import AppendTable, KeyedTable
-from footcast.sources.storage import child
-from footcast.streaming.job import StreamJob, among_dates_of
+from footcast.sources.incremental import KeyedTable
+from footcast.sources.storage import child, matching_paths
+from footcast.sources.tables import read_partitions
+from footcast.streaming.job import StreamJob
 
-_MONTH = "visit_month"
-_UNDATED = date(9999, 12, 1)
 _SIGHTINGS = schema_of(
     visit_id=STRING, user_id=LONG, city=STRING, landmark_id=STRING, visit_timestamp=LOCAL_TIME
 )
@@ -39,22 +39,41 @@ _VISITORS = schema_of(
 )
 
 
-def _by_month(spark: SparkSession, path: str, schema: StructType) -> AppendTable:
-    return AppendTable(spark, path, schema_of(schema, visit_month=DATE), partition_by=[_MONTH])
-
-
-def _filing_month() -> Column:
-    return F.coalesce(month_start("visit_timestamp"), F.lit(_UNDATED)).alias(_MONTH)
-
-
-def _append_unseen(table: AppendTable, visits: DataFrame, batch: int) -> DataFrame:
-    """Store the visits that no earlier batch of the table holds, and return them."""
-    unseen = visits.distinct()
-    earlier = [number for number in table.batches() if number < batch]
-    if earlier:
-        stored = table.read(earlier).where(among_dates_of(visits, _MONTH))
-        unseen = unseen.join(stored, "visit_id", "left_anti")
-    return table.write(unseen, batch)
+@dataclass(frozen=True)
+class VisitLedger:
+    """A plain Parquet table of distinct visits, partitioned by ``visit_month`` and ``batch``."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def read(self, months: Collection[str] | None = None) -> DataFrame:
+        """The stored visits. Only the folders of the given ``months``, if any, are listed."""
+        folders = matching_paths(self.spark, child(self.path, "visit_month=*"))
+        if months is not None:
+            folders = [folder for folder in folders if folder.rpartition("=")[2] in months]
+        schema = schema_of(self.schema, visit_month=STRING, batch=LONG)
+        return read_partitions(self.spark, self.path, folders, schema)
+
+    def append_unseen(self, visits: DataFrame, batch: int) -> DataFrame:
+        """Store the visits that no earlier batch holds, and return them.
+
+        A replayed batch finds the same visits again and overwrites its own partitions.
+        """
+        month = F.coalesce(year_month("visit_timestamp"), F.lit("undated"))
+        months = visits.agg(F.collect_set(month)).first()[0]
+        seen = self.read(months).where(F.col("batch") < batch)
+        unseen = visits.distinct().join(seen, "visit_id", "left_anti")
+        (
+            unseen.withColumns({"visit_month": month, "batch": F.lit(batch)})
+            # Gathers each small month into one file, and splits a large one over several tasks.
+            .hint("rebalance", "visit_month")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("visit_month", "batch")
+            .parquet(self.path)
+        )
+        return self.read(months).where(F.col("batch") == batch)
 
 
 class VisitIngest(StreamJob):
@@ -62,15 +81,12 @@ class VisitIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.accepted = _by_month(spark, child(folder, "accepted"), VISITS)
-        self.quarantine = _by_month(spark, child(folder, "quarantine"), VISITS)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select("*", _filing_month())
+        self.accepted = VisitLedger(spark, child(folder, "accepted"), VISITS)
+        self.quarantine = VisitLedger(spark, child(folder, "quarantine"), VISITS)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        accept = partial(_append_unseen, self.accepted, rows.where(~lacks_key()), batch)
-        set_aside = partial(_append_unseen, self.quarantine, rows.where(lacks_key()), batch)
+        accept = partial(self.accepted.append_unseen, rows.where(~lacks_key()), batch)
+        set_aside = partial(self.quarantine.append_unseen, rows.where(lacks_key()), batch)
         concurrently(self.spark, [accept, set_aside])
 
     def result(self) -> DataFrame:
@@ -93,17 +109,17 @@ class VisitorState(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.counted = _by_month(spark, child(folder, "counted_visits"), _SIGHTINGS)
+        self.counted = VisitLedger(spark, child(folder, "counted_visits"), _SIGHTINGS)
         self.visitors = KeyedTable(
             spark, child(folder, "visitors"), _VISITORS, keys=["user_id"], sort_by=["user_id"]
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         known = stream.where(present("user_id", "visit_timestamp"))
-        return known.select(*_SIGHTINGS.names, _filing_month())
+        return known.select(*_SIGHTINGS.names)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        arrivals = _append_unseen(self.counted, rows, batch).select(
+        arrivals = self.counted.append_unseen(rows, batch).select(
             "user_id",
             F.lit(1).alias("visits"),
             F.col("visit_timestamp").alias("first_visit_at"),

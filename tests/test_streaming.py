@@ -89,7 +89,7 @@ def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, tmp_p
     job = VisitIngest(spark, str(tmp_path / "job"))
     for _ in range(2):
         job.catch_up(replay_table(spark, data_dir, "visits", str(tmp_path / "staging")))
-        assert job.accepted.batches() == [0, 1, 2]
+        assert {row.batch for row in job.accepted.read().collect()} == {0, 1, 2}
     stored = job.accepted.read().select(*VISITS.names)
     assert_same_rows(stored, read_table(spark, data_dir, "visits"))
 
