@@ -2,11 +2,10 @@
 
 Two choices let the same forest serve five landmarks or millions:
 
-* It learns next week's count relative to the landmark's recent level. Spark's trees split on
-  quantile bins, which lump the few giant landmarks in with merely large ones; on the raw count
-  they would be forecast far too low. A forecast is the level times the learned growth, kept within
-  the range of the training targets as a plain forest's would be. With no splits spent on size,
-  shallow trees are enough.
+* It learns next week's count relative to the landmark's recent level. On the raw count, trees
+  spend their splits on telling large landmarks from small ones, and a single freak week outweighs
+  all others. A forecast is the level times the learned growth, kept within the range of the
+  training targets as a plain forest's would be.
 * Each category is one ordered input, the mean growth of its training rows, instead of one
   indicator per value. That is the order in which a regression tree would split the values anyway,
   and it keeps the model 26 inputs wide. The means are tables beside the model.

@@ -17,6 +17,7 @@ from footcast.operators.requests import answer_requests, requested_rows
 from footcast.schemas import DOUBLE, LONG, STRING, TABLES, schema_of
 from footcast.session import concurrently
 from footcast.sources.csv_files import read_csv, write_csv
+from footcast.sources.feature_store import read_features
 from footcast.sources.storage import (
     child,
     materialize,
@@ -24,7 +25,7 @@ from footcast.sources.storage import (
     require_apart,
     write_document,
 )
-from footcast.sources.tables import read_features, small_table
+from footcast.sources.tables import small_table
 
 __all__ = [
     "evaluate_saved_model",

@@ -1,22 +1,15 @@
-"""Keeping stored tables current under late corrections, at a cost that follows the changes."""
+"""Keeping stored tables current under late corrections, writing only what they change."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footcast.columns import CITY_DAY, SERIES
+from footcast.columns import CITY_DAY
 from footcast.operators import changes
 from footcast.operators.records import distinct_visits
 from footcast.operators.weekly import SUMMARISED, FeatureContext, feature_table
 from footcast.plans.features import FEATURE_TABLE, read_context
-from footcast.schemas import (
-    BOOLEAN,
-    LOCAL_TIME,
-    LONG,
-    VISITS,
-    WEATHER_DAILY,
-    WEEKLY_FEATURES,
-    schema_of,
-)
+from footcast.schemas import BOOLEAN, LOCAL_TIME, LONG, VISITS, WEATHER_DAILY, schema_of
+from footcast.sources.feature_store import refreshable_features
 from footcast.sources.incremental import KeyedTable
 from footcast.sources.storage import child, materialize, scratch_folder
 from footcast.sources.tables import read_tables
@@ -74,7 +67,7 @@ class FeatureTable:
     """A stored feature table whose rows are replaced a landmark at a time."""
 
     def __init__(self, spark: SparkSession, path: str, context: FeatureContext) -> None:
-        self.table = KeyedTable(spark, path, WEEKLY_FEATURES, SERIES)
+        self.table = refreshable_features(spark, path)
         self._context = context
 
     def create(self, visits: DataFrame) -> None:

@@ -85,9 +85,13 @@ class KeyedTable:
     def _sorted(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
 
+    def is_created(self) -> bool:
+        """Whether the table has a complete snapshot."""
+        return bool(self._snapshots.batches())
+
     def create(self, rows: DataFrame) -> None:
         """Store the starting rows, unless an earlier run already did."""
-        if not self._snapshots.batches():
+        if not self.is_created():
             self._snapshots.write(self._sorted(rows), 0)
 
     def upsert(

@@ -9,18 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from footcast.columns import SERIES, WEEK
+from footcast.columns import SERIES
 from footcast.functions.nulls import present
 from footcast.schemas import LANDMARK_META, LONG, RAW_TABLES, TABLES, schema_of
 from footcast.session import concurrently
-from footcast.sources.storage import (
-    MissingOutputError,
-    child,
-    exists,
-    is_complete,
-    replacing,
-    require_replaceable,
-)
+from footcast.sources.storage import child, exists, replacing, require_replaceable
 
 
 def table_path(folder: str, name: str) -> str:
@@ -125,13 +118,6 @@ def write_split(
     return [spark.read.schema(rows.schema).parquet(folder) for folder in folders]
 
 
-def read_features(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored weekly feature table, refusing one that is missing or half-written."""
-    if not is_complete(spark, path):
-        raise MissingOutputError(f"no complete feature table at {path}; build the features first")
-    return spark.read.parquet(path).withColumn(WEEK, F.to_date(WEEK))
-
-
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
     """A few result rows as a DataFrame. Going through Arrow spares starting Python workers."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -1,14 +1,16 @@
 """What the streaming jobs share: file sources, checkpoints and the batch loop."""
 
 import math
+import uuid
 from abc import ABC, abstractmethod
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footcast.schemas import TABLES
-from footcast.sources.storage import child, is_complete, replacing
+from footcast.sources.storage import child, exists, is_complete, matching_paths, replacing
 from footcast.sources.tables import read_table, table_path
 
 
@@ -20,24 +22,31 @@ def watch_folder(
     return reader.parquet(folder)
 
 
+def _cut_into_files(rows: DataFrame, pieces: int, folder: str) -> None:
+    """Copy ``rows`` without a shuffle, each task writing about ``pieces`` files."""
+    rows_per_file = math.ceil(rows.count() / (pieces * max(rows.rdd.getNumPartitions(), 1)))
+    replacing(rows).option("maxRecordsPerFile", rows_per_file).parquet(folder)
+
+
 def replay_table(
     spark: SparkSession, data_dir: str, table: str, staging_dir: str, batches: int = 3
 ) -> DataFrame:
     """Stream a stored table in about ``batches`` parts, as a backfill would.
 
-    A table with enough files is read in place. Otherwise it is first cut into smaller files in
-    ``staging_dir``, once, so that a restarted stream finds the same files.
+    A batch holds whole files, so a table with enough of them is read in place. One with too few
+    has each file cut up into ``staging_dir``. That happens once per file, and from then on for any
+    file the table gains, so a restarted stream never meets the same rows under two names.
     """
-    stored = read_table(spark, data_dir, table)
-    folder = table_path(data_dir, table)
-    if len(stored.inputFiles()) < max(batches, 2):
-        folder = table_path(staging_dir, table)
-        if not is_complete(spark, folder):
-            pieces = batches * max(stored.rdd.getNumPartitions(), 1)
-            piece_rows = math.ceil(stored.count() / pieces)
-            replacing(stored).option("maxRecordsPerFile", piece_rows).parquet(folder)
-        stored = read_table(spark, staging_dir, table)
-    return watch_folder(spark, folder, table, math.ceil(len(stored.inputFiles()) / batches))
+    folder, files = table_path(data_dir, table), read_table(spark, data_dir, table).inputFiles()
+    if 0 < len(files) < batches or exists(spark, staging_dir):
+        reader = spark.read.schema(TABLES[table])
+        for file in files:
+            pieces = child(staging_dir, uuid.uuid5(uuid.NAMESPACE_URL, file).hex)
+            if not is_complete(spark, pieces):
+                _cut_into_files(reader.parquet(unquote(file)), batches, pieces)
+        folder = child(staging_dir, "*")
+        files = matching_paths(spark, child(folder, "part-*"))
+    return watch_folder(spark, folder, table, max(math.ceil(len(files) / batches), 1))
 
 
 def among_dates_of(rows: DataFrame, column: str) -> Column:

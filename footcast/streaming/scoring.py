@@ -11,9 +11,9 @@ from footcast.operators.requests import (
     requested_rows,
 )
 from footcast.schemas import DOUBLE, LONG, STRING, schema_of
+from footcast.sources.feature_store import read_features
 from footcast.sources.incremental import AppendTable
 from footcast.sources.storage import child, materialize
-from footcast.sources.tables import read_features
 from footcast.streaming.job import StreamJob
 
 _ANSWERS = schema_of(

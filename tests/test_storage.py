@@ -10,14 +10,9 @@ from footcast.plans import modelling, quality
 from footcast.schemas import LONG, STRING, schema_of
 from footcast.sources import storage
 from footcast.sources.csv_files import write_csv
+from footcast.sources.feature_store import read_features
 from footcast.sources.incremental import AppendTable, KeyedTable
-from footcast.sources.tables import (
-    read_features,
-    register_views,
-    small_table,
-    table_path,
-    write_table,
-)
+from footcast.sources.tables import register_views, small_table, table_path, write_table
 from tests.support import table, tuples, visit, write_data_dir
 
 ENTRIES = schema_of(key=STRING, value=LONG)

@@ -94,12 +94,13 @@ def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, tmp_p
     assert_same_rows(stored, read_table(spark, data_dir, "visits"))
 
 
-def test_a_table_of_many_files_is_streamed_in_place_and_followed(spark, tmp_path):
-    data_dir, output_dir = str(tmp_path / "data"), tmp_path / "output"
-    for total in (6, 12):
-        arrivals = table(spark, "visits", weekly_series([6]))
+@pytest.mark.parametrize("first_files, is_staged", [(6, False), (1, True)])
+def test_a_growing_table_is_followed_without_recounting(spark, tmp_path, first_files, is_staged):
+    data_dir, output_dir = str(tmp_path / "my data"), tmp_path / "my output"
+    for new_files, total in [(first_files, first_files), (3, first_files + 3)]:
+        arrivals = table(spark, "visits", weekly_series([new_files]))
         writer = arrivals.write.mode("append").option("maxRecordsPerFile", 1)
         writer.parquet(table_path(data_dir, "visits"))
         (week,) = streams.stream_weekly_visits(spark, data_dir, str(output_dir)).collect()
         assert week.current_week_visit_count == total
-    assert not (output_dir / "arrivals").exists()
+    assert (output_dir / "arrivals").exists() == is_staged

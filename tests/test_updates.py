@@ -5,6 +5,7 @@ import pytest
 from footcast.operators.changes import arrival_batches
 from footcast.plans import updates, updates_sql
 from footcast.plans.features import read_context
+from footcast.sources.feature_store import read_features
 from footcast.sources.tables import read_table, read_tables
 from tests.support import assert_matches_sql, weekly_series, write_data_dir
 
@@ -50,4 +51,5 @@ def test_a_refresh_rewrites_only_the_landmarks_touched(spark, tmp_path):
     for _ in range(2):
         assert landmarks(stored.refresh(visits, visit_changes)) == ["growing"]
         assert landmarks(stored.read()) == ["growing", "untouched", "untouched"]
-    assert_matches_sql(stored.read(), data_dir, updates_sql.REFRESH_WEEKLY_FEATURES)
+    for_training = read_features(spark, str(tmp_path / "features"))
+    assert_matches_sql(for_training, data_dir, updates_sql.REFRESH_WEEKLY_FEATURES)
