@@ -1,6 +1,6 @@
 """One random forest that forecasts next week's visits for all landmarks.
 
-Two choices let the same forest serve five landmarks or millions:
+Three choices let the same forest serve five landmarks or millions:
 
 * It learns next week's count relative to the landmark's recent level. On the raw count, trees
   spend their splits on telling large landmarks from small ones, and a single freak week outweighs
@@ -9,10 +9,13 @@ Two choices let the same forest serve five landmarks or millions:
 * Each category is one ordered input, the mean growth of its training rows, instead of one
   indicator per value. That is the order in which a regression tree would split the values anyway,
   and it keeps the model 26 inputs wide. The means are tables beside the model.
+* Given far more rows than a tree can use, the rows are dealt at random among groves of trees, and
+  each grove learns from its own (Genuer et al., Random Forests for Big Data, 2017). Every row is
+  still used, but passes through as few as 25 of the trees. The forecast averages them all.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.ml.functions import array_to_vector
@@ -25,11 +28,14 @@ from footcast.models.encoding import ModelInputs, fill_values
 from footcast.operators.joins import lookup
 from footcast.schemas import DOUBLE, STRING, schema_of
 from footcast.session import concurrently
-from footcast.sources.storage import child, replacing, scratch_folder
+from footcast.sources.storage import child, materialize, replacing, scratch_folder
 from footcast.sources.tables import require_columns
 
 _CATEGORY_MEANS = schema_of(_value=STRING, _mean=DOUBLE)
 _MAX_GROWTH = 10.0
+# A grove gets at least this many rows per possible leaf; a quarter of it already costs accuracy.
+_ROWS_PER_LEAF = 512
+_MIN_GROVE_TREES = 25
 _MAX_PARTITION_ROWS = 200_000
 # What one more partition costs in histograms to merge, measured in rows times trees.
 _PARTITION_OVERHEAD = 125_000
@@ -125,19 +131,33 @@ class ForestEncoder:
         # Single precision hides the last digits of sums and means, which vary with row order.
         return array_to_vector(F.array(*filled).cast("array<float>")).alias("_inputs")
 
-    def examples(self, train: DataFrame, trees: int) -> DataFrame:
-        """The encoded training rows, laid out the same on any cluster and from any files.
-
-        Bootstrap samples follow partitions and row order, so this makes a seed repeatable.
-        """
-        balanced = math.sqrt(self.train_rows * trees / _PARTITION_OVERHEAD)
-        partitions = math.ceil(max(balanced, self.train_rows / _MAX_PARTITION_ROWS))
-        return (
-            self.encode(train)
-            .select(*SERIES_WEEK, self.vector(), _growth())
-            .repartition(partitions, *SERIES_WEEK)
-            .sortWithinPartitions(*SERIES_WEEK)
-        )
+
+def _grove_sizes(settings: ForestSettings, rows: int) -> list[int]:
+    """The number of trees in each grove. Few rows or few trees make a single grove."""
+    supported = rows // (_ROWS_PER_LEAF * 2**settings.max_depth)
+    groves = max(min(supported, settings.trees // _MIN_GROVE_TREES), 1)
+    return [len(range(first, settings.trees, groves)) for first in range(groves)]
+
+
+def _fit_grove(
+    examples: DataFrame, rows: float, settings: ForestSettings, seed: int
+) -> RandomForestRegressionModel:
+    # Bootstrap samples follow partitions and row order. Fixing both by the rows alone makes a seed
+    # repeatable on any cluster and from any files.
+    balanced = math.sqrt(rows * settings.trees / _PARTITION_OVERHEAD)
+    partitions = math.ceil(max(balanced, rows / _MAX_PARTITION_ROWS))
+    laid_out = examples.repartition(partitions, *SERIES_WEEK).sortWithinPartitions(*SERIES_WEEK)
+    regressor = RandomForestRegressor(
+        featuresCol="_inputs",
+        labelCol="_growth",
+        predictionCol="_grove_growth",
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_leaf_rows,
+        featureSubsetStrategy=settings.inputs_per_split,
+        seed=seed,
+    )
+    return regressor.fit(laid_out)
 
 
 @dataclass(frozen=True)
@@ -145,7 +165,7 @@ class DemandForest:
     """A fitted forest together with its encoding."""
 
     encoder: ForestEncoder
-    trees: RandomForestRegressionModel
+    groves: list[RandomForestRegressionModel]
 
     @classmethod
     def fit(
@@ -157,17 +177,28 @@ class DemandForest:
     ) -> "DemandForest":
         """Fit to stored or materialized feature rows, with their ``encoder`` if there is one."""
         encoder = encoder or ForestEncoder.fit(train)
-        regressor = RandomForestRegressor(
-            featuresCol="_inputs",
-            labelCol="_growth",
-            predictionCol="_predicted_growth",
-            numTrees=settings.trees,
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            featureSubsetStrategy=settings.inputs_per_split,
-            seed=seed,
-        )
-        return cls(encoder, regressor.fit(encoder.examples(train, settings.trees)))
+        examples = encoder.encode(train).select(*SERIES_WEEK, encoder.vector(), _growth())
+        sizes = _grove_sizes(settings, encoder.train_rows)
+        if len(sizes) > 1:
+            examples = materialize(examples)
+        dealt_to = F.pmod(F.xxhash64(*SERIES_WEEK), len(sizes))
+
+        def fit_grove(number: int) -> RandomForestRegressionModel:
+            own, rows = examples.where(dealt_to == number), encoder.train_rows / len(sizes)
+            return _fit_grove(own, rows, replace(settings, trees=sizes[number]), seed + number)
+
+        fits = [partial(fit_grove, number) for number in range(len(sizes))]
+        return cls(encoder, concurrently(train.sparkSession, fits))
+
+    @property
+    def tree_count(self) -> int:
+        """The number of trees in all groves."""
+        return sum(grove.getNumTrees for grove in self.groves)
+
+    def split_shares(self) -> list[float]:
+        """Each input's share of the variance that the trees' splits explain."""
+        totals = (grove.featureImportances.toArray() * grove.getNumTrees for grove in self.groves)
+        return (sum(totals) / self.tree_count).tolist()
 
     def predict(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
         """Add the forecast of next week's visits, which depends on the row's inputs alone."""
@@ -175,7 +206,10 @@ class DemandForest:
 
     def predict_encoded(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
         """Like :meth:`predict` for rows that are already encoded, and so without any join."""
+        scored = rows.select("*", self.encoder.vector(), F.lit(0.0).alias("_votes"))
+        for grove in self.groves:
+            votes = F.col("_votes") + F.col("_grove_growth") * grove.getNumTrees
+            scored = grove.transform(scored).withColumn("_votes", votes).drop("_grove_growth")
         lowest, highest = map(F.lit, self.encoder.target_range)
-        visits = F.least(F.greatest(recent_level() * F.col("_predicted_growth"), lowest), highest)
-        scored = self.trees.transform(rows.select("*", self.encoder.vector()))
-        return scored.select(*rows.columns, visits.alias(name))
+        visits = F.greatest(recent_level() * F.col("_votes") / self.tree_count, lowest)
+        return scored.select(*rows.columns, F.least(visits, highest).alias(name))

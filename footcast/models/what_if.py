@@ -53,7 +53,7 @@ def input_importance(forest: DemandForest, holdout: DataFrame) -> DataFrame:
     def miss(forecast: str) -> Column:
         return F.abs(F.col(TARGET) - F.col(forecast))
 
-    shares = F.lit(forest.trees.featureImportances.toArray().tolist())
+    shares = F.lit(forest.split_shares())
     return (
         scored.groupBy(F.col("variant").alias("feature"))
         .agg(F.avg(miss(PREDICTION) - miss("unaltered")).alias("mae_increase"))

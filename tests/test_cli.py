@@ -38,4 +38,4 @@ def test_options_reach_the_jobs(spark, tmp_path, capsys):
 
     assert "predicted_next_week_visit_count" in capsys.readouterr().out
     trained = load_model(spark, model)
-    assert (trained.cutoff, trained.forest.trees.getNumTrees) == (monday(5), 3)
+    assert (trained.cutoff, trained.forest.tree_count) == (monday(5), 3)

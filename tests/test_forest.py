@@ -1,12 +1,22 @@
 """The forest itself, on feature rows with a planted pattern."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
-from footcast.columns import CATEGORICAL_INPUTS, COUNT, NUMERIC_INPUTS, PREDICTION, TARGET, WEEK
+from footcast.columns import (
+    CATEGORICAL_INPUTS,
+    COUNT,
+    NUMERIC_INPUTS,
+    PREDICTION,
+    SERIES_WEEK,
+    TARGET,
+    WEEK,
+)
 from footcast.functions.arithmetic import uniform
 from footcast.models import what_if
-from footcast.models.forest import COMPACT_FOREST, DemandForest
+from footcast.models.forest import COMPACT_FOREST, DemandForest, ForestSettings, _fit_grove
 from footcast.models.store import TrainedModel, load_model, save_model
 from footcast.operators.holdout import split_by_time
 from footcast.schemas import WEEKLY_FEATURES
@@ -79,6 +89,19 @@ def test_a_saved_model_predicts_the_same(spark, split, forest, tmp_path):
     assert tuples(loaded.forest.predict(split.test)) == tuples(forest.predict(split.test))
 
 
+def test_groves_share_out_all_rows_and_trees(spark, split, tmp_path):
+    stumps = ForestSettings(trees=81, max_depth=1, inputs_per_split="all")
+    with patch("footcast.models.forest._fit_grove", wraps=_fit_grove) as fit_grove:
+        forest = DemandForest.fit(split.train, stumps)
+    assert [grove.getNumTrees for grove in forest.groves] == [41, 40]
+    dealt = [call.args[0].select(*SERIES_WEEK).collect() for call in fit_grove.call_args_list]
+    assert_same_rows(sum(dealt, []), split.train.select(*SERIES_WEEK))
+
+    save_model(spark, TrainedModel(forest, split.cutoff, 0, {}), str(tmp_path))
+    predicted = load_model(spark, str(tmp_path)).forest.predict(split.test).toPandas()
+    assert predicted[PREDICTION].to_numpy() == pytest.approx(predicted[TARGET].to_numpy())
+
+
 def test_importance_finds_the_inputs_that_matter(split, forest):
     ranking = sorted(what_if.input_importance(forest, split.test).collect())
     assert [row.importance_rank for row in ranking] == list(range(1, 27))

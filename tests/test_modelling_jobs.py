@@ -66,7 +66,7 @@ def test_the_saved_full_forest_beats_persistence(spark, data_dir, weeks, holdout
     assert errors(rows, PREDICTION)["mae"] < errors(holdout, COUNT)["mae"]
 
     model = load_model(spark, str(tmp_path / "model"))
-    assert model.forest.trees.getNumTrees == 400
+    assert model.forest.tree_count == 400
     assert {model.cutoff} == set(rows.split_cutoff) == {min(key[2] for key in holdout.index)}
     assert model.holdout_metrics == pytest.approx(errors(rows, PREDICTION))
 
