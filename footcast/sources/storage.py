@@ -4,6 +4,8 @@ import json
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -51,15 +53,16 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in files.globStatus(location) or []]
 
 
-def require_apart(spark: SparkSession, output_path: str, *input_paths: str) -> None:
-    """Refuse an output location whose replacement would destroy one of the job's inputs."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of ``path``, which means the same on every machine, without a final slash."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString().rstrip("/")
 
-    def qualified(path: str) -> str:
-        files, location = _locate(spark, path)
-        return files.makeQualified(location).toString().rstrip("/") + "/"
 
+def require_apart(spark: SparkSession, output_path: str, *input_paths: str) -> None:
+    """Refuse an output location whose replacement would destroy one of the job's inputs."""
     for input_path in input_paths:
-        if qualified(input_path).startswith(qualified(output_path)):
+        if f"{qualified(spark, input_path)}/".startswith(f"{qualified(spark, output_path)}/"):
             raise ValueError(f"writing to {output_path} would replace the input {input_path}")
 
 
@@ -72,9 +75,8 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
             raise FileExistsError(f"{path} holds {name}, which no job wrote; choose another folder")
 
 
-def write_document(spark: SparkSession, path: str, document: dict) -> None:
-    """Replace a small JSON file, such as a model's metadata."""
-    content = json.dumps(document, indent=2).encode()
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Replace a small file."""
     files, location = _locate(spark, path)
     stream = files.create(location, True)
     try:
@@ -83,6 +85,11 @@ def write_document(spark: SparkSession, path: str, document: dict) -> None:
         stream.close()
 
 
+def write_document(spark: SparkSession, path: str, document: dict) -> None:
+    """Replace a small JSON file, such as a model's metadata."""
+    write_file(spark, path, json.dumps(document, indent=2).encode())
+
+
 def read_document(spark: SparkSession, path: str) -> dict:
     """Read a small JSON file. One that is missing or was cut off reads as empty."""
     files, location = _locate(spark, path)
@@ -118,9 +125,23 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table that outlives any executor, and read it back."""
-    spark = rows.sparkSession
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[str]:
+    """Make a scratch folder, and remove it with all its contents when the block ends."""
     path = scratch_folder(spark)
+    try:
+        yield path
+    finally:
+        files, location = _locate(spark, path)
+        files.delete(location, True)
+
+
+def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table that outlives any executor, and read it back.
+
+    The table gets a scratch folder of its own, unless one is given to put it ``within``.
+    """
+    spark = rows.sparkSession
+    path = child(within, uuid.uuid4().hex) if within else scratch_folder(spark)
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

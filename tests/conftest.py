@@ -4,9 +4,9 @@ import os
 
 import pytest
 
-from footcast.session import build_session
+from footcast.session import build_session, session_setting
 from tests import awkward_tables
-from tests.support import session_setting, write_data_dir
+from tests.support import write_data_dir
 
 
 @pytest.fixture(scope="session")

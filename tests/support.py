@@ -1,7 +1,6 @@
 """Building small tables and comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -104,13 +103,3 @@ def assert_matches_sql(result, data_dir, sql):
     assert declared.names == expected.schema.names
     assert declared.types == expected.schema.types, (declared.types, expected.schema.types)
     assert_same_rows(result, expected)
-
-
-@contextmanager
-def session_setting(spark, key, value):
-    previous = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, previous)

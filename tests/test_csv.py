@@ -9,10 +9,11 @@ from hypothesis import strategies as st
 from footcast.operators.csv_records import parse_lines
 from footcast.plans import features, ingest
 from footcast.schemas import RAW_TABLES
+from footcast.session import session_setting
 from footcast.sources.csv_files import read_csv, write_csv
 from footcast.sources.storage import scratch_folder
 from footcast.sources.tables import read_table
-from tests.support import assert_same_rows, monday, session_setting, table, tuples
+from tests.support import assert_same_rows, monday, table, tuples
 
 HEADERS = {name: ",".join(schema.names) for name, schema in RAW_TABLES.items()}
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from footcast.operators.joins import lookup
 from footcast.operators.ordering import order_statistics, with_row_number, with_running_total
-from tests.support import assert_same_rows, session_setting
+from footcast.session import session_setting
+from tests.support import assert_same_rows
 
 
 @pytest.fixture

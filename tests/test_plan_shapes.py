@@ -7,7 +7,7 @@ import pytest
 from footcast.operators.weekly import feature_table
 from footcast.plans import analysis, demand_index, estimates, features, quality, reports
 from footcast.sources.tables import read_table
-from tests.support import session_setting
+from footcast.session import session_setting
 
 
 def final_plan(rows):
