@@ -6,7 +6,6 @@ from footcast.columns import SERIES
 from footcast.functions.arithmetic import uniform
 from footcast.functions.nulls import present
 from footcast.operators import sampling
-from footcast.operators.audience import flag_repeat_visits
 from footcast.operators.records import distinct_visits
 from footcast.plans.demand_index import daily_demand_score
 from footcast.sources.storage import materialize
@@ -14,7 +13,6 @@ from footcast.sources.tables import read_table
 
 __all__ = [
     "weighted_label_assignment",
-    "weighted_party_and_referral",
     "weighted_site_day_sample",
     "weighted_user_sample",
 ]
@@ -29,19 +27,6 @@ DEVICE_CHANCES = {
     "luxury": {"android": 0.20, "ios": 0.66, "web": 0.14},
 }
 
-# The chance of each party size within a segment.
-PARTY_SIZE_CHANCES = {
-    "budget": {1: 0.46, 2: 0.30, 3: 0.13, 4: 0.07, 5: 0.03, 6: 0.01},
-    "comfort": {1: 0.30, 2: 0.32, 3: 0.19, 4: 0.11, 5: 0.06, 6: 0.02},
-    "luxury": {1: 0.25, 2: 0.31, 3: 0.20, 4: 0.12, 5: 0.08, 6: 0.04},
-}
-
-# The chance of each referral source for a repeat visit and for a first one.
-REFERRAL_CHANCES = {
-    True: {"organic": 0.45, "social": 0.12, "ads": 0.08, "influencer": 0.05, "referral": 0.30},
-    False: {"organic": 0.24, "social": 0.24, "ads": 0.31, "influencer": 0.17, "referral": 0.04},
-}
-
 
 def weighted_site_day_sample(
     spark: SparkSession, data_dir: str, draws: int = DRAWS, seed: int = 42
@@ -74,20 +59,3 @@ def weighted_label_assignment(spark: SparkSession, data_dir: str, seed: int = 42
         uniform(seed, "device", "visit_id"), "assigned_segment", DEVICE_CHANCES
     )
     return visits.withColumn("assigned_device", device)
-
-
-def weighted_party_and_referral(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Give each visit a random party size by segment, and a source by whether it is a repeat.
-
-    With the same seed, the segments are those of ``weighted_label_assignment``.
-    """
-    visits = _with_segment(flag_repeat_visits(read_table(spark, data_dir, "visits")), seed)
-    labels = {
-        "assigned_party_size": sampling.weighted_label_by(
-            uniform(seed, "party", "visit_id"), "assigned_segment", PARTY_SIZE_CHANCES
-        ),
-        "assigned_referral": sampling.weighted_label_by(
-            uniform(seed, "referral", "visit_id"), "is_repeat_visit", REFERRAL_CHANCES
-        ),
-    }
-    return visits.drop("visit_timestamp").withColumns(labels)

@@ -10,14 +10,8 @@ from pyspark.sql import functions as F
 from footcast.operators.sampling import sample_with_replacement, weighted_label
 from footcast.plans import samples
 from footcast.plans.demand_index_sql import DAILY_DEMAND_SCORE
-from tests.support import (
-    assert_matches_sql,
-    assert_same_rows,
-    session_setting,
-    tuples,
-    visit,
-    write_data_dir,
-)
+from footcast.session import session_setting
+from tests.support import assert_matches_sql, assert_same_rows, tuples, visit, write_data_dir
 
 
 def assert_multinomial(rows, weight, *groupings):
@@ -97,19 +91,6 @@ def test_labels_follow_their_chances(spark, data_dir):
         assert_shares(devices, samples.DEVICE_CHANCES[segment])
 
 
-def test_party_sizes_and_sources_follow_their_strata(spark, data_dir):
-    labelled = samples.weighted_party_and_referral(spark, data_dir)
-    segments = samples.weighted_label_assignment(spark, data_dir).drop("assigned_device")
-    assert_same_rows(labelled.select(*segments.columns), segments)
-
-    rows = labelled.toPandas()
-    assert (~rows.is_repeat_visit).sum() == rows.user_id.nunique()
-    for segment, sizes in rows.groupby("assigned_segment").assigned_party_size:
-        assert_shares(sizes, samples.PARTY_SIZE_CHANCES[segment])
-    for is_repeat, sources in rows.groupby("is_repeat_visit").assigned_referral:
-        assert_shares(sources, samples.REFERRAL_CHANCES[is_repeat])
-
-
 def test_other_rows_never_change_a_label(spark, tmp_path):
     visits = [visit(user_id=number % 40) for number in range(200)]
     few = write_data_dir(tmp_path / "few", visits=visits[:100])
