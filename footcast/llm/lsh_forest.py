@@ -2,8 +2,8 @@
 
 Each tree of the forest (Bawa, Condie and Ganesan 2005) is a prefix trie of MinHash labels, held as
 a sorted table: a subtree is a range of it, and a leaf's longest match is with a sorted neighbour.
-Every document climbs from its leaves, shortening the prefix that others must match, until the chance
-of finding all its links reaches the target recall. Whatever it meets is verified exactly.
+Every document climbs from its leaves, shortening the prefix that others must match, until the
+chance of finding all its links reaches the target recall. Whatever it meets is verified exactly.
 """
 
 from collections.abc import Iterator
@@ -77,7 +77,7 @@ DEFAULT_JOIN = JoinSettings()
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's sorted hashes of runs of ``width`` lower-cased words. Fewer words make one run."""
+    """Each text's sorted hashes of runs of ``width`` lowered words. Fewer words make one run."""
     words, offsets = split_words(pc.utf8_lower(texts))
     lengths = np.diff(offsets)
     starts = offsets_of(lengths + width)

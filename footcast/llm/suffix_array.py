@@ -47,7 +47,7 @@ def _sort_small(text: np.ndarray, small: np.ndarray) -> np.ndarray:
     order, rank = np.arange(count), np.zeros(count, np.int64)
 
     def refine(places: np.ndarray, members: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """Sort the suffixes at these places of the order; returns the places that are still tied."""
+        """Sort the suffixes at these places of the order; returns the places still tied."""
         by_key = np.argsort(keys)
         members, first = members[by_key], run_starts(keys[by_key])
         order[places] = members

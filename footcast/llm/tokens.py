@@ -92,10 +92,10 @@ def token_pieces(
     """Tokenise each whole ``text``, append ``end_id``, and cut what exceeds ``capacity``.
 
     Returns ``doc_id``, ``piece`` from 0, its ``start`` among the document's ids, its ``length`` and
-    its ``ids`` as little-endian unsigned 32-bit numbers. Only a document's first piece may be short.
-    A null or empty text is just the end id. Every row is a document, even with a null or repeated
-    id; an empty table has no pieces, and other columns are ignored. The tokenizer file is read once,
-    where the job is submitted.
+    its ``ids`` as little-endian unsigned 32-bit numbers. Only a document's first piece may be
+    short. A null or empty text is just the end id. Every row is a document, even with a null or
+    repeated id; an empty table has no pieces, and other columns are ignored. The tokenizer file is
+    read once, where the job is submitted.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     steps = json.loads(definition)

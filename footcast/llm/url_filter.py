@@ -135,7 +135,7 @@ def judge_urls(
     all terms in the percent-decoded URL, whatever their case; "sex" doesn't count in "essex".
 
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A-Z lowered, and the path on
-    to ``?`` or ``#``. Without ``://`` both are empty. A null or empty URL is allowed, and a long one
+    to ``?`` or ``#``. Without ``://`` both are empty. A null or empty URL is allowed. A long one
     is read to its end. Rows are judged alone and without a shuffle, so repeated rows get equal
     verdicts and an empty table stays empty. Columns named like the new ones are replaced.
     """

@@ -50,7 +50,8 @@ def test_a_long_text_is_read_to_its_end(spark, identifier):
 
 def test_odd_rows(spark, identifier):
     docs = documents(spark, [*ODD_TEXTS, prose(9), prose(9).upper()], langs=["east"] * 9)
-    rows = by_id(with_language(docs.withColumns({"score": F.lit("x"), "new": F.lit(1)}), identifier))
+    clashing = docs.withColumns({"score": F.lit("x"), "new": F.lit(1)})
+    rows = by_id(with_language(clashing, identifier))
     assert [(rows[n].lang_pred, rows[n].score) for n in range(4)] == [("und", 0)] * 4
     assert all(rows[n].lang_pred in SYLLABLES and 0 < rows[n].score <= 1 for n in range(4, 9))
     assert rows[7].lang_pred == "north" and rows[7].score == rows[8].score and rows[7].new == 1

@@ -18,6 +18,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, reworded
 from tests.support import assert_same_rows
 
 END = b""
+LONGS = st.integers(-(2**63), 2**63 - 1) | st.integers(0, 9)
 TRIGRAMS = st.lists(st.tuples(*[st.integers(1, 4) | st.integers(1, 10**9)] * 3), max_size=60)
 
 
@@ -75,11 +76,12 @@ def test_the_trie_finds_just_the_stored_prefixes(stored, others):
     levels, _ = build_trie(np.array(stored, np.int64).reshape(-1, 3).T)
     for depth, (found, nodes) in enumerate(NgramTrie(levels, 3).walk(np.array(asked).T), 1):
         prefixes = sorted({gram[:depth] for gram in stored})
-        expected = {n: prefixes.index(g[:depth]) for n, g in enumerate(asked) if g[:depth] in prefixes}
+        wanted = enumerate(gram[:depth] for gram in asked)
+        expected = {place: prefixes.index(prefix) for place, prefix in wanted if prefix in prefixes}
         assert dict(zip(found.tolist(), nodes.tolist())) == expected
 
 
-@given(st.lists(st.tuples(*[st.integers(-(2**63), 2**63 - 1) | st.integers(0, 9)] * 2)), st.booleans())
+@given(st.lists(st.tuples(LONGS, LONGS)), st.booleans())
 def test_packets_round_trip(rows, in_order):
     table = np.array(sorted(rows) if in_order else rows, np.int64).reshape(-1, 2).T
     assert unpack(pack(*table)).tolist() == table.tolist()

@@ -96,7 +96,8 @@ def test_every_segmentation_of_odd_rows_decodes_to_its_text(spark, public):
 def test_ids_that_spell_nothing(spark, public):
     lone_byte = 3 + 0xC3
     lists = [None, [], [1, 272, None, -5, 10**6, 2], [lone_byte]]
-    rows = by_id(decode(spark.createDataFrame(enumerate(lists), "doc_id int, ids array<int>"), public))
+    table = spark.createDataFrame(enumerate(lists), "doc_id int, ids array<int>")
+    rows = by_id(decode(table, public))
     assert [rows[number].decoded for number in range(4)] == ["", "", "the", "\ufffd"]
 
 

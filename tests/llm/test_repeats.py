@@ -15,12 +15,12 @@ from footcast.llm.suffix_array import common_prefixes, suffix_array
 from tests.llm.corpus import ODD_TEXTS, documents, prose, reworded
 from tests.support import assert_same_rows
 
-SYMBOLS = st.integers(1, 3) | st.integers(1, 257)
+PARTS = st.lists(st.integers(1, 3) | st.integers(1, 257), min_size=1, max_size=9)
 
 
 def without_repeats(texts, window):
     contents = [(text or "").encode() for text in texts]
-    windows = [[text[at : at + window] for at in range(len(text) - window + 1)] for text in contents]
+    windows = [[one[at : at + window] for at in range(len(one) - window + 1)] for one in contents]
     counts = Counter(one for own in windows for one in own)
     for content, own in zip(contents, windows):
         covered = bytearray(len(content))
@@ -31,7 +31,7 @@ def without_repeats(texts, window):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.tuples(st.lists(SYMBOLS, min_size=1, max_size=9), st.integers(1, 12)), max_size=9))
+@given(st.lists(st.tuples(PARTS, st.integers(1, 12)), max_size=9))
 def test_suffixes_and_common_prefixes(repeated_parts):
     text = [symbol for part, times in repeated_parts for symbol in part * times] + [0]
     expected = sorted(range(len(text)), key=lambda start: text[start:])

@@ -21,10 +21,10 @@ def signature_sets(texts, settings=DEFAULT_SPOTS):
 
 
 def chains(text, settings):
-    words, found = text.split(), set()
+    words, found, common = text.split(), set(), settings.anchors + settings.skipped
     for place, word in enumerate(words):
         if word in settings.anchors or not place:
-            content = [w for w in words[place + 1 :] if w not in settings.anchors + settings.skipped]
+            content = [w for w in words[place + 1 :] if w not in common]
             spaced = content[settings.distance - 1 :: settings.distance]
             found.add((word, *spaced[: settings.chain_length]))
     return found
