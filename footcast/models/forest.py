@@ -1,21 +1,18 @@
-"""One random forest that forecasts next week's visits for all landmarks.
+"""One random forest, fitted to all training rows, that forecasts next week's visits everywhere.
 
 Three choices let the same forest serve five landmarks or millions:
 
-* It learns next week's count relative to the landmark's recent level. On the raw count, trees
-  spend their splits on telling large landmarks from small ones, and a single freak week outweighs
-  all others. A forecast is the level times the learned growth, kept within the range of the
-  training targets as a plain forest's would be.
-* Each category is one ordered input, the mean growth of its training rows, instead of one
+* By default it learns log(1 + visits), which loses nothing. On the raw count, trees spend all their
+  splits on the largest landmarks, and a single freak week outweighs all others.
+* Counts enter in even steps of their logarithm. Spark would cut them at quantiles, which puts a
+  landmark with a tenth of all visits in one bin with the merely busy ones.
+* Each category is one ordered input, the mean log target of its training rows, instead of one
   indicator per value. That is the order in which a regression tree would split the values anyway,
   and it keeps the model 26 inputs wide. The means are tables beside the model.
-* Given far more rows than a tree can use, the rows are dealt at random among groves of trees, and
-  each grove learns from its own (Genuer et al., Random Forests for Big Data, 2017). Every row is
-  still used, but passes through as few as 25 of the trees. The forecast averages them all.
 """
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.functions import array_to_vector
@@ -28,44 +25,38 @@ from footcast.models.encoding import ModelInputs, fill_values
 from footcast.operators.joins import lookup
 from footcast.schemas import DOUBLE, STRING, schema_of
 from footcast.session import concurrently
-from footcast.sources.storage import child, materialize, replacing, scratch_folder
+from footcast.sources.storage import child, replacing, scratch_folder
 from footcast.sources.tables import require_columns
 
 _CATEGORY_MEANS = schema_of(_value=STRING, _mean=DOUBLE)
-_MAX_GROWTH = 10.0
-# A grove gets at least this many rows per possible leaf; a quarter of it already costs accuracy.
-_ROWS_PER_LEAF = 512
-_MIN_GROVE_TREES = 25
+_COUNT_INPUTS = (COUNT, "visits_last_week", "visits_last_2_weeks", "rolling_mean_4w")
+_BINS = 32
+# For each scale on which the trees can learn the target: the way there and the way back.
+_TARGET_SCALES = {"log": (F.log1p, F.expm1), "count": (F.col, F.col)}
 _MAX_PARTITION_ROWS = 200_000
-# What one more partition costs in histograms to merge, measured in rows times trees.
-_PARTITION_OVERHEAD = 125_000
+# What one more partition costs in histograms to merge, measured in rows.
+_PARTITION_OVERHEAD = 1200
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size and shape of the forest."""
+    """The size and shape of the forest, and its ``target_scale``: ``log`` or ``count``."""
 
     trees: int = 400
     max_depth: int = 5
     min_leaf_rows: int = 2
-    inputs_per_split: str = "onethird"
+    inputs_per_split: str = "all"
+    target_scale: str = "log"
+
+    def __post_init__(self) -> None:
+        if self.target_scale not in _TARGET_SCALES:
+            raise ValueError(f"target_scale must be one of {', '.join(_TARGET_SCALES)}")
 
 
 # Within about 1% of the full forest's error, for jobs in which training is only one step.
 COMPACT_FOREST = ForestSettings(trees=24)
 
 
-def recent_level() -> Column:
-    """A landmark's usual weekly visits of late, from the row's count and trailing mean."""
-    trailing = F.coalesce("rolling_mean_4w", COUNT)
-    return F.greatest((F.coalesce(COUNT, trailing) + 3 * trailing) / 4, F.lit(1.0))
-
-
-def _growth() -> Column:
-    """What the trees learn. It is bounded, so that one flood of copies cannot sway a whole leaf."""
-    return F.least(F.col(TARGET) / recent_level(), F.lit(_MAX_GROWTH)).alias("_growth")
-
-
 def _write_means(means: DataFrame, path: str) -> None:
     replacing(means).partitionBy("input").parquet(path)
 
@@ -86,15 +77,15 @@ class ForestEncoder:
         require_columns(train, [*inputs.names, TARGET], "the training table")
         spark = train.sparkSession
         means_path = scratch_folder(spark)
-        train = train.withColumn("_growth", _growth())
-        growth = F.avg("_growth")
+        train = train.withColumn("_log_target", F.log1p(TARGET))
+        level = F.avg("_log_target")
         means = (
-            train.unpivot("_growth", list(inputs.categorical), "input", "_value")
+            train.unpivot("_log_target", list(inputs.categorical), "input", "_value")
             .groupBy("input", "_value")
-            .agg(growth.alias("_mean"))
+            .agg(level.alias("_mean"))
         )
         totals = train.agg(
-            F.count("*"), fill_values(inputs.numeric), growth, F.min(TARGET), F.max(TARGET)
+            F.count("*"), fill_values(inputs.numeric), level, F.min(TARGET), F.max(TARGET)
         )
         store_means = partial(_write_means, means, means_path)
         rows, usual, overall, lowest, highest = concurrently(spark, [totals.first, store_means])[0]
@@ -125,39 +116,19 @@ class ForestEncoder:
             encoded = lookup(encoded, named, [name], SERIES, skew_like=rows)
         return encoded
 
+    def _input(self, name: str) -> Column:
+        value = F.coalesce(self.columns[name], F.lit(self.fills[name]))
+        if name not in _COUNT_INPUTS:
+            return value
+        lowest, highest = map(math.log1p, self.target_range)
+        step = F.round((F.log1p(value) - lowest) / (highest - lowest or 1) * (_BINS - 1))
+        return F.least(F.greatest(step, F.lit(0)), F.lit(_BINS - 1))
+
     def vector(self) -> Column:
         """The inputs of an encoded row, with nulls replaced by their training means."""
-        filled = [F.coalesce(column, F.lit(self.fills[n])) for n, column in self.columns.items()]
         # Single precision hides the last digits of sums and means, which vary with row order.
-        return array_to_vector(F.array(*filled).cast("array<float>")).alias("_inputs")
-
-
-def _grove_sizes(settings: ForestSettings, rows: int) -> list[int]:
-    """The number of trees in each grove. Few rows or few trees make a single grove."""
-    supported = rows // (_ROWS_PER_LEAF * 2**settings.max_depth)
-    groves = max(min(supported, settings.trees // _MIN_GROVE_TREES), 1)
-    return [len(range(first, settings.trees, groves)) for first in range(groves)]
-
-
-def _fit_grove(
-    examples: DataFrame, rows: float, settings: ForestSettings, seed: int
-) -> RandomForestRegressionModel:
-    # Bootstrap samples follow partitions and row order. Fixing both by the rows alone makes a seed
-    # repeatable on any cluster and from any files.
-    balanced = math.sqrt(rows * settings.trees / _PARTITION_OVERHEAD)
-    partitions = math.ceil(max(balanced, rows / _MAX_PARTITION_ROWS))
-    laid_out = examples.repartition(partitions, *SERIES_WEEK).sortWithinPartitions(*SERIES_WEEK)
-    regressor = RandomForestRegressor(
-        featuresCol="_inputs",
-        labelCol="_growth",
-        predictionCol="_grove_growth",
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        featureSubsetStrategy=settings.inputs_per_split,
-        seed=seed,
-    )
-    return regressor.fit(laid_out)
+        values = F.array(*map(self._input, self.columns)).cast("array<float>")
+        return array_to_vector(values).alias("_inputs")
 
 
 @dataclass(frozen=True)
@@ -165,7 +136,8 @@ class DemandForest:
     """A fitted forest together with its encoding."""
 
     encoder: ForestEncoder
-    groves: list[RandomForestRegressionModel]
+    trees: RandomForestRegressionModel
+    target_scale: str
 
     @classmethod
     def fit(
@@ -177,28 +149,35 @@ class DemandForest:
     ) -> "DemandForest":
         """Fit to stored or materialized feature rows, with their ``encoder`` if there is one."""
         encoder = encoder or ForestEncoder.fit(train)
-        examples = encoder.encode(train).select(*SERIES_WEEK, encoder.vector(), _growth())
-        sizes = _grove_sizes(settings, encoder.train_rows)
-        if len(sizes) > 1:
-            examples = materialize(examples)
-        dealt_to = F.pmod(F.xxhash64(*SERIES_WEEK), len(sizes))
-
-        def fit_grove(number: int) -> RandomForestRegressionModel:
-            own, rows = examples.where(dealt_to == number), encoder.train_rows / len(sizes)
-            return _fit_grove(own, rows, replace(settings, trees=sizes[number]), seed + number)
-
-        fits = [partial(fit_grove, number) for number in range(len(sizes))]
-        return cls(encoder, concurrently(train.sparkSession, fits))
+        to_scale, _ = _TARGET_SCALES[settings.target_scale]
+        label = to_scale(TARGET).alias("_label")
+        examples = encoder.encode(train).select(*SERIES_WEEK, encoder.vector(), label)
+        # Bootstrap samples follow partitions and row order. Fixing both by the rows alone makes a
+        # seed repeatable on any cluster and from any files.
+        balanced = math.sqrt(encoder.train_rows / _PARTITION_OVERHEAD)
+        partitions = math.ceil(max(balanced, encoder.train_rows / _MAX_PARTITION_ROWS))
+        laid_out = examples.repartition(partitions, *SERIES_WEEK).sortWithinPartitions(*SERIES_WEEK)
+        regressor = RandomForestRegressor(
+            featuresCol="_inputs",
+            labelCol="_label",
+            predictionCol="_forecast",
+            numTrees=settings.trees,
+            maxDepth=settings.max_depth,
+            maxBins=_BINS,
+            minInstancesPerNode=settings.min_leaf_rows,
+            featureSubsetStrategy=settings.inputs_per_split,
+            seed=seed,
+        )
+        return cls(encoder, regressor.fit(laid_out), settings.target_scale)
 
     @property
     def tree_count(self) -> int:
-        """The number of trees in all groves."""
-        return sum(grove.getNumTrees for grove in self.groves)
+        """The number of trees."""
+        return self.trees.getNumTrees
 
     def split_shares(self) -> list[float]:
         """Each input's share of the variance that the trees' splits explain."""
-        totals = (grove.featureImportances.toArray() * grove.getNumTrees for grove in self.groves)
-        return (sum(totals) / self.tree_count).tolist()
+        return self.trees.featureImportances.toArray().tolist()
 
     def predict(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
         """Add the forecast of next week's visits, which depends on the row's inputs alone."""
@@ -206,10 +185,9 @@ class DemandForest:
 
     def predict_encoded(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
         """Like :meth:`predict` for rows that are already encoded, and so without any join."""
-        scored = rows.select("*", self.encoder.vector(), F.lit(0.0).alias("_votes"))
-        for grove in self.groves:
-            votes = F.col("_votes") + F.col("_grove_growth") * grove.getNumTrees
-            scored = grove.transform(scored).withColumn("_votes", votes).drop("_grove_growth")
+        scored = self.trees.transform(rows.select("*", self.encoder.vector()))
+        _, from_scale = _TARGET_SCALES[self.target_scale]
+        # A mean of training targets can leave their range only by a rounding error.
         lowest, highest = map(F.lit, self.encoder.target_range)
-        visits = F.greatest(recent_level() * F.col("_votes") / self.tree_count, lowest)
-        return scored.select(*rows.columns, F.least(visits, highest).alias(name))
+        visits = F.least(F.greatest(from_scale("_forecast"), lowest), highest)
+        return scored.select(*rows.columns, visits.alias(name))

@@ -34,11 +34,8 @@ def save_model(spark: SparkSession, model: TrainedModel, path: str) -> None:
     """Replace the model at ``path``."""
     encoder = model.forest.encoder
     write_document(spark, child(path, _METADATA), {})
-    saves = [
-        partial(grove.write().overwrite().save, child(path, _TREES, str(number)))
-        for number, grove in enumerate(model.forest.groves)
-    ]
-    concurrently(spark, [*saves, partial(encoder.copy_means, spark, child(path, _MEANS))])
+    save_trees = partial(model.forest.trees.write().overwrite().save, child(path, _TREES))
+    concurrently(spark, [save_trees, partial(encoder.copy_means, spark, child(path, _MEANS))])
     metadata = {
         "target": TARGET,
         "categorical_inputs": encoder.inputs.categorical,
@@ -48,7 +45,7 @@ def save_model(spark: SparkSession, model: TrainedModel, path: str) -> None:
         "cutoff": model.cutoff.isoformat(),
         "holdout_metrics": model.holdout_metrics,
         "trees": model.forest.tree_count,
-        "groves": len(model.forest.groves),
+        "target_scale": model.forest.target_scale,
         "fills": encoder.fills,
         "target_range": encoder.target_range,
     }
@@ -72,12 +69,9 @@ def load_model(spark: SparkSession, path: str) -> TrainedModel:
         tuple(metadata["target_range"]),
         metadata["train_rows"],
     )
-    loads = [
-        partial(RandomForestRegressionModel.load, child(path, _TREES, str(number)))
-        for number in range(metadata["groves"])
-    ]
+    trees = RandomForestRegressionModel.load(child(path, _TREES))
     return TrainedModel(
-        DemandForest(encoder, concurrently(spark, loads)),
+        DemandForest(encoder, trees, metadata["target_scale"]),
         date.fromisoformat(metadata["cutoff"]),
         metadata["test_rows"],
         metadata["holdout_metrics"],

@@ -9,6 +9,7 @@ from footcast.columns import PREDICTION, SERIES, SERIES_WEEK, TARGET, WEEK
 from footcast.models.forest import DemandForest
 
 _RING_ROWS = 1000
+_SCENARIO_MEANING = "the week after the altered one, with observed visits held fixed"
 
 # The new values of the columns that a variant alters.
 Variant = dict[str, Column]
@@ -35,8 +36,7 @@ def input_importance(forest: DemandForest, holdout: DataFrame) -> DataFrame:
     """Rank the inputs by how much the holdout error grows when their values are shuffled.
 
     ``mae_increase`` is that growth, in visits (permutation importance; Breiman, 2001).
-    ``split_share`` is the input's share of the variance that the trees' splits explain. It sees
-    only growth against the recent level, so it understates the counts that make up that level.
+    ``split_share`` is the input's share of the variance that the trees' splits explain.
     """
     columns = forest.encoder.columns
     # Rows are dealt into random rings, and each takes its values from the next in its ring.
@@ -98,7 +98,10 @@ def scenario_effects(
 ) -> DataFrame:
     """Per landmark and scenario: the mean weekly forecast over its latest weeks, and its change.
 
-    The changes show what the model has associated with each input, not proven causes.
+    A scenario alters one observed week and keeps that week's visits as they were, so the change is
+    what carries over to the *following* week; ``meaning`` says so in every row. It is not the
+    effect on the altered week itself, which ``weather_impact`` and ``price_sensitivity`` measure.
+    Rain can even raise the forecast: as many visits in spite of rain point to more once it clears.
     """
     age = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc(WEEK)))
     recent = rows.withColumn("_age", age).where(F.col("_age") <= recent_weeks)
@@ -113,5 +116,6 @@ def scenario_effects(
             F.avg(PREDICTION).alias("scenario_forecast"),
             change.alias("change"),
             F.try_divide(change, F.avg("unaltered")).alias("change_ratio"),
+            F.lit(_SCENARIO_MEANING).alias("meaning"),
         )
     )

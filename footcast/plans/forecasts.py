@@ -110,7 +110,10 @@ def _fit_to_all_weeks(spark: SparkSession, data_dir: str) -> tuple[DemandForest,
 
 
 def demand_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how a dearer ticket, a rainy week or one more event would move each forecast."""
+    """Show how a dearer ticket, rain or one more event in a week moves the forecast of the next.
+
+    The visits already observed are held fixed, so this is not the effect on the altered week.
+    """
     return what_if.scenario_effects(*_fit_to_all_weeks(spark, data_dir))
 
 

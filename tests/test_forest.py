@@ -1,7 +1,5 @@
 """The forest itself, on feature rows with a planted pattern."""
 
-from unittest.mock import patch
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,13 +8,12 @@ from footcast.columns import (
     COUNT,
     NUMERIC_INPUTS,
     PREDICTION,
-    SERIES_WEEK,
     TARGET,
     WEEK,
 )
 from footcast.functions.arithmetic import uniform
 from footcast.models import what_if
-from footcast.models.forest import COMPACT_FOREST, DemandForest, ForestSettings, _fit_grove
+from footcast.models.forest import COMPACT_FOREST, DemandForest, ForestSettings
 from footcast.models.store import TrainedModel, load_model, save_model
 from footcast.operators.holdout import split_by_time
 from footcast.schemas import WEEKLY_FEATURES
@@ -24,25 +21,33 @@ from footcast.sources.storage import materialize
 from tests.support import assert_same_rows, monday, tuples
 
 
+def planted_split(spark, rows, planted):
+    """Weekly rows of 100 landmarks, in which every input but the planted ones is noise."""
+    values = {
+        **{name: F.lit(None) for name in WEEKLY_FEATURES.names},
+        **{name: uniform(1, name, "id") for name in NUMERIC_INPUTS},
+        "city": F.lit("Avon"),
+        "landmark_id": F.col("id") % 100,
+        WEEK: F.date_add(F.lit(monday(0)), 7 * F.floor(F.col("id") / 100).cast("int")),
+        **planted,
+    }
+    columns = [values[each.name].cast(each.dataType).alias(each.name) for each in WEEKLY_FEATURES]
+    return split_by_time(materialize(spark.range(rows).select(*columns)))
+
+
 @pytest.fixture(scope="module")
 def split(spark):
     """Rain halves next week's visits and nothing else matters. One landmark dwarfs the other 99."""
-    landmark, week = F.col("id") % 100, F.floor(F.col("id") / 100).cast("int")
+    landmark = F.col("id") % 100
     size = F.when(landmark == 0, 100_000.0).otherwise(10.0 + landmark)
     is_rainy = uniform(1, "rain", "id") < 0.5
     planted = {
-        **{name: F.lit(None) for name in WEEKLY_FEATURES.names},
-        **{name: uniform(1, name, "id") for name in NUMERIC_INPUTS},
-        "city": F.lit("Avon"),
-        "landmark_id": landmark,
-        WEEK: F.date_add(F.lit(monday(0)), 7 * week),
         COUNT: size,
         "rolling_mean_4w": size,
         "rainy_days_count": F.when(is_rainy, 7).otherwise(0),
         TARGET: F.when(is_rainy, size / 2).otherwise(size),
     }
-    columns = [planted[each.name].cast(each.dataType).alias(each.name) for each in WEEKLY_FEATURES]
-    return split_by_time(materialize(spark.range(4000).select(*columns)))
+    return planted_split(spark, 4000, planted)
 
 
 @pytest.fixture(scope="module")
@@ -89,27 +94,46 @@ def test_a_saved_model_predicts_the_same(spark, split, forest, tmp_path):
     assert tuples(loaded.forest.predict(split.test)) == tuples(forest.predict(split.test))
 
 
-def test_groves_share_out_all_rows_and_trees(spark, split, tmp_path):
-    stumps = ForestSettings(trees=81, max_depth=1, inputs_per_split="all")
-    with patch("footcast.models.forest._fit_grove", wraps=_fit_grove) as fit_grove:
-        forest = DemandForest.fit(split.train, stumps)
-    assert [grove.getNumTrees for grove in forest.groves] == [41, 40]
-    dealt = [call.args[0].select(*SERIES_WEEK).collect() for call in fit_grove.call_args_list]
-    assert_same_rows(sum(dealt, []), split.train.select(*SERIES_WEEK))
-
+@pytest.mark.parametrize("target_scale", ["log", "count"])
+def test_a_thirtyfold_jump_is_forecast_in_full(spark, tmp_path, target_scale):
+    events = (uniform(1, "event", "id") < 0.05).cast("int")
+    planted = {COUNT: F.lit(10), "events_count_week": events, TARGET: 10 + 290 * events}
+    split = planted_split(spark, 3000, planted)
+    forest = DemandForest.fit(split.train, ForestSettings(trees=8, target_scale=target_scale))
     save_model(spark, TrainedModel(forest, split.cutoff, 0, {}), str(tmp_path))
     predicted = load_model(spark, str(tmp_path)).forest.predict(split.test).toPandas()
     assert predicted[PREDICTION].to_numpy() == pytest.approx(predicted[TARGET].to_numpy())
+    assert predicted[TARGET].max() == 300
+
+
+def test_every_tree_draws_from_all_rows_of_a_large_table(spark, tmp_path):
+    split = planted_split(spark, 41_200, {TARGET: F.col("id") % 100})
+    forest = DemandForest.fit(split.train, ForestSettings(trees=60, max_depth=1))
+    forest.trees.save(str(tmp_path / "trees"))
+    roots = spark.read.parquet(str(tmp_path / "trees" / "data")).where("nodeData.id = 0")
+    drawn = [row.nodeData.rawCount for row in roots.collect()]
+    assert drawn == pytest.approx([40_000] * 60, rel=0.03)
 
 
 def test_importance_finds_the_inputs_that_matter(split, forest):
     ranking = sorted(what_if.input_importance(forest, split.test).collect())
     assert [row.importance_rank for row in ranking] == list(range(1, 27))
-    assert {row.feature for row in ranking[:3]} == {"rolling_mean_4w", COUNT, "rainy_days_count"}
-    assert max(ranking, key=lambda row: row.split_share).feature == "rainy_days_count"
+    relied_on = {row.feature for row in ranking if row.mae_increase > 1}
+    assert {"rainy_days_count"} < relied_on
+    assert relied_on <= {"rainy_days_count", "landmark_id", "rolling_mean_4w", COUNT}
+    assert sum(row.split_share for row in ranking if row.feature in relied_on) > 0.99
     assert sum(row.split_share for row in ranking) == pytest.approx(1)
 
 
+def test_a_planted_price_effect_comes_back(spark):
+    price = 10 + 40 * uniform(1, "price", "id")
+    split = planted_split(spark, 4000, {"ticket_price": price, TARGET: 3000 / price})
+    effects = what_if.scenario_effects(DemandForest.fit(split.train, COMPACT_FOREST), split.rows)
+    dearer = effects.where("scenario = 'higher_price'").toPandas()
+    assert dearer.change_ratio.mean() == pytest.approx(1 / 1.2 - 1, abs=0.03)
+    assert dearer.meaning.str.contains("held fixed").all()
+
+
 def test_only_the_rain_scenario_moves_the_forecast(split, forest):
     effects = what_if.scenario_effects(forest, split.rows.where("rainy_days_count = 0")).toPandas()
     assert len(effects) == 300
