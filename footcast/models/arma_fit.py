@@ -11,11 +11,11 @@ import pyarrow as pa
 PERIOD = 4
 WARM_UP = PERIOD + 1
 MAX_MA = 0.99
-_MAX_STEPS = 200
+MAX_STEPS = 1000
 _MIN_GAIN = 1e-8
 _MAX_DAMPING = 1e8
 _SERIES_AT_ONCE = 1024
-_RESULTS = ("c", "a", "s", "m", "sse")
+_RESULTS = ("c", "a", "s", "m", "sse", "is_settled")
 
 
 def _error_terms(y: np.ndarray, valid: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
@@ -60,12 +60,13 @@ def _step(products: np.ndarray, coefficients: np.ndarray, damping: np.ndarray) -
     return trial
 
 
-def _minimise(y: np.ndarray, valid: np.ndarray) -> np.ndarray:
+def _minimise(y: np.ndarray, valid: np.ndarray, max_steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each series' coefficients, and whether they had stopped improving by the last step."""
     coefficients = _first_order_start(y, valid)
     products = _products(y, valid, coefficients)
     damping = np.full(len(coefficients), 1e-2)
     active = np.arange(len(coefficients))
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         if not active.size:
             break
         trial = _step(products[active], coefficients[active], damping[active])
@@ -75,7 +76,7 @@ def _minimise(y: np.ndarray, valid: np.ndarray) -> np.ndarray:
         coefficients[active[better]], products[active[better]] = trial[better], tried[better]
         damping[active] = np.maximum(damping[active] * np.where(better, 0.3, 5), 1 / _MAX_DAMPING)
         active = active[np.where(better, gain > _MIN_GAIN, damping[active] < _MAX_DAMPING)]
-    return coefficients
+    return coefficients, ~np.isin(np.arange(len(coefficients)), active)
 
 
 def _forecasts(
@@ -90,11 +91,12 @@ def _forecasts(
     return np.stack(path, axis=1)[:, WARM_UP:]
 
 
-def _fit(y: np.ndarray, valid: np.ndarray, horizon: int) -> np.ndarray:
-    """One row per series: c, a, s, m, the squared error, then the forecasts."""
+def _fit(y: np.ndarray, valid: np.ndarray, horizon: int, max_steps: int) -> np.ndarray:
+    """One row per series: c, a, s, m, the squared error, whether it settled, then the forecasts."""
     # Standardized series share one scale of tolerances; only c has to be converted back.
     mean, spread = y.mean(axis=0, where=valid), y.std(axis=0, where=valid)
-    coefficients = _minimise(np.nan_to_num((y - mean) / spread, posinf=0, neginf=0) * valid, valid)
+    standardized = np.nan_to_num((y - mean) / spread, posinf=0, neginf=0) * valid
+    coefficients, is_settled = _minimise(standardized, valid, max_steps)
     c, a, s, _ = coefficients.T
     coefficients[:, 0] = c * spread + mean * (1 - a) * (1 - s)
 
@@ -102,12 +104,13 @@ def _fit(y: np.ndarray, valid: np.ndarray, horizon: int) -> np.ndarray:
     ends, series = valid.sum(axis=0), np.arange(y.shape[1])
     recent = y[ends + np.arange(-WARM_UP, 0)[:, None], series]
     paths = _forecasts(recent, errors[ends - WARM_UP - 1, series], coefficients, horizon)
-    return np.column_stack([coefficients, (errors**2).sum(axis=0), paths])
+    return np.column_stack([coefficients, (errors**2).sum(axis=0), is_settled, paths])
 
 
-def fit_batch(histories: pa.Array, horizon: int) -> pa.StructArray:
+def fit_batch(histories: pa.Array, horizon: int, max_steps: int = MAX_STEPS) -> pa.StructArray:
     """Fit each list of values: ``c``, ``a``, ``s``, ``m``, their ``sse`` and the ``forecasts``.
 
+    ``is_settled`` is false where ``max_steps`` ran out while the fit was still improving.
     A list that is null, too short or overflows gets non-finite results and disturbs no other.
     """
     lengths = histories.value_lengths().fill_null(0).to_numpy()
@@ -120,9 +123,10 @@ def fit_batch(histories: pa.Array, horizon: int) -> pa.StructArray:
         y = np.zeros(valid.shape)
         y.T[valid.T] = histories.take(chosen).flatten().to_numpy(zero_copy_only=False)
         with np.errstate(all="ignore"):
-            results[chosen] = _fit(y, valid, horizon)
+            results[chosen] = _fit(y, valid, horizon, max_steps)
 
     scalars, paths = np.hsplit(results, [len(_RESULTS)])
     offsets = pa.array(np.arange(len(lengths) + 1) * horizon, pa.int32())
-    columns = [*map(pa.array, scalars.T), pa.ListArray.from_arrays(offsets, paths.ravel())]
+    *numbers, is_settled = scalars.T
+    columns = [*numbers, is_settled == 1, pa.ListArray.from_arrays(offsets, paths.ravel())]
     return pa.StructArray.from_arrays(columns, [*_RESULTS, "forecasts"])

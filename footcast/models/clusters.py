@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from footcast.columns import SERIES
 from footcast.functions.dates import REPORTING_SPAN, DateSpan
 from footcast.functions.nulls import present
+from footcast.models.errors import UnsettledFitError
 
-_MAX_ITERATIONS = 500
 _TOLERANCE = 1e-6
 _ATTEMPTS = 5
 
@@ -37,21 +37,26 @@ def seasonal_profiles(
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 42) -> DataFrame:
+def cluster_profiles(
+    profiles: DataFrame, clusters: int = 4, seed: int = 42, max_iterations: int = 500
+) -> DataFrame:
     """Replace each ``profile`` by its k-means ``cluster`` and its ``distance`` to the centre.
 
     No cluster is empty, and there are fewer only if there are fewer different profiles.
-    ``profiles`` is read repeatedly, so pass a stored or materialized table.
+    ``profiles`` is read repeatedly, so pass a stored or materialized table. Centres that still
+    move after ``max_iterations`` are an error.
     """
     wanted = profiles.select("profile").distinct().limit(clusters).count()
     if wanted < 2:
         return profiles.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)}).drop("profile")
 
     points = profiles.withColumn("features", array_to_vector("profile"))
-    kmeans = KMeans(k=wanted, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, predictionCol="cluster")
+    kmeans = KMeans(k=wanted, maxIter=max_iterations, tol=_TOLERANCE, predictionCol="cluster")
     # Seeding is random and can leave a cluster empty. More seeding steps make that less likely.
     for attempt in range(_ATTEMPTS):
         model = kmeans.setSeed(seed + attempt).setInitSteps(2 ** (attempt + 1)).fit(points)
+        if model.summary.numIter >= max_iterations:
+            raise UnsettledFitError(f"k-means has not settled within {max_iterations} iterations")
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             break
     else:

@@ -7,7 +7,6 @@ Spark job applies on the fly. All that leaves the cluster is one total per kind
 combination of levels.
 """
 
-import logging
 from functools import reduce
 
 import numpy as np
@@ -17,14 +16,13 @@ from pyspark.sql import functions as F
 from footcast.columns import CITY_DAY, SERIES
 from footcast.functions.dates import REPORTING_SPAN, DateSpan, is_weekend
 from footcast.functions.nulls import or_zero
+from footcast.models.errors import UnsettledFitError
 from footcast.operators.demand_score import TRAVEL_SEASONS, city_day_conditions, travel_season
 from footcast.operators.reports import visits_per_day
 from footcast.schemas import DOUBLE, LONG, STRING, schema_of
 from footcast.sources.storage import materialize
 from footcast.sources.tables import small_table
 
-logger = logging.getLogger(__name__)
-
 # The levels of each factor. The first is the norm, with a multiplier of 1.
 FACTORS = {
     "season": tuple(TRAVEL_SEASONS),
@@ -39,7 +37,6 @@ _SHAPE = tuple(map(len, _AXES.values()))
 
 _RESULT = schema_of(factor=STRING, level=STRING, cells=LONG, visits=LONG, multiplier=DOUBLE)
 _TOLERANCE = 1e-9
-_MAX_PASSES = 50
 _SWEEPS_PER_PASS = 100
 
 
@@ -122,17 +119,18 @@ def _sweep(multipliers: list[np.ndarray], base_demand: np.ndarray, observed: np.
         of_levels *= _level_totals(observed, axis) / np.where(expected > 0, expected, 1)
 
 
-def _fit_multipliers(exposures: DataFrame, observed: np.ndarray) -> list[np.ndarray]:
+def _fit_multipliers(exposures: DataFrame, observed: np.ndarray, passes: int) -> list[np.ndarray]:
     """Alternate between the bases, on the cluster, and the multipliers, until neither moves."""
     multipliers = [np.ones(levels) for levels in _SHAPE]
-    for _ in range(_MAX_PASSES):
+    for _ in range(passes):
         before, base_demand = _combined(multipliers), _base_demand(exposures, multipliers)
         for _ in range(_SWEEPS_PER_PASS):
             _sweep(multipliers, base_demand, observed)
         if np.allclose(_combined(multipliers), before, rtol=_TOLERANCE, atol=0):
             return multipliers
-    logger.warning("The demand factors have not settled; the visits may not determine them")
-    return multipliers
+    raise UnsettledFitError(
+        f"the demand factors still move after {passes} passes; the visits may not determine them"
+    )
 
 
 def fit_demand_factors(
@@ -141,15 +139,16 @@ def fit_demand_factors(
     weather: DataFrame,
     events: DataFrame,
     span: DateSpan = REPORTING_SPAN,
+    max_passes: int = 300,
 ) -> DataFrame:
     """One row per factor and level that occurs: its landmark-days, visits and multiplier.
 
     A level without visits has the multiplier 0. If that is a factor's norm, the first level with
-    visits takes its place.
+    visits takes its place. A fit that hasn't settled after ``max_passes`` is an error.
     """
     exposures = materialize(_exposures(visits, catalogue, weather, events, span))
     cells, observed = _sums_by_kind(exposures, "cells", "visits").astype(int)
-    multipliers = _fit_multipliers(exposures, observed)
+    multipliers = _fit_multipliers(exposures, observed, max_passes)
 
     rows = []
     for axis, (factor, names) in enumerate(FACTORS.items()):

@@ -21,7 +21,10 @@ cloudpickle.register_pickle_by_value(arma_fit)
 MIN_TRAIN_ROWS = 12
 # A fit under which a deviation grows faster than this from row to row counts as failed.
 MAX_GROWTH = 1.05
-_FIT_TYPE = "c double, a double, s double, m double, sse double, forecasts array<double>"
+_FIT_TYPE = (
+    "c double, a double, s double, m double, sse double, is_settled boolean,"
+    " forecasts array<double>"
+)
 
 
 def _histories(train: DataFrame) -> DataFrame:
@@ -31,10 +34,10 @@ def _histories(train: DataFrame) -> DataFrame:
     )
 
 
-def _fit(history: Column, horizon: int) -> Column:
+def _fit(history: Column, horizon: int, max_steps: int) -> Column:
     @F.arrow_udf(_FIT_TYPE)
     def fit_seasonal_arma(histories: pa.Array) -> pa.Array:
-        return arma_fit.fit_batch(histories, horizon)
+        return arma_fit.fit_batch(histories, horizon, max_steps)
 
     return fit_seasonal_arma(history)
 
@@ -43,35 +46,40 @@ def _is_finite(value: Column) -> Column:
     return F.abs(value) < float("inf")
 
 
-def fit_coefficients(train: DataFrame) -> DataFrame:
-    """The coefficients and squared error of every landmark with enough training rows."""
+def fit_coefficients(train: DataFrame, max_steps: int = arma_fit.MAX_STEPS) -> DataFrame:
+    """The coefficients and squared error of every landmark with enough training rows.
+
+    ``is_settled`` is false for a fit that was still improving after ``max_steps``.
+    """
     return (
         _histories(train)
         .where(F.col("train_rows") >= MIN_TRAIN_ROWS)
-        .withColumn("fit", _fit(F.col("history"), horizon=0))
-        .select(*SERIES, "train_rows", "fit.c", "fit.a", "fit.s", "fit.m", "fit.sse")
+        .withColumn("fit", _fit(F.col("history"), 0, max_steps))
+        .select(*SERIES, "train_rows", "fit.*")
+        .drop("forecasts")
     )
 
 
-def forecast_holdout(split: TimeSplit) -> DataFrame:
+def forecast_holdout(split: TimeSplit, max_steps: int = arma_fit.MAX_STEPS) -> DataFrame:
     """Forecast each landmark's whole holdout from the end of its training rows.
 
     Adds ``train_rows``, the ``step`` ahead, the ``forecast`` and the ``method`` behind it:
 
     * ``sarimax``: the fitted model;
-    * ``last_target``: the last training target, after too few rows or a failed fit;
+    * ``last_target``: the last training target, after too few rows or a failed or unsettled fit;
     * ``persistence``: the row's own count, without training rows or a finite forecast.
     """
-    is_long_enough = F.col("train_rows") >= MIN_TRAIN_ROWS
+    history = F.when(F.col("train_rows") >= MIN_TRAIN_ROWS, F.col("history"))
     fit = F.col("fit")
     is_sound = (
-        _is_finite(fit["sse"])
+        fit["is_settled"]
+        & _is_finite(fit["sse"])
         & (F.abs(fit["a"]) <= MAX_GROWTH)
         & (F.abs(fit["s"]) <= MAX_GROWTH**arma_fit.PERIOD)
     )
     origins = (
         _histories(split.train)
-        .withColumn("fit", _fit(F.when(is_long_enough, F.col("history")), split.holdout_weeks))
+        .withColumn("fit", _fit(history, split.holdout_weeks, max_steps))
         .select(
             *SERIES,
             "train_rows",

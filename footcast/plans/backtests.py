@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from footcast.columns import PREDICTION, SERIES_WEEK, TARGET
 from footcast.models import seasonal_arma
+from footcast.models.arma_fit import MAX_STEPS
+from footcast.models.errors import UnsettledFitError
 from footcast.models.linear import RidgeModel
 from footcast.models.smoothing import smoothing_forecast
 from footcast.operators import evaluation
@@ -14,6 +16,7 @@ from footcast.operators.holdout import TimeSplit, split_by_time
 from footcast.operators.weekly import weekly_counts
 from footcast.plans.features import scratch_features, scratch_labelled_weeks
 from footcast.schemas import DOUBLE, STRING, schema_of
+from footcast.sources.storage import materialize
 from footcast.sources.tables import read_table, small_table
 
 __all__ = [
@@ -62,9 +65,20 @@ def seasonal_arma_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def seasonal_arma_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the coefficients and squared error of each landmark's seasonal model."""
-    return seasonal_arma.fit_coefficients(_split_counts(spark, data_dir).train)
+def seasonal_arma_coefficients(
+    spark: SparkSession, data_dir: str, max_steps: int = MAX_STEPS, max_unsettled: float = 0.05
+) -> DataFrame:
+    """List the coefficients and squared error of each landmark's seasonal model.
+
+    Fails if more than the share ``max_unsettled`` of the fits were still improving after
+    ``max_steps``. ``seasonal_arma.fit_coefficients`` tells which ones were.
+    """
+    train = _split_counts(spark, data_dir).train
+    fits = materialize(seasonal_arma.fit_coefficients(train, max_steps))
+    total, unsettled = fits.agg(F.count("*"), F.count_if(~F.col("is_settled"))).first()
+    if unsettled > max_unsettled * total:
+        raise UnsettledFitError(f"{unsettled} of {total} fits need more than {max_steps} steps")
+    return fits.drop("is_settled")
 
 
 def exponential_smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

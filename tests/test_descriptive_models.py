@@ -7,11 +7,14 @@ import pandas as pd
 import pytest
 
 from footcast.columns import NUMERIC_INPUTS, PREDICTION, SERIES, SERIES_WEEK, TARGET
-from footcast.models.factors import FACTORS
+from footcast.models.clusters import cluster_profiles
+from footcast.models.errors import UnsettledFitError
+from footcast.models.factors import FACTORS, fit_demand_factors
 from footcast.models.linear import RidgeModel
 from footcast.plans import analysis, backtests, demand_index
 from footcast.plans.analysis_sql import LANDMARK_DAY_VISITS
 from footcast.plans.features_sql import WEEKLY_FEATURES, with_age
+from footcast.sources.tables import read_catalogue, read_tables
 from tests.support import assert_same_rows, run_sql, visit, write_data_dir
 
 
@@ -112,3 +115,15 @@ def test_levels_without_visits_get_no_demand(spark, tmp_path):
     assert len(rows) == 8
     assert all(row.multiplier == row.visits for row in rows)
     assert demand_index.demand_factor_fit(spark, write_data_dir(tmp_path / "none")).count() == 0
+
+
+def test_factors_that_have_not_settled_are_refused(spark, sample_dir):
+    visits, *context = read_tables(spark, sample_dir, "visits", "weather_daily", "city_events")
+    with pytest.raises(UnsettledFitError):
+        fit_demand_factors(visits, read_catalogue(spark, sample_dir), *context, max_passes=1)
+
+
+def test_clusters_that_have_not_settled_are_refused(spark):
+    shares = np.random.default_rng(0).random((200, 1, 12)).tolist()
+    with pytest.raises(UnsettledFitError):
+        cluster_profiles(spark.createDataFrame(shares, "profile array<double>"), max_iterations=2)

@@ -6,7 +6,8 @@ import pytest
 
 from footcast.columns import COUNT, SERIES, SERIES_WEEK, TARGET
 from footcast.models.arma_fit import fit_batch
-from footcast.models.seasonal_arma import forecast_holdout
+from footcast.models.errors import UnsettledFitError
+from footcast.models.seasonal_arma import fit_coefficients, forecast_holdout
 from footcast.operators.holdout import split_by_time
 from footcast.plans import backtests
 from footcast.plans.features_sql import LABELLED_WEEKS
@@ -125,3 +126,14 @@ def test_fallbacks_are_labelled_and_holdout_targets_stay_unseen(spark):
     ]
     forecasts = forecast_holdout(split).select("landmark_id", "method", "forecast")
     assert_same_rows(forecasts, expected * 2)
+
+
+def test_a_fit_that_runs_out_of_steps_is_marked_and_never_forecasts(spark, sample_dir):
+    targets = enumerate(simulate([7.0, 0.5, 0.3, 0.4], 60))
+    rows = [("Avon", "mill", monday(week), 6.0, float(target)) for week, target in targets]
+    split = split_by_time(spark.createDataFrame(rows, [*SERIES_WEEK, COUNT, TARGET]), 2)
+    assert fit_coefficients(split.train).first().is_settled
+    assert not fit_coefficients(split.train, max_steps=1).first().is_settled
+    assert forecast_holdout(split, max_steps=1).first().method == "last_target"
+    with pytest.raises(UnsettledFitError):
+        backtests.seasonal_arma_coefficients(spark, sample_dir, max_steps=1)
