@@ -1,22 +1,28 @@
 """Strict checks of JSON and CSV text, where Spark's readers would repair or overlook a fault."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from footcast.functions import long_json
 from footcast.functions.dates import ISO_DATE
 from footcast.schemas import BOOLEAN, DATE, DOUBLE, INT, LOCAL_TIME, LONG, STRING, schema_of
 
+# The second reading travels with its tasks, so executors don't need this package.
+cloudpickle.register_pickle_by_value(long_json)
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A CSV field as RFC 4180 has it: quoted with inner quotes doubled, or free of quotes and commas.
 # The quantifiers are possessive, so that a long field cannot exhaust the matcher's stack.
 _CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 
-# How a value of each type must be written in a CSV file.
-_CSV_SPELLINGS = {
+# How a value of each type must be written in strict CSV.
+STRICT_SPELLINGS = {
     INT: "[+-]?[0-9]+",
     LONG: "[+-]?[0-9]+",
     DOUBLE: r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)",
@@ -24,6 +30,12 @@ _CSV_SPELLINGS = {
     DATE: ISO_DATE,
     LOCAL_TIME: ISO_DATE + " [0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
+# Ordinary CSV also has exponents and fractions of a second.
+ORDINARY_SPELLINGS = {
+    **STRICT_SPELLINGS,
+    DOUBLE: STRICT_SPELLINGS[DOUBLE] + "(?:[eE][+-]?[0-9]++)?",
+    LOCAL_TIME: STRICT_SPELLINGS[LOCAL_TIME] + r"(?:\.[0-9]{1,6})?",
+}
 
 
 def computed_once(value: Column) -> Column:
@@ -73,6 +85,20 @@ def json_strings(text: Column, names: Sequence[str]) -> Column:
     return F.transform(F.array(readings), strings_of)[0]
 
 
+def long_json_strings(text: Column, names: Sequence[str]) -> Column:
+    """Like :func:`json_strings`, whatever the object's size; null for a short text or no object.
+
+    This runs in Python, so pass only the texts that Spark's parser has rejected.
+    """
+
+    @F.arrow_udf(STRING)
+    def abridge_json(texts: pa.Array) -> pa.Array:
+        return pa.array([long_json.abridged(one, names) for one in texts.to_pylist()], pa.string())
+
+    short = abridge_json(F.when(F.length(text) >= long_json.SHORTEST_REFUSED, text))
+    return F.from_json(short, _texts(names))
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
@@ -87,12 +113,12 @@ def csv_fields(line: Column) -> Column:
     )
 
 
-def csv_value(field: Column, kind: DataType) -> Column:
+def csv_value(field: Column, kind: DataType, spellings: Mapping[DataType, str]) -> Column:
     """A CSV field as a typed value; null if it is empty, misspelt or out of the type's range."""
     if kind == STRING:
         return F.when(field != "", field)
     value = field.try_cast(kind)
-    fits = field.rlike(rf"\A(?:{_CSV_SPELLINGS[kind]})\z")
+    fits = field.rlike(rf"\A(?:{spellings[kind]})\z")
     if kind == DOUBLE:
         fits &= F.abs(value) < float("inf")
     return F.when(fits, value)

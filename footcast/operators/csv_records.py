@@ -1,44 +1,90 @@
 """Turning raw CSV lines into typed records, each traceable to its line."""
 
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from footcast.functions.nulls import or_zero
-from footcast.functions.parsing import computed_once, csv_fields, csv_value
-from footcast.operators.joins import lookup
+from footcast.functions.parsing import (
+    ORDINARY_SPELLINGS,
+    STRICT_SPELLINGS,
+    computed_once,
+    csv_fields,
+    csv_value,
+)
 from footcast.schemas import RAW_TABLES, STRING
 
 LOAD_COUNTS = ("files", "loaded_rows", "malformed_rows", "bad_header_rows", "null_cells")
+_FILE = ["dataset", "file_name"]
 
 
-def parse_lines(lines: DataFrame, dataset: str) -> DataFrame:
-    """Judge one dataset's data lines, the non-empty lines after the first of each file.
+class Dialect(NamedTuple):
+    """How values are written, and whether a header may be quoted or come after empty lines."""
 
-    Adds a ``status`` and the typed ``record``, which is null unless the status is ``ok``. Lines
-    are ``bad_header`` unless their file starts with exactly the dataset's column names, and
-    ``malformed`` if their quoting, number of fields or any value is wrong.
-    """
-    schema = RAW_TABLES[dataset]
-    own = lines.where(F.col("dataset") == dataset)
-    headed_files = (
-        own.where((F.col("line_no") == 1) & (F.col("line") == ",".join(schema.names)))
-        .select("file_name", F.lit(True).alias("_headed"))
-        .distinct()
+    spellings: Mapping[DataType, str]
+    loose_header: bool
+
+
+STRICT = Dialect(STRICT_SPELLINGS, loose_header=False)
+ORDINARY = Dialect(ORDINARY_SPELLINGS, loose_header=True)
+
+
+def _by_dataset(values: Mapping[str, Column | int]) -> Column:
+    return F.coalesce(*[F.when(F.col("dataset") == name, value) for name, value in values.items()])
+
+
+def file_headers(lines: DataFrame, dialect: Dialect = STRICT) -> DataFrame:
+    """Per file of the raw datasets: its ``header_line``, and whether that names its columns."""
+    line, number = F.col("line"), F.col("line_no")
+    spelling = '(?:{0}|"{0}")' if dialect.loose_header else "{0}"
+    patterns = {name: ",".join(map(spelling.format, own.names)) for name, own in RAW_TABLES.items()}
+    names_columns = _by_dataset({name: line.rlike(rf"\A{own}\z") for name, own in patterns.items()})
+    first = F.min(F.when(line != "", number)) if dialect.loose_header else F.lit(1)
+    is_headed = F.min(F.when(names_columns, number)).eqNullSafe(first)
+    return (
+        lines.where(F.col("dataset").isin(*RAW_TABLES))
+        .groupBy(*_FILE)
+        .agg(first.alias("header_line"), is_headed.alias("is_headed"))
     )
-    data_lines = own.where((F.col("line_no") > 1) & (F.col("line") != ""))
-
-    values, faults = [], [F.isnull("_fields"), F.size("_fields") != len(schema)]
-    for index, column in enumerate(schema):
-        field = F.get("_fields", index)
-        values.append(csv_value(field, column.dataType).alias(column.name))
-        if column.dataType != STRING:
-            faults.append((field != "") & F.isnull(f"_record.{column.name}"))
-    status = F.when(F.isnull("_headed"), "bad_header").when(reduce(or_, faults), "malformed")
+
+
+def parse_lines(
+    lines: DataFrame,
+    datasets: Sequence[str],
+    headers: DataFrame | None = None,
+    dialect: Dialect = STRICT,
+) -> DataFrame:
+    """Judge the data lines of some datasets in one pass: the non-empty lines after each header.
+
+    Adds a ``status`` and the typed ``record``, which has the columns of all those datasets and is
+    null unless the status is ``ok``. Lines are ``bad_header`` unless their file starts with the
+    dataset's column names, and ``malformed`` if their quoting, number of fields or any value is
+    wrong. ``headers`` is the result of :func:`file_headers`, if that is already at hand.
+    """
+    own = lines.where(F.col("dataset").isin(*datasets))
+    headers = file_headers(own, dialect) if headers is None else headers
+    # Few files are irregular, so the lines are seldom shuffled to meet them.
+    irregular = headers.where(~F.col("is_headed") | (F.col("header_line") > 1))
+
+    layouts = {name: RAW_TABLES[name].names for name in datasets}
+    kinds = {column.name: column.dataType for name in datasets for column in RAW_TABLES[name]}
+    width = _by_dataset({name: len(layout) for name, layout in layouts.items()})
+    values, faults = [], [F.isnull("_fields"), F.size("_fields") != width]
+    for column, kind in kinds.items():
+        places = {name: names.index(column) for name, names in layouts.items() if column in names}
+        field = F.get("_fields", _by_dataset(places))
+        values.append(csv_value(field, kind, dialect.spellings).alias(column))
+        if kind != STRING:
+            faults.append((field != "") & F.isnull(f"_record.{column}"))
+    status = F.when(~F.col("is_headed"), "bad_header").when(reduce(or_, faults), "malformed")
     return (
-        lookup(data_lines, headed_files, ["file_name"], ["line_id"], skew_like=own)
+        own.join(irregular, _FILE, "left")
+        .where((F.col("line_no") > F.coalesce("header_line", F.lit(1))) & (F.col("line") != ""))
         .withColumn("_fields", computed_once(csv_fields(F.col("line"))))
         .withColumn("_record", computed_once(F.struct(*values)))
         .withColumn("status", status.otherwise("ok"))
@@ -50,9 +96,11 @@ def parse_lines(lines: DataFrame, dataset: str) -> DataFrame:
     )
 
 
-def accepted_records(parsed: DataFrame) -> DataFrame:
-    """The typed records of the good lines, each with the ``line_id`` it came from."""
-    return parsed.where(F.col("status") == "ok").select("record.*", "line_id")
+def accepted_records(parsed: DataFrame, dataset: str) -> DataFrame:
+    """The typed records of one dataset's good lines, with their ``file_name`` and ``line_id``."""
+    good = parsed.where((F.col("dataset") == dataset) & (F.col("status") == "ok"))
+    values = [f"record.{name}" for name in RAW_TABLES[dataset].names]
+    return good.select(*values, "file_name", "line_id")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -61,14 +109,23 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return rejected.drop("record").withColumnRenamed("status", "reason")
 
 
-def load_report(lines: DataFrame, tables: dict[str, DataFrame], rejected: DataFrame) -> DataFrame:
+def _stacked(parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def all_records(tables: dict[str, DataFrame], rejected: DataFrame) -> DataFrame:
+    """Every loaded or rejected record: its dataset, file and ``status``, then all typed columns."""
+    refused = rejected.select(*_FILE, F.col("reason").alias("status"))
+    loaded = [
+        table.drop("line_id").withColumns({"dataset": F.lit(name), "status": F.lit("ok")})
+        for name, table in tables.items()
+    ]
+    return _stacked([refused, *loaded])
+
+
+def load_report(headers: DataFrame, tables: dict[str, DataFrame], rejected: DataFrame) -> DataFrame:
     """Per dataset: its files, its loaded and rejected lines, and the nulls in its table."""
-    files = (
-        lines.where(F.col("dataset").isin(*tables))
-        .groupBy("dataset", "file_name")
-        .agg(F.lit(1).alias("files"))
-        .drop("file_name")
-    )
+    files = headers.select("dataset", F.lit(1).alias("files"))
     rejections = rejected.select(
         "dataset",
         *[
@@ -84,9 +141,5 @@ def load_report(lines: DataFrame, tables: dict[str, DataFrame], rejected: DataFr
         )
         for dataset, table in tables.items()
     ]
-    counts = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        [files, rejections, *loads],
-    )
     totals = [or_zero(F.sum(name)).alias(name) for name in LOAD_COUNTS]
-    return counts.groupBy("dataset").agg(*totals)
+    return _stacked([files, rejections, *loads]).groupBy("dataset").agg(*totals)

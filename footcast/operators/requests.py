@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from footcast.columns import COUNT, PREDICTION, SERIES, SERIES_WEEK, WEEK
 from footcast.functions.dates import parse_iso_date
-from footcast.functions.parsing import computed_once, is_json_object, json_strings
+from footcast.functions.nulls import present
+from footcast.functions.parsing import (
+    computed_once,
+    is_json_object,
+    json_strings,
+    long_json_strings,
+)
 from footcast.operators.joins import lookup
 from footcast.operators.weekly import is_labelled, with_lags
 
@@ -28,9 +34,11 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """
     body, members = F.col("body"), F.col("_members")
     parsed = computed_once(F.when(is_json_object(body), json_strings(body, REQUEST_FIELDS)))
-    decoded = payloads.withColumn("_members", parsed).select("*", "_members.*")
+    rejected = F.when(~present(*[f"_members.{name}" for name in REQUEST_FIELDS]), body)
+    reread = computed_once(F.coalesce(long_json_strings(rejected, REQUEST_FIELDS), members))
+    decoded = payloads.withColumn("_members", parsed).withColumn("_members", reread)
     bad_field = _first_null_field()
-    return decoded.select(
+    return decoded.select("*", "_members.*").select(
         *payloads.columns,
         F.when(members.isNull(), "not_object")
         .when(bad_field.isNotNull(), "bad_field")

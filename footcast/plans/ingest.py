@@ -1,6 +1,6 @@
 """Bringing CSV files and JSON requests in as typed tables, and exporting tables as CSV."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +9,9 @@ from footcast.operators import csv_records
 from footcast.operators.requests import REQUEST_FIELDS, parse_payloads
 from footcast.schemas import RAW_TABLES
 from footcast.session import concurrently, persisted
-from footcast.sources.csv_files import read_csv, read_csv_lines, write_csv
-from footcast.sources.storage import child, materialize, scratch_folder
-from footcast.sources.tables import read_table, write_tables
+from footcast.sources.csv_files import read_csv, read_csv_records, write_csv
+from footcast.sources.storage import child, materialize, scratch_folder, scratch_space
+from footcast.sources.tables import read_table, write_split, write_tables
 
 __all__ = [
     "export_raw_csv",
@@ -24,36 +24,51 @@ __all__ = [
 REJECTED_LINES = "rejected_lines"
 
 
-def store_csv_lines(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Replace the four raw tables and ``rejected_lines`` from numbered CSV lines.
+def _store_records(parsed: DataFrame, output_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Replace the four raw tables and ``rejected_lines``, even by no rows, and return them.
 
-    Every table is replaced, even by no rows. Returns one row of counts per dataset, taken from
-    what was stored.
+    All lines are parsed once, into scratch space, before any stored table is touched.
     """
-    parsed = {name: csv_records.parse_lines(lines, name) for name in RAW_TABLES}
-    tables = {name: csv_records.accepted_records(rows) for name, rows in parsed.items()}
-    rejected = reduce(DataFrame.union, map(csv_records.rejected_lines, parsed.values()))
-    stored = write_tables(lines.sparkSession, output_dir, {**tables, REJECTED_LINES: rejected})
+    spark = parsed.sparkSession
+    destination = F.when(F.col("status") == "ok", F.col("dataset")).otherwise(REJECTED_LINES)
+    with scratch_space(spark) as staging:
+        *good, bad = write_split(parsed, staging, destination, [*RAW_TABLES, REJECTED_LINES])
+        tables = dict(zip(RAW_TABLES, map(csv_records.accepted_records, good, RAW_TABLES)))
+        tables[REJECTED_LINES] = csv_records.rejected_lines(bad)
+        stored = write_tables(spark, output_dir, tables)
     quarantine = stored.pop(REJECTED_LINES)
-    return csv_records.load_report(lines, stored, quarantine)
+    return stored, quarantine
 
 
 def load_raw_csv_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the files held in ``raw_csv_lines`` into typed tables, setting bad lines aside."""
+    """Load the files held in ``raw_csv_lines`` into typed tables, setting bad lines aside.
+
+    Returns one row of counts per dataset, taken from what was stored.
+    """
     lines = read_table(spark, data_dir, "raw_csv_lines")
-    return store_csv_lines(lines, output_dir or scratch_folder(spark))
+    headers = materialize(csv_records.file_headers(lines))
+    parsed = csv_records.parse_lines(lines, list(RAW_TABLES), headers)
+    stored = _store_records(parsed, output_dir or scratch_folder(spark))
+    return csv_records.load_report(headers, *stored)
 
 
 def load_csv_folder(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
-    """Load a folder of raw CSV files into typed tables, setting bad lines aside."""
-    return store_csv_lines(materialize(read_csv_lines(spark, csv_dir)), output_dir)
+    """Load a folder of ordinary CSV files into typed tables, setting bad records aside.
+
+    Fields may be quoted and span lines, numbers may have exponents, and times fractions of a
+    second. Returns every record as stored: its dataset, file, ``status`` and typed values.
+    """
+    records = read_csv_records(spark, csv_dir)
+    headers = materialize(csv_records.file_headers(records, csv_records.ORDINARY))
+    parsed = csv_records.parse_lines(records, list(RAW_TABLES), headers, csv_records.ORDINARY)
+    return csv_records.all_records(*_store_records(parsed, output_dir))
 
 
 def parse_visit_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each raw visit line whether it is accepted, and the typed record if so."""
-    parsed = csv_records.parse_lines(read_table(spark, data_dir, "raw_csv_lines"), "visits")
+    parsed = csv_records.parse_lines(read_table(spark, data_dir, "raw_csv_lines"), ["visits"])
     return parsed.select("line_id", "status", "record.*")
 
 

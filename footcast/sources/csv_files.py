@@ -1,4 +1,4 @@
-"""Headed CSV folders: lossless writing and reading, and reading untrusted files line by line."""
+"""Headed CSV folders: lossless writing and reading, and cutting untrusted files into records."""
 
 from functools import reduce
 
@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from footcast.schemas import BOOLEAN, LOCAL_TIME, RAW_TABLES, STRING
-from footcast.sources.storage import child, matching_paths, replacing, require_replaceable
+from footcast.sources.storage import (
+    child,
+    matching_paths,
+    materialize,
+    replacing,
+    require_replaceable,
+)
 
 _DIALECT = {
     "header": True,
@@ -22,6 +28,9 @@ _DIALECT = {
 
 # Other names under which a dataset's file may be delivered.
 _FILE_ALIASES = {"city_events": ("events",)}
+# A quote that is never closed would make one record of the rest of its file. A record is cut at
+# about this size instead, and its parts are then rejected as malformed.
+_MAX_RECORD_BYTES = 1 << 28
 
 
 def _as_written(field: StructField) -> Column:
@@ -54,39 +63,48 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def _dataset_lines(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
     stems = (dataset, *_FILE_ALIASES.get(dataset, ()))
-    patterns = [child(folder, stem + ending) for stem in stems for ending in (".csv", "_*.csv")]
-    paths = [path for pattern in patterns for path in matching_paths(spark, pattern)]
+    names = [dataset, *(stem + ending for stem in stems for ending in (".csv", "_*.csv"))]
+    paths = [path for name in names for path in matching_paths(spark, child(folder, name))]
     if not paths:
         raise FileNotFoundError(f"{folder} holds no {dataset}.csv")
-    return spark.read.text(paths).select(
+    return spark.read.text(paths, lineSep="\n").select(
         F.lit(dataset).alias("dataset"),
-        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
+        (F.regexp_count("value", F.lit('"')) % 2).alias("toggles"),
     )
 
 
-def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the four raw datasets' files as numbered lines, in the shape of ``raw_csv_lines``.
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Number the lines, and count how often earlier lines of the file opened or closed a quote.
 
-    A dataset is ``NAME.csv`` or several ``NAME_*.csv``, each a file or a folder of files. Large
-    files stay splittable: lines are numbered within each block, and the blocks' offsets come from
-    a table of one row per block.
+    Large files stay splittable: lines are counted within each block, and the blocks' offsets come
+    from a table of one row per block.
     """
-    lines = reduce(DataFrame.union, [_dataset_lines(spark, folder, name) for name in RAW_TABLES])
-    block = ["file_name", "block"]
+    block = ["path", "block"]
+    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
 
-    def lines_before(*within: str) -> Column:
-        return F.sum("count").over(Window.partitionBy(*within).orderBy(*block)) - F.col("count")
+    def before(amount: str, *within: str) -> Column:
+        return F.sum(amount).over(Window.partitionBy(*within).orderBy(*block)) - F.col(amount)
 
     offsets = (
         lines.groupBy(*block)
-        .count()
-        .select(*block, lines_before().alias("in_all"), lines_before("file_name").alias("in_file"))
+        .agg(F.count("*").alias("lines"), F.sum("toggles").alias("toggles"))
+        .select(
+            *block,
+            F.regexp_extract(path, r"/((?:[^/]*\.csv/)?[^/]*)\z", 1).alias("file_name"),
+            before("lines").alias("in_all"),
+            before("lines", "path").alias("in_file"),
+            before("toggles", "path").alias("toggled"),
+        )
     )
+    in_order = Window.partitionBy(*block).orderBy("position")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = {"number": F.row_number().over(in_order), "own": F.sum("toggles").over(so_far)}
     return (
         lines.withColumn("position", F.monotonically_increasing_id())
-        .withColumn("number", F.row_number().over(Window.partitionBy(*block).orderBy("position")))
+        .withColumns(counted)
         .join(offsets, block)
         .select(
             (F.col("in_all") + F.col("number")).alias("line_id"),
@@ -94,5 +112,36 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
             "file_name",
             (F.col("in_file") + F.col("number")).alias("line_no"),
             "line",
+            "toggles",
+            (F.col("toggled") + F.col("own") - F.col("toggles")).alias("toggled"),
+        )
+    )
+
+
+def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the four raw datasets' files as unparsed records, in the shape of ``raw_csv_lines``.
+
+    A dataset is the folder ``NAME``, or ``NAME.csv`` or several ``NAME_*.csv``, each a file or a
+    folder of files. A record ends at the first LF or CRLF outside quotes, and has the number of its
+    first line. Byte-order marks are skipped.
+    """
+    datasets = [_dataset_lines(spark, folder, name) for name in RAW_TABLES]
+    lines = materialize(_numbered(reduce(DataFrame.union, datasets)))
+    is_whole = (F.col("toggles") == 0) & (F.col("toggled") % 2 == 0)
+    record = ["dataset", "file_name", "record"]
+    size = F.sum(F.octet_length("line") + 1).over(Window.partitionBy(*record).orderBy("line_no"))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    rejoined = (
+        lines.where(~is_whole)
+        .withColumn("record", F.shiftright("toggled", 1))
+        .withColumn("part", F.floor(size / _MAX_RECORD_BYTES))
+        .groupBy(*record, "part")
+        .agg(
+            F.min("line_id").alias("line_id"),
+            F.min("line_no").alias("line_no"),
+            F.array_join(in_order["line"], "\n").alias("line"),
         )
     )
+    whole = lines.where(is_whole).drop("toggles", "toggled")
+    records = whole.union(rejoined.select(*whole.columns))
+    return records.withColumn("line", F.regexp_replace("line", r"\r\z", ""))

@@ -13,7 +13,8 @@ from footcast.session import session_setting
 from footcast.sources.csv_files import read_csv, write_csv
 from footcast.sources.storage import scratch_folder
 from footcast.sources.tables import read_table
-from tests.support import assert_same_rows, monday, table, tuples
+from tests.support import assert_same_rows, monday, table, tuples, visit, write_data_dir
+from tests.work import measured_work
 
 HEADERS = {name: ",".join(schema.names) for name, schema in RAW_TABLES.items()}
 
@@ -22,7 +23,7 @@ def parse(spark, dataset, lines):
     """Each line's record under a good header, or its status if it is rejected."""
     numbered = enumerate([HEADERS[dataset], *lines], 1)
     rows = table(spark, "raw_csv_lines", [(n, dataset, "f.csv", n, line) for n, line in numbered])
-    parsed = parse_lines(rows, dataset).collect()
+    parsed = parse_lines(rows, [dataset]).collect()
     return {row.line: tuple(row.record) if row.status == "ok" else row.status for row in parsed}
 
 
@@ -79,14 +80,15 @@ def csv_dir(tmp_path):
 def test_loading_split_files_traces_each_rejected_line(spark, csv_dir, tmp_path):
     output = str(tmp_path / "tables")
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", "8192"):
-        report = ingest.load_csv_folder(spark, str(csv_dir), output)
+        records = ingest.load_csv_folder(spark, str(csv_dir), output)
 
-    assert tuples(report) == [
-        ("city_events", 1, 0, 0, 0, 0),
-        ("landmark_meta", 1, 2, 0, 0, 9),
-        ("visits", 2, 899, 1, 1, 0),
-        ("weather_daily", 1, 0, 0, 0, 0),
+    assert tuples(records.groupBy("dataset", "file_name", "status").count()) == [
+        ("landmark_meta", "landmark_meta.csv", "ok", 2),
+        ("visits", "visits.csv", "malformed", 1),
+        ("visits", "visits.csv", "ok", 899),
+        ("visits", "visits_old.csv", "bad_header", 1),
     ]
+    assert [read_table(spark, output, name).count() for name in RAW_TABLES] == [899, 2, 0, 0]
     rejected = spark.read.parquet(f"{output}/rejected_lines.parquet").collect()
     assert sorted((r.file_name.split("/")[-1], r.line_no, r.line, r.reason) for r in rejected) == [
         ("visits.csv", 702, "cut,off", "malformed"),
@@ -109,12 +111,56 @@ def test_four_csv_files_are_enough_for_features_and_a_reload_replaces(spark, csv
     assert read_table(spark, output, "landmark_meta").count() == 2
 
 
+def test_ordinary_csv_with_records_that_span_lines_and_blocks(spark, csv_dir, tmp_path):
+    names = [f'{n} "a",\\' + "\r\n\nline\r" * (n % 300) for n in range(1, 900, 23)]
+    quoted = [name.replace('"', '""') for name in names]
+    header = ",".join(f'"{name}"' for name in RAW_TABLES["landmark_meta"].names)
+    records = [f'mill,"{name}",Avon,"",1.5E+1,,,2e-1' for name in quoted]
+    (csv_dir / "landmark_meta").mkdir()
+    files = {
+        "a b+c.csv": "\ufeff\r\n" + "\r\n\n".join([header, *records, header]),
+        "broken.csv": f'{header}\nmill,"never closed\n,,,,,,,',
+        "empty.csv": "",
+    }
+    for name, content in files.items():
+        (csv_dir / "landmark_meta" / name).write_bytes(content.encode())
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "8192"):
+        loaded = ingest.load_csv_folder(spark, str(csv_dir), str(tmp_path / "tables"))
+
+    found = loaded.where(loaded["file_name"].isin(*files)).select(
+        "file_name", "status", "landmark_name", "category", "ticket_price", "popularity_base_score"
+    )
+    refused = [(name, "malformed", None, None, None, None) for name in ("a b+c.csv", "broken.csv")]
+    accepted = [("a b+c.csv", "ok", name, None, 15.0, 0.2) for name in names]
+    assert_same_rows(found, accepted + refused)
+
+
+def test_exponents_fractions_and_line_breaks_survive_an_export(spark, tmp_path):
+    data_dir = write_data_dir(
+        tmp_path / "data",
+        visits=[visit("2024-03-10 02:30:00.000123", referral_source='two\r\n"lines"\n')],
+        weather_daily=[{"city": "Avon", "temp_c": -1e-7, "precipitation_mm": 3e20}],
+    )
+    ingest.export_raw_csv(spark, data_dir, str(tmp_path / "csv"))
+    ingest.load_csv_folder(spark, str(tmp_path / "csv"), str(tmp_path / "tables"))
+    for name in RAW_TABLES:
+        loaded = read_table(spark, str(tmp_path / "tables"), name)
+        assert tuples(loaded) == tuples(read_table(spark, data_dir, name))
+
+
+def test_stored_lines_are_read_twice_and_their_records_once_more(spark, sample_dir, no_broadcast):
+    with measured_work(spark) as work:
+        ingest.load_raw_csv_tables(spark, sample_dir)
+    lines = read_table(spark, sample_dir, "raw_csv_lines").count()
+    assert lines < work["read"] <= 3 * lines
+
+
 def test_a_missing_dataset_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="visits.csv"):
         ingest.load_csv_folder(spark, str(tmp_path), str(tmp_path / "tables"))
 
 
-def test_an_export_loads_back_through_the_strict_loader(spark, sample_dir, tmp_path):
+def test_an_export_loads_back_through_the_folder_loader(spark, sample_dir, tmp_path):
     ingest.export_raw_csv(spark, sample_dir, str(tmp_path / "csv"))
     ingest.load_csv_folder(spark, str(tmp_path / "csv"), str(tmp_path / "tables"))
     for name in RAW_TABLES:

@@ -4,6 +4,7 @@ import json
 import random
 
 from footcast.columns import PREDICTION, SERIES_WEEK
+from footcast.functions.long_json import abridged
 from footcast.operators.requests import REQUEST_FIELDS, answer_requests, parse_payloads
 from tests.support import assert_same_rows, monday, table
 
@@ -72,6 +73,27 @@ def test_payloads_are_judged_like_the_standard_library_does(spark):
         assert tuple(verdict) == expected_verdict(body), body
 
 
+def test_members_beyond_the_limits_of_sparks_parser_do_not_matter(spark):
+    deep = "[" * 50_000 + '{"city": "]"}' + "]" * 50_000
+    extras = [f'"n": {deep}', f'"n": {"7" * 5000}', f'"{"n" * 50_000}": 1', f'"{"n" * 50_001}": 1']
+    expected = []
+    for extra in extras:
+        expected += [
+            (f"{{{MEMBERS}, {extra}}}", *expected_verdict(GOOD)),
+            (f'{{{extra}, {MEMBERS}, "city": {deep}}}', "bad_field", "city", None, None, None),
+        ]
+        broken = [f"{{{extra}", f"[{{{extra}}}]", f'{{{extra}, "m": [[NaN]]}}', f"{{{extra}}}[]"]
+        expected += [(body, *expected_verdict(None)) for body in broken]
+    payloads = table(spark, "request_payloads", [(0, None, row[0]) for row in expected])
+    parsed = parse_payloads(payloads).select("body", "status", "first_bad_field", *REQUEST_FIELDS)
+    assert_same_rows(parsed, expected)
+
+
+def test_the_second_reading_agrees_with_the_standard_library():
+    for body in [*BODIES, *mutations(3000)]:
+        assert expected_verdict(abridged(body, REQUEST_FIELDS)) == expected_verdict(body), body
+
+
 def test_each_request_gets_one_answer_or_reason(spark):
     week = str(monday(0))
     answers = {
