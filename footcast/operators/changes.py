@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from footcast.columns import CITY_DAY, SERIES
 from footcast.functions.nulls import present
 from footcast.functions.weather import WeatherThresholds, derived_flags
-from footcast.operators.joins import lookup
+from footcast.operators.joins import rows_with_keys
 from footcast.operators.records import distinct_visits, latest_per_key
+from footcast.operators.weekly import SUMMARISED, weekly_totals
 from footcast.schemas import VISITS
 
 READING_ORDER = ("received_at", "reading_id")
@@ -39,18 +40,20 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     return latest_per_key(effective, ["visit_id"], ["last_change_id"])
 
 
-def touched_landmarks(visits: DataFrame, decided: DataFrame) -> DataFrame:
-    """The landmarks that :func:`deciding_changes` take a visit from or give one to."""
-    before = distinct_visits(visits, *SERIES).join(decided, "visit_id", "left_semi")
-    after = decided.where(~F.col("is_deleted"))
-    return before.select(*SERIES).union(after.select(*SERIES)).where(present(*SERIES)).distinct()
+def weekly_corrections(visits: DataFrame, changes: DataFrame) -> DataFrame:
+    """What must be added to the weekly totals of the distinct ``visits`` to apply the changes.
+
+    The log is scanned once, and only the changed visits in it are shuffled.
+    """
+    decided = deciding_changes(changes)
+    replaced = distinct_visits(rows_with_keys(visits, decided, "visit_id"), *SUMMARISED)
+    return weekly_totals(decided.where(~F.col("is_deleted"))).union(weekly_totals(replaced, -1))
 
 
-def changed_visits_of(landmarks: DataFrame, visits: DataFrame, decided: DataFrame) -> DataFrame:
-    """The distinct visits of the :func:`touched_landmarks` once the changes are applied."""
-    own = lookup(visits.distinct(), landmarks, SERIES, ["visit_id"], "left_semi", skew_like=visits)
-    unchanged = own.join(decided, "visit_id", "left_anti")
-    return unchanged.unionByName(decided.where(~F.col("is_deleted")).select(*visits.columns))
+def touched_landmarks(corrections: DataFrame, changes: DataFrame) -> DataFrame:
+    """The corrected landmarks, and those to which a change since overruled had moved a visit."""
+    targets = changes.where((F.col("op") == "upsert") & present(*SERIES))
+    return corrections.select(*SERIES).union(targets.select(*SERIES)).distinct()
 
 
 def flag_readings(feed: DataFrame, limits: WeatherThresholds = WeatherThresholds()) -> DataFrame:

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footcast.session import shuffle_partitions
+from footcast.sources.storage import estimated_bytes
+
+_FILTER_SLOTS = 1 << 23
 
 
 def lookup(
@@ -44,10 +47,19 @@ def lookup(
     return salted_facts.join(salted_dimension, [*keys, "_salt"], how).drop("_salt")
 
 
+def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is in ``wanted``, shuffling few others while that is the smaller.
+
+    A filter of hash slots is broadcast first. It has at most 2^23 entries, whatever the keys.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(_FILTER_SLOTS))
+    slots = F.broadcast(wanted.select(slot.alias("_slot")).distinct())
+    return rows.join(slots, slot == F.col("_slot"), "left_semi").join(wanted, key, "left_semi")
+
+
 def _within_broadcast_threshold(rows: DataFrame) -> bool:
     """The size check by which Spark itself chooses a broadcast join."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

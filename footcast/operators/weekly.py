@@ -47,18 +47,46 @@ def weekly_counts(visits: DataFrame) -> DataFrame:
     return _by_landmark_week(visits).agg(F.count("*").alias(COUNT))
 
 
+def _averaged() -> dict[str, Column]:
+    return {
+        "is_weekend_ratio": is_weekend("visit_timestamp").cast("int"),
+        "returning_user_ratio": F.col("is_returning_user").cast("int"),
+        "avg_session_duration_sec": F.col("session_duration_sec"),
+        "avg_party_size": F.col("party_size"),
+    }
+
+
 def weekly_visit_summary(visits: DataFrame) -> DataFrame:
     """The weekly count with its weekend and returning shares, mean duration and mean party size.
 
     Works on a stream as well as on a table.
     """
-    return _by_landmark_week(visits).agg(
-        F.count("*").alias(COUNT),
-        F.avg(is_weekend("visit_timestamp").cast("int")).alias("is_weekend_ratio"),
-        F.avg(F.col("is_returning_user").cast("int")).alias("returning_user_ratio"),
-        F.avg("session_duration_sec").alias("avg_session_duration_sec"),
-        F.avg("party_size").alias("avg_party_size"),
-    )
+    means = [F.avg(value).alias(name) for name, value in _averaged().items()]
+    return _by_landmark_week(visits).agg(F.count("*").alias(COUNT), *means)
+
+
+def weekly_totals(visits: DataFrame, weight: int = 1) -> DataFrame:
+    """The sums and counts behind the weekly summary. Unlike its means, they can be added up.
+
+    With a ``weight`` of -1 they are what takes the visits out again.
+    """
+    totals = [(weight * F.count("*")).alias(COUNT)]
+    for name, value in _averaged().items():
+        totals.append((weight * or_zero(F.sum(value))).alias(f"{name}_sum"))
+        totals.append((weight * F.count(value)).alias(f"{name}_count"))
+    return _by_landmark_week(visits).agg(*totals)
+
+
+def added_totals(totals: DataFrame) -> DataFrame:
+    """Add up :func:`weekly_totals` per landmark and week. Weeks left without visits vanish."""
+    sums = [F.sum(name).alias(name) for name in totals.drop(*SERIES_WEEK).columns]
+    return totals.groupBy(*SERIES_WEEK).agg(*sums).where(F.col(COUNT) > 0)
+
+
+def summary_of_totals(totals: DataFrame) -> DataFrame:
+    """The :func:`weekly_visit_summary` that one row of totals per landmark and week stands for."""
+    means = [F.try_divide(f"{name}_sum", f"{name}_count").alias(name) for name in _averaged()]
+    return totals.select(*SERIES_WEEK, COUNT, *means)
 
 
 def _by_city_week(days: DataFrame) -> GroupedData:
@@ -149,8 +177,13 @@ def weekly_inputs(visits: DataFrame, context: FeatureContext) -> DataFrame:
     The target is null in each landmark's latest week. Missing catalogue entries and weather leave
     nulls, missing events leave zeros, and neither loses a row.
     """
+    return inputs_of_summary(weekly_visit_summary(visits), context)
+
+
+def inputs_of_summary(summary: DataFrame, context: FeatureContext) -> DataFrame:
+    """Like :func:`weekly_inputs`, for visits that are already summarised by week."""
     catalogue, weather, events, holidays = context
-    rows = with_lags(weekly_visit_summary(visits)).where(has_history())
+    rows = with_lags(summary).where(has_history())
     # The lags leave the rows partitioned by landmark, which the catalogue join reuses.
     rows = rows.join(catalogue, list(SERIES), "left")
     rows = lookup(rows, weekly_context(weather, events), CITY_WEEK, SERIES, skew_like=catalogue)

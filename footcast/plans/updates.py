@@ -1,18 +1,21 @@
-"""Keeping stored tables current under late corrections, writing only what they change."""
+"""Keeping stored tables current under late corrections, writing only what they change.
+
+Run again into the same folder, a job first takes in its base table anew if that has changed.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footcast.columns import CITY_DAY
-from footcast.operators import changes
+from footcast.columns import CITY_DAY, SERIES, SERIES_WEEK, TARGET
+from footcast.functions.nulls import present
+from footcast.operators import changes, weekly
 from footcast.operators.records import distinct_visits
-from footcast.operators.weekly import SUMMARISED, FeatureContext, feature_table
 from footcast.plans.features import FEATURE_TABLE, read_context
 from footcast.schemas import BOOLEAN, LOCAL_TIME, LONG, VISITS, WEATHER_DAILY, schema_of
 from footcast.sources.feature_store import refreshable_features
 from footcast.sources.incremental import KeyedTable
 from footcast.sources.storage import child, materialize, scratch_folder
-from footcast.sources.tables import read_tables
+from footcast.sources.tables import read_tables, small_table
 
 __all__ = ["merge_visit_changes", "refresh_weekly_features", "upsert_weather_feed"]
 
@@ -28,7 +31,7 @@ class VisitTable:
         self.table = KeyedTable(spark, path, schema, ["visit_id"], version=["last_change_id"])
 
     def create(self, visits: DataFrame) -> None:
-        """Store the distinct starting visits, unless an earlier run did."""
+        """Store the distinct starting visits, unless an earlier run did from the same files."""
         untouched = {"last_change_id": F.lit(None).cast(LONG), "is_deleted": F.lit(False)}
         self.table.create(visits.distinct().withColumns(untouched))
 
@@ -49,7 +52,7 @@ class WeatherTable:
         self.table = KeyedTable(spark, path, schema, CITY_DAY, version=changes.READING_ORDER)
 
     def create(self, weather: DataFrame) -> None:
-        """Store the starting weather, unless an earlier run did."""
+        """Store the starting weather, unless an earlier run did from the same files."""
         nothing = F.lit(None)
         unrevised = {"reading_id": nothing.cast(LONG), "received_at": nothing.cast(LOCAL_TIME)}
         self.table.create(weather.withColumns(unrevised))
@@ -64,27 +67,37 @@ class WeatherTable:
 
 
 class FeatureTable:
-    """A stored feature table whose rows are replaced a landmark at a time."""
+    """A stored feature table whose rows are replaced a landmark at a time.
+
+    Beside it lie the weekly totals of the unchanged visits, so a refresh never recounts the log.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, context: FeatureContext) -> None:
+    def __init__(self, spark: SparkSession, path: str, context: weekly.FeatureContext) -> None:
         self.table = refreshable_features(spark, path)
+        schema = weekly.weekly_totals(small_table(spark, [], VISITS)).schema
+        self._totals = KeyedTable(spark, child(path, "weekly_totals"), schema, SERIES_WEEK)
         self._context = context
 
+    def _features(self, totals: DataFrame) -> DataFrame:
+        inputs = weekly.inputs_of_summary(weekly.summary_of_totals(totals), self._context)
+        return inputs.where(present(TARGET))
+
     def create(self, visits: DataFrame) -> None:
-        """Store the features of the distinct visits, unless an earlier run did."""
-        self.table.create(feature_table(distinct_visits(visits, *SUMMARISED), self._context))
+        """Store the features of the distinct visits, unless an earlier run did from these files."""
+        self._totals.create(weekly.weekly_totals(distinct_visits(visits, *weekly.SUMMARISED)))
+        self.table.create(self._features(self._totals.read()))
 
     def refresh(self, visits: DataFrame, visit_changes: DataFrame) -> DataFrame:
-        """Rebuild the landmarks that the changes touch, and return their new rows.
+        """Correct the landmarks that the changes touch, and return their new rows.
 
-        ``visit_changes`` holds all changes made to ``visits`` so far. A landmark is rebuilt whole,
-        because a week that gains or loses its only visit shifts the lags of its neighbours.
+        ``visit_changes`` holds all changes made to ``visits`` so far. A landmark's rows are all
+        redone, because a week that gains or loses its only visit shifts the lags of its neighbours.
         """
-        visits = visits.select("visit_id", *SUMMARISED)
-        decided = changes.deciding_changes(visit_changes)
-        touched = materialize(changes.touched_landmarks(visits, decided))
-        rebuilt = feature_table(changes.changed_visits_of(touched, visits, decided), self._context)
-        return self.table.upsert(rebuilt, delete=touched)
+        corrections = materialize(changes.weekly_corrections(visits, visit_changes))
+        touched = materialize(changes.touched_landmarks(corrections, visit_changes))
+        totals = self._totals.read().join(touched, list(SERIES), "left_semi")
+        corrected = weekly.added_totals(totals.unionByName(corrections))
+        return self.table.upsert(self._features(corrected), delete=touched)
 
     def read(self) -> DataFrame:
         """The whole feature table."""

@@ -8,13 +8,21 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footcast.functions.nulls import present
 from footcast.schemas import BOOLEAN, LONG, schema_of
-from footcast.sources.storage import SUCCESS_MARKER, child, matching_paths, replacing
+from footcast.sources.storage import (
+    SUCCESS_MARKER,
+    child,
+    matching_paths,
+    read_document,
+    replacing,
+    source_stamp,
+    write_document,
+)
 from footcast.sources.tables import read_partitions
 
 
@@ -89,26 +97,60 @@ class KeyedTable:
         """Whether the table has a complete snapshot."""
         return bool(self._snapshots.batches())
 
+    def _next_batch(self) -> int:
+        snapshot, pending = self._current()
+        return pending[-1] + 1 if pending else max(snapshot, default=0)
+
     def create(self, rows: DataFrame) -> None:
-        """Store the starting rows, unless an earlier run already did."""
-        if not self.is_created():
-            self._snapshots.write(self._sorted(rows), 0)
+        """Store the starting rows, unless an earlier run stored them from the very same files.
+
+        If those files have changed, the rows become a new snapshot. Stored rows that have a version
+        still hold over it; changes to a table without versions must be applied again.
+        """
+        stamp, stamp_path = source_stamp(rows), child(self.path, "source.json")
+        if self.is_created() and read_document(self.spark, stamp_path) == stamp:
+            return
+        number = self._next_batch()
+        if self.is_created() or number:
+            # A new number leaves the snapshot in use readable until its successor is complete.
+            number += 1
+            versioned = self.read().where(present(*self.version) if self.version else F.lit(False))
+            self._changes.write(versioned.withColumn("_deleted", F.lit(False)), number)
+        self._snapshots.write(self._sorted(rows), number)
+        write_document(self.spark, stamp_path, stamp)
+
+    def _outranking(self, changes: DataFrame, base: DataFrame) -> DataFrame:
+        """The changes that ``base`` holds no higher version of."""
+        version = F.struct(*self.version)
+        held = base.where(present(*self.version)).select(*self.keys, version.alias("_held"))
+        compared = changes.join(held, list(self.keys), "left")
+        return compared.where(F.isnull("_held") | (version >= F.col("_held"))).drop("_held")
 
     def upsert(
-        self, rows: DataFrame, batch: int | None = None, delete: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        batch: int | None = None,
+        delete: DataFrame | None = None,
+        within: Column | None = None,
     ) -> DataFrame:
         """Apply one batch atomically, and return its ``rows`` as stored.
 
         Keys in ``delete`` lose their rows unless ``rows`` brings new ones. ``batch`` defaults to
         the next number; a stream passes its own, so that a replay replaces its first attempt.
+
+        Versions are compared with the snapshot's here, once, rather than by every read. Only its
+        rows that have a version are read for that, and of those only the ones ``within`` a filter
+        that all the batch's keys pass.
         """
         snapshot, pending = self._current()
-        if batch is None:
-            batch = pending[-1] + 1 if pending else max(snapshot, default=0)
+        batch = self._next_batch() if batch is None else batch
         changes = rows.withColumn("_deleted", F.lit(False))
         if delete is not None:
             removals = delete.select(*self.keys, *self.version, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
+        if snapshot and self.version:
+            base = self._snapshots.read(snapshot)
+            changes = self._outranking(changes, base if within is None else base.where(within))
         stored = self._changes.write(self._sorted(changes), batch)
         if len(pending) + 1 >= self.compact_after:
             self.compact()
@@ -117,8 +159,8 @@ class KeyedTable:
     def read(self, before: float = math.inf) -> DataFrame:
         """The table as of its last complete batch, or as it stood ``before`` a given one.
 
-        Only changed keys are compared. The rest of the snapshot passes an anti-join, which needs
-        no shuffle while the changes are small enough for Spark to broadcast.
+        The snapshot is scanned once. It passes an anti-join with the changed keys, which needs no
+        shuffle while they are few enough for Spark to broadcast.
         """
         snapshot, pending = self._current(before)
         base = self._snapshots.read(snapshot).where(present(*self.keys))
@@ -127,9 +169,6 @@ class KeyedTable:
         keys = list(self.keys)
         contenders = self._changes.read(pending, numbered=True)
         changed = contenders.select(*keys)
-        if snapshot and self.version:
-            incumbents = base.join(changed, keys, "left_semi")
-            contenders = contenders.unionByName(incumbents, allowMissingColumns=True)
         newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, [*self.version, "batch"]))
         winners = (
             contenders.withColumn("_place", F.rank().over(newest_first))
@@ -142,7 +181,8 @@ class KeyedTable:
         """Fold the batches since the last snapshot into a new one."""
         _, pending = self._current()
         if pending:
-            self._snapshots.write(self._sorted(self.read()), pending[-1] + 1)
+            rows = self.read().orderBy(*self.sort_by, *self.keys) if self.sort_by else self.read()
+            self._snapshots.write(rows, pending[-1] + 1)
 
     def superseded(self) -> list[str]:
         """The folders that compaction has made redundant.

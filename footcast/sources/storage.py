@@ -2,12 +2,15 @@
 
 import json
 import posixpath
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -104,6 +107,19 @@ def read_document(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``; for a plain scan, the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def source_stamp(rows: DataFrame) -> dict:
+    """A digest of the files behind ``rows``. It changes if one is added, removed or rewritten."""
+    paths = [re.sub(r"([*?\[\]{}\\])", r"\\\1", unquote(uri)) for uri in rows.inputFiles()]
+    listing = rows.sparkSession.read.format("binaryFile").load(paths)
+    digest = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return {"files": len(paths), "digest": digest}
+
+
 def _scratch_root(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:

@@ -1,5 +1,7 @@
 """Stored tables end the same however their changes are batched, ordered or replayed."""
 
+from datetime import datetime
+
 import pytest
 
 from footcast.operators.changes import arrival_batches
@@ -7,7 +9,8 @@ from footcast.plans import updates, updates_sql
 from footcast.plans.features import read_context
 from footcast.sources.feature_store import read_features
 from footcast.sources.tables import read_table, read_tables
-from tests.support import assert_matches_sql, weekly_series, write_data_dir
+from tests.support import assert_matches_sql, monday, visit, weekly_series, write_data_dir
+from tests.work import measured_work
 
 
 @pytest.mark.parametrize(
@@ -53,3 +56,58 @@ def test_a_refresh_rewrites_only_the_landmarks_touched(spark, tmp_path):
         assert landmarks(stored.read()) == ["growing", "untouched", "untouched"]
     for_training = read_features(spark, str(tmp_path / "features"))
     assert_matches_sql(for_training, data_dir, updates_sql.REFRESH_WEEKLY_FEATURES)
+
+
+@pytest.mark.parametrize("name", updates.__all__)
+def test_a_rerun_takes_in_a_base_table_that_has_grown(spark, tmp_path, name):
+    log, received = weekly_series([1, 2, 3, 4, 5, 6, 7]), {"received_at": datetime(2025, 1, 1)}
+    for weeks in (4, 7):
+        data_dir = write_data_dir(
+            tmp_path / "data",
+            visits=[row for row in log if row["visit_timestamp"].date() < monday(weeks)],
+            visit_changes=[{**log[4], **received, "change_id": 1, "op": "delete"}],
+            weather_daily=[{"city": "Avon", "date": monday(week)} for week in range(weeks)],
+            weather_feed=[{**received, "reading_id": 1, "city": "Avon", "date": monday(0)}],
+        )
+        result = getattr(updates, name)(spark, data_dir, str(tmp_path / "stored"))
+        assert_matches_sql(result, data_dir, getattr(updates_sql, name.upper()))
+
+
+def test_merged_changes_outlast_a_new_base_table(spark, tmp_path):
+    cancelled, added = visit(), visit()
+    feed = [{**cancelled, "change_id": 1, "op": "delete", "received_at": datetime(2025, 1, 1)}]
+    for tables in ({"visits": [cancelled], "visit_changes": feed}, {"visits": [cancelled, added]}):
+        data_dir = write_data_dir(tmp_path / "data", **tables)
+        merged = updates.merge_visit_changes(spark, data_dir, str(tmp_path / "stored"))
+    assert [row.visit_id for row in merged.collect()] == [added["visit_id"]]
+
+
+def test_a_refresh_undoes_a_move_that_a_later_change_overrules(spark, tmp_path):
+    log = weekly_series([2, 2, 2, 2]) + weekly_series([3, 3, 3, 3], landmark_id="keep")
+    moves = [{**log[0], "change_id": 1, "op": "upsert", "landmark_id": "keep"}]
+    moves.append({**log[0], "change_id": 2, "op": "upsert"})
+    data_dir = write_data_dir(tmp_path, visits=log, visit_changes=moves)
+    visits, visit_changes = read_tables(spark, data_dir, "visits", "visit_changes")
+    stored = updates.FeatureTable(spark, str(tmp_path / "features"), read_context(spark, data_dir))
+    stored.create(visits)
+    stored.refresh(visits, visit_changes.where("change_id = 1"))
+    stored.refresh(visits, visit_changes)
+    assert_matches_sql(stored.read(), data_dir, updates_sql.REFRESH_WEEKLY_FEATURES)
+
+
+def test_a_refresh_shuffles_far_less_than_a_build(spark, sample_dir, tmp_path, no_broadcast):
+    visits, visit_changes = read_tables(spark, sample_dir, "visits", "visit_changes")
+    stored = updates.FeatureTable(spark, str(tmp_path), read_context(spark, sample_dir))
+    with measured_work(spark) as build:
+        stored.create(visits)
+    with measured_work(spark) as refresh:
+        stored.create(visits)
+        stored.refresh(visits, visit_changes)
+    assert 0 < refresh["shuffled"] < build["shuffled"] / 2
+
+
+def test_reading_merged_visits_scans_the_snapshot_once(spark, sample_dir, no_broadcast):
+    merged = updates.merge_visit_changes(spark, sample_dir)
+    with measured_work(spark) as work:
+        rows = len(merged.collect())
+    assert rows < work["read"] < 1.2 * rows and work["shuffled"] < 1.2 * rows
