@@ -5,19 +5,19 @@ shuffle and only changed groups are written. A late visit must count however lat
 is no watermark; the state is one small row per place and date, not one per visit.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footcast.columns import CITY_DAY, SERIES, SERIES_WEEK
 from footcast.functions.dates import week_start
 from footcast.functions.errors import error_measures
 from footcast.functions.nulls import or_zero, present
+from footcast.operators.reports import visits_per_day
 from footcast.operators.weekly import weekly_visit_summary
 from footcast.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, STRING, schema_of
-from footcast.session import persisted
 from footcast.sources.incremental import KeyedTable
 from footcast.sources.storage import child
-from footcast.streaming.job import StreamJob, among_dates_of
+from footcast.streaming.job import StreamJob, among_values_of
 
 _WEEKLY_VISITS = schema_of(
     city=STRING,
@@ -29,14 +29,9 @@ _WEEKLY_VISITS = schema_of(
     avg_session_duration_sec=DOUBLE,
     avg_party_size=DOUBLE,
 )
+_DAILY_VISITS = schema_of(city=STRING, date=DATE, visits=LONG)
 _DAILY_DEMAND = schema_of(
-    city=STRING,
-    date=DATE,
-    visits=LONG,
-    trailing_7d_visits=LONG,
-    temp_c=DOUBLE,
-    is_rainy=BOOLEAN,
-    max_event_intensity=INT,
+    _DAILY_VISITS, trailing_7d_visits=LONG, temp_c=DOUBLE, is_rainy=BOOLEAN, max_event_intensity=INT
 )
 _OUTCOMES = schema_of(city=STRING, landmark_id=STRING, target_week=DATE, forecast=LONG, actual=LONG)
 _ERRORS = schema_of(
@@ -66,8 +61,8 @@ class WeeklyVisits(StreamJob):
 class DailyDemand(StreamJob):
     """Each city's daily and trailing seven-day visits, beside the day's weather and events.
 
-    A visit counts towards its own day and the six after it, so a late one corrects every trailing
-    total it belongs to without any history being read back.
+    Visits are counted per day first. A changed day then has its own trailing total and those of the
+    six days after it redone, from the stored counts of just the days around it.
     """
 
     output_mode = "update"
@@ -76,27 +71,34 @@ class DailyDemand(StreamJob):
         self, spark: SparkSession, folder: str, weather: DataFrame, events: DataFrame
     ) -> None:
         super().__init__(spark, folder)
+        self.counts = KeyedTable(
+            spark, child(folder, "daily_visits"), _DAILY_VISITS, CITY_DAY, sort_by=["date"]
+        )
         self.table = KeyedTable(spark, child(folder, "daily_demand"), _DAILY_DEMAND, CITY_DAY)
         self._weather = weather.select(*CITY_DAY, "temp_c", "is_rainy")
         self._events = events.groupBy(*CITY_DAY).agg(F.max("event_intensity").alias("intensity"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.where(present("city", "visit_timestamp"))
-            .withColumn("days_later", F.explode(F.lit(list(range(7)))))
-            .groupBy("city", F.date_add(F.to_date("visit_timestamp"), "days_later").alias("date"))
-            .agg(
-                F.count_if(F.col("days_later") == 0).alias("visits"),
-                F.count("*").alias("trailing_7d_visits"),
-            )
-        )
+        return visits_per_day(stream.where(present("city", "visit_timestamp")), "city")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        with persisted(rows.where(F.col("visits") > 0)) as days:
-            is_changed_day = among_dates_of(days, "date")
-            for context in (self._weather, self._events):
-                days = days.join(context.where(is_changed_day), list(CITY_DAY), "left")
-            self.table.upsert(days.withColumn("max_event_intensity", or_zero("intensity")), batch)
+        changed = self.counts.upsert(rows, batch)
+
+        def days_from(first: int) -> DataFrame:
+            shifted = changed.withColumn("shift", F.explode(F.sequence(F.lit(first), F.lit(6))))
+            return shifted.select("city", F.date_add("date", "shift").alias("date"))
+
+        is_near = among_values_of(days_from(-6), "date")
+        week = Window.partitionBy("city").orderBy(F.unix_date("date")).rangeBetween(-6, 0)
+        days = (
+            self.counts.read()
+            .where(is_near)
+            .withColumn("trailing_7d_visits", F.sum("visits").over(week))
+            .join(days_from(0), list(CITY_DAY), "left_semi")
+        )
+        for context in (self._weather, self._events):
+            days = days.join(context.where(is_near), list(CITY_DAY), "left")
+        self.table.upsert(days.withColumn("max_event_intensity", or_zero("intensity")), batch)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -140,7 +142,7 @@ class ForecastErrors(StreamJob):
         changed = self.outcomes.upsert(rows, batch)
         errors = (
             self.outcomes.read()
-            .where(among_dates_of(changed, "target_week") & (F.col("forecast") > 0))
+            .where(among_values_of(changed, "target_week") & (F.col("forecast") > 0))
             .join(changed.select(*self._CITY_WEEK).distinct(), self._CITY_WEEK, "left_semi")
             .groupBy(*self._CITY_WEEK)
             .agg(F.count("*").alias("forecasts"), *error_measures("actual", "forecast"))

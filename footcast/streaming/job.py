@@ -10,15 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footcast.schemas import TABLES
-from footcast.sources.storage import child, exists, is_complete, matching_paths, replacing
+from footcast.sources.storage import child, estimated_bytes, exists, is_complete, replacing
 from footcast.sources.tables import read_table, table_path
 
+MAX_BATCH_BYTES = 64 << 30
+
 
 def watch_folder(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, table: str, batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """Stream the Parquet files that arrive in ``folder``, with the declared schema of ``table``."""
-    reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch)
+    """Stream the Parquet files that arrive in ``folder``, with the declared schema of ``table``.
+
+    A batch holds up to ``batch_bytes`` of whole files, and always at least one.
+    """
+    reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(folder)
 
 
@@ -31,29 +36,29 @@ def _cut_into_files(rows: DataFrame, pieces: int, folder: str) -> None:
 def replay_table(
     spark: SparkSession, data_dir: str, table: str, staging_dir: str, batches: int = 3
 ) -> DataFrame:
-    """Stream a stored table in about ``batches`` parts, as a backfill would.
+    """Stream a stored table as a backfill: in ``batches`` parts or more, of bounded size.
 
     A batch holds whole files, so a table with enough of them is read in place. One with too few
     has each file cut up into ``staging_dir``. That happens once per file, and from then on for any
     file the table gains, so a restarted stream never meets the same rows under two names.
     """
     folder, files = table_path(data_dir, table), read_table(spark, data_dir, table).inputFiles()
+    reader = spark.read.schema(TABLES[table])
     if 0 < len(files) < batches or exists(spark, staging_dir):
-        reader = spark.read.schema(TABLES[table])
         for file in files:
             pieces = child(staging_dir, uuid.uuid5(uuid.NAMESPACE_URL, file).hex)
             if not is_complete(spark, pieces):
                 _cut_into_files(reader.parquet(unquote(file)), batches, pieces)
         folder = child(staging_dir, "*")
-        files = matching_paths(spark, child(folder, "part-*"))
-    return watch_folder(spark, folder, table, max(math.ceil(len(files) / batches), 1))
+    share = estimated_bytes(reader.parquet(folder)) // batches + 1
+    return watch_folder(spark, folder, table, min(share, MAX_BATCH_BYTES))
 
 
-def among_dates_of(rows: DataFrame, column: str) -> Column:
-    """A filter for the dates that ``rows`` holds in ``column``.
+def among_values_of(rows: DataFrame, column: str) -> Column:
+    """A filter for the values that ``rows`` holds in a ``column`` of dates or bucket numbers.
 
-    The calendar bounds the list, and as a literal it lets scans of a stored table skip the files
-    of all other dates.
+    The calendar or the number of buckets bounds the list. As a literal, it lets scans of a stored
+    table skip the files and row groups of all other values.
     """
     return F.col(column).isin(rows.agg(F.collect_set(column)).first()[0])
 

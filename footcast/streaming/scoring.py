@@ -2,19 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footcast.columns import PREDICTION, SERIES_WEEK
+from footcast.columns import PREDICTION, SERIES_WEEK, WEEK
 from footcast.models.store import load_model
 from footcast.operators.requests import (
     REQUEST_FIELDS,
     answer_requests,
     parse_payloads,
     requested_rows,
+    with_requested_week,
 )
 from footcast.schemas import DOUBLE, LONG, STRING, schema_of
+from footcast.session import persisted
 from footcast.sources.feature_store import read_features
 from footcast.sources.incremental import AppendTable
-from footcast.sources.storage import child, materialize
-from footcast.streaming.job import StreamJob
+from footcast.sources.storage import child, replacing, scratch_folder
+from footcast.streaming.job import StreamJob, among_values_of
 
 _ANSWERS = schema_of(
     payload_id=LONG,
@@ -30,7 +32,7 @@ class RequestScoring(StreamJob):
     """Appends one answer per payload, from the model and features as they were at the start.
 
     Both are fixed while the stream runs, so every feature row is scored once, up front, and a
-    micro-batch only has to look its answers up.
+    micro-batch only has to look its answers up, in the folders of the weeks it asks about.
     """
 
     def __init__(
@@ -38,15 +40,19 @@ class RequestScoring(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         scored = load_model(spark, model_path).forest.predict(read_features(spark, feature_path))
-        self._predictions = materialize(scored.select(*SERIES_WEEK, PREDICTION))
+        predictions, path = scored.select(*SERIES_WEEK, PREDICTION), scratch_folder(spark)
+        replacing(predictions.hint("rebalance", WEEK)).partitionBy(WEEK).parquet(path)
+        self._predictions = spark.read.schema(predictions.schema).parquet(path)
         self.answers = AppendTable(spark, child(folder, "answers"), _ANSWERS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return parse_payloads(stream).select("payload_id", *REQUEST_FIELDS)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        asked_for = requested_rows(self._predictions, rows)
-        self.answers.write(answer_requests(rows, asked_for, "payload_id"), batch)
+        with persisted(rows) as requests:
+            weeks = self._predictions.where(among_values_of(with_requested_week(requests), WEEK))
+            asked_for = requested_rows(weeks, requests)
+            self.answers.write(answer_requests(requests, asked_for, "payload_id"), batch)
 
     def result(self) -> DataFrame:
         return self.answers.read()

@@ -2,7 +2,7 @@
 
 A copy may come at any time, so no watermark could expire the ids seen so far. Instead of holding
 them all in executor state, each batch is checked against the stored visits. Copies are identical
-and so share their month, which means that only the months in the batch have to be read.
+and so share their day, which means that only the days in the batch have to be read.
 """
 
 from collections.abc import Collection
@@ -17,13 +17,14 @@ from footcast.columns import SERIES, WEEK
 from footcast.functions.dates import week_start, year_month
 from footcast.functions.nulls import or_zero, present
 from footcast.operators.cleaning import lacks_key
-from footcast.schemas import BOOLEAN, LOCAL_TIME, LONG, STRING, VISITS, schema_of
+from footcast.schemas import BOOLEAN, DATE, INT, LOCAL_TIME, LONG, STRING, VISITS, schema_of
 from footcast.session import concurrently
 from footcast.sources.incremental import KeyedTable
 from footcast.sources.storage import child, matching_paths
 from footcast.sources.tables import read_partitions
-from footcast.streaming.job import StreamJob
+from footcast.streaming.job import StreamJob, among_values_of
 
+_USER_BUCKETS = 1024
 _SIGHTINGS = schema_of(
     visit_id=STRING, user_id=LONG, city=STRING, landmark_id=STRING, visit_timestamp=LOCAL_TIME
 )
@@ -36,12 +37,16 @@ _VISITORS = schema_of(
     first_landmark_id=STRING,
     has_returned=BOOLEAN,
     first_visit_id=STRING,
+    user_bucket=INT,
 )
 
 
 @dataclass(frozen=True)
 class VisitLedger:
-    """A plain Parquet table of distinct visits, partitioned by ``visit_month`` and ``batch``."""
+    """A plain Parquet table of distinct visits, partitioned by ``visit_month`` and ``batch``.
+
+    Its files are sorted by ``visit_date``, so a scan for some days skips the rest of their months.
+    """
 
     spark: SparkSession
     path: str
@@ -52,7 +57,7 @@ class VisitLedger:
         folders = matching_paths(self.spark, child(self.path, "visit_month=*"))
         if months is not None:
             folders = [folder for folder in folders if folder.rpartition("=")[2] in months]
-        schema = schema_of(self.schema, visit_month=STRING, batch=LONG)
+        schema = schema_of(self.schema, visit_date=DATE, visit_month=STRING, batch=LONG)
         return read_partitions(self.spark, self.path, folders, schema)
 
     def append_unseen(self, visits: DataFrame, batch: int) -> DataFrame:
@@ -61,13 +66,16 @@ class VisitLedger:
         A replayed batch finds the same visits again and overwrites its own partitions.
         """
         month = F.coalesce(year_month("visit_timestamp"), F.lit("undated"))
-        months = visits.agg(F.collect_set(month)).first()[0]
-        seen = self.read(months).where(F.col("batch") < batch)
+        day = F.to_date("visit_timestamp")
+        months, days = visits.agg(F.collect_set(month), F.collect_set(day)).first()
+        on_those_days = F.col("visit_date").isin(days) | F.isnull("visit_date")
+        seen = self.read(months).where(on_those_days & (F.col("batch") < batch))
         unseen = visits.distinct().join(seen, "visit_id", "left_anti")
         (
-            unseen.withColumns({"visit_month": month, "batch": F.lit(batch)})
+            unseen.withColumns({"visit_date": day, "visit_month": month, "batch": F.lit(batch)})
             # Gathers each small month into one file, and splits a large one over several tasks.
             .hint("rebalance", "visit_month")
+            .sortWithinPartitions("visit_month", "batch", "visit_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("visit_month", "batch")
@@ -104,15 +112,14 @@ class VisitorState(StreamJob):
     """Each user's number of visits, first and latest visit, and whether they have returned.
 
     A user's stored row and their new visits are merged by an ordinary aggregation, so the busiest
-    account costs one row per task.
+    account costs one row per task. Users are stored by hash bucket, and a batch reads only its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.counted = VisitLedger(spark, child(folder, "counted_visits"), _SIGHTINGS)
-        self.visitors = KeyedTable(
-            spark, child(folder, "visitors"), _VISITORS, keys=["user_id"], sort_by=["user_id"]
-        )
+        keys = ["user_bucket", "user_id"]
+        self.visitors = KeyedTable(spark, child(folder, "visitors"), _VISITORS, keys, sort_by=keys)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         known = stream.where(present("user_id", "visit_timestamp"))
@@ -121,18 +128,18 @@ class VisitorState(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         arrivals = self.counted.append_unseen(rows, batch).select(
             "user_id",
+            F.pmod(F.hash("user_id"), F.lit(_USER_BUCKETS)).alias("user_bucket"),
             F.lit(1).alias("visits"),
             F.col("visit_timestamp").alias("first_visit_at"),
             F.col("visit_timestamp").alias("last_visit_at"),
             *[F.col(name).alias(f"first_{name}") for name in ("visit_id", *SERIES)],
         )
-        known = self.visitors.read(before=batch).join(
-            arrivals.select("user_id").distinct(), "user_id", "left_semi"
-        )
+        stored = self.visitors.read(before=batch).where(among_values_of(arrivals, "user_bucket"))
+        known = stored.join(arrivals.select("user_id").distinct(), "user_id", "left_semi")
         first = F.struct("first_visit_at", "first_visit_id", "first_city", "first_landmark_id")
         merged = (
             arrivals.unionByName(known.drop("has_returned"))
-            .groupBy("user_id")
+            .groupBy("user_id", "user_bucket")
             .agg(
                 F.sum("visits").alias("visits"),
                 F.min(first).alias("first"),
@@ -143,4 +150,4 @@ class VisitorState(StreamJob):
         self.visitors.upsert(merged, batch)
 
     def result(self) -> DataFrame:
-        return self.visitors.read().drop("first_visit_id")
+        return self.visitors.read().drop("first_visit_id", "user_bucket")

@@ -14,7 +14,7 @@ from footcast.schemas import DATE, DOUBLE, LONG, STRING, TABLES, schema_of
 from footcast.session import concurrently
 from footcast.sources.incremental import KeyedTable
 from footcast.sources.storage import child
-from footcast.streaming.job import StreamJob, among_dates_of
+from footcast.streaming.job import StreamJob, among_values_of
 
 _READINGS = schema_of(TABLES["weather_feed"], week_start=DATE)
 _WEEKS = schema_of(
@@ -51,14 +51,11 @@ class WeeklyWeather(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         is_late = F.datediff(F.to_date("received_at"), "date") > self.grace_days
-        *_, in_touched_weeks = concurrently(
-            self.spark,
-            [
-                partial(self.holding.upsert, latest_readings(rows.where(~is_late)), batch),
-                partial(self.late.upsert, rows.where(is_late).distinct(), batch),
-                partial(among_dates_of, rows, WEEK),
-            ],
-        )
+        in_touched_weeks = among_values_of(rows, WEEK)
+        on_time = latest_readings(rows.where(~is_late))
+        hold = partial(self.holding.upsert, on_time, batch, within=in_touched_weeks)
+        set_aside = partial(self.late.upsert, rows.where(is_late).distinct(), batch)
+        concurrently(self.spark, [hold, set_aside])
         touched = rows.select(*CITY_WEEK).distinct()
         holding, late = (
             table.read().where(in_touched_weeks).join(touched, list(CITY_WEEK), "left_semi")

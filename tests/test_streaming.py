@@ -1,14 +1,17 @@
 """Streams that crash and restart end with the same tables as a batch query."""
 
+import json
 from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from footcast.plans import streams, streams_sql
 from footcast.plans.forecasts import prepare_model
 from footcast.schemas import VISITS
+from footcast.sources.feature_store import read_features
 from footcast.sources.incremental import KeyedTable
 from footcast.sources.storage import MissingOutputError
 from footcast.sources.tables import read_table, read_tables, table_path
@@ -17,7 +20,15 @@ from footcast.streaming.job import replay_table, watch_folder
 from footcast.streaming.scoring import RequestScoring
 from footcast.streaming.visits import VisitIngest, VisitorState
 from footcast.streaming.weather import WeeklyWeather
-from tests.support import assert_matches_sql, assert_same_rows, table, weekly_series, write_data_dir
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    table,
+    visit,
+    weekly_series,
+    write_data_dir,
+)
+from tests.work import measured_work
 
 
 def crash_and_resume(job, data_dir, name, inbox, monkeypatch):
@@ -37,9 +48,9 @@ def crash_and_resume(job, data_dir, name, inbox, monkeypatch):
     deliver(0)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
         patch.setattr(job, "store", store_then_fail)
-        job.catch_up(watch_folder(job.spark, str(inbox), name, files_per_batch=1))
+        job.catch_up(watch_folder(job.spark, str(inbox), name, batch_bytes=1))
     deliver(1)
-    return job.catch_up(watch_folder(job.spark, str(inbox), name, files_per_batch=1))
+    return job.catch_up(watch_folder(job.spark, str(inbox), name, batch_bytes=1))
 
 
 @pytest.mark.parametrize(
@@ -104,3 +115,32 @@ def test_a_growing_table_is_followed_without_recounting(spark, tmp_path, first_f
         (week,) = streams.stream_weekly_visits(spark, data_dir, str(output_dir)).collect()
         assert week.current_week_visit_count == total
     assert (output_dir / "arrivals").exists() == is_staged
+
+
+@pytest.mark.parametrize("kind", [VisitIngest, VisitorState])
+def test_a_small_late_batch_reads_little_of_its_month(spark, tmp_path, kind):
+    stored = 600_000
+    varied = {
+        "visit_id": F.col("id").cast("string"),
+        "user_id": F.col("id"),
+        "visit_timestamp": F.expr("make_timestamp_ntz(2023, 1, 1 + id % 31, 10, 0, 0)"),
+    }
+    january = spark.range(stored).withColumns(
+        {name: varied.get(name, F.lit(value)) for name, value in visit(None).items()}
+    )
+    job = kind(spark, str(tmp_path))
+    job.store(job.transform(january), 0)
+    with measured_work(spark) as work:
+        job.store(job.transform(table(spark, "visits", [visit("2023-01-09")])), 1)
+    assert 0 < work["read"] < stored / 2
+
+
+def test_a_batch_of_requests_reads_only_the_weeks_it_asks_about(spark, sample_dir, tmp_path):
+    paths = prepare_model(spark, sample_dir)
+    job = RequestScoring(spark, str(tmp_path), paths.features, paths.model)
+    city, landmark_id, week, *_ = read_features(spark, paths.features).first()
+    body = json.dumps({"city": city, "landmark_id": landmark_id, "week_start_date": str(week)})
+    with measured_work(spark) as work:
+        job.store(job.transform(table(spark, "request_payloads", [(1, None, body)])), 0)
+    assert job.result().first().status == "ok"
+    assert work["read"] < read_features(spark, paths.features).count() / 20
