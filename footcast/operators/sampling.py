@@ -19,6 +19,7 @@ Chances = Mapping[Label, float]
 # Weights are summed as decimals and then as whole ticks. Both sums are the same in any row order.
 _EXACT_WEIGHT = "decimal(38,18)"
 _TICKS = 2.0**62
+_CELLS_AT_ONCE = 1 << 20
 
 
 def _total_weight(rows: DataFrame, weight: str) -> float:
@@ -70,9 +71,13 @@ def sample_with_replacement(
         .withColumn("_cell", cell("_point"))
     )
     is_hit = (F.col("_low") <= F.col("_point")) & (F.col("_point") < F.col("_high"))
+    firsts = F.sequence(cell("_low"), cell("_high"), F.lit(_CELLS_AT_ONCE))
+    stretches = _with_intervals(rows, keys, weight).withColumn("_first", F.explode(firsts))
+    if draws > _CELLS_AT_ONCE:
+        stretches = stretches.repartition(shuffle_partitions(rows.sparkSession), "_first", *keys)
+    last = F.least(F.col("_first") + _CELLS_AT_ONCE - 1, cell("_high"))
     return (
-        _with_intervals(rows, keys, weight)
-        .withColumn("_cell", F.explode(F.sequence(cell("_low"), cell("_high"))))
+        stretches.withColumn("_cell", F.explode(F.sequence("_first", last)))
         .join(points, "_cell", "left")
         # Where the draws are few enough to broadcast, grouping by bucket spares a shuffle.
         .groupBy("_bucket", *rows.columns)

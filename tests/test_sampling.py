@@ -11,7 +11,7 @@ from footcast.operators.sampling import sample_with_replacement, weighted_label
 from footcast.plans import samples
 from footcast.plans.demand_index_sql import DAILY_DEMAND_SCORE
 from footcast.session import session_setting
-from tests.support import assert_matches_sql, assert_same_rows, tuples, visit, write_data_dir
+from tests.support import assert_matches_sql, tuples, visit, write_data_dir
 
 
 def assert_multinomial(rows, weight, *groupings):
