@@ -8,6 +8,7 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame
 
+from footcast.functions.dates import DateSpan
 from footcast.models.forest import ForestSettings
 from footcast.plans import (
     analysis,
@@ -63,7 +64,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     elif default is None:
         command.add_argument(flag)
     else:
-        command.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
+        parse = DateSpan.parse if isinstance(default, DateSpan) else type(default)
+        command.add_argument(flag, type=parse, default=default, help=f"default: {default}")
 
 
 def build_parser() -> argparse.ArgumentParser:

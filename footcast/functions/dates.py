@@ -27,6 +27,15 @@ class DateSpan:
         if self.last < self.first:
             raise ValueError(f"the span ends on {self.last}, before it starts on {self.first}")
 
+    def __str__(self) -> str:
+        return f"{self.first}..{self.last}"
+
+    @classmethod
+    def parse(cls, text: str) -> "DateSpan":
+        """Read a span written like ``2025-01-01..2025-12-31``."""
+        first, _, last = text.partition("..")
+        return cls(date.fromisoformat(first), date.fromisoformat(last))
+
     def holds(self, moment: Column | str) -> Column:
         """Whether a date or time falls on one of the span's days."""
         return F.to_date(moment).between(self.first, self.last)

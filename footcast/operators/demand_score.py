@@ -1,4 +1,4 @@
-"""A rule-based daily demand index per landmark, which needs no visit history."""
+"""A rule-based daily demand index per landmark, and the visits that it stands for."""
 
 from dataclasses import dataclass, field
 
@@ -12,6 +12,7 @@ from footcast.functions.nulls import or_zero, present
 from footcast.operators.joins import lookup
 from footcast.operators.reports import visits_per_day
 from footcast.session import shuffle_partitions
+from footcast.sources.storage import materialize
 
 # The months of each travel season. These are not the meteorological seasons.
 TRAVEL_SEASONS = {
@@ -120,12 +121,64 @@ def daily_scores(
     settled per city first, so the landmark-day grid comes out of the last join and is never
     shuffled.
     """
+    grid = _scored_grid(catalogue, weather, events, city_factors, span, rules)
+    return grid.select(*SERIES, "date", "event_type", "event_intensity", "demand_score")
+
+
+def _scored_grid(
+    catalogue: DataFrame,
+    weather: DataFrame,
+    events: DataFrame,
+    city_factors: DataFrame,
+    span: DateSpan,
+    rules: ScoreRules,
+) -> DataFrame:
+    """The scores beside all columns of the catalogue and of the day's conditions."""
     days = city_day_conditions(catalogue, weather, events, span).join(city_factors, "city", "left")
-    grid = lookup(catalogue, days, ["city"], SERIES, "inner")
     score = F.col("demand_score")
-    return grid.select(
-        *SERIES, "date", "event_type", "event_intensity", _score(rules).alias("demand_score")
-    ).withColumn("demand_score", F.when(score < rules.floor, rules.floor).otherwise(score))
+    return (
+        lookup(catalogue, days, ["city"], SERIES, "inner")
+        .withColumn("demand_score", _score(rules))
+        .withColumn("demand_score", F.when(score < rules.floor, rules.floor).otherwise(score))
+    )
+
+
+def visit_outlook(
+    visits: DataFrame,
+    catalogue: DataFrame,
+    weather: DataFrame,
+    events: DataFrame,
+    city_factors: DataFrame,
+    history: DateSpan,
+    outlook: DateSpan,
+    rules: ScoreRules = ScoreRules(),
+) -> DataFrame:
+    """Turn each landmark's scores over ``outlook`` into visits, at its rate during ``history``.
+
+    The rate is its ``history_visits`` over the sum of its scores from its first visited day of that
+    span on, so a landmark that opened late isn't marked down. ``expected_visits`` is null without
+    a score or a visit. Rates are joined to the catalogue, so neither daily grid is shuffled.
+    """
+    seen = (
+        visits.where(history.holds("visit_timestamp"))
+        .groupBy(*SERIES)
+        .agg(F.count("*").alias("visits"), F.to_date(F.min("visit_timestamp")).alias("first_day"))
+    )
+    visited = materialize(catalogue.join(seen, list(SERIES)))
+    rates = (
+        _scored_grid(visited, weather, events, city_factors, history, rules)
+        .where(F.col("date") >= F.col("first_day"))
+        .groupBy(*SERIES, "visits")
+        .agg(F.sum("demand_score").alias("score_sum"))
+    )
+    rated = materialize(catalogue.join(rates, list(SERIES), "left"))
+    return _scored_grid(rated, weather, events, city_factors, outlook, rules).select(
+        *SERIES,
+        "date",
+        "demand_score",
+        or_zero("visits").alias("history_visits"),
+        (F.col("demand_score") * F.col("visits") / F.col("score_sum")).alias("expected_visits"),
+    )
 
 
 def calibrate_scores(scores: DataFrame, visits: DataFrame) -> DataFrame:

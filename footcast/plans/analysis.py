@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footcast.functions.dates import REPORTING_SPAN, DateSpan
 from footcast.models.clusters import cluster_profiles, seasonal_profiles
 from footcast.operators import audience, impact, volumes, weekly
+from footcast.sources.defaults import read_holidays
 from footcast.sources.storage import materialize
 from footcast.sources.tables import read_catalogue, read_table, read_tables
 
@@ -29,14 +31,19 @@ def weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.weather_impact(visits, read_catalogue(spark, data_dir), weather)
 
 
-def event_type_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_type_uplift(
+    spark: SparkSession, data_dir: str, span: DateSpan = REPORTING_SPAN
+) -> DataFrame:
     """Estimate how many more visits each type and intensity of event brings."""
-    return impact.event_uplift(*read_tables(spark, data_dir, "visits", "city_events"))
+    return impact.event_uplift(*read_tables(spark, data_dir, "visits", "city_events"), span)
 
 
-def holiday_week_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+def holiday_week_uplift(
+    spark: SparkSession, data_dir: str, span: DateSpan = REPORTING_SPAN
+) -> DataFrame:
     """Show per city and season how much busier holiday weeks are than other weeks."""
-    return impact.holiday_uplift(*read_tables(spark, data_dir, "visits", "holiday_dates"))
+    visits = read_table(spark, data_dir, "visits")
+    return impact.holiday_uplift(visits, read_holidays(spark, data_dir), span)
 
 
 def price_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,9 +78,11 @@ def returning_visitor_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.flag_repeat_visits(read_table(spark, data_dir, "visits"))
 
 
-def visitor_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitor_cohort_retention(
+    spark: SparkSession, data_dir: str, span: DateSpan = REPORTING_SPAN
+) -> DataFrame:
     """Show how well users from each starting month and referral source keep coming back."""
-    return audience.cohort_retention(read_table(spark, data_dir, "visits"))
+    return audience.cohort_retention(read_table(spark, data_dir, "visits"), span)
 
 
 def segment_behaviour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +91,9 @@ def segment_behaviour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.segment_profile(visits, read_catalogue(spark, data_dir))
 
 
-def seasonal_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_profile_clusters(
+    spark: SparkSession, data_dir: str, span: DateSpan = REPORTING_SPAN
+) -> DataFrame:
     """Sort landmarks into four groups with a similar course of demand over the year."""
-    return cluster_profiles(materialize(seasonal_profiles(read_table(spark, data_dir, "visits"))))
+    profiles = seasonal_profiles(read_table(spark, data_dir, "visits"), span)
+    return cluster_profiles(materialize(profiles))

@@ -1,29 +1,58 @@
 """The rule-based daily demand score, and checking its rules against real visits."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from footcast.functions.dates import REPORTING_SPAN, DateSpan
 from footcast.models.factors import fit_demand_factors
-from footcast.operators.demand_score import calibrate_scores, daily_scores
+from footcast.operators.demand_score import calibrate_scores, daily_scores, visit_outlook
 from footcast.sources.defaults import read_city_factors
 from footcast.sources.tables import read_catalogue, read_table, read_tables
 
-__all__ = ["daily_demand_score", "demand_factor_fit", "demand_score_calibration"]
+__all__ = [
+    "daily_demand_score",
+    "daily_visit_outlook",
+    "demand_factor_fit",
+    "demand_score_calibration",
+]
+
+HISTORY_SPAN = DateSpan(date(2023, 10, 1), date(2024, 9, 30))
+OUTLOOK_SPAN = DateSpan(date(2024, 10, 1), date(2025, 3, 31))
 
 
-def daily_demand_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_demand_score(
+    spark: SparkSession, data_dir: str, span: DateSpan = REPORTING_SPAN
+) -> DataFrame:
     """Score the demand to expect at every catalogued landmark on every day, by fixed rules."""
     weather, events = read_tables(spark, data_dir, "weather_daily", "city_events")
     factors = read_city_factors(spark, data_dir)
-    return daily_scores(read_catalogue(spark, data_dir), weather, events, factors)
+    return daily_scores(read_catalogue(spark, data_dir), weather, events, factors, span)
+
+
+def daily_visit_outlook(
+    spark: SparkSession,
+    data_dir: str,
+    history: DateSpan = HISTORY_SPAN,
+    outlook: DateSpan = OUTLOOK_SPAN,
+) -> DataFrame:
+    """Project each catalogued landmark's daily visits over one span from its visits in another."""
+    visits, weather, events = read_tables(spark, data_dir, "visits", "weather_daily", "city_events")
+    catalogue, factors = read_catalogue(spark, data_dir), read_city_factors(spark, data_dir)
+    return visit_outlook(visits, catalogue, weather, events, factors, history, outlook)
 
 
-def demand_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_score_calibration(
+    spark: SparkSession, data_dir: str, span: DateSpan = REPORTING_SPAN
+) -> DataFrame:
     """Scale each landmark's score to its real visits and show how well it then tracks them."""
     visits = read_table(spark, data_dir, "visits")
-    return calibrate_scores(daily_demand_score(spark, data_dir), visits)
+    return calibrate_scores(daily_demand_score(spark, data_dir, span), visits)
 
 
-def demand_factor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_factor_fit(
+    spark: SparkSession, data_dir: str, span: DateSpan = REPORTING_SPAN
+) -> DataFrame:
     """Estimate from real visits what the season, weekend, event and rain multipliers should be."""
     visits, weather, events = read_tables(spark, data_dir, "visits", "weather_daily", "city_events")
-    return fit_demand_factors(visits, read_catalogue(spark, data_dir), weather, events)
+    return fit_demand_factors(visits, read_catalogue(spark, data_dir), weather, events, span)

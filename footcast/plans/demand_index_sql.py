@@ -1,8 +1,8 @@
-"""The daily demand score and its calibration in DuckDB SQL."""
+"""The daily demand score, its calibration and the visit outlook in DuckDB SQL."""
 
 from footcast.plans.analysis_sql import LANDMARK_DAY_VISITS
 
-DAILY_DEMAND_SCORE = """
+_SCORES = """
 SELECT city, landmark_id, date, event_type, event_intensity,
        CASE WHEN score < 0.2 THEN 0.2 ELSE score END AS demand_score
 FROM (
@@ -16,7 +16,7 @@ FROM (
            * if(is_rainy AND indoor_outdoor = 'indoor', 1.04, 1)
            * if(indoor_outdoor = 'outdoor', if(temp_c > 31, 0.88, if(temp_c < 6, 0.84, 1.04)), 1)
            * demand_factor * exp(-ticket_price / 120) AS score
-    FROM (SELECT DISTINCT *, DATE '2023-01-01' + unnest(range(731))::INT AS date FROM landmark_meta)
+    FROM (SELECT DISTINCT *, DATE '{first}' + unnest(range({days}))::INT AS date FROM landmark_meta)
     LEFT JOIN weather_daily USING (city, date)
     LEFT JOIN city_factors USING (city)
     LEFT JOIN (
@@ -27,6 +27,22 @@ FROM (
 )
 """
 
+DAILY_DEMAND_SCORE = _SCORES.format(first="2023-01-01", days=731)
+
+DAILY_VISIT_OUTLOOK = f"""
+WITH seen AS (
+    SELECT city, landmark_id, count(*) AS visits, min(visit_timestamp)::DATE AS first_day
+    FROM visits WHERE visit_timestamp::DATE BETWEEN '2023-10-01' AND '2024-09-30' GROUP BY ALL
+), rates AS (
+    SELECT city, landmark_id, visits, sum(demand_score) AS score_sum
+    FROM ({_SCORES.format(first="2023-10-01", days=366)}) JOIN seen USING (city, landmark_id)
+    WHERE date >= first_day GROUP BY ALL
+)
+SELECT city, landmark_id, date, demand_score, coalesce(visits, 0) AS history_visits,
+       demand_score * visits / score_sum AS expected_visits
+FROM ({_SCORES.format(first="2024-10-01", days=182)}) LEFT JOIN rates USING (city, landmark_id)
+"""
+
 DEMAND_SCORE_CALIBRATION = f"""
 SELECT city, landmark_id, sum(actual)::BIGINT AS visits, sum(demand_score) AS score_sum,
        sum(actual) / sum(demand_score) AS visits_per_point,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footcast.columns import SERIES_WEEK, TARGET
-from footcast.functions.dates import REPORTING_SPAN
+from footcast.functions.dates import REPORTING_SPAN, DateSpan
 from footcast.models.encoding import indicator_encoding
 from footcast.operators import weekly
 from footcast.operators.calendars import day_calendar
@@ -15,7 +15,7 @@ from footcast.operators.holdout import HOLDOUT_WEEKS, split_by_time
 from footcast.operators.requests import look_up_history
 from footcast.plans.ingest import load_raw_csv_tables
 from footcast.sources.defaults import read_holidays
-from footcast.sources.storage import materialize, scratch_folder
+from footcast.sources.storage import is_complete, materialize, scratch_folder
 from footcast.sources.tables import read_catalogue, read_table, read_tables, table_path, write_table
 
 __all__ = [
@@ -73,7 +73,11 @@ def scratch_labelled_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _store_features(features: DataFrame, output_dir: str) -> DataFrame:
     path = table_path(output_dir, FEATURE_TABLE)
-    stored = write_table(checked_features(features), path)
+    checked = checked_features(features)
+    if is_complete(features.sparkSession, path):
+        # The last good table is touched only once the new one has been built and has passed.
+        checked = materialize(checked)
+    stored = write_table(checked, path)
     logger.info("Stored %d feature rows at %s", stored.count(), path)
     return stored
 
@@ -114,9 +118,11 @@ def lag_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly.with_lags(weekly.weekly_counts(read_table(spark, data_dir, "visits")))
 
 
-def gap_filled_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_filled_lag_features(
+    spark: SparkSession, data_dir: str, span: DateSpan = REPORTING_SPAN
+) -> DataFrame:
     """Build the lags and target on calendar weeks, with an empty week as zero demand."""
-    visits = read_table(spark, data_dir, "visits").where(REPORTING_SPAN.holds("visit_timestamp"))
+    visits = read_table(spark, data_dir, "visits").where(span.holds("visit_timestamp"))
     return weekly.with_lags(weekly.fill_empty_weeks(weekly.weekly_counts(visits)))
 
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footcast.functions.dates import REPORTING_SPAN, DateSpan
 from footcast.operators import profiling
-from footcast.operators.cleaning import judge_visits
+from footcast.operators.cleaning import VisitRules, judge_visits
 from footcast.schemas import RAW_TABLES
 from footcast.sources.storage import child, scratch_folder
 from footcast.sources.tables import (
@@ -42,11 +43,13 @@ def raw_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.column_profile(read_raw_tables(spark, data_dir))
 
 
-def raw_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_data_audit(
+    spark: SparkSession, data_dir: str, span: DateSpan = REPORTING_SPAN
+) -> DataFrame:
     """Count the faults in the raw tables that would distort features; fail on a missing column."""
     require_declared_columns(spark, data_dir, RAW_TABLES)
     visits, weather, events = read_tables(spark, data_dir, "visits", "weather_daily", "city_events")
-    return profiling.audit_raw_data(visits, read_catalogue(spark, data_dir), weather, events)
+    return profiling.audit_raw_data(visits, read_catalogue(spark, data_dir), weather, events, span)
 
 
 def series_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,14 +64,20 @@ def misspelt_landmark_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.misspelt_keys(visits, read_catalogue(spark, data_dir))
 
 
-def clean_visits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_visits(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    span: DateSpan = REPORTING_SPAN,
+) -> DataFrame:
     """Replace the ``clean`` and ``quarantine`` tables in ``judged_visits`` from the visit log.
 
     Each distinct visit lands unchanged in one of them, with its copies and status. Returns those
     verdicts as read back from the two tables.
     """
+    visits = read_table(spark, data_dir, "visits")
     clean, quarantine = write_split(
-        judge_visits(read_table(spark, data_dir, "visits"), read_catalogue(spark, data_dir)),
+        judge_visits(visits, read_catalogue(spark, data_dir), VisitRules(span)),
         child(output_dir or scratch_folder(spark), "judged_visits"),
         F.when(F.col("status") == "ok", "clean").otherwise("quarantine"),
         ["clean", "quarantine"],

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footcast.columns import SERIES
 from footcast.functions.arithmetic import uniform
+from footcast.functions.dates import REPORTING_SPAN, DateSpan
 from footcast.functions.nulls import present
 from footcast.operators import sampling
 from footcast.operators.records import distinct_visits
@@ -29,11 +30,15 @@ DEVICE_CHANCES = {
 
 
 def weighted_site_day_sample(
-    spark: SparkSession, data_dir: str, draws: int = DRAWS, seed: int = 42
+    spark: SparkSession,
+    data_dir: str,
+    draws: int = DRAWS,
+    seed: int = 42,
+    span: DateSpan = REPORTING_SPAN,
 ) -> DataFrame:
     """Spread an exact number of draws over the landmark-days, by their demand score."""
     keys = (*SERIES, "date")
-    scored = daily_demand_score(spark, data_dir).where(present("demand_score"))
+    scored = daily_demand_score(spark, data_dir, span).where(present("demand_score"))
     candidates = materialize(scored.select(*keys, "demand_score"))
     return sampling.sample_with_replacement(candidates, keys, "demand_score", draws, seed)
 

@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footcast.functions.dates import REPORTING_SPAN
 from footcast.schemas import TABLES
 from footcast.sources.storage import exists
 from footcast.sources.tables import read_table, small_table, table_path
@@ -15,6 +14,7 @@ logger = logging.getLogger(__name__)
 
 # The month and day of the holidays that are assumed in every city and year.
 DEFAULT_HOLIDAYS = ("01-01", "04-23", "07-14", "08-15", "12-25")
+_HOLIDAY_YEARS = range(2000, 2100)
 
 # The demand multipliers of the cities that are rated by default.
 DEFAULT_CITY_FACTORS = {
@@ -36,12 +36,20 @@ def _read_optional(
 
 
 def read_holidays(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's ``holiday_dates``, or else the default holidays of the reporting years."""
-    years = range(REPORTING_SPAN.first.year, REPORTING_SPAN.last.year + 1)
-    days = [date.fromisoformat(f"{year}-{day}") for year in years for day in DEFAULT_HOLIDAYS]
-    return _read_optional(spark, folder, "holiday_dates", [(day, None) for day in days])
+    """The folder's ``holiday_dates``, or else the default holidays of this century."""
+    days = [f"{year}-{day}" for year in _HOLIDAY_YEARS for day in DEFAULT_HOLIDAYS]
+    holidays = [(date.fromisoformat(day), None) for day in days]
+    return _read_optional(spark, folder, "holiday_dates", holidays)
 
 
 def read_city_factors(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's ``city_factors``, or else the default ones."""
+    """The folder's ``city_factors``, or else the default ones.
+
+    Defaults that rate none of the catalogued cities would leave every score null, and are refused.
+    """
+    if not exists(spark, table_path(folder, "city_factors")):
+        catalogue = read_table(spark, folder, "landmark_meta")
+        rated = catalogue.where(catalogue["city"].isin(*DEFAULT_CITY_FACTORS))
+        if rated.isEmpty() and not catalogue.isEmpty():
+            raise ValueError(f"no catalogued city is rated; add city_factors to {folder}")
     return _read_optional(spark, folder, "city_factors", list(DEFAULT_CITY_FACTORS.items()))

@@ -39,3 +39,12 @@ def test_options_reach_the_jobs(spark, tmp_path, capsys):
     assert "predicted_next_week_visit_count" in capsys.readouterr().out
     trained = load_model(spark, model)
     assert (trained.cutoff, trained.forest.tree_count) == (monday(5), 3)
+
+
+def test_a_date_span_is_parsed_and_a_reversed_one_refused(capsys):
+    parser, job = cli.build_parser(), ["daily_visit_outlook", "--data-dir", "any"]
+    options = parser.parse_args([*job, "--outlook", "2026-01-01..2026-02-01"])
+    assert (options.history.last.year, options.outlook.last.year) == (2024, 2026)
+    with pytest.raises(SystemExit):
+        parser.parse_args([*job, "--history", "2026-02-01..2026-01-01"])
+    assert "--history" in capsys.readouterr().err

@@ -6,14 +6,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from footcast.plans import modelling, quality
-from footcast.schemas import LONG, STRING, schema_of
+from footcast.plans import demand_index, features, modelling, quality
+from footcast.schemas import LONG, RAW_TABLES, STRING, schema_of
 from footcast.sources import storage
 from footcast.sources.csv_files import write_csv
 from footcast.sources.feature_store import read_features
 from footcast.sources.incremental import AppendTable, KeyedTable
 from footcast.sources.tables import register_views, small_table, table_path, write_table
-from tests.support import table, tuples, visit, write_data_dir
+from tests.support import table, tuples, visit, weekly_series, write_data_dir
 
 ENTRIES = schema_of(key=STRING, value=LONG)
 
@@ -69,6 +69,34 @@ def test_a_half_written_feature_table_is_refused(spark, tmp_path):
         read_features(spark, write_data_dir(tmp_path))
 
 
+def test_a_failed_check_leaves_the_last_feature_table_readable(spark, tmp_path, monkeypatch):
+    data_dir = write_data_dir(tmp_path, visits=weekly_series([1, 2, 3, 4, 5]))
+    good = storage.materialize(features.weekly_features(spark, data_dir, data_dir))
+    unsound = good.withColumn("rolling_std_4w", -1 - F.col("rolling_std_4w"))
+    monkeypatch.setattr(features.weekly, "feature_table", lambda *_: unsound)
+    with pytest.raises(Exception, match="unsound feature row"):
+        features.weekly_features(spark, data_dir, data_dir)
+    assert tuples(read_features(spark, table_path(data_dir, "weekly_features"))) == tuples(good)
+
+
+def test_default_city_factors_must_rate_some_catalogued_city(spark, tmp_path):
+    def scores_of(city):
+        for name in RAW_TABLES:
+            rows = [{"city": city, "landmark_id": "mill"}] if name == "landmark_meta" else []
+            write_table(table(spark, name, rows), table_path(str(tmp_path), name))
+        return demand_index.daily_demand_score(spark, str(tmp_path))
+
+    assert scores_of("Rome").count() == 731
+    with pytest.raises(ValueError, match="city_factors"):
+        scores_of("Avon")
+
+
+def test_scratch_space_is_removed_with_its_tables(spark):
+    with storage.scratch_space(spark) as folder:
+        assert storage.materialize(spark.range(3), within=folder).count() == 3
+    assert not storage.exists(spark, folder)
+
+
 def test_the_audit_names_a_missing_column(spark, tmp_path):
     data_dir = write_data_dir(tmp_path)
     write_table(table(spark, "visits").drop("device"), table_path(data_dir, "visits"))
