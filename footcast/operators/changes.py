@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footcast.columns import CITY_DAY, SERIES
 from footcast.functions.nulls import present
 from footcast.functions.weather import WeatherThresholds, derived_flags
-from footcast.operators.joins import rows_with_keys
+from footcast.operators.joins import join_few
 from footcast.operators.records import distinct_visits, latest_per_key
 from footcast.operators.weekly import SUMMARISED, weekly_totals
 from footcast.schemas import VISITS
@@ -46,7 +46,7 @@ def weekly_corrections(visits: DataFrame, changes: DataFrame) -> DataFrame:
     The log is scanned once, and only the changed visits in it are shuffled.
     """
     decided = deciding_changes(changes)
-    replaced = distinct_visits(rows_with_keys(visits, decided, "visit_id"), *SUMMARISED)
+    replaced = distinct_visits(join_few(visits, decided, "visit_id", "left_semi"), *SUMMARISED)
     return weekly_totals(decided.where(~F.col("is_deleted"))).union(weekly_totals(replaced, -1))
 
 

@@ -47,14 +47,15 @@ def lookup(
     return salted_facts.join(salted_dimension, [*keys, "_salt"], how).drop("_salt")
 
 
-def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose ``key`` is in ``wanted``, shuffling few others while that is the smaller.
+def join_few(rows: DataFrame, wanted: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An ``inner`` or ``left_semi`` join that shuffles hardly any ``rows`` without a partner.
 
-    A filter of hash slots is broadcast first. It has at most 2^23 entries, whatever the keys.
+    A filter of hash slots is broadcast first. It has at most 2^23 entries, whatever ``wanted``
+    holds; with more keys than that it fills up, and the join after it does all the work.
     """
     slot = F.pmod(F.xxhash64(key), F.lit(_FILTER_SLOTS))
     slots = F.broadcast(wanted.select(slot.alias("_slot")).distinct())
-    return rows.join(slots, slot == F.col("_slot"), "left_semi").join(wanted, key, "left_semi")
+    return rows.join(slots, slot == F.col("_slot"), "left_semi").join(wanted, key, how)
 
 
 def _within_broadcast_threshold(rows: DataFrame) -> bool:
