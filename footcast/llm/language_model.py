@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footcast.llm import ngram_blocks
-from footcast.llm.arrays import slices
+from footcast.llm.arrays import run_starts, slices
 from footcast.llm.ngram_blocks import BLOCK_BYTES, BLOCK_SCHEMA, SCORE_SCHEMA
 from footcast.llm.ngram_shards import NgramModel, Reader
 from footcast.llm.packets import pack, unpack, unpack_all
@@ -56,13 +56,36 @@ def _packets(blocks: DataFrame, send: _Sender, model: NgramModel) -> DataFrame:
     return map_slices(blocks, "codes", addressed, "block long, shard long, packet binary", 1)
 
 
+def _merged(entries: np.ndarray) -> np.ndarray:
+    """Add up the counts, in the last row, of the entries that agree in all other rows."""
+    entries = entries[:, np.lexsort(entries[:-1])]
+    firsts = np.flatnonzero(run_starts(*entries[:-1]))
+    return np.vstack([entries[:-1, firsts], np.add.reduceat(entries[-1], firsts)])
+
+
 def _write_shards(
-    packets: DataFrame, shards: int, columns: int, write: Callable[[int, np.ndarray], int]
+    packets: DataFrame,
+    shards: int,
+    columns: int,
+    write: Callable[[int, np.ndarray], int],
+    buffered: int,
 ) -> int:
-    """Build every shard, also one that no block sent anything, and count their entries."""
+    """Build every shard, also one that no block sent anything, and count their entries.
 
-    def build(key: tuple, received: pa.Table) -> pa.Table:
-        return pa.table({"entries": [write(key[0].as_py(), unpack_all(received["packet"]))]})
+    A shard that is sent more than ``buffered`` entries merges them as they come, so even a flooded
+    one holds little more than its different entries.
+    """
+
+    def build(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, room = [], buffered
+        for packet in (packet for batch in batches for packet in batch["packet"].to_pylist()):
+            held.append(unpack(packet))
+            room -= held[-1].shape[1]
+            if room < 0:
+                held = [_merged(np.hstack(held))]
+                room = max(buffered, held[0].shape[1])
+        held = np.hstack(held)
+        yield pa.record_batch({"entries": [write(key[0].as_py(), held)]})
 
     nothing = F.lit(pack(*np.zeros((columns, 0))))
     every_shard = packets.sparkSession.range(shards, numPartitions=1).select("id", nothing)
@@ -129,7 +152,7 @@ def train_and_score(
     """
     if prior <= 0 or not 0 < discount < 1:
         raise ValueError("the prior must be positive and the discount between 0 and 1")
-    spark = docs.sparkSession
+    spark, buffered = docs.sparkSession, 3 * shard_tokens
     path = qualified(spark, model_path or scratch_folder(spark))
     write_document(spark, child(path, _METADATA), {})
     with temporary_tables(spark) as keep:
@@ -139,11 +162,11 @@ def train_and_score(
             shards = max(1, math.ceil(tokens / shard_tokens))
             model = NgramModel(path, tokens, 0, prior, discount, math.ceil(shards / 8), shards)
             words = _packets(blocks, ngram_blocks.word_counts, model)
-            vocabulary = _write_shards(words, model.word_shards, 2, model.write_words)
+            vocabulary = _write_shards(words, model.word_shards, 2, model.write_words, buffered)
             model = replace(model, vocabulary=vocabulary)
             blocks = keep(_numbered(blocks, model))
         trigrams = _packets(blocks, ngram_blocks.trigram_counts, model)
-        _write_shards(trigrams, model.trie_shards, 5, model.write_trie)
+        _write_shards(trigrams, model.trie_shards, 5, model.write_trie, buffered)
         write_document(spark, child(path, _METADATA), asdict(model))
         return model, _scores(blocks, model, keep)
 

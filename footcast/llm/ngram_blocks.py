@@ -86,14 +86,14 @@ def _distinct(trigrams: tuple[np.ndarray, ...], words: int) -> tuple[np.ndarray,
 
 
 def trigram_counts(block: pa.RecordBatch, model: NgramModel) -> dict:
-    """Packets of the training texts' trigrams, their counts, and their first word's total."""
+    """Packets of the training texts' trigrams, their first word's total, and their counts."""
     (codes,), (ids, counts) = unpack_all(block["codes"]), unpack_all(block["words"])
     lengths = _per_text(block, "n_tokens")
     training = np.repeat(_per_text(block, "is_training"), lengths)
     seen = tuple(column[training] for column in _surroundings(codes, lengths))
     coded, place = _distinct(seen, len(ids))
     trigrams = ids[coded]
-    return deal(model.trie_shard(trigrams), *trigrams, np.bincount(place), counts[coded[0]])
+    return deal(model.trie_shard(trigrams), *trigrams, counts[coded[0]], np.bincount(place))
 
 
 def trigram_questions(block: pa.RecordBatch, model: NgramModel) -> dict:

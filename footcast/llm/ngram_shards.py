@@ -86,11 +86,11 @@ class NgramModel:
         return look_up
 
     def write_trie(self, shard: int, entries: np.ndarray) -> int:
-        """Total the rows (u, v, w, count, c(u)) into a trie. Returns how many trigrams it holds."""
+        """Total the rows (u, v, w, c(u), count) into a trie. Returns how many trigrams it holds."""
         levels, (_, pair, triple) = build_trie(entries[:3])
-        pair_counts, triple_counts = np.bincount(pair, entries[3]), np.bincount(triple, entries[3])
+        pair_counts, triple_counts = np.bincount(pair, entries[4]), np.bincount(triple, entries[4])
         first_counts, context = np.zeros(len(pair_counts)), np.zeros(len(triple_counts), np.int64)
-        first_counts[pair], context[triple] = entries[4], pair
+        first_counts[pair], context[triple] = entries[3], pair
         levels["pair_shares"] = quantise(pair_counts / (first_counts + self.prior))
         levels["backoffs"] = quantise(self.discount * np.bincount(context) / pair_counts)
         levels["triple_shares"] = quantise((triple_counts - self.discount) / pair_counts[context])

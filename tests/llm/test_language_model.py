@@ -122,6 +122,14 @@ def test_scores_match_the_plain_model_under_any_sharding(spark, tmp_path, shard_
     assert rescored[0].score > rescored[1].score > rescored[2].score
 
 
+def test_a_shard_flooded_by_one_pair_of_words_merges_as_it_goes(spark):
+    texts = [" ".join(f"of the w{(seed + n) % 900}" for n in range(900)) for seed in range(12)]
+    docs = documents(spark, texts, partitions=12)
+    _, scores = train_and_score(docs, F.lit(True), shard_tokens=1000)
+    plain = PlainModel(texts)
+    assert_same_rows(scores, [(n, True, *plain.row(text)) for n, text in enumerate(texts)])
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark, tmp_path):
     assert train_and_score(documents(spark, []), F.lit(True))[1].collect() == []
     _, scores = train_and_score(documents(spark, ["two words"]), F.lit(False))
