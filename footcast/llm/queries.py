@@ -45,9 +45,9 @@ def held_out(folds: int = 5, fold: int = 0) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
-def learn_languages(docs: DataFrame) -> LanguageIdentifier:
-    """Train the language identifier on the documents that aren't held out."""
-    return train_language_identifier(docs.where(~held_out()))
+def learn_languages(spark: SparkSession, data_dir: str) -> LanguageIdentifier:
+    """Train the language identifier on a folder's documents that aren't held out."""
+    return train_language_identifier(read_corpus_table(spark, data_dir).where(~held_out()))
 
 
 def learn_quality(spark: SparkSession, data_dir: str) -> QualityVoters:
@@ -124,8 +124,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language and its probability."""
-    docs = read_corpus_table(spark, data_dir)
-    identified = with_language(docs, learn_languages(docs))
+    identified = with_language(read_corpus_table(spark, data_dir), learn_languages(spark, data_dir))
     return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 

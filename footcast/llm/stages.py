@@ -23,9 +23,13 @@ SURE_LANGUAGE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or are in no one learned language for sure.
 
-    The languages are learned from ``docs``. Repeated rows stay or go together.
+    The languages are learned from the folder's documents; if those name none, nothing is dropped.
+    Repeated rows stay or go together.
     """
-    identified = with_language(docs.select(DOCUMENT_COLUMNS), learn_languages(docs))
+    identifier = learn_languages(spark, data_dir)
+    if not identifier.languages:
+        return docs.select(DOCUMENT_COLUMNS)
+    identified = with_language(docs.select(DOCUMENT_COLUMNS), identifier)
     return identified.where(F.col("score") >= SURE_LANGUAGE).select(DOCUMENT_COLUMNS)
 
 

@@ -11,17 +11,19 @@ from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, documents, prose, rewo
 CLASHING = ("score", "lang_pred", "class_id", "kept_bytes", "key", "length", "offset")
 
 
-def shouted(seed):
+def shouted(seed, lang="north"):
     """A text corrupted on purpose, to stand for junk."""
-    return prose(seed).upper().replace(" ", "!! ")
+    return prose(seed, lang=lang).upper().replace(" ", "!! ")
 
 
 @pytest.fixture(scope="module")
 def apply(spark, tmp_path_factory):
     data_dir = str(tmp_path_factory.mktemp("corpus"))
-    docs = documents(spark, [prose(seed) if seed % 3 else shouted(seed) for seed in range(120)])
+    langs = list(SYLLABLES) * 60
+    texts = [(prose if seed % 4 else shouted)(seed, lang=lang) for seed, lang in enumerate(langs)]
+    docs = documents(spark, texts, langs=langs)
     docs.write.parquet(table_path(data_dir, "documents"))
-    labels = docs.select("doc_id", (F.col("doc_id") % 3 > 0).cast("int").alias("quality"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 4 > 0).cast("int").alias("quality"))
     labels.write.parquet(table_path(data_dir, "labels"))
 
     def apply_stage(stage, texts, **columns):
@@ -38,13 +40,17 @@ def kept_ids(result):
 
 
 def test_texts_in_no_single_language_go(apply):
-    langs = list(SYLLABLES) * 20
-    texts = [prose(seed, 60, lang) for seed, lang in enumerate(langs)]
     mixture = " ".join(prose(1, 300 if lang == "east" else 450, lang) for lang in SYLLABLES)
-    texts += [prose(1, 100_000), prose(2), prose(2), *ODD_TEXTS[:4], mixture]
-    ids = [None, *range(1, 62), 61, *range(100, 105)]
-    result = apply(stages.keep_known_languages, texts, ids=ids, langs=langs + [None] * 8)
-    assert kept_ids(result) == ids[:63]
+    texts = [prose(1, 100_000), prose(900, lang="east"), prose(901), prose(901)]
+    ids = [None, 1, 2, 2, *range(100, 105)]
+    result = apply(stages.keep_known_languages, [*texts, *ODD_TEXTS[:4], mixture], ids=ids)
+    assert kept_ids(result) == ids[:4]
+
+
+def test_without_languages_to_learn_nothing_goes(spark, tmp_path):
+    docs = documents(spark, ODD_TEXTS)
+    docs.write.parquet(table_path(str(tmp_path), "documents"))
+    assert stages.keep_known_languages(spark, docs, str(tmp_path)).count() == len(ODD_TEXTS)
 
 
 def test_junk_goes(apply):
