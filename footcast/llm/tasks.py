@@ -1,6 +1,7 @@
 """Running this package's batch kernels on executors, and keeping what they produce."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -61,12 +62,10 @@ def with_kernel_columns(
             for part in slices(values, max_bytes):
                 yield pa.record_batch(kernel(values[part])).to_struct_array()
 
+    new = f"kernel_{uuid.uuid4().hex}"
     # Called nondeterministic only so that a later filter doesn't evaluate the kernel again.
-    computed = rows.select(
-        F.struct("*").alias("given"), apply_kernel.asNondeterministic()(value).alias("new")
-    )
-    kept = rows.drop(*apply_kernel.returnType.names).columns
-    return computed.select(*[F.col("given")[name].alias(name) for name in kept], "new.*")
+    computed = rows.select("*", apply_kernel.asNondeterministic()(value).alias(new))
+    return computed.drop(*apply_kernel.returnType.names).select("*", f"{new}.*").drop(new)
 
 
 def map_slices(
@@ -87,6 +86,15 @@ def map_slices(
     return rows.mapInArrow(apply_kernel, schema)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to an aggregate by a numeric ``key`` that may be hot among them.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. Recomputing
+    the summary's key stops Spark from reusing the aggregation's partitions for the join.
+    """
+    return rows.join(summary.withColumn(key, F.col(key).bitwiseXOR(0)), key, how)
+
+
 def store(rows: DataFrame, within: str | None = None) -> DataFrame:
     """Write ``rows`` to shared scratch space, and free the shuffle files that led to them."""
     with session_setting(rows.sparkSession, _FREE_SHUFFLES, "true"):
