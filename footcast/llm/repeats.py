@@ -7,8 +7,8 @@ into the same bounded shard, and each shard gets its own suffix array:
    length. Equal windows have equal anchors, so a window whose anchor occurs once is unique.
 2. The other anchors are grouped by where they first occur, so that the copies of a passage travel
    together, each as one fragment. Identical fragments are sorted once.
-3. An anchor too common for a shard has its different fragments searched again in the same way, with
-   whole windows as anchors, which spreads them over the cluster.
+3. An anchor too common for one shard is dealt over several. Each passes on one copy of each of its
+   different windows, and those are searched again in the same way, with whole windows as anchors.
 
 Hashes only decide where bytes go. What is repeated is read from the sorted suffixes.
 """
@@ -33,10 +33,18 @@ from footcast.llm.arrays import (
     run_starts,
 )
 from footcast.llm.suffix_array import common_prefixes, suffix_array
-from footcast.llm.tasks import Keeper, map_slices, store, temporary_tables, with_kernel_columns
+from footcast.llm.tasks import (
+    Keeper,
+    join_summary,
+    map_slices,
+    store,
+    temporary_tables,
+    with_kernel_columns,
+)
 
 MIN_BYTES = 200
 _ANCHOR_BYTES = 64
+_KEY_BYTES = 16
 # Windows hashed at a time, so that the hashes stay within the processor's cache.
 _HASHED_AT_ONCE = 1 << 15
 _END, _SEPARATOR, _FIRST_BYTE = 0, 1, 2
@@ -88,7 +96,7 @@ def _anchor_groups(runs: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     """Give each anchor that occurs twice a ``group`` of about ``shard_bytes`` at most.
 
     A group is a stretch of the anchor's first text: the more copies, the shorter. An anchor that
-    fills a shard by itself is ``crowded``, and a group of its own.
+    overfills a shard by itself is a group of its own, to be dealt into ``parts``.
     """
     anchors = runs.groupBy("anchor").agg(
         F.sum("occurrences").alias("occurrences"),
@@ -98,10 +106,10 @@ def _anchor_groups(runs: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     copies_bits = 4 * F.ceil(F.log(16.0, F.col("bytes") / window)).cast("int")
     stretch_bits = F.greatest(shard_bytes.bit_length() - 1 - copies_bits, F.lit(0))
     stretch = F.call_function("shiftright", F.col("first_place"), stretch_bits)
-    crowded = F.col("bytes") > shard_bytes
-    group = F.when(crowded, F.col("anchor")).otherwise(F.xxhash64(stretch, stretch_bits))
+    parts = F.ceil(F.col("bytes") / shard_bytes)
+    group = F.when(parts > 1, F.col("anchor")).otherwise(F.xxhash64(stretch, stretch_bits))
     shared = anchors.where(F.col("occurrences") > 1)
-    return shared.select("anchor", group.alias("group"), crowded.alias("crowded"))
+    return shared.select("anchor", group.alias("group"), parts.alias("parts"))
 
 
 def _fields(lists: pa.Array) -> list[np.ndarray]:
@@ -113,7 +121,7 @@ def _fields(lists: pa.Array) -> list[np.ndarray]:
 def _cut_fragments(batch: pa.RecordBatch, window: int) -> dict:
     """The bytes of each text's runs. Adjoining runs of one group make one fragment."""
     content, offsets = flat_bytes(batch["content"])
-    row, start, windows, group, crowded = _fields(batch["runs"])
+    row, start, windows, group, parts = _fields(batch["runs"])
     first = np.flatnonzero(run_starts(row, group, start - offsets_of(windows)[:-1]))
     sizes = np.add.reduceat(windows, first) + window - 1
     taken = content[ranges(offsets[row[first]] + start[first], sizes)]
@@ -121,13 +129,17 @@ def _cut_fragments(batch: pa.RecordBatch, window: int) -> dict:
         "source": batch["key"].take(row[first]),
         "offset": start[first],
         "group": group[first],
-        "crowded": crowded[first],
+        "parts": parts[first],
         "content": binary_array(taken, offsets_of(sizes)),
     }
 
 
 def _sort_shard(shard: pa.Table, window: int) -> pa.Table:
-    """The spans of a shard's fragments that are covered by a window that occurs twice."""
+    """The spans of a shard's fragments that are covered by a window that occurs twice.
+
+    Further spans, which come with their ``content``, hold the first copy of each window of the
+    fragments that are ``split`` off from others of their group.
+    """
     content, offsets = flat_bytes(shard["content"].combine_chunks())
     text = np.insert(content.astype(np.uint16) + _FIRST_BYTE, offsets[1:], _SEPARATOR)
     text[-1] = _END
@@ -136,60 +148,80 @@ def _sort_shard(shard: pa.Table, window: int) -> pa.Table:
     like_previous = common_prefixes(text, suffixes) >= window
     repeated = shard["copies"].to_numpy()[fragment] > 1
     repeated[suffixes[like_previous | np.roll(like_previous, -1)]] = True
-    repeated[ranges(bounds[1:] - window, np.full(shard.num_rows, window))] = False
-    first, end = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-    row = fragment[first]
-    starts, ends = first - bounds[row], end - bounds[row] + window - 1
-    return pa.table({"key": shard["key"].take(row), "start": starts, "end": ends})
+    first_copy = np.zeros(len(text), bool)
+    first_copy[np.minimum.reduceat(suffixes, np.flatnonzero(~like_previous))] = True
+
+    def spans(marked: np.ndarray, with_content: bool) -> pa.Table:
+        marked[ranges(bounds[1:] - window, np.full(shard.num_rows, window))] = False
+        first, end = np.flatnonzero(np.diff(marked, prepend=False)).reshape(-1, 2).T
+        row, sizes = fragment[first], end - first + window - 1
+        start, carried = first - bounds[row], sizes * with_content
+        taken = binary_array(content[ranges(offsets[row] + start, carried)], offsets_of(carried))
+        columns = [shard["key"].take(row), start, start + sizes, taken]
+        return pa.table(columns, names=["key", "start", "end", "content"])
+
+    passed_on = first_copy & shard["split"].to_numpy()[fragment]
+    return pa.concat_tables([spans(repeated, False), spans(passed_on, True)])
 
 
 def _digest(number: Column, content: Column) -> Column:
     prefix = F.concat_ws("", number.cast("string"), F.lit(":")).cast("binary")
-    return F.unhex(F.sha2(F.concat(prefix, content), 256)).substr(1, 16)
+    return F.unhex(F.sha2(F.concat(prefix, content), 256)).substr(1, _KEY_BYTES)
 
 
-def _repeated_spans(
+def _fragments(
     texts: DataFrame, window: int, anchor_bytes: int, shard_bytes: int, keep: Keeper
 ) -> DataFrame:
-    """The spans ``key``, ``start``, ``end``, which may overlap, of rows ``key``, ``content``."""
+    """The stretches of the texts whose anchors occur twice, each with its group."""
     with temporary_tables(texts.sparkSession) as hold:
         find_runs = partial(_anchor_runs, window=window, anchor_bytes=anchor_bytes)
         schema = "key binary, anchor long, start long, windows long, occurrences long"
         runs = hold(map_slices(texts, "content", find_runs, schema, max_bytes=1 << 19))
-        run = F.struct("start", "windows", "group", "crowded")
+        run = F.struct("start", "windows", "group", "parts")
         wanted = hold(
-            runs.join(_anchor_groups(runs, window, shard_bytes).hint("shuffle_hash"), "anchor")
+            join_summary(runs, _anchor_groups(runs, window, shard_bytes), "anchor")
             .groupBy("key")
             .agg(F.sort_array(F.collect_set(run)).alias("runs"))
         )
         cut = partial(_cut_fragments, window=window)
-        schema = "source binary, offset long, group long, crowded boolean, content binary"
+        schema = "source binary, offset long, group long, parts long, content binary"
         fragments = map_slices(texts.join(wanted, "key"), "content", cut, schema)
-        fragments = keep(fragments.withColumn("key", _digest(F.col("group"), F.col("content"))))
+        return keep(fragments.withColumn("key", _digest(F.col("group"), F.col("content"))))
 
-    different = keep(
-        fragments.groupBy("key", "group", "crowded", "content").agg(F.count("*").alias("copies"))
-    )
-    # Once whole windows are the anchors, a crowded anchor's copies have just become one row.
-    deferred = F.col("crowded") & F.lit(anchor_bytes < window)
-    volumes = dict(different.groupBy(deferred).agg(F.sum(F.length("content"))).collect())
-    shards = max(1, math.ceil(volumes.get(False, 0) / shard_bytes))
-    spans = (
-        different.where(~deferred)
-        .select(F.pmod("group", F.lit(shards)).alias("shard"), "key", "content", "copies")
-        .groupBy("shard")
-        .applyInArrow(lambda shard: _sort_shard(shard, window), "key binary, start long, end long")
-    )
-    if volumes.get(True):
-        # Two copies of a fragment show all that any number of them would.
-        copy = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(2))))
-        again = different.where(deferred).select("key", "content", copy).select("key", "content")
-        spans = spans.union(_repeated_spans(again, window, window, shard_bytes, keep))
-    return fragments.join(spans, "key").select(
-        F.col("source").alias("key"),
-        (F.col("offset") + F.col("start")).alias("start"),
-        (F.col("offset") + F.col("end")).alias("end"),
+
+def _moved(spans: DataFrame, key: Column, offset: Column) -> DataFrame:
+    """Spans of a stretch as spans of the text ``key``, in which the stretch is at ``offset``."""
+    ends = [(offset + F.col(name)).alias(name) for name in ("start", "end")]
+    return spans.select(key.alias("key"), *ends)
+
+
+def _repeated_spans(
+    texts: DataFrame, window: int, anchor_bytes: int, shard_bytes: int, keep: Keeper
+) -> DataFrame:
+    """The spans ``key``, ``start``, ``end``, which may overlap, of rows ``key``, ``content``."""
+    fragments = _fragments(texts, window, anchor_bytes, shard_bytes, keep)
+    volume = fragments.agg(F.sum(F.length("content"))).first()[0] or 1
+    # Where whole windows are the anchors, even the commonest has only one different fragment.
+    parts = F.col("parts") if anchor_bytes < window else F.lit(1)
+    shard = F.xxhash64("group", F.pmod(F.xxhash64("key"), parts))
+    found = keep(
+        fragments.groupBy("key", "group", "parts", "content")
+        .agg(F.count("*").alias("copies"), (parts > 1).alias("split"))
+        .groupBy(F.pmod(shard, F.lit(math.ceil(volume / shard_bytes))).alias("shard"))
+        .applyInArrow(
+            lambda rows: _sort_shard(rows, window),
+            "key binary, start long, end long, content binary",
+        )
     )
+    is_passed_on = F.length("content") > 0
+    spans = found.where(~is_passed_on).drop("content")
+    place = F.concat("key", F.col("start").cast("string").cast("binary"))
+    passed_on = found.where(is_passed_on).select(place.alias("key"), "content")
+    if anchor_bytes < window and passed_on.count():
+        across = _repeated_spans(passed_on, window, window, shard_bytes, keep)
+        start = F.substr("key", F.lit(_KEY_BYTES + 1)).cast("string").cast("long")
+        spans = spans.union(_moved(across, F.col("key").substr(1, _KEY_BYTES), start))
+    return _moved(fragments.join(spans, "key"), F.col("source"), F.col("offset"))
 
 
 def _cut_out(rows: pa.StructArray) -> dict:
@@ -227,19 +259,15 @@ def remove_repeats(
     if min_bytes < 16:
         raise ValueError("min_bytes must be at least 16")
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    texts = docs.select(
-        F.struct("*").alias("doc"),
-        _digest(F.col("doc_id"), content).alias("key"),
-        content.alias("content"),
-    )
+    key = _digest(F.col("doc_id"), content).alias("key")
     with temporary_tables(docs.sparkSession) as keep:
+        texts = docs.select(key, content.alias("content"))
         anchor_bytes = min(_ANCHOR_BYTES, min_bytes // 2 + 1)
-        spans = _repeated_spans(texts.drop("doc"), min_bytes, anchor_bytes, shard_bytes, keep)
+        spans = _repeated_spans(texts, min_bytes, anchor_bytes, shard_bytes, keep)
         in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
         spans = store(spans.groupBy("key").agg(in_order.alias("spans")))
+    added = ("removed_spans", "kept_bytes")
+    marked = docs.drop(*added).select(F.struct("*").alias("doc"), key).join(spans, "key", "left")
+    with_spans = F.struct(F.col("doc.text").cast("binary").alias("content"), "spans")
     schema = "removed_spans array<struct<start: long, end: long>>, kept_bytes binary"
-    marked = texts.join(spans, "key", "left")
-    cleaned = with_kernel_columns(marked, F.struct("content", "spans"), _cut_out, schema)
-    added = ["removed_spans", "kept_bytes"]
-    given = [F.col("doc")[name].alias(name) for name in docs.drop(*added).columns]
-    return cleaned.select(*given, *added)
+    return with_kernel_columns(marked, with_spans, _cut_out, schema).select("doc.*", *added)
