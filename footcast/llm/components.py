@@ -7,7 +7,7 @@ before its shuffle, and a join, which adaptive execution splits where one root h
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footcast.llm.tasks import Keeper
+from footcast.llm.tasks import Keeper, join_summary
 
 
 def _least_roots(edges: DataFrame) -> DataFrame:
@@ -16,13 +16,13 @@ def _least_roots(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     onward = _least_roots(edges).withColumnRenamed("node", "root")
-    moved = edges.join(onward, "root", "left")
+    moved = join_summary(edges, onward, "root", "left")
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     upper = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    moved = edges.join(_least_roots(edges), "node")
+    moved = join_summary(edges, _least_roots(edges), "node")
     return moved.select(upper.alias("node"), F.col("least").alias("root")).distinct()
 
 

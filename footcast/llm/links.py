@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from footcast.llm.arrays import flat_lists, owners, run_starts
 from footcast.llm.components import connected_components
-from footcast.llm.tasks import Keeper
-from footcast.operators.joins import lookup
+from footcast.llm.tasks import Keeper, join_summary
 
 BLOCK_ITEMS = 1 << 19
 # What a set weighs beyond its items. It limits a block to about a thousand sets.
@@ -49,28 +48,29 @@ def collapse_copies(described: DataFrame, *least: str) -> DataFrame:
 def plan_tiles(members: DataFrame, keep: Keeper, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """From rows ``node``, ``size``, ``bucket``: each node's ``block`` and the blocks it ``meets``.
 
-    A node's home is the smallest node with which it shares a bucket, so near copies have one home.
-    A home too large for a block is dealt into several. Nodes that share no bucket drop out.
+    A bucket counts only if it has two members and one of them ``opens`` it. A node's home is the
+    smallest node with which it shares a bucket, so near copies have one home. A home too large for
+    a block is dealt into several. Nodes that share no bucket drop out.
     """
     shared = (
         members.groupBy("bucket")
-        .agg(F.min("node").alias("first"), F.max("node").alias("last"))
-        .where(F.col("first") < F.col("last"))
+        .agg(F.min("node").alias("first"), ((F.count("*") > 1) & F.max("opens")).alias("counts"))
+        .where("counts")
     )
     housed = keep(
-        members.join(shared, "bucket")
+        join_summary(members, shared, "bucket")
         .groupBy("node", "size")
         .agg(F.min("first").alias("home"), F.collect_set("bucket").alias("buckets"))
     )
-    parts = F.ceil(F.sum(F.col("size") + _SET_WEIGHT) / block_items)
-    seats = housed.join(housed.groupBy("home").agg(parts.alias("parts")), "home").select(
+    parts = F.ceil(F.sum(F.col("size") + _SET_WEIGHT) / block_items).alias("parts")
+    seats = join_summary(housed, housed.groupBy("home").agg(parts), "home").select(
         "node",
         F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts")).alias("block"),
         F.explode("buckets").alias("bucket"),
     )
     present = seats.groupBy("bucket").agg(F.collect_set("block").alias("blocks"))
     return (
-        seats.join(present, "bucket")
+        join_summary(seats, present, "bucket")
         .groupBy("node", "block")
         .agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("meets"))
     )
@@ -151,8 +151,8 @@ def link_classes(
     )
     linked = keep(linked.where(F.col("n_links") > 0))
     names = linked.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    classes = linked.join(names, "root").select("digest", "class_id", "n_links")
-    return lookup(described.select("doc_id", "digest"), classes, ["digest"], ["doc_id"]).select(
+    classes = join_summary(linked, names, "root").select("digest", "class_id", "n_links")
+    return described.select("doc_id", "digest").join(classes, "digest", "left").select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
         F.zeroifnull("n_links").alias("n_links"),

@@ -28,7 +28,13 @@ from footcast.llm.arrays import (
     split_words,
 )
 from footcast.llm.links import BLOCK_ITEMS, collapse_copies, describe_sets, link_classes, plan_tiles
-from footcast.llm.tasks import Keeper, store, temporary_tables, whole_text, with_kernel_columns
+from footcast.llm.tasks import (
+    join_summary,
+    store,
+    temporary_tables,
+    whole_text,
+    with_kernel_columns,
+)
 
 _SYMBOL_BYTES = 2
 _MAX_DEPTH = 16
@@ -134,8 +140,8 @@ def _matched_leaves(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
     )
 
 
-def _climb(leaves: DataFrame, settings: JoinSettings, keep: Keeper) -> DataFrame:
-    """All members of the subtrees at which some document's climb ends, each a ``bucket``."""
+def _climb(leaves: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each node's subtrees, as buckets. It ``opens`` those at the depth where its climb ends."""
     depth = F.col("depth")
     levels = F.sequence(F.lit(settings.shortest_prefix), F.col("matched").cast("int"))
     prefix = F.substring("label", 1, 1 + depth * _SYMBOL_BYTES)
@@ -146,9 +152,8 @@ def _climb(leaves: DataFrame, settings: JoinSettings, keep: Keeper) -> DataFrame
     falls_short = (F.col("count") - 1) * settings.miss_chance(depth) > 1 - settings.target_recall
     needed = F.min(F.when(falls_short, depth - 1).otherwise(settings.depth))
     stop = F.greatest(needed.over(Window.partitionBy("node")), F.lit(settings.shortest_prefix))
-    paths = keep(paths.join(crowds, "bucket").withColumn("is_stop", depth == stop))
-    reached = paths.where("is_stop").select("bucket").distinct()
-    return paths.join(reached, "bucket").select("node", "size", "bucket")
+    crowded = join_summary(paths, crowds, "bucket")
+    return crowded.select("node", "size", "bucket", (depth == stop).alias("opens"))
 
 
 def jaccard_join(docs: DataFrame, settings: JoinSettings = DEFAULT_JOIN) -> DataFrame:
@@ -170,7 +175,7 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = DEFAULT_JOIN) -> Data
     with temporary_tables(docs.sparkSession) as keep:
         described = keep(with_kernel_columns(texts, F.col("text"), sign, schema).drop("text"))
         nodes = keep(collapse_copies(described, "row_key"))
-        members = keep(_climb(keep(_matched_leaves(nodes, settings)), settings, keep))
+        members = keep(_climb(keep(_matched_leaves(nodes, settings)), settings))
         planned = plan_tiles(members, keep, settings.block_items)
         candidates = planned.join(nodes.select("node", "row_key", "copies"), "node")
         with_shingles = with_kernel_columns(

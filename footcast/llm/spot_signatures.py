@@ -27,6 +27,7 @@ from footcast.llm.arrays import (
 )
 from footcast.llm.links import BLOCK_ITEMS, collapse_copies, describe_sets, link_classes, plan_tiles
 from footcast.llm.tasks import (
+    join_summary,
     ship_library,
     store,
     temporary_tables,
@@ -137,11 +138,12 @@ def _pruned_postings(nodes: DataFrame, threshold: float) -> DataFrame:
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "signature")
     partition = F.floor(F.log("size") / math.log(1.01 / threshold))
     return (
-        postings.join(frequencies, "signature")
+        join_summary(postings, frequencies, "signature")
         .withColumn("place", F.row_number().over(commonest_first))
         .where(F.col("place") / F.col("size") >= threshold)
-        .withColumn("partition", F.explode(F.array(partition, partition + 1)))
-        .select("node", "size", F.xxhash64("signature", "partition").alias("bucket"))
+        .withColumn("above", F.explode(F.lit([0, 1])))
+        .withColumn("bucket", F.xxhash64("signature", partition + F.col("above")))
+        .select("node", "size", "bucket", (F.col("above") == 0).alias("opens"))
     )
 
 
