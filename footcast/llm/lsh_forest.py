@@ -35,6 +35,7 @@ from footcast.llm.tasks import (
     whole_text,
     with_kernel_columns,
 )
+from footcast.operators.joins import join_few
 
 _SYMBOL_BYTES = 2
 _MAX_DEPTH = 16
@@ -179,7 +180,7 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = DEFAULT_JOIN) -> Data
         planned = plan_tiles(members, keep, settings.block_items)
         candidates = planned.join(nodes.select("node", "row_key", "copies"), "node")
         with_shingles = with_kernel_columns(
-            texts.join(keep(candidates), "row_key").dropDuplicates(["row_key"]),
+            join_few(texts, keep(candidates), "row_key").dropDuplicates(["row_key"]),
             F.col("text"),
             lambda batch: {"items": list_array(*shingle_sets(batch, settings.shingle_words))},
             "items array<long>",
