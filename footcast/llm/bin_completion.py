@@ -13,6 +13,8 @@ from typing import NamedTuple
 import numpy as np
 
 Bin = tuple[int, ...]
+# A partial packing is tried out whenever the bins still needed have shrunk to this share.
+_MILESTONE_SHARE = 0.7
 
 
 class Packing(NamedTuple):
@@ -120,23 +122,25 @@ class _Search:
 
     def run(self) -> Packing:
         """Search until the bound is met, every branch is pruned or the steps run out."""
-        bound, branches, deepest = fewest_bins(self.stock), [self.completions()], 0
+        bound = milestone = fewest_bins(self.stock)
+        branches = [self.completions()]
         while branches and len(self.best) > bound and self.steps_left > 0:
             self.steps_left -= 1
-            if contents := next(branches[-1], None):
-                self.closed.append(contents)
-                self._move(contents, 1)
-                needed = fewest_bins(self.stock)
-                promising = 0 < needed < len(self.best) - len(self.closed)
-                branches.append(self.completions() if promising else iter(()))
+            contents = next(branches[-1], None)
+            if contents is None:
+                branches.pop()
+                if self.closed:
+                    self._move(self.closed.pop(), -1)
                 continue
-            if len(self.closed) > deepest or not self.stock.any():
-                # Best fit finishes the furthest partial packings, which may give a new incumbent.
-                deepest = len(self.closed)
+            self.closed.append(contents)
+            self._move(contents, 1)
+            needed = fewest_bins(self.stock)
+            if needed <= milestone * _MILESTONE_SHARE:
+                # Best fit finishes the partial packing, which may give a new incumbent.
+                milestone = needed
                 self.best = min(self.best, self.closed + best_fit(self.stock), key=len)
-            branches.pop()
-            if self.closed:
-                self._move(self.closed.pop(), -1)
+            promising = 0 < needed < len(self.best) - len(self.closed)
+            branches.append(self.completions() if promising else iter(()))
         return Packing(self.best, len(self.best) == bound or self.steps_left > 0)
 
 
