@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footcast.llm.arrays import binary_array, flat_bytes, offsets_of, owners
@@ -68,6 +68,7 @@ class LanguageIdentifier:
 
 def _training_windows(batch: pa.RecordBatch, settings: NetworkSettings, per_document: int) -> dict:
     """At most ``per_document`` windows of each text, spread evenly over the whole of it."""
+    batch = batch.filter(pc.match_substring_regex(batch["text"], _LETTER))
     windows = _Windows(batch["text"], settings)
     step = -(-np.diff(windows.firsts) // per_document)
     chosen = np.flatnonzero(windows.place % step[windows.text] == 0)
@@ -81,35 +82,31 @@ def _training_windows(batch: pa.RecordBatch, settings: NetworkSettings, per_docu
 def train_language_identifier(
     docs: DataFrame,
     documents_per_language: int = 1000,
-    max_documents: int = 50_000,
     windows_per_document: int = 8,
+    max_languages: int = 1000,
+    max_windows: int = 400_000,
     settings: NetworkSettings = DEFAULT_NETWORK,
 ) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of a bounded sample of ``docs``.
 
-    The sample is drawn by a hash of ``doc_id``: ``documents_per_language`` of each language, fewer
-    if that exceeds ``max_documents``, and ``windows_per_document`` windows of each. Only those
-    windows are collected. Rows without a language or without a letter teach nothing. If no row is
-    left, the identifier calls every text undetermined.
+    The sample is drawn by a hash of ``doc_id``: about ``documents_per_language`` for each of the
+    commonest ``max_languages``, and ``windows_per_document`` windows of each. At most
+    ``max_windows`` are collected. Rows without a language or without a letter teach nothing. If no
+    row is left, the identifier calls every text undetermined.
     """
-    labelled = docs.where(F.col("lang").isNotNull()).select(
-        F.xxhash64("doc_id", F.lit(settings.seed)).alias("draw"), "lang", whole_text().alias("text")
+    labelled = docs.where(F.col("lang").isNotNull()).select("doc_id", "lang", "text")
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(settings.seed)), "count")
+    sample = (
+        labelled.join(F.broadcast(sizes), "lang")
+        .where(draw < documents_per_language)
+        .select("lang", whole_text().alias("text"))
     )
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = (
-        labelled.select("draw", "lang", turn.alias("turn"))
-        .where(F.col("turn") <= documents_per_language)
-        .orderBy("turn", "draw", "lang")
-        .limit(max_documents)
-    )
-    sample = labelled.join(F.broadcast(drawn), ["draw", "lang"], "left_semi")
     cut = partial(_training_windows, settings=settings, per_document=windows_per_document)
-    lettered = sample.where(F.col("text").rlike(_LETTER))
     examples = (
-        map_slices(lettered, "text", cut, "lang string, window binary")
-        # The bound holds even if many rows share an id.
+        map_slices(sample, "text", cut, "lang string, window binary")
         .orderBy(F.xxhash64("window"), "lang")
-        .limit(max_documents * windows_per_document)
+        .limit(max_windows)
         .toArrow()
     )
     if not examples.num_rows:
