@@ -127,16 +127,24 @@ def likeness(left: str, right: str, at_least: float = 0.0) -> Column:
     )
 
 
+def length_partition(size: Column, threshold: float) -> Column:
+    """The partition of a set of this size; null for an empty one.
+
+    Partitions widen by a little over 1 / threshold, so matches lie in the same or adjoining ones.
+    """
+    return F.floor(F.log(size) / math.log(1.01 / threshold))
+
+
 def _pruned_postings(nodes: DataFrame, threshold: float) -> DataFrame:
     """An inverted index per partition of set lengths, holding only each set's rarest signatures.
 
-    Partitions widen by a little over 1 / threshold, so a match lies in a set's own or the next one.
+    Each set is listed in its own partition and in the one above.
     Two sets that share none of their rarest 1 - threshold of signatures can't reach the threshold.
     """
     postings = nodes.select("node", "size", F.explode("items").alias("signature"))
     frequencies = postings.groupBy("signature").count().where(F.col("count") > 1)
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "signature")
-    partition = F.floor(F.log("size") / math.log(1.01 / threshold))
+    partition = length_partition(F.col("size"), threshold)
     return (
         join_summary(postings, frequencies, "signature")
         .withColumn("place", F.row_number().over(commonest_first))
