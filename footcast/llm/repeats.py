@@ -47,6 +47,8 @@ _ANCHOR_BYTES = 64
 _KEY_BYTES = 16
 # Windows hashed at a time, so that the hashes stay within the processor's cache.
 _HASHED_AT_ONCE = 1 << 15
+# Runs end after about so many windows, or a long periodic text would be one fragment.
+_MAX_RUN = 1 << 16
 _END, _SEPARATOR, _FIRST_BYTE = 0, 1, 2
 
 
@@ -82,7 +84,7 @@ def _anchor_runs(batch: pa.RecordBatch, window: int, anchor_bytes: int) -> dict:
     ends = np.minimum(np.append(starts[1:], len(content)), offsets[row + 1] - window + 1)
     real = starts < ends
     row, starts, ends, places, anchors = (x[real] for x in (row, starts, ends, places, anchors))
-    first = np.flatnonzero(run_starts(row, anchors))
+    first = np.flatnonzero(run_starts(row, anchors, (starts - offsets[row]) // _MAX_RUN))
     return {
         "key": batch["key"].take(row[first]),
         "anchor": anchors[first].view(np.int64),
@@ -122,7 +124,8 @@ def _cut_fragments(batch: pa.RecordBatch, window: int) -> dict:
     """The bytes of each text's runs. Adjoining runs of one group make one fragment."""
     content, offsets = flat_bytes(batch["content"])
     row, start, windows, group, parts = _fields(batch["runs"])
-    first = np.flatnonzero(run_starts(row, group, start - offsets_of(windows)[:-1]))
+    skipped = start - offsets_of(windows)[:-1]
+    first = np.flatnonzero(run_starts(row, group, skipped, start // _MAX_RUN))
     sizes = np.add.reduceat(windows, first) + window - 1
     taken = content[ranges(offsets[row[first]] + start[first], sizes)]
     return {

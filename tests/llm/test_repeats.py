@@ -48,7 +48,7 @@ def test_removal_equals_counting_all_windows(spark, no_broadcast, window, shard_
     texts += [reworded(prose(50, 200), seed, seed % 4) for seed in range(40)]
     texts += [f"<{digits[:199]}>", f"({digits[:199]})", f"<{digits[200:400]}>", digits[200:400]]
     texts += [digits[400:500], digits[500:600], digits[400:600], digits[200:400] + digits[600:]]
-    texts += [digits[600:], "b" * 200, "c" * 201, "xyz" * 90, *ODD_TEXTS]
+    texts += [digits[600:], "b" * 200, "c" * 201, "xyz" * 90, "uvw" * 50_000, *ODD_TEXTS]
     texts += [prose(60, 30_000) + prose(60, 100), prose(61), prose(61), prose(62)]
     ids = [None, *range(1, len(texts) - 3), 999, 999, 999]
     docs = documents(spark, texts, ids).withColumns({"key": F.lit(1), "kept_bytes": F.lit(1)})
