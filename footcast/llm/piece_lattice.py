@@ -14,7 +14,7 @@ import numpy as np
 from footcast.llm.arrays import offsets_of, owners
 
 # No UTF-8 text holds this byte, so no piece matches across it.
-_WORD_END = 0xFF
+_GROUP_END = 0xFF
 
 
 class PieceTrie:
@@ -46,27 +46,35 @@ class PieceTrie:
 
 
 class Lattice:
-    """The lattices of many words at once. A node is a byte position, and an edge is a piece.
+    """The lattices of many groups of words at once. A node is a byte position, an edge a piece.
 
-    A character that is no piece by itself can be spelled out with ``byte_pieces``.
+    The words lie at ``offsets`` in ``content``, and ``groups`` picks the offsets at which a new
+    lattice begins or the last one ends. No piece spans two words. A character that is no piece by
+    itself can be spelled out with ``byte_pieces``.
     """
 
     def __init__(
         self,
-        words: tuple[np.ndarray, np.ndarray],
+        content: np.ndarray,
+        offsets: np.ndarray,
+        groups: np.ndarray | slice,
         trie: PieceTrie,
         scores: np.ndarray,
         byte_pieces: np.ndarray,
     ):
-        content, offsets = words
-        text = np.insert(content, offsets[1:], _WORD_END)
-        self._bounds = offsets + np.arange(len(offsets))
+        group_offsets = offsets[groups]
+        text = np.insert(content, group_offsets[1:], _GROUP_END)
+        word = np.insert(owners(offsets), group_offsets[1:], -1)
+        self._bounds = group_offsets + np.arange(len(group_offsets))
         begins_character = text & 0xC0 != 0x80
-        edges = list(trie.matches(text, np.flatnonzero(begins_character)))
+        edges = []
+        for starts, ends, pieces in trie.matches(text, np.flatnonzero(begins_character)):
+            inside = word[starts] == word[ends - 1]
+            edges.append((starts[inside], ends[inside], pieces[inside]))
         character, known = np.cumsum(begins_character), np.zeros(len(text) + 1, bool)
         for starts, ends, _ in edges[:4]:
             known[character[starts[character[ends - 1] == character[starts]]]] = True
-        spelled = np.flatnonzero(~known[character] & (text != _WORD_END))
+        spelled = np.flatnonzero(~known[character] & (text != _GROUP_END))
         edges.append((spelled, spelled + 1, byte_pieces[text[spelled]]))
         self._start, self._end, self._piece = map(np.concatenate, zip(*edges))
         self._forward = self._viterbi(scores)
@@ -74,7 +82,7 @@ class Lattice:
         self._loss = self._forward[self._end] - arrival
 
     def _viterbi(self, scores: np.ndarray) -> np.ndarray:
-        """All words advance together: step n settles the nodes n bytes into their word."""
+        """All lattices advance together: step n settles the nodes n bytes from their start."""
         depth = np.arange(self._bounds[-1]) - self._bounds[owners(self._bounds)]
         forward = np.where(depth == 0, 0.0, -np.inf)
         step = depth.astype(np.min_scalar_type(depth.max(initial=0)))[self._end]
@@ -85,7 +93,7 @@ class Lattice:
         return forward
 
     def best_paths(self) -> tuple[np.ndarray, ...]:
-        """The words' best pieces end to end and their offsets, each word's score, and its lead
+        """The lattices' best pieces end to end and their offsets, each one's score, and its lead
         over the second-best path. Of equally good last pieces, the longest is taken."""
         best_edge, runner_up = np.full(len(self._forward), -1), np.full(len(self._forward), np.inf)
         lossless = np.flatnonzero(self._loss == 0)
@@ -112,14 +120,14 @@ class Lattice:
         offsets = offsets_of(np.bincount(self._end, minlength=len(self._forward)))
         return offsets.tolist(), list(zip(*columns))
 
-    def ranked_paths(self, word: int) -> Iterator[tuple[float, list[tuple[int, int]]]]:
-        """A word's paths, best first: the loss against the best, and (byte offset, piece) pairs.
+    def ranked_paths(self, group: int) -> Iterator[tuple[float, list[tuple[int, int]]]]:
+        """A group's paths, best first: the loss against the best, and (byte offset, piece) pairs.
 
         A partial path's own score plus the forward score of its node falls short of the best by
         just its edges' losses, so the agenda is ordered by their sum.
         """
         offsets, edges = self._arrivals
-        first, end = self._bounds[word : word + 2].tolist()
+        first, end = self._bounds[group : group + 2].tolist()
         agenda, serial = [(0.0, end - 1, 0, None)], count(1)
         while agenda:
             loss, node, _, rest = heapq.heappop(agenda)

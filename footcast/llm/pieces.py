@@ -1,7 +1,7 @@
 """Encoding texts as their n best SentencePiece segmentations, and decoding them."""
 
 from bisect import bisect_right
-from itertools import accumulate, islice
+from itertools import accumulate, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,8 @@ from footcast.llm.tasks import whole_text, with_kernel_columns
 _UNKNOWN_PENALTY = 10.0
 # Scores are rounded to multiples of this, so that their sums are exact and ties are real.
 _SCORE_STEP = 2.0**-20
+# Bytes of text, or ids, taken at a time. A lattice is some hundred times the size of its words.
+_SLICE = 1 << 18
 _EDIT = pa.struct({"start": pa.int32(), "length": pa.int32(), "ids": pa.list_(pa.int32())})
 _ALTERNATIVE = pa.struct({"score": pa.float64(), "edits": pa.list_(_EDIT)})
 _ENCODED = (
@@ -42,9 +44,11 @@ class PieceModel:
         special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
         plain = [piece for piece in range(len(model)) if not any(test(piece) for test in special)]
         by_spelling = {model.id_to_piece(id_).replace("▁", " ").encode(): id_ for id_ in plain}
-        if any(b" " in spelling.lstrip(b" ") for spelling in by_spelling):
-            raise ValueError(f"{path} has pieces that span several words")
         self._trie = PieceTrie(by_spelling)
+        leading_bytes = np.arange(256) & 0xC0 != 0x80
+        self._always_cut = np.tile(leading_bytes, (256, 1))
+        for pair in {pair for spelling in by_spelling for pair in pairwise(spelling)}:
+            self._always_cut[pair] = False
         self._prefix = b" " if model.normalize("a").startswith("▁") else b""
 
         spellings = {piece: spelling for spelling, piece in by_spelling.items()}
@@ -57,19 +61,22 @@ class PieceModel:
             stored = np.log(weights / weights.sum())
         self.scores = np.zeros(len(model))
         self.scores[plain] = (stored / _SCORE_STEP).round() * _SCORE_STEP
-        leading_bytes = np.arange(256) & 0xC0 != 0x80
         self.scores[self._byte_pieces[leading_bytes]] = self.scores.min() - _UNKNOWN_PENALTY
 
-    def _lattice(self, words: pa.Array) -> Lattice:
-        return Lattice(flat_bytes(words), self._trie, self.scores, self._byte_pieces)
+    def _lattice(self, words: pa.Array, groups: np.ndarray | slice = slice(None)) -> Lattice:
+        """The lattice of each word, or of each group of words that starts at the given offsets."""
+        content, offsets = flat_bytes(words)
+        return Lattice(content, offsets, groups, self._trie, self.scores, self._byte_pieces)
 
     def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """All texts' words, each with the spaces before it, and each text's offset among them."""
+        """All texts' words, and each text's offset among them.
+
+        A word ends between any two characters whose adjoining bytes meet in no piece.
+        """
         texts = texts.cast(pa.binary())
         prefixes = pc.if_else(pc.equal(texts, b""), b"", self._prefix)
         content, offsets = flat_bytes(pc.binary_join_element_wise(prefixes, texts, b""))
-        is_space = np.append(content == ord(" "), False)
-        is_cut = is_space & ~np.roll(is_space, 1)
+        is_cut = np.append(self._always_cut[np.roll(content, 1), content], True)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         return binary_array(content, cuts), np.searchsorted(cuts, offsets)
@@ -92,11 +99,11 @@ class PieceModel:
             first + np.sort(np.argsort(own_leads, kind="stable")[: n_best - 1])
             for first, own_leads in zip(text_offsets, np.split(leads[word], text_offsets[1:-1]))
         ]
-        spellings = [[words[at].as_py() for at in chosen] for chosen in closest]
-        lattice = self._lattice(pa.array(map(b"".join, spellings), pa.binary()))
+        contested, groups = words.take(np.concatenate(closest)), offsets_of(list(map(len, closest)))
+        lattice, word_bytes = self._lattice(contested, groups), np.diff(flat_bytes(contested)[1])
 
         def alternatives(text: int):
-            word_ends = list(accumulate(map(len, spellings[text])))
+            word_ends = list(accumulate(word_bytes[groups[text] : groups[text + 1]].tolist()))
             starts = (places[closest[text]] - places[text_offsets[text]]).tolist()
             best = [ids[places[at] : places[at + 1]].tolist() for at in closest[text]]
             for loss, path in lattice.ranked_paths(text):
@@ -136,9 +143,11 @@ def encode(docs: DataFrame, model: PieceModel, n_best: int = 4, text: str = "tex
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return with_kernel_columns(
-        docs, whole_text(text), lambda texts: shared.value.encode(texts, n_best), _ENCODED
-    )
+
+    def segment(texts: pa.Array) -> dict:
+        return shared.value.encode(texts, n_best)
+
+    return with_kernel_columns(docs, whole_text(text), segment, _ENCODED, _SLICE)
 
 
 def segmentations(encoded: DataFrame) -> DataFrame:
@@ -163,7 +172,9 @@ def decode(rows: DataFrame, model: PieceModel, ids: str = "ids") -> DataFrame:
     become the replacement character.
     """
     shared = rows.sparkSession.sparkContext.broadcast(model)
-    spelled = with_kernel_columns(
-        rows, F.col(ids), lambda lists: {"decoded": shared.value.decode(lists)}, "decoded binary"
-    )
+
+    def spell(id_lists: pa.Array) -> dict:
+        return {"decoded": shared.value.decode(id_lists)}
+
+    spelled = with_kernel_columns(rows, F.col(ids), spell, "decoded binary", _SLICE)
     return spelled.withColumn("decoded", whole_text("decoded"))
