@@ -19,6 +19,20 @@ from footcast.llm.tokens import token_pieces
 from footcast.llm.url_filter import ALLOW, BLOCK, SiteRule, judge_urls
 from footcast.sources.tables import table_path
 
+__all__ = [
+    "document_languages",
+    "fingerprint_matches",
+    "language_model_scores",
+    "near_duplicate_classes",
+    "nearest_neighbours",
+    "packed_sequences",
+    "piece_segmentations",
+    "quality_scores",
+    "repeated_passages",
+    "url_verdicts",
+]
+
+CORPUS_TABLES = ("documents", "labels", "pages", "embeddings")
 GOOD_QUALITY = 0.3
 END_OF_DOCUMENT = 2
 SITE_RULES = (
@@ -31,7 +45,7 @@ SITE_RULES = (
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read ``documents``, ``labels``, ``pages`` or ``embeddings`` from a data folder."""
+    """Read one of the ``CORPUS_TABLES`` from a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

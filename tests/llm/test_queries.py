@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from footcast.llm import queries, queries_sql
+from footcast.llm.__main__ import main
 from footcast.sources.tables import table_path
 from tests.llm.corpus import linked_classes
 from tests.llm.test_lsh_forest import shingles
@@ -50,6 +51,13 @@ def test_url_rules_match_sql(spark, sample_dir):
     assert_same_rows(found, run_sql(sample_dir, queries_sql.URL_RULES))
 
 
+def test_the_command_line_stores_a_result_but_not_over_its_input(spark, sample_dir, tmp_path):
+    main(["url_verdicts", "--data-dir", sample_dir, "--output-path", str(tmp_path)])
+    assert_same_rows(spark.read.parquet(str(tmp_path)), queries.url_verdicts(spark, sample_dir))
+    with pytest.raises(ValueError, match="would replace"):
+        main(["url_verdicts", "--data-dir", str(tmp_path), "--output-path", str(tmp_path)])
+
+
 def test_held_out_quality_is_predicted(spark, sample_dir):
     labels = queries.read_corpus_table(spark, sample_dir, "labels")
     rows = queries.quality_scores(spark, sample_dir).where("held_out").join(labels, "doc_id")
