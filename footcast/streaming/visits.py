@@ -41,27 +41,60 @@ _VISITORS = schema_of(
 )
 
 
+def _write_batch(rows: DataFrame, path: str, batch: int) -> None:
+    """Replace the batch's own partitions, one for each month of ``rows``."""
+    (
+        rows.withColumn("batch", F.lit(batch))
+        # Gathers each small month into one file, and splits a large one over several tasks.
+        .hint("rebalance", "visit_month")
+        .sortWithinPartitions("visit_month", "batch", "visit_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("visit_month", "batch")
+        .parquet(path)
+    )
+
+
 @dataclass(frozen=True)
 class VisitLedger:
     """A plain Parquet table of distinct visits, partitioned by ``visit_month`` and ``batch``.
 
     Its files are sorted by ``visit_date``, so a scan for some days skips the rest of their months.
+    The ids of every ``compact_after`` batches are gathered in a hidden folder, and later batches
+    are checked against those few files instead.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
+    compact_after: int = 32
 
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """The stored visits. Only the folders of the given ``months``, if any, are listed."""
-        folders = matching_paths(self.spark, child(self.path, "visit_month=*"))
+    def _read(self, path: str, months: Collection[str] | None, batches: range | None) -> DataFrame:
+        folders = matching_paths(self.spark, child(path, "visit_month=*"))
         if months is not None:
             folders = [folder for folder in folders if folder.rpartition("=")[2] in months]
+        if batches is not None:
+            wanted = f"batch={{{','.join(map(str, batches))}}}"
+            patterns = [child(folder, wanted) for folder in folders]
+            folders = [own for pattern in patterns for own in matching_paths(self.spark, pattern)]
         schema = schema_of(self.schema, visit_date=DATE, visit_month=STRING, batch=LONG)
-        return read_partitions(self.spark, self.path, folders, schema)
+        return read_partitions(self.spark, path, folders, schema)
+
+    def read(self) -> DataFrame:
+        """The stored visits."""
+        return self._read(self.path, None, None)
+
+    def _seen_before(self, batch: int, months: Collection[str]) -> DataFrame:
+        compacted, first_recent = child(self.path, "_ids"), batch - batch % self.compact_after
+        if batch == first_recent > 0:
+            completed = self._read(self.path, None, range(batch - self.compact_after, batch))
+            ids = completed.select("visit_id", "visit_date", "visit_month")
+            _write_batch(ids, compacted, batch - 1)
+        recent = self._read(self.path, months, range(first_recent, batch))
+        return self._read(compacted, months, None).unionByName(recent)
 
     def append_unseen(self, visits: DataFrame, batch: int) -> DataFrame:
-        """Store the visits that no earlier batch holds, and return them.
+        """Store the visits that no earlier batch holds, and return them. Batches count from 0.
 
         A replayed batch finds the same visits again and overwrites its own partitions.
         """
@@ -69,19 +102,11 @@ class VisitLedger:
         day = F.to_date("visit_timestamp")
         months, days = visits.agg(F.collect_set(month), F.collect_set(day)).first()
         on_those_days = F.col("visit_date").isin(days) | F.isnull("visit_date")
-        seen = self.read(months).where(on_those_days & (F.col("batch") < batch))
+        seen = self._seen_before(batch, months).where(on_those_days)
         unseen = visits.distinct().join(seen, "visit_id", "left_anti")
-        (
-            unseen.withColumns({"visit_date": day, "visit_month": month, "batch": F.lit(batch)})
-            # Gathers each small month into one file, and splits a large one over several tasks.
-            .hint("rebalance", "visit_month")
-            .sortWithinPartitions("visit_month", "batch", "visit_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("visit_month", "batch")
-            .parquet(self.path)
-        )
-        return self.read(months).where(F.col("batch") == batch)
+        dated = unseen.withColumns({"visit_date": day, "visit_month": month})
+        _write_batch(dated, self.path, batch)
+        return self._read(self.path, months, range(batch, batch + 1))
 
 
 class VisitIngest(StreamJob):

@@ -18,7 +18,7 @@ from footcast.sources.tables import read_table, read_tables, table_path
 from footcast.streaming.demand import DailyDemand, ForecastErrors, WeeklyVisits
 from footcast.streaming.job import replay_table, watch_folder
 from footcast.streaming.scoring import RequestScoring
-from footcast.streaming.visits import VisitIngest, VisitorState
+from footcast.streaming.visits import VisitIngest, VisitLedger, VisitorState
 from footcast.streaming.weather import WeeklyWeather
 from tests.support import (
     assert_matches_sql,
@@ -75,7 +75,7 @@ def test_a_crash_changes_nothing(
 ):
     job = kind(spark, str(tmp_path), *read_tables(spark, awkward_dir, *context))
     for attribute, stored in vars(job).items():
-        if isinstance(stored, KeyedTable):
+        if isinstance(stored, KeyedTable | VisitLedger):
             setattr(job, attribute, replace(stored, compact_after=2))
     result = crash_and_resume(job, awkward_dir, name, tmp_path / "inbox", monkeypatch)
     assert_matches_sql(result, awkward_dir, sql)
