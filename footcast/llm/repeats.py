@@ -227,10 +227,16 @@ def _repeated_spans(
     return _moved(fragments.join(spans, "key"), F.col("source"), F.col("offset"))
 
 
-def _cut_out(rows: pa.StructArray) -> dict:
+def _cut_out(rows: pa.StructArray, whole_characters: bool) -> dict:
     """Merge each text's sorted spans into maximal runs, and remove those."""
     content, offsets = flat_bytes(rows.field("content"))
     row, start, end = _fields(rows.field("spans"))
+    if whole_characters:
+        continues = np.append(content & 0xC0 == 0x80, False)
+        continues[offsets] = False
+        for _ in range(3):
+            start = start - continues[offsets[row] + start]
+            end = end + continues[offsets[row] + end]
     reach = np.maximum.accumulate(offsets[row] + end)
     first = np.flatnonzero(run_starts(row) | (offsets[row] + start > np.roll(reach, 1)))
     row, start, end = row[first], start[first], np.maximum.reduceat(end, first)
@@ -246,14 +252,18 @@ def _cut_out(rows: pa.StructArray) -> dict:
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = 1 << 18
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    shard_bytes: int = 1 << 18,
+    whole_characters: bool = False,
 ) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` that also starts somewhere else.
 
     Adds ``removed_spans``, the maximal removed runs as byte offsets ``start`` and ``end``
     (exclusive), and ``kept_bytes``, the rest of the UTF-8 ``text``. Columns of those names are
     replaced. Every occurrence goes, so there are no ties to break. A string may repeat within its
-    own text, overlapping itself, but never runs from one text into the next.
+    own text, overlapping itself, but never runs from one text into the next. With
+    ``whole_characters``, a character that a cut would split goes too, so the rest is valid text.
 
     Each row is a document, even if its ``doc_id`` is null or shared, so repeated rows erase each
     other. A null text is empty, and an empty table stays empty. Texts of any length are searched
@@ -273,4 +283,5 @@ def remove_repeats(
     marked = docs.drop(*added).select(F.struct("*").alias("doc"), key).join(spans, "key", "left")
     with_spans = F.struct(F.col("doc.text").cast("binary").alias("content"), "spans")
     schema = "removed_spans array<struct<start: long, end: long>>, kept_bytes binary"
-    return with_kernel_columns(marked, with_spans, _cut_out, schema).select("doc.*", *added)
+    cut_out = partial(_cut_out, whole_characters=whole_characters)
+    return with_kernel_columns(marked, with_spans, cut_out, schema).select("doc.*", *added)

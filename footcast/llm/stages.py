@@ -5,7 +5,6 @@ last return just ``DOCUMENT_COLUMNS``, so extra columns are dropped whatever the
 read whole, nulls outside ``doc_id`` and ``text`` are passed on, and an empty table stays empty.
 """
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from footcast.llm.lsh_forest import jaccard_join
 from footcast.llm.quality import with_quality
 from footcast.llm.queries import GOOD_QUALITY, learn_languages, learn_quality, packed_pieces
 from footcast.llm.repeats import remove_repeats
-from footcast.llm.tasks import with_kernel_columns
+from footcast.llm.tasks import whole_text
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 SURE_LANGUAGE = 0.5
@@ -52,19 +51,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return kept.dropDuplicates(["doc_id"])
 
 
-def _whole_characters(kept: pa.Array) -> dict:
-    return {"text": [content.decode(errors="ignore") for content in kept.to_pylist()]}
-
-
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut every repeated passage of 200 bytes or more out of the texts, and recount ``n_chars``.
 
     A character that a cut splits goes whole. Documents left blank go, as do those that were null or
     blank before. Repeated rows of 200 bytes or more erase each other.
     """
-    cut = remove_repeats(docs.select(DOCUMENT_COLUMNS)).drop("text", "removed_spans")
     return (
-        with_kernel_columns(cut, F.col("kept_bytes"), _whole_characters, "text string")
+        remove_repeats(docs.select(DOCUMENT_COLUMNS), whole_characters=True)
+        .withColumn("text", whole_text("kept_bytes"))
         .where(F.col("text").rlike(r"\S"))
         .withColumn("n_chars", F.length("text").cast("long"))
         .select(DOCUMENT_COLUMNS)

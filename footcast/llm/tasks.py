@@ -6,6 +6,7 @@ import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from typing import TypeVar
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ from footcast.llm.arrays import SLICE_BYTES, slices
 from footcast.session import session_setting
 from footcast.sources.storage import child, materialize, scratch_folder, scratch_space, write_file
 
+Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
 Keeper = Callable[[DataFrame], DataFrame]
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -43,6 +45,18 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and may idle for long."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _in_slices(batches: Iterator[Batch], measured: str | None, max_bytes: int) -> Iterator[Batch]:
+    for batch in batches:
+        for part in slices(batch[measured] if measured else batch, max_bytes):
+            yield batch[part]
+
+
 def with_kernel_columns(
     rows: DataFrame,
     value: Column,
@@ -58,9 +72,9 @@ def with_kernel_columns(
 
     @F.arrow_udf(schema)
     def apply_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
-            for part in slices(values, max_bytes):
-                yield pa.record_batch(kernel(values[part])).to_struct_array()
+        for columns in map(kernel, _in_slices(batches, None, max_bytes)):
+            yield pa.record_batch(columns).to_struct_array()
+        _release_memory()
 
     new = f"kernel_{uuid.uuid4().hex}"
     # Called nondeterministic only so that a later filter doesn't evaluate the kernel again.
@@ -79,9 +93,8 @@ def map_slices(
     ship_library(rows.sparkSession)
 
     def apply_kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch[measured], max_bytes):
-                yield pa.record_batch(kernel(batch[part]))
+        yield from map(pa.record_batch, map(kernel, _in_slices(batches, measured, max_bytes)))
+        _release_memory()
 
     return rows.mapInArrow(apply_kernel, schema)
 

@@ -1,32 +1,37 @@
 """Tokenising documents with a byte-level BPE and cutting the long ones into pieces."""
 
 import json
-import re
-from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from footcast.llm.arrays import binary_array, offsets_of, owners
+from footcast.llm.arrays import binary_array, flat_bytes, hash_words, offsets_of, owners
 from footcast.llm.packing import SEQUENCE_TOKENS
 from footcast.llm.tasks import map_slices, whole_text
 
 ID_BYTES = 4
-# The byte-level splitter always cuts before a space that a visible character follows.
-_WORD = re.compile(r".[^ ]*(?: (?!\S)[^ ]*)*", re.DOTALL)
-_OPENS_A_WORD = re.compile(r" \S")
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_BYTES = 1 << 23
 _WORDS_PER_CALL = 50
+# The bytes with which white space can begin in UTF-8.
+_BEGINS_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+
+
+def _word_openings(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Marks the spaces before a visible character, where the byte-level splitter always cuts."""
+    openings = np.append((content == ord(" ")) & ~_BEGINS_SPACE[np.roll(content, -1)], False)
+    openings[offsets - 1] = False
+    return openings
 
 
 class _WordEncoder:
-    """Encodes texts word by word, and remembers the words, as most of them come again."""
+    """Encodes texts word by word, and remembers the first words it meets, mostly common ones."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
@@ -37,52 +42,63 @@ class _WordEncoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         for token_id, added in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[token_id] = len(added.content.encode())
-        self._known: dict[str, bytes] = {}
+        self._words = self._ids = pa.array([b""])
+        self._sorted_hashes, self._entries = np.array([2**64 - 1], np.uint64), np.array([0])
 
-    def _encode_words(self, words: set[str]) -> Iterator[tuple[str, bytes]]:
+    def _tokenise(self, words: pa.Array) -> pa.Array:
         """Encode words many to a call, and part their ids again by counting bytes."""
-        joinable = list(filter(_OPENS_A_WORD.match, words))
-        alone = list(words.difference(joinable))
-        firsts = range(0, len(joinable), _WORDS_PER_CALL)
-        calls = ["".join(joinable[at : at + _WORDS_PER_CALL]) for at in firsts] + alone
+        content, offsets = flat_bytes(words)
+        begins_call = ~_word_openings(content, offsets)[offsets]
+        begins_call[::_WORDS_PER_CALL] = True
+        calls = binary_array(content, offsets[begins_call]).cast(pa.string()).to_pylist()
         encodings = self._tokenizer.encode_batch_fast(calls, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
-        word_bounds = offsets_of([len(word.encode()) for word in joinable + alone])
-        cuts = ID_BYTES * np.searchsorted(offsets_of(self._token_bytes[ids]), word_bounds)
-        content = ids.tobytes()
-        return zip(joinable + alone, [content[first:end] for first, end in pairwise(cuts.tolist())])
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids, as little-endian unsigned 32-bit numbers."""
-        if len(self._known) > _REMEMBERED_WORDS:
-            # The words that came first are mostly the common ones.
-            for word in list(islice(reversed(self._known), len(self._known) // 4)):
-                del self._known[word]
-        split = [_WORD.findall(text) for text in texts]
-        if new := set().union(*split).difference(self._known):
-            self._known.update(self._encode_words(new))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+        cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return binary_array(ids, ID_BYTES * cuts)
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        hashes = hash_words(words)
+        order = np.argsort(hashes)
+        places, entry = np.searchsorted(self._sorted_hashes, hashes[order]), np.empty_like(order)
+        entry[order] = self._entries[places]
+        is_new = pc.not_equal(self._words.take(entry), words).to_numpy(zero_copy_only=False)[order]
+        new, places = order[is_new], places[is_new]
+        entry[new] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._tokenise(words.take(new))])
+        if self._words.nbytes < _REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, words.take(new)]), ids
+            self._sorted_hashes = np.insert(self._sorted_hashes, places, hashes[new])
+            self._entries = np.insert(self._entries, places, entry[new])
+        return ids.take(entry)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' ids end to end, and each text's offset among them."""
+        content, offsets = flat_bytes(texts)
+        is_cut = _word_openings(content, offsets)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        coded = binary_array(content, cuts).dictionary_encode()
+        ids, word_offsets = flat_bytes(self._ids_of(coded.dictionary).take(coded.indices))
+        return ids.view("<u4"), word_offsets[np.searchsorted(cuts, offsets)] // ID_BYTES
 
 
 _worker_encoder = lru_cache(maxsize=1)(_WordEncoder)
 
 
 def _cut(docs: pa.RecordBatch, definition: str, end_id: int, capacity: int) -> dict:
-    end = end_id.to_bytes(ID_BYTES, "little")
-    encoded = [ids + end for ids in _worker_encoder(definition).encode(docs["text"].to_pylist())]
-    tokens = np.array([len(ids) // ID_BYTES for ids in encoded])
+    ids, offsets = _worker_encoder(definition).encode(docs["text"])
+    tokens = np.diff(offsets) + 1
     first_pieces = offsets_of(-(-tokens // capacity))
     doc = owners(first_pieces)
     pieces_after = first_pieces[doc + 1] - 1 - np.arange(len(doc))
     stop = tokens[doc] - capacity * pieces_after
     length = np.minimum(stop, capacity)
-    content = np.frombuffer(b"".join(encoded), np.uint8)
     return {
         "doc_id": docs["doc_id"].take(doc),
         "piece": (np.arange(len(doc)) - first_pieces[doc]).astype(np.int32),
         "start": stop - length,
         "length": length,
-        "ids": binary_array(content, ID_BYTES * offsets_of(length)),
+        "ids": binary_array(np.insert(ids, offsets[1:], end_id), ID_BYTES * offsets_of(length)),
     }
 
 
