@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from footcast.llm.arrays import flat_lists
 from footcast.llm.hamming import CODE_BITS, BinaryCoder, MultiIndex, fit_coder
-from footcast.llm.tasks import ship_library
+from footcast.llm.tasks import ship_library, store
 
 _log = logging.getLogger(__name__)
 _ANSWER = pa.schema(
@@ -102,7 +102,7 @@ class VectorIndex:
         ship_library(vectors.sparkSession)
         lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
         self._length, self._count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        self._settings, self._rows = settings, self._fitting(vectors)
+        self._settings, self._rows = settings, store(self._fitting(vectors))
         sample = self._sample(settings.sample_rows, settings.seed).toArrow()
         self._coder = fit_coder(_matrix(sample) if self._count else np.ones((1, 1)), settings.seed)
 
