@@ -36,7 +36,7 @@ def _cut_into_files(rows: DataFrame, pieces: int, folder: str) -> None:
 def replay_table(
     spark: SparkSession, data_dir: str, table: str, staging_dir: str, batches: int = 3
 ) -> DataFrame:
-    """Stream a stored table as a backfill: in ``batches`` parts or more, of bounded size.
+    """Stream a stored table as a backfill: in about ``batches`` parts, or more if they are large.
 
     A batch holds whole files, so a table with enough of them is read in place. One with too few
     has each file cut up into ``staging_dir``. That happens once per file, and from then on for any
@@ -50,7 +50,8 @@ def replay_table(
             if not is_complete(spark, pieces):
                 _cut_into_files(reader.parquet(unquote(file)), batches, pieces)
         folder = child(staging_dir, "*")
-    share = estimated_bytes(reader.parquet(folder)) // batches + 1
+    # With a tenth to spare, files of slightly uneven size don't spill into further batches.
+    share = int(1.1 * estimated_bytes(reader.parquet(folder)) / batches) + 1
     return watch_folder(spark, folder, table, min(share, MAX_BATCH_BYTES))
 
 
