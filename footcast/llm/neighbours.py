@@ -1,24 +1,33 @@
 """Approximate nearest neighbours by multi-index hashing, reranked by Euclidean distance.
 
-Rows are dealt into shards by a hash of their id, so a flood of equal vectors spreads evenly, and
-queries into blocks. A task indexes one shard and answers one block from it. Only each shard's best
-answers are shuffled on.
+An index is a stored table of vectors and their binary codes, with the learned coder and a
+calibrated Hamming radius. A search deals the rows into shards by a hash of their id, so a flood of
+equal vectors spreads evenly, and the queries into blocks. A task probes one shard's substring
+tables for one block, and only each shard's best answers within the radius are shuffled on.
 """
 
 import logging
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footcast.llm.arrays import flat_lists
 from footcast.llm.hamming import CODE_BITS, BinaryCoder, MultiIndex, fit_coder
-from footcast.llm.tasks import ship_library, store
+from footcast.llm.tasks import store, with_kernel_columns
+from footcast.sources.storage import (
+    MissingOutputError,
+    child,
+    read_document,
+    scratch_folder,
+    write_document,
+)
 
 _log = logging.getLogger(__name__)
+_ROWS, _METADATA = "rows.parquet", "index.json"
 _ANSWER = pa.schema(
     {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "hamming": pa.int32()}
 )
@@ -54,30 +63,42 @@ def _usable(rows: DataFrame) -> DataFrame:
     ).select(F.col("vec_id").cast("long"), "embedding")
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return flat_lists(rows["embedding"])[0].astype(np.float64).reshape(rows.num_rows, -1)
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return flat_lists(vectors)[0].astype(np.float64).reshape(len(vectors), -1)
+
+
+def _sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
+    return rows.orderBy(F.xxhash64("vec_id", F.lit(seed)), "embedding").limit(size)
+
+
+def _coded(rows: DataFrame, coder: BinaryCoder) -> DataFrame:
+    """One row per id among the usable vectors of the coder's length, with its ``code``."""
+    fitting = _usable(rows).where(F.size("embedding") == len(coder.centre))
+    return with_kernel_columns(
+        fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding")),
+        F.col("embedding"),
+        lambda vectors: {"code": coder.encode(_matrix(vectors)).view(np.int64)},
+        "code long",
+    )
 
 
-def _answer_block(
-    shard: pa.Table, queries: pa.Table, coder: BinaryCoder, radius: int | None, wanted: int
-) -> pa.Table:
-    """Each query's nearest rows of one shard. Without a radius, all rows are compared."""
+def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    codes = rows["code"].to_numpy().view(np.uint64)
+    return rows["vec_id"].to_numpy(), _matrix(rows["embedding"]), codes
+
+
+def _answer_block(shard: pa.Table, queries: pa.Table, radii: list[int], wanted: int) -> pa.Table:
+    """Each query's nearest rows of one shard, within the first of the radii that holds enough."""
     if not shard.num_rows or not queries.num_rows:
         return _ANSWER.empty_table()
-    ids, vectors, points = shard["vec_id"].to_numpy(), _matrix(shard), _matrix(queries)
-    index = MultiIndex(coder.encode(vectors))
-
-    def candidates(code: np.uint64) -> np.ndarray:
-        for reach in range(CODE_BITS if radius is None else radius, CODE_BITS, 2):
-            rows = index.within(code, reach)
-            if len(rows) > wanted:
-                return rows
-        return np.arange(len(ids))
-
-    answers = []
-    for query_id, point, code in zip(queries["vec_id"].to_numpy(), points, coder.encode(points)):
-        rows = candidates(code)
-        rows = rows[ids[rows] != query_id]
+    ids, vectors, codes = _arrays(shard)
+    index, answers = MultiIndex(codes), []
+    for query_id, point, code in zip(*_arrays(queries)):
+        for radius in radii:
+            rows = index.within(code, radius) if radius < CODE_BITS else np.arange(len(ids))
+            rows = rows[ids[rows] != query_id]
+            if len(rows) >= wanted:
+                break
         gaps = vectors[rows]
         gaps -= point
         distances = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
@@ -85,38 +106,25 @@ def _answer_block(
             close = distances <= np.partition(distances, wanted - 1)[wanted - 1]
             rows, distances = rows[close], distances[close]
         best = np.lexsort((ids[rows], distances))[:wanted]
-        bits = np.bitwise_count(index.codes[rows[best]] ^ code)
+        bits = np.bitwise_count(codes[rows[best]] ^ code)
         answers.append((np.full(len(best), query_id), ids[rows[best]], distances[best], bits))
     return pa.table([np.concatenate(column) for column in zip(*answers)], _ANSWER)
 
 
+@dataclass(frozen=True)
 class VectorIndex:
-    """Searches the rows ``vec_id``, ``embedding`` of a table. Other columns are ignored.
-
-    Rows take no part, as candidates or as queries, if their id is null, or if their vector is null,
-    zero, holds a null or non-finite component, or hasn't the table's most common length. Rows that
-    share an id count once, with the smallest of their vectors. An empty table answers nothing.
-    """
-
-    def __init__(self, vectors: DataFrame, settings: SearchSettings = DEFAULT_SEARCH):
-        ship_library(vectors.sparkSession)
-        lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
-        self._length, self._count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        self._settings, self._rows = settings, store(self._fitting(vectors))
-        sample = self._sample(settings.sample_rows, settings.seed).toArrow()
-        self._coder = fit_coder(_matrix(sample) if self._count else np.ones((1, 1)), settings.seed)
-
-    def _fitting(self, rows: DataFrame) -> DataFrame:
-        fitting = _usable(rows).where(F.size("embedding") == self._length)
-        return fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    """A stored index of ``size`` rows, as ``build_index`` or ``load_index`` returns it."""
 
-    def _sample(self, size: int, seed: int) -> DataFrame:
-        return self._rows.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(size)
+    rows: DataFrame
+    size: int
+    coder: BinaryCoder
+    radius: int
+    settings: SearchSettings
 
-    def _nearest(self, queries: DataFrame, count: int, radius: int | None) -> DataFrame:
-        coder, wanted = self._coder, self._settings.neighbours
-        shards = max(1, math.ceil(self._count / self._settings.shard_rows))
-        blocks = max(1, math.ceil(count / self._settings.block_queries))
+    def _nearest(self, queries: DataFrame, count: int, radii: list[int]) -> DataFrame:
+        wanted = self.settings.neighbours
+        shards = max(1, math.ceil(self.size / self.settings.shard_rows))
+        blocks = max(1, math.ceil(count / self.settings.block_queries))
 
         def one_of(parts: int) -> Column:
             return F.pmod(F.hash("vec_id"), F.lit(parts))
@@ -126,15 +134,15 @@ class VectorIndex:
 
         def cells(rows: DataFrame, shard: Column, block: Column):
             # Fresh aliases keep the two sides apart when the queries are rows of the same table.
-            columns = [F.col(name).alias(name) for name in ("vec_id", "embedding")]
+            columns = [F.col(name).alias(name) for name in ("vec_id", "embedding", "code")]
             placed = rows.select(shard.alias("shard"), block.alias("block"), *columns)
             return placed.groupBy("shard", "block")
 
         answers = (
-            cells(self._rows, one_of(shards), each_of(blocks))
+            cells(self.rows, one_of(shards), each_of(blocks))
             .cogroup(cells(queries, each_of(shards), one_of(blocks)))
             .applyInArrow(
-                lambda shard, block: _answer_block(shard, block, coder, radius, wanted),
+                lambda shard, block: _answer_block(shard, block, radii, wanted),
                 "query_id long, vec_id long, score double, hamming int",
             )
         )
@@ -142,31 +150,90 @@ class VectorIndex:
         ranked = answers.select("query_id", rank.alias("rank"), "vec_id", "score", "hamming")
         return ranked.where(F.col("rank") <= wanted)
 
-    def calibrated_radius(self) -> int:
-        """The smallest Hamming radius that reaches the target recall, measured by brute force."""
-        settings = self._settings
-        probes = self._sample(settings.probe_rows, settings.seed + 1)
-        truth = self._nearest(probes, settings.probe_rows, None).toArrow()["hamming"].to_numpy()
-        if not len(truth):
-            return CODE_BITS
-        radius = int(np.quantile(truth, settings.target_recall, method="higher"))
-        _log.info("Hamming radius %d has a recall of %.3f", radius, np.mean(truth <= radius))
-        return radius
+    def calibrated(self) -> "VectorIndex":
+        """The index with the smallest radius that reaches the target recall, by brute force."""
+        settings = self.settings
+        probes = _sample(self.rows, settings.probe_rows, settings.seed + 1)
+        truth = self._nearest(probes, settings.probe_rows, [CODE_BITS]).toArrow()
+        if not truth.num_rows:
+            return replace(self, radius=CODE_BITS)
+        bits = truth["hamming"].to_numpy()
+        radius = int(np.quantile(bits, settings.target_recall, method="higher"))
+        _log.info("Hamming radius %d has a recall of %.3f", radius, np.mean(bits <= radius))
+        return replace(self, radius=radius)
 
     def search(self, queries: DataFrame, radius: int | None = None) -> DataFrame:
         """Each query's nearest rows among all whose code is within ``radius`` bits of its own.
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id``, the Euclidean distance ``score`` and the
         codes' distance ``hamming``. Ties go to the smaller id, and a row with the query's own id is
-        no candidate. The radius is calibrated unless given, and widens where it holds too few rows.
+        no candidate. Queries are chosen as ``build_index`` chooses rows. The radius is the index's
+        unless given. Just the queries for which all shards together hold too few rows within it
+        are asked again, with widening radii.
         """
-        queries = self._fitting(queries)
-        radius = self.calibrated_radius() if radius is None else radius
-        return self._nearest(queries, queries.count(), radius)
+        queries = store(_coded(queries, self.coder))
+        radius = self.radius if radius is None else radius
+        found = store(self._nearest(queries, queries.count(), [radius]))
+        served = found.where(F.col("rank") == self.settings.neighbours).select("query_id")
+        lonely = queries.join(served.toDF("vec_id"), "vec_id", "left_anti")
+        if not (count := lonely.count()):
+            return found
+        widened = self._nearest(lonely, count, [*range(radius + 2, CODE_BITS, 2), CODE_BITS])
+        return found.join(served, "query_id", "left_semi").unionByName(widened)
 
     def recall(self, queries: DataFrame, found: DataFrame) -> float:
         """The share of the queries' true neighbours, by brute force, that ``found`` holds."""
-        queries, pair = self._fitting(queries), ["query_id", "vec_id"]
-        truth = self._nearest(queries, queries.count(), None)
+        queries, pair = _coded(queries, self.coder), ["query_id", "vec_id"]
+        truth = self._nearest(queries, queries.count(), [CODE_BITS])
         hits = truth.join(found.select(*pair, F.lit(1.0).alias("hit")), pair, "left")
         return hits.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
+
+
+def _learn_coder(vectors: DataFrame, settings: SearchSettings) -> BinaryCoder:
+    """Fit codes to a bounded sample of the usable vectors of the most common length."""
+    usable, length = _usable(vectors), F.size("embedding").alias("length")
+    commonest = usable.groupBy(length).count().orderBy(F.desc("count"), "length").first()
+    if commonest is None:
+        return fit_coder(np.ones((1, 1)), settings.seed)
+    sample = _sample(usable.where(length == commonest.length), settings.sample_rows, settings.seed)
+    return fit_coder(_matrix(sample.toArrow()["embedding"]), settings.seed)
+
+
+def build_index(
+    vectors: DataFrame, settings: SearchSettings = DEFAULT_SEARCH, path: str | None = None
+) -> VectorIndex:
+    """Index the rows ``vec_id``, ``embedding`` of a table. Other columns are ignored.
+
+    The index is saved under ``path``, which must not hold one yet, or else in scratch space.
+    Rows take no part if their id is null, or if their vector is null, zero, holds a null or
+    non-finite component, or hasn't the table's most common length. Rows that share an id count
+    once, with the smallest of their vectors. The index of an empty table answers nothing.
+    """
+    spark = vectors.sparkSession
+    path, coder = path or scratch_folder(spark), _learn_coder(vectors, settings)
+    coded = _coded(vectors, coder)
+    coded.write.mode("errorifexists").parquet(child(path, _ROWS))
+    rows = spark.read.schema(coded.schema).parquet(child(path, _ROWS))
+    index = VectorIndex(rows, rows.count(), coder, CODE_BITS, settings).calibrated()
+    metadata = {
+        "size": index.size,
+        "radius": index.radius,
+        "settings": asdict(settings),
+        "coder": {name: values.tolist() for name, values in asdict(coder).items()},
+    }
+    write_document(spark, child(path, _METADATA), metadata)
+    return index
+
+
+def load_index(spark: SparkSession, path: str) -> VectorIndex:
+    """Open a saved index. One whose build didn't finish is refused."""
+    metadata = read_document(spark, child(path, _METADATA))
+    if not metadata:
+        raise MissingOutputError(f"there is no finished vector index at {path}")
+    return VectorIndex(
+        spark.read.parquet(child(path, _ROWS)),
+        metadata["size"],
+        BinaryCoder(**{name: np.array(values) for name, values in metadata["coder"].items()}),
+        metadata["radius"],
+        SearchSettings(**metadata["settings"]),
+    )

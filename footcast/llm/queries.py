@@ -9,7 +9,7 @@ from footcast.llm import pieces
 from footcast.llm.language_id import LanguageIdentifier, train_language_identifier, with_language
 from footcast.llm.language_model import train_and_score
 from footcast.llm.lsh_forest import jaccard_join
-from footcast.llm.neighbours import VectorIndex
+from footcast.llm.neighbours import build_index
 from footcast.llm.packing import pack
 from footcast.llm.quality import QualityVoters, train_quality_voters, with_quality
 from footcast.llm.repeats import remove_repeats
@@ -79,7 +79,7 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all embeddings to each one whose id is divisible by 100."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
-    return VectorIndex(vectors).search(vectors.where(F.col("vec_id") % 100 == 0))
+    return build_index(vectors).search(vectors.where(F.col("vec_id") % 100 == 0))
 
 
 def fingerprint_matches(spark: SparkSession, data_dir: str) -> DataFrame:

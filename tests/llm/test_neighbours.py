@@ -4,10 +4,14 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from footcast.llm.hamming import MultiIndex, fit_coder
-from footcast.llm.neighbours import SearchSettings, VectorIndex
+from footcast.llm.neighbours import SearchSettings, build_index, load_index
+from footcast.sources.storage import MissingOutputError
+from tests.support import assert_same_rows
+from tests.work import measured_work
 
 SMALL_CELLS = SearchSettings(shard_rows=500, block_queries=25, sample_rows=400, probe_rows=60)
 
@@ -40,7 +44,7 @@ def test_recall_against_brute_force(spark, clusters):
     centres = 3 * random.normal(size=(clusters, 48))
     vectors = centres[random.integers(clusters, size=1200)] + random.normal(size=(1200, 48))
     table = vector_table(spark, list(enumerate(vectors.tolist())))
-    queries, index = table.where("vec_id % 20 = 0"), VectorIndex(table, SMALL_CELLS)
+    queries, index = table.where("vec_id % 20 = 0"), build_index(table, SMALL_CELLS)
     found = index.search(queries).collect()
 
     distances = np.linalg.norm(vectors[::20, None] - vectors, axis=2)
@@ -54,7 +58,7 @@ def test_recall_against_brute_force(spark, clusters):
 def test_a_flood_of_equal_vectors_is_ranked_by_id(spark):
     others = np.random.default_rng(1).normal(size=(800, 8)).tolist()
     table = vector_table(spark, list(enumerate([[1.0] * 8] * 400 + others)))
-    found = VectorIndex(table, SMALL_CELLS).search(table.where("vec_id = 3"), radius=0)
+    found = build_index(table, SMALL_CELLS).search(table.where("vec_id = 3"), radius=0)
     assert [row.vec_id for row in found.orderBy("rank").collect()] == [0, 1, 2, *range(4, 11)]
 
 
@@ -63,11 +67,44 @@ def test_odd_rows_take_no_part_and_few_candidates_all_come_back(spark):
     usable = [(0, [1.0, 0.0]), (1, [-4.0, 0.0]), (2, [1.0, 2.0]), (2, [1.0, 2.0]), (3, [1.0, -2.0])]
     table = vector_table(spark, [*usable, (None, [1.0, 0.1]), *enumerate(unusable, 10)])
     table = table.withColumns({"shard": F.lit("x"), "score": F.lit("x"), "rank": F.lit(0)})
-    found = VectorIndex(table).search(table).orderBy("query_id", "rank").collect()
+    found = build_index(table).search(table).orderBy("query_id", "rank").collect()
     assert [row[:4] for row in found[:3]] == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, 5.0)]
     assert [row.query_id for row in found] == [0] * 3 + [1] * 3 + [2] * 3 + [3] * 3
 
 
 def test_an_empty_table_answers_nothing(spark):
     table = vector_table(spark, [])
-    assert VectorIndex(table).search(table).collect() == []
+    assert build_index(table).search(table).collect() == []
+
+
+def tight_clusters(spark, clusters=50, members=12):
+    random = np.random.default_rng(2)
+    centres = np.repeat(random.normal(size=(clusters, 64)), members, axis=0)
+    vectors = centres + random.normal(scale=1e-6, size=centres.shape)
+    return vector_table(spark, list(enumerate(vectors.tolist())))
+
+
+def test_a_saved_index_answers_alike_and_is_never_written_over(spark, tmp_path):
+    table, path = tight_clusters(spark), str(tmp_path / "index")
+    with pytest.raises(MissingOutputError):
+        load_index(spark, path)
+    built, queries = build_index(table, SMALL_CELLS, path), table.where("vec_id % 20 = 0")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        build_index(queries, SMALL_CELLS, path)
+    loaded = load_index(spark, path)
+    assert (loaded.size, loaded.radius, loaded.settings) == (600, built.radius, SMALL_CELLS)
+    assert_same_rows(loaded.search(queries), built.search(queries))
+
+
+def test_only_queries_with_too_few_close_rows_widen_the_radius(spark):
+    table, shards = tight_clusters(spark), 20
+    index = build_index(table, SearchSettings(shard_rows=600 // shards))
+    with measured_work(spark) as work:
+        found = index.search(table, radius=2).collect()
+    assert len(found) == 6000 and all(row.query_id // 12 == row.vec_id // 12 for row in found)
+    assert work["shuffled"] < shards * len(found) / 4
+
+    stranger = vector_table(spark, [(1000, [1.0, -1.0] * 32)])
+    found = index.search(table.where("vec_id = 0").union(stranger), radius=2)
+    expected = [(query_id, rank) for query_id in (0, 1000) for rank in range(1, 11)]
+    assert_same_rows(found.select("query_id", "rank"), expected)
