@@ -17,6 +17,7 @@ from footcast.llm.components import connected_components
 from footcast.llm.tasks import Keeper, join_summary
 
 BLOCK_ITEMS = 1 << 19
+CLASS_COLUMNS = ["doc_id", "class_id", "n_links"]
 # What a set weighs beyond its items. It limits a block to about a thousand sets.
 _SET_WEIGHT = 512
 # Items held by more sets of a tile than this are counted by a matrix product, not pair by pair.
@@ -128,6 +129,7 @@ def link_classes(
     """Verify the tiles, and give each described document its ``class_id`` and ``n_links``.
 
     ``planned`` is the result of ``plan_tiles``, with each node's ``copies`` and sorted ``items``.
+    Linked documents also get a ``root``, which tells classes apart even if ids are repeated.
     """
     found = keep(
         planned.select("node", "block", "copies", "items", F.explode("meets").alias("other"))
@@ -151,9 +153,7 @@ def link_classes(
     )
     linked = keep(linked.where(F.col("n_links") > 0))
     names = linked.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    classes = join_summary(linked, names, "root").select("digest", "class_id", "n_links")
-    return described.select("doc_id", "digest").join(classes, "digest", "left").select(
-        "doc_id",
-        F.coalesce("class_id", "doc_id").alias("class_id"),
-        F.zeroifnull("n_links").alias("n_links"),
+    classes = join_summary(linked, names, "root").drop("doc_id")
+    return described.join(classes, "digest", "left").withColumns(
+        {"class_id": F.coalesce("class_id", "doc_id"), "n_links": F.zeroifnull("n_links")}
     )

@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footcast.llm.arrays import (
@@ -27,8 +27,16 @@ from footcast.llm.arrays import (
     ranges,
     split_words,
 )
-from footcast.llm.links import BLOCK_ITEMS, collapse_copies, describe_sets, link_classes, plan_tiles
+from footcast.llm.links import (
+    BLOCK_ITEMS,
+    CLASS_COLUMNS,
+    collapse_copies,
+    describe_sets,
+    link_classes,
+    plan_tiles,
+)
 from footcast.llm.tasks import (
+    Keeper,
     join_summary,
     store,
     temporary_tables,
@@ -39,6 +47,7 @@ from footcast.operators.joins import join_few
 
 _SYMBOL_BYTES = 2
 _MAX_DEPTH = 16
+_ROW = ["doc_id", "row_key"]
 
 
 @dataclass(frozen=True)
@@ -157,6 +166,30 @@ def _climb(leaves: DataFrame, settings: JoinSettings) -> DataFrame:
     return crowded.select("node", "size", "bucket", (depth == stop).alias("opens"))
 
 
+def _keyed(docs: DataFrame, content: Column) -> DataFrame:
+    """The rows with an id, and a ``row_key`` that tells apart different texts under one id."""
+    row_key = F.xxhash64("doc_id", "text").alias("row_key")
+    return docs.where(F.col("doc_id").isNotNull()).select("doc_id", row_key, content)
+
+
+def _classified(docs: DataFrame, settings: JoinSettings, keep: Keeper) -> DataFrame:
+    texts = _keyed(docs, whole_text().alias("text"))
+    sign = partial(_sign, settings=settings)
+    schema = "digest binary, size long, signature binary"
+    described = keep(with_kernel_columns(texts, F.col("text"), sign, schema).drop("text"))
+    nodes = keep(collapse_copies(described, "row_key"))
+    members = keep(_climb(keep(_matched_leaves(nodes, settings)), settings))
+    planned = plan_tiles(members, keep, settings.block_items)
+    candidates = planned.join(nodes.select("node", "row_key", "copies"), "node")
+    with_shingles = with_kernel_columns(
+        join_few(texts, keep(candidates), "row_key").dropDuplicates(["row_key"]),
+        F.col("text"),
+        lambda batch: {"items": list_array(*shingle_sets(batch, settings.shingle_words))},
+        "items array<long>",
+    )
+    return link_classes(described, nodes, with_shingles, settings.threshold, keep)
+
+
 def jaccard_join(docs: DataFrame, settings: JoinSettings = DEFAULT_JOIN) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` and ``n_links``.
 
@@ -168,21 +201,22 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = DEFAULT_JOIN) -> Data
     rows are copies like any others: they all come back, linked to each other. An empty table gives
     an empty result, and columns other than ``doc_id`` and ``text`` are ignored.
     """
-    texts = docs.where(F.col("doc_id").isNotNull()).select(
-        "doc_id", whole_text().alias("text"), F.xxhash64("doc_id", "text").alias("row_key")
-    )
-    sign = partial(_sign, settings=settings)
-    schema = "digest binary, size long, signature binary"
     with temporary_tables(docs.sparkSession) as keep:
-        described = keep(with_kernel_columns(texts, F.col("text"), sign, schema).drop("text"))
-        nodes = keep(collapse_copies(described, "row_key"))
-        members = keep(_climb(keep(_matched_leaves(nodes, settings)), settings))
-        planned = plan_tiles(members, keep, settings.block_items)
-        candidates = planned.join(nodes.select("node", "row_key", "copies"), "node")
-        with_shingles = with_kernel_columns(
-            join_few(texts, keep(candidates), "row_key").dropDuplicates(["row_key"]),
-            F.col("text"),
-            lambda batch: {"items": list_array(*shingle_sets(batch, settings.shingle_words))},
-            "items array<long>",
-        )
-        return store(link_classes(described, nodes, with_shingles, settings.threshold, keep))
+        return store(_classified(docs, settings, keep).select(CLASS_COLUMNS))
+
+
+def first_of_each_class(docs: DataFrame, settings: JoinSettings = DEFAULT_JOIN) -> DataFrame:
+    """The whole row with the smallest ``doc_id`` of each class that ``jaccard_join`` finds.
+
+    Of repeated rows one stays. Different texts that share an id are judged one by one, and if they
+    tie for the first place in a class, a hash of the text decides. Rows without an id go.
+    """
+    with temporary_tables(docs.sparkSession) as keep:
+        linked = _classified(docs, settings, keep).where(F.col("n_links") > 0)
+        members = keep(linked.select("root", F.struct(_ROW).alias("row")).distinct())
+        firsts = members.groupBy("root").agg(F.min("row").alias("first"))
+        later = join_summary(members, firsts, "root").where(F.col("row") != F.col("first"))
+        surplus = store(later.select("row.*"))
+    # Repeated rows collapse before the one shuffle of the texts, which the join then reuses.
+    rows = _keyed(docs, F.struct("*").alias("doc")).dropDuplicates(_ROW)
+    return rows.join(surplus, _ROW, "left_anti").select("doc.*")

@@ -25,7 +25,14 @@ from footcast.llm.arrays import (
     slices,
     split_words,
 )
-from footcast.llm.links import BLOCK_ITEMS, collapse_copies, describe_sets, link_classes, plan_tiles
+from footcast.llm.links import (
+    BLOCK_ITEMS,
+    CLASS_COLUMNS,
+    collapse_copies,
+    describe_sets,
+    link_classes,
+    plan_tiles,
+)
 from footcast.llm.tasks import (
     join_summary,
     ship_library,
@@ -181,4 +188,5 @@ def match_fingerprints(
         described = keep(with_kernel_columns(texts, whole_text(), describe, schema).drop("text"))
         nodes = keep(collapse_copies(described))
         planned = plan_tiles(keep(_pruned_postings(nodes, threshold)), keep, block_items)
-        return store(link_classes(described, nodes, planned.join(nodes, "node"), threshold, keep))
+        classes = link_classes(described, nodes, planned.join(nodes, "node"), threshold, keep)
+        return store(classes.select(CLASS_COLUMNS))

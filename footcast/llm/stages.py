@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footcast.llm.language_id import with_language
-from footcast.llm.lsh_forest import jaccard_join
+from footcast.llm.lsh_forest import first_of_each_class
 from footcast.llm.quality import with_quality
 from footcast.llm.queries import GOOD_QUALITY, learn_languages, learn_quality, packed_pieces
 from footcast.llm.repeats import remove_repeats
@@ -45,10 +45,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Keep the smallest ``doc_id`` of each class of exact and near copies.
 
     A text without words is no one's copy. Rows without an id go, and of repeated rows one stays.
+    Different texts that share an id are judged one by one.
     """
-    firsts = jaccard_join(docs).where(F.col("doc_id") == F.col("class_id"))
-    kept = docs.select(DOCUMENT_COLUMNS).join(firsts, "doc_id", "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    return first_of_each_class(docs.select(DOCUMENT_COLUMNS))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

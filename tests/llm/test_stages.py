@@ -66,6 +66,15 @@ def test_one_document_of_each_class_stays(apply):
     assert kept_ids(result) == [1, 3, 5, 6, 7]
 
 
+def test_texts_that_share_an_id_are_judged_one_by_one(apply):
+    first, second, third, fourth = (prose(seed, 400) for seed in range(4))
+    texts = [first, second, reworded(first, 1), third, fourth, reworded(fourth, 2)]
+    result = apply(stages.drop_near_duplicates, texts, ids=[1, 1, 2, 2, 3, 3])
+    kept = sorted((row.doc_id, row.text) for row in result.collect())
+    assert kept[:3] == sorted([(1, first), (1, second), (2, third)])
+    assert kept[3:] in ([(3, texts[4])], [(3, texts[5])])
+
+
 def test_repeated_passages_are_cut_at_whole_characters(apply):
     passage, long = prose(1), prose(2, 100_000)
     texts = [f"a{passage}é", f"{long}{passage}è", passage, prose(3), prose(3), None, " ", "short"]
