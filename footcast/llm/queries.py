@@ -70,10 +70,10 @@ def learn_quality(spark: SparkSession, data_dir: str) -> QualityVoters:
     return train_quality_voters(read_corpus_table(spark, data_dir), labels)
 
 
-def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place and checksum of every piece, when the documents fill sequences of 1024 tokens."""
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' token ids in pieces of at most 1024, each with a checksum."""
     cut = token_pieces(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), END_OF_DOCUMENT)
-    return pack(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return cut.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies, in as few sequences of 1024 tokens as are found."""
-    return packed_pieces(read_corpus_table(spark, data_dir))
+    return pack(training_pieces(read_corpus_table(spark, data_dir)).drop("ids"))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

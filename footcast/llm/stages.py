@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from footcast.llm.language_id import with_language
 from footcast.llm.lsh_forest import first_of_each_class
+from footcast.llm.packing import pack
 from footcast.llm.quality import with_quality
-from footcast.llm.queries import GOOD_QUALITY, learn_languages, learn_quality, packed_pieces
+from footcast.llm.queries import GOOD_QUALITY, learn_languages, learn_quality, training_pieces
 from footcast.llm.repeats import remove_repeats
 from footcast.llm.tasks import whole_text
 
@@ -66,5 +67,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 1024. A null or empty text is one end token."""
-    return packed_pieces(docs)
+    """Place every row's tokens in sequences of 1024. A null or empty text is one end token.
+
+    Each piece keeps its ``ids``, as its text may no longer be the one in ``documents``.
+    ``packing.assemble`` joins them into whole sequences. Repeated rows are all placed.
+    """
+    return pack(training_pieces(docs))

@@ -1,14 +1,16 @@
 """The whole corpus pipeline on a corpus with planted junk, copies and shared passages."""
 
-from collections import Counter
+from collections import defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from footcast.llm.queries import tokenizer_file
+from footcast.llm.packing import assemble
+from footcast.llm.queries import END_OF_DOCUMENT, tokenizer_file
 from footcast.sources.tables import table_path
-from tests.llm.corpus import documents, prose, reworded
+from tests.llm.corpus import by_id, documents, prose, reworded
 from tests.llm.test_stages import shouted
 
 
@@ -23,8 +25,11 @@ def test_just_the_clean_text_is_packed(spark, tmp_path):
     labels = docs.select("doc_id", (F.col("doc_id") < 84).cast("int").alias("quality"))
     labels.write.parquet(table_path(str(tmp_path), "labels"))
 
-    packed = Counter()
-    for piece in corpus_pipeline.run(spark, str(tmp_path)).collect():
-        packed[piece.doc_id] += piece.length
+    pieces, packed = corpus_pipeline.run(spark, str(tmp_path)), defaultdict(list)
+    sequences = by_id(assemble(pieces), "sequence_id")
+    for piece in pieces.orderBy("piece").collect():
+        ids = np.frombuffer(sequences[piece.sequence_id].ids, "<u4")
+        packed[piece.doc_id] += ids[piece.offset : piece.offset + piece.length].tolist()
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    assert packed == {doc_id: len(tokenizer.encode(text)) + 1 for doc_id, text in enumerate(clean)}
+    expected = [[*tokenizer.encode(text).ids, END_OF_DOCUMENT] for text in clean]
+    assert packed == dict(enumerate(expected))
