@@ -13,7 +13,7 @@ from footcast.functions.dates import REPORTING_SPAN, SEASONS, DateSpan, season,
 from footcast.functions.nulls import or_zero, present
 from footcast.functions.weather import WEATHER_FLAGS
 from footcast.operators.calendars import date_range, with_holiday_flag
-from footcast.operators.joins import lookup
+from footcast.operators.joins import lookup, unpruned
 from footcast.operators.reports import visits_per_day, visits_per_landmark
 
 CONTROL_DAY_OFFSETS = (-14, -7, 7, 14)
@@ -34,9 +34,9 @@ def weather_impact(visits: DataFrame, catalogue: DataFrame, weather: DataFrame)
         SERIES,
         "inner",
     )
-    daily = visits_per_day(visits, *SERIES)
+    daily = visits_per_day(visits, *SERIES).where(present(*SERIES, "date"))
     observed = (
-        lookup(daily, days, CITY_DAY, SERIES, "inner", skew_like=catalogue)
+        lookup(daily, days, CITY_DAY, SERIES, "inner", skew_like=unpruned(daily))
         .groupBy(*SERIES, "flags")
         .agg(F.sum("visits").alias("visits"))
     )

@@ -27,7 +27,8 @@ def lookup(
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Finding the hot keys takes a
     second pass over the facts. Where those are costly to compute, ``skew_like`` offers a cheaper
-    table that holds some or all of the key columns in about the same proportions.
+    table that holds some or all of the key columns in about the same proportions, such as the
+    :func:`unpruned` aggregate that they come from.
     """
     broadcastable_sides = [dimension, facts] if how == "inner" else [dimension]
     if any(map(_within_broadcast_threshold, broadcastable_sides)):
@@ -47,6 +48,15 @@ def lookup(
     return salted_facts.join(salted_dimension, [*keys, "_salt"], how).drop("_salt")
 
 
+def unpruned(aggregate: DataFrame) -> DataFrame:
+    """The same rows, behind a filter that mentions every column.
+
+    A second reader then reuses the aggregate's shuffle. With fewer columns it would get a shuffle
+    of its own, and scan the source again.
+    """
+    return aggregate.where(F.pmod(F.hash(*aggregate.columns), F.lit(2)) >= 0)
+
+
 def join_few(rows: DataFrame, wanted: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An ``inner`` or ``left_semi`` join that shuffles hardly any ``rows`` without a partner.
 

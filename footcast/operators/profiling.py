@@ -13,7 +13,7 @@ from footcast.functions.dates import REPORTING_SPAN, DateSpan
 from footcast.functions.nulls import or_zero, present
 from footcast.functions.weather import derived_flags
 from footcast.operators.cleaning import lacks_key
-from footcast.operators.joins import lookup
+from footcast.operators.joins import lookup, unpruned
 from footcast.operators.reports import visits_per_day, visits_per_landmark
 from footcast.operators.weekly import MIN_HISTORY_ROWS, series_window, weekly_counts, weekly_weather
 from footcast.schemas import INT, STRING, schema_of
@@ -137,7 +137,7 @@ def series_coverage(visits: DataFrame, catalogue: DataFrame, weather: DataFrame)
     """Per landmark: the gaps in its history, and the training rows hit by gaps or no weather."""
     in_order = series_window()
     counts, weather_weeks = weekly_counts(visits), weekly_weather(weather)
-    weeks = lookup(counts, weather_weeks, CITY_WEEK, SERIES, skew_like=catalogue).select(
+    weeks = lookup(counts, weather_weeks, CITY_WEEK, SERIES, skew_like=unpruned(counts)).select(
         *SERIES,
         WEEK,
         F.isnull("weather_days").alias("lacks_weather"),

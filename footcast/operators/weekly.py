@@ -14,7 +14,7 @@ from footcast.columns import CITY_DAY, CITY_WEEK, COUNT, SERIES, SERIES_WEEK, TA
 from footcast.functions.dates import days_between, is_weekend, season, week_start
 from footcast.functions.nulls import or_zero, present
 from footcast.operators.calendars import with_holiday_flag
-from footcast.operators.joins import lookup
+from footcast.operators.joins import lookup, unpruned
 from footcast.schemas import WEEKLY_FEATURES
 
 ROLLING_ROWS = 4
@@ -186,7 +186,8 @@ def inputs_of_summary(summary: DataFrame, context: FeatureContext) -> DataFrame:
     rows = with_lags(summary).where(has_history())
     # The lags leave the rows partitioned by landmark, which the catalogue join reuses.
     rows = rows.join(catalogue, list(SERIES), "left")
-    rows = lookup(rows, weekly_context(weather, events), CITY_WEEK, SERIES, skew_like=catalogue)
+    city_weeks = weekly_context(weather, events)
+    rows = lookup(rows, city_weeks, CITY_WEEK, SERIES, skew_like=unpruned(summary))
     rows = with_holiday_flag(rows, holidays).withColumns(
         {
             "events_count_week": or_zero("events_count_week"),

@@ -1,8 +1,10 @@
 """Properties of the physical plans that only matter on large data, so no result would show them."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from footcast.operators.weekly import feature_table
 from footcast.plans import analysis, demand_index, estimates, features, quality, reports
@@ -43,6 +45,27 @@ def test_features_scan_few_columns_once_and_need_one_window(spark, sample_dir, n
     assert plan.count("Window [") == 1
 
 
+def test_a_city_of_unlisted_landmarks_is_spread_over_tasks(spark, sample_dir, no_broadcast):
+    landmarks, visit = 3000, read_table(spark, sample_dir, "visits").dropna().limit(1)
+    # Four weeks of visits leave each landmark one feature row, all in the same city and week.
+    visits = visit.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(4 * landmarks))))
+    visits = visits.withColumns(
+        {
+            "city": F.lit("Unlisted"),
+            "landmark_id": (F.col("n") % landmarks).cast("string"),
+            "visit_timestamp": F.timestamp_add(
+                "WEEK", F.ceil(F.col("n") / landmarks), "visit_timestamp"
+            ),
+        }
+    )
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        rows = feature_table(visits, features.read_context(spark, sample_dir))
+        placed = rows.withColumn("task", F.spark_partition_id()).collect()
+    tasks = Counter(row.task for row in placed)
+    assert tasks.total() == landmarks
+    assert max(tasks.values()) < landmarks * 0.6
+
+
 def test_the_reporting_span_reaches_the_scan(spark, sample_dir):
     (scan,) = visit_scans(final_plan(analysis.visitor_cohort_retention(spark, sample_dir)))
     assert "GreaterThanOrEqual(visit_timestamp,2023-01-01" in scan
