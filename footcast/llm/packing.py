@@ -40,7 +40,8 @@ def pack(
 ) -> DataFrame:
     """Give each row a ``sequence_id`` and an ``offset`` there, by its ``length`` alone.
 
-    The pieces are sorted by length and dealt in turn into groups of about ``group_pieces``, so each
+    A piece of ``capacity`` tokens is a sequence by itself, and is never shuffled.
+    The others are sorted by length and dealt in turn into groups of about ``group_pieces``, so each
     group mirrors the whole corpus, however many pieces share a length. Each group is packed by bin
     completion. ``is_optimal`` tells whether its packing was proven the best before the search had
     spent ``steps_per_piece``; if not, it is still whole and no worse than best fit.
@@ -52,7 +53,7 @@ def pack(
     ship_library(pieces.sparkSession)
     given = pieces.drop(*_PLACE).select(F.struct("*").alias("piece"), "length")
     keyed = store(given.withColumn("key", F.monotonically_increasing_id()))
-    fitting = keyed.select("key", "length").where(F.col("length").between(1, capacity))
+    fitting = keyed.select("key", "length").where(F.col("length").between(1, capacity - 1))
     # Turns count up within each sorted range, so every range deals to all the groups evenly.
     in_turn = store(
         fitting.orderBy("length", "key").withColumn("turn", F.monotonically_increasing_id())
@@ -63,7 +64,9 @@ def pack(
         lambda group: _pack_group(group, capacity, steps_per_piece),
         "key long, sequence_id long, offset long, is_optimal boolean",
     )
-    return keyed.join(places, "key", "left").select("piece.*", *_PLACE)
+    is_full = F.col("length").eqNullSafe(capacity)
+    alone = keyed.where(is_full).select("piece.*", "key", F.lit(0), F.lit(True))
+    return keyed.where(~is_full).join(places, "key", "left").select("piece.*", *_PLACE).union(alone)
 
 
 def assemble(packed: DataFrame) -> DataFrame:
