@@ -34,8 +34,14 @@ _BINS = 32
 # For each scale on which the trees can learn the target: the way there and the way back.
 _TARGET_SCALES = {"log": (F.log1p, F.expm1), "count": (F.col, F.col)}
 _MAX_PARTITION_ROWS = 200_000
-# What one more partition costs in histograms to merge, measured in rows.
+# What one more partition costs in histograms to merge, measured in rows, up to a shallow depth.
 _PARTITION_OVERHEAD = 1200
+_SHALLOW_DEPTH = 5
+# So few partitions are affordable at any depth.
+_FEW_PARTITIONS = 4
+# Spark keeps 4 bytes per tree for each row, beside its binned inputs.
+_BINNED_ROW_BYTES = 200
+_MAX_PARTITION_BYTES = 360_000_000
 
 
 @dataclass(frozen=True)
@@ -57,6 +63,26 @@ class ForestSettings:
 COMPACT_FOREST = ForestSettings(trees=24)
 
 
+def training_partitions(rows: int, settings: ForestSettings) -> int:
+    """Over how many partitions to spread ``rows`` training rows.
+
+    Each partition shuffles a histogram for every node, however few rows it has. A further level
+    doubles the nodes but adds only one pass over the rows, so deeper trees get fewer and larger
+    partitions, as far as those fit in memory.
+    """
+
+    def nodes_per_level(depth: int) -> float:
+        return (2**depth - 1) / depth
+
+    def balanced(rows: float) -> float:
+        return max(math.sqrt(rows / _PARTITION_OVERHEAD), rows / _MAX_PARTITION_ROWS)
+
+    depth = max(settings.max_depth, _SHALLOW_DEPTH)
+    affordable = balanced(rows * (nodes_per_level(_SHALLOW_DEPTH) / nodes_per_level(depth)))
+    in_memory = rows * (_BINNED_ROW_BYTES + 4 * settings.trees) / _MAX_PARTITION_BYTES
+    return math.ceil(min(balanced(rows), max(affordable, in_memory, _FEW_PARTITIONS)))
+
+
 def _write_means(means: DataFrame, path: str) -> None:
     replacing(means).partitionBy("input").parquet(path)
 
@@ -152,10 +178,9 @@ class DemandForest:
         to_scale, _ = _TARGET_SCALES[settings.target_scale]
         label = to_scale(TARGET).alias("_label")
         examples = encoder.encode(train).select(*SERIES_WEEK, encoder.vector(), label)
-        # Bootstrap samples follow partitions and row order. Fixing both by the rows alone makes a
-        # seed repeatable on any cluster and from any files.
-        balanced = math.sqrt(encoder.train_rows / _PARTITION_OVERHEAD)
-        partitions = math.ceil(max(balanced, encoder.train_rows / _MAX_PARTITION_ROWS))
+        # Bootstrap samples follow partitions and row order. Fixing both by the rows and settings
+        # alone makes a seed repeatable on any cluster and from any files.
+        partitions = training_partitions(encoder.train_rows, settings)
         laid_out = examples.repartition(partitions, *SERIES_WEEK).sortWithinPartitions(*SERIES_WEEK)
         regressor = RandomForestRegressor(
             featuresCol="_inputs",

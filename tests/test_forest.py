@@ -1,6 +1,7 @@
 """The forest itself, on feature rows with a planted pattern."""
 
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from footcast.columns import (
@@ -115,6 +116,18 @@ def test_every_tree_draws_from_all_rows_of_a_large_table(spark, tmp_path):
     assert drawn == pytest.approx([40_000] * 60, rel=0.03)
 
 
+def test_deep_trees_merge_the_histograms_of_fewer_partitions(spark, monkeypatch):
+    split, layouts = planted_split(spark, 41_200, {TARGET: F.col("id") % 100}), {}
+
+    def note_layout(regressor, rows):
+        layouts[regressor.getMaxDepth()] = (rows.rdd.getNumPartitions(), rows.count())
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", note_layout)
+    for depth in (5, 10):
+        DemandForest.fit(split.train, ForestSettings(trees=24, max_depth=depth))
+    assert layouts == {5: (6, 40_000), 10: (4, 40_000)}
+
+
 def test_importance_finds_the_inputs_that_matter(split, forest):
     ranking = sorted(what_if.input_importance(forest, split.test).collect())
     assert [row.importance_rank for row in ranking] == list(range(1, 27))
