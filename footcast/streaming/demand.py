@@ -63,6 +63,9 @@ class DailyDemand(StreamJob):
 
     Visits are counted per day first. A changed day then has its own trailing total and those of the
     six days after it redone, from the stored counts of just the days around it.
+
+    City-days take a few bytes each in Parquet, so by their file size Spark would broadcast millions
+    of them to every task. They are merge-joined instead, and a task holds only its own share.
     """
 
     output_mode = "update"
@@ -82,22 +85,24 @@ class DailyDemand(StreamJob):
         return visits_per_day(stream.where(present("city", "visit_timestamp")), "city")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        changed = self.counts.upsert(rows, batch)
-
-        def days_from(first: int) -> DataFrame:
-            shifted = changed.withColumn("shift", F.explode(F.sequence(F.lit(first), F.lit(6))))
-            return shifted.select("city", F.date_add("date", "shift").alias("date"))
-
-        is_near = among_values_of(days_from(-6), "date")
+        changed = self.counts.upsert(rows, batch).select(*CITY_DAY, F.lit(True).alias("changed"))
+        around = F.explode(F.sequence(F.lit(-6), F.lit(6))).alias("shift")
+        shifted = changed.select("date").distinct().select("date", around)
+        is_near = among_values_of(shifted.select(F.date_add("date", "shift").alias("date")), "date")
         week = Window.partitionBy("city").orderBy(F.unix_date("date")).rangeBetween(-6, 0)
         days = (
             self.counts.read()
             .where(is_near)
-            .withColumn("trailing_7d_visits", F.sum("visits").over(week))
-            .join(days_from(0), list(CITY_DAY), "left_semi")
+            .join(changed.hint("merge"), list(CITY_DAY), "left")
+            .select(
+                *_DAILY_VISITS.names,
+                F.sum("visits").over(week).alias("trailing_7d_visits"),
+                F.max("changed").over(week).alias("is_stale"),
+            )
+            .where("is_stale")
         )
         for context in (self._weather, self._events):
-            days = days.join(context.where(is_near), list(CITY_DAY), "left")
+            days = days.join(context.where(is_near).hint("merge"), list(CITY_DAY), "left")
         self.table.upsert(days.withColumn("max_event_intensity", or_zero("intensity")), batch)
 
     def result(self) -> DataFrame:

@@ -144,3 +144,15 @@ def test_a_batch_of_requests_reads_only_the_weeks_it_asks_about(spark, sample_di
         job.store(job.transform(table(spark, "request_payloads", [(1, None, body)])), 0)
     assert job.result().first().status == "ok"
     assert work["read"] < read_features(spark, paths.features).count() / 20
+
+
+def test_a_late_day_redoes_its_week_without_a_broadcast(spark, awkward_dir, tmp_path):
+    context = read_tables(spark, awkward_dir, "weather_daily", "city_events")
+    job = DailyDemand(spark, str(tmp_path), *context)
+    with measured_work(spark) as work:
+        for batch, days in enumerate([(10, 17, 18), (11,)]):
+            visits = table(spark, "visits", [visit(f"2023-01-{day}") for day in days])
+            job.store(job.transform(visits), batch)
+    trailing = {row.date.day: row.trailing_7d_visits for row in job.result().collect()}
+    assert trailing == {10: 1, 11: 2, 17: 2, 18: 2}
+    assert work["broadcasts"] == 0

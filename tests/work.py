@@ -11,7 +11,10 @@ _PLAIN_LOG = {"spark.eventLog.compress": "false", "spark.eventLog.rolling.enable
 
 @contextmanager
 def measured_work(spark):
-    """Yields a counter that holds the records ``read`` and ``shuffled`` once the block ends."""
+    """Yields a counter that holds the records ``read`` and ``shuffled`` once the block ends.
+
+    ``broadcasts`` counts the plans that send a table to every task.
+    """
     context, work = spark.sparkContext._jsc.sc(), Counter()
     settings = context.getConf()
     for key, value in _PLAIN_LOG.items():
@@ -34,6 +37,7 @@ def measured_work(spark):
             context.removeSparkListener(listener)
             listener.stop()
         for event in map(json.loads, Path(folder, "work").read_text().split("\n")[:-1]):
+            work["broadcasts"] += "BroadcastExchange" in event.get("physicalPlanDescription", "")
             if metrics := event.get("Task Metrics"):
                 work["read"] += metrics["Input Metrics"]["Records Read"]
                 work["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
