@@ -5,11 +5,13 @@ them all in executor state, each batch is checked against the stored visits. Cop
 and so share their day, which means that only the days in the batch have to be read.
 """
 
+import math
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +27,9 @@ from footcast.sources.tables import read_partitions
 from footcast.streaming.job import StreamJob, among_values_of
 
 _USER_BUCKETS = 1024
+_ID_BUCKETS = 1024
+_TASK_ROWS = 250_000
+_FILE_ORDER = ("visit_month", "batch", "visit_date")
 _SIGHTINGS = schema_of(
     visit_id=STRING, user_id=LONG, city=STRING, landmark_id=STRING, visit_timestamp=LOCAL_TIME
 )
@@ -41,13 +46,53 @@ _VISITORS = schema_of(
 )
 
 
-def _write_batch(rows: DataFrame, path: str, batch: int) -> None:
+def _deal_by_month(rows: DataFrame) -> DataFrame:
+    """Shuffle visits into tasks of equal size, numbered in ``_task``, keeping copies together.
+
+    The months are laid end to end and cut into tasks, so a small month makes one or two files, and
+    a large one is split by a hash of the id.
+    """
+    scrambled = F.xxhash64("visit_id")
+    buckets = rows.groupBy("visit_month", F.pmod(scrambled, F.lit(_ID_BUCKETS))).count()
+    sizes = buckets.groupBy("visit_month").agg(F.sum("count"), F.max("count")).collect()
+    months, counts, fullest_buckets = zip(*sorted(sizes))
+    if max(fullest_buckets) > _TASK_ROWS:
+        # One visit's copies could swamp their task, so they are merged where they are read.
+        rows = rows.distinct()
+    starts = accumulate(counts, initial=0)
+    spans = [F.array(F.lit(start), F.lit(count)) for start, count in zip(starts, counts)]
+    span = F.map_from_arrays(F.lit(list(months)), F.array(*spans))[F.col("visit_month")]
+    task = F.floor((span[0] + F.pmod(scrambled, span[1])) / _TASK_ROWS).cast("int")
+    tasks = math.ceil(sum(counts) / _TASK_ROWS)
+    return rows.withColumn("_task", task).repartitionById(tasks, "_task")
+
+
+def _first_deliveries(arrivals: DataFrame, seen: DataFrame, batch: int) -> DataFrame:
+    """One copy of each arrival whose id is not ``seen``, laid out for the files of ``batch``.
+
+    One shuffle and one sort serve to drop copies, to meet the seen ids and to order the files.
+    """
+    ids = seen.where(present("visit_id")).select("visit_id", "visit_date", "visit_month")
+    details = [name for name in arrivals.columns if name not in ids.columns]
+    sides = [
+        rows.withColumns({"batch": F.lit(batch), "_is_new": F.lit(is_new)})
+        for rows, is_new in ((arrivals, True), (ids, False))
+    ]
+    same_id = Window.partitionBy(*_FILE_ORDER, "visit_id", "_task").orderBy("_is_new", *details)
+    is_unseen = F.first("_is_new").over(same_id.rowsBetween(Window.unboundedPreceding, 0))
+    is_first_copy = F.rank().over(same_id) == F.row_number().over(same_id)
+    return (
+        _deal_by_month(sides[0].unionByName(sides[1], allowMissingColumns=True))
+        .withColumn("_is_kept", is_unseen & is_first_copy)
+        .where("_is_kept")
+        .select(*arrivals.columns, "batch")
+    )
+
+
+def _write_batch(rows: DataFrame, path: str) -> None:
     """Replace the batch's own partitions, one for each month of ``rows``."""
     (
-        rows.withColumn("batch", F.lit(batch))
-        # Gathers each small month into one file, and splits a large one over several tasks.
-        .hint("rebalance", "visit_month")
-        .sortWithinPartitions("visit_month", "batch", "visit_date")
+        rows.sortWithinPartitions(*_FILE_ORDER)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("visit_month", "batch")
@@ -89,7 +134,9 @@ class VisitLedger:
         if batch == first_recent > 0:
             completed = self._read(self.path, None, range(batch - self.compact_after, batch))
             ids = completed.select("visit_id", "visit_date", "visit_month")
-            _write_batch(ids, compacted, batch - 1)
+            # Gathers each small month into one file, and splits a large one over several tasks.
+            gathered = ids.withColumn("batch", F.lit(batch - 1)).hint("rebalance", "visit_month")
+            _write_batch(gathered, compacted)
         recent = self._read(self.path, months, range(first_recent, batch))
         return self._read(compacted, months, None).unionByName(recent)
 
@@ -103,9 +150,9 @@ class VisitLedger:
         months, days = visits.agg(F.collect_set(month), F.collect_set(day)).first()
         on_those_days = F.col("visit_date").isin(days) | F.isnull("visit_date")
         seen = self._seen_before(batch, months).where(on_those_days)
-        unseen = visits.distinct().join(seen, "visit_id", "left_anti")
-        dated = unseen.withColumns({"visit_date": day, "visit_month": month})
-        _write_batch(dated, self.path, batch)
+        if months:
+            dated = visits.withColumns({"visit_date": day, "visit_month": month})
+            _write_batch(_first_deliveries(dated, seen, batch), self.path)
         return self._read(self.path, months, range(batch, batch + 1))
 
 

@@ -156,3 +156,30 @@ def test_a_late_day_redoes_its_week_without_a_broadcast(spark, awkward_dir, tmp_
     trailing = {row.date.day: row.trailing_7d_visits for row in job.result().collect()}
     assert trailing == {10: 1, 11: 2, 17: 2, 18: 2}
     assert work["broadcasts"] == 0
+
+
+def numbered_visits(spark, first, end, at="2023-01-02"):
+    """One visit for each number of the range, each by a user of its own."""
+    own = {"visit_id": F.col("id").cast("string"), "user_id": F.col("id")}
+    columns = [own.get(name, F.lit(value)).alias(name) for name, value in visit(at).items()]
+    return spark.range(first, end).select(*columns)
+
+
+def test_arriving_visits_are_shuffled_once(spark, tmp_path, no_broadcast):
+    ledger = VisitLedger(spark, str(tmp_path), VISITS)
+    ledger.append_unseen(numbered_visits(spark, 0, 1000), 0)
+    january = numbered_visits(spark, 0, 280_000).union(numbered_visits(spark, 500, 1500))
+    arrivals = january.union(numbered_visits(spark, 280_000, 300_000, "2023-02-01"))
+    with measured_work(spark) as work:
+        stored = ledger.append_unseen(arrivals, 1)
+    assert stored.count() == stored.select("visit_id").distinct().count() == 299_000
+    assert len(stored.inputFiles()) <= 3
+    assert work["shuffled"] < 1.2 * 300_000
+
+
+def test_a_flood_of_copies_is_merged_before_the_shuffle(spark, tmp_path):
+    copies = numbered_visits(spark, 0, 1).crossJoin(spark.range(300_000)).drop("id")
+    with measured_work(spark) as work:
+        stored = VisitLedger(spark, str(tmp_path), VISITS).append_unseen(copies, 0)
+    assert stored.count() == 1
+    assert work["shuffled"] < 3000
