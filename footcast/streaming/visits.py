@@ -207,7 +207,9 @@ class VisitorState(StreamJob):
             *[F.col(name).alias(f"first_{name}") for name in ("visit_id", *SERIES)],
         )
         stored = self.visitors.read(before=batch).where(among_values_of(arrivals, "user_bucket"))
-        known = stored.join(arrivals.select("user_id").distinct(), "user_id", "left_semi")
+        # Joining on all the table's keys reuses the shuffle by which it picks its current rows.
+        keys = list(self.visitors.keys)
+        known = stored.join(arrivals.select(*keys).distinct(), keys, "left_semi")
         first = F.struct("first_visit_at", "first_visit_id", "first_city", "first_landmark_id")
         merged = (
             arrivals.unionByName(known.drop("has_returned"))

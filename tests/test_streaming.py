@@ -183,3 +183,13 @@ def test_a_flood_of_copies_is_merged_before_the_shuffle(spark, tmp_path):
         stored = VisitLedger(spark, str(tmp_path), VISITS).append_unseen(copies, 0)
     assert stored.count() == 1
     assert work["shuffled"] < 3000
+
+
+def test_stored_visitors_are_shuffled_once_per_batch(spark, tmp_path, no_broadcast):
+    job, users = VisitorState(spark, str(tmp_path)), 150_000
+    job.store(job.transform(numbered_visits(spark, 0, users)), 0)
+    again = numbered_visits(spark, users, users + 5000, "2023-02-01")
+    with measured_work(spark) as work:
+        job.store(job.transform(again.withColumn("user_id", F.col("user_id") - users)), 1)
+    assert dict(job.result().groupBy("visits").count().collect()) == {1: users - 5000, 2: 5000}
+    assert work["shuffled"] < 1.5 * users
