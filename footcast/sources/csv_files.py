@@ -31,6 +31,8 @@ _FILE_ALIASES = {"city_events": ("events",)}
 # A quote that is never closed would make one record of the rest of its file. A record is cut at
 # about this size instead, and its parts are then rejected as malformed.
 _MAX_RECORD_BYTES = 1 << 28
+# Values may span lines, so a written file can only be read back whole, by a single task.
+_MAX_FILE_RECORDS = 200_000
 
 
 def _as_written(field: StructField) -> Column:
@@ -44,7 +46,8 @@ def _as_written(field: StructField) -> Column:
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace a folder of UTF-8 CSV files, each with a header. Nulls are empty fields."""
     require_replaceable(rows.sparkSession, path)
-    replacing(rows.select(*map(_as_written, rows.schema))).options(**_DIALECT).csv(path)
+    writer = replacing(rows.select(*map(_as_written, rows.schema)))
+    writer.options(**_DIALECT, maxRecordsPerFile=_MAX_FILE_RECORDS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from footcast.operators.csv_records import parse_lines
 from footcast.plans import features, ingest
@@ -191,3 +192,12 @@ def test_reading_refuses_a_reordered_header(spark, tmp_path):
     (tmp_path / "events.csv").write_text("event_type,date,city,event_intensity\nsport,,Avon,1\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_csv(spark, str(tmp_path / "events.csv"), RAW_TABLES["city_events"]).collect()
+
+
+def test_a_large_partition_is_written_as_files_of_bounded_size(spark):
+    rows = spark.range(450_000, numPartitions=1).withColumn("note", F.lit("two\nlines"))
+    path = scratch_folder(spark)
+    write_csv(rows, path)
+    intact = read_csv(spark, path, rows.schema).where(F.col("note") == "two\nlines")
+    files = intact.select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert sorted(size for _, size in files.collect()) == [50_000, 200_000, 200_000]
