@@ -17,8 +17,13 @@ from footcast.operators.joins import lookup, unpruned
 from footcast.operators.reports import visits_per_day, visits_per_landmark
 from footcast.operators.weekly import MIN_HISTORY_ROWS, series_window, weekly_counts, weekly_weather
 from footcast.schemas import INT, STRING, schema_of
+from footcast.session import session_setting, shuffle_partitions
+from footcast.sources.storage import scanned_bytes
 from footcast.sources.tables import small_table
 
+# A task's table of distinct values is about ten times the size of the Parquet that it reads.
+_PROFILE_TASK_BYTES = 16 << 20
+
 
 def daily_volume_profile(visits: DataFrame) -> DataFrame:
     """The distribution of each city's daily visit counts, with exact, interpolated quartiles.
@@ -55,8 +60,23 @@ def _as_text(column: str, kind: str) -> Column:
     return (F.col(column) + 0.0 if kind == "double" else F.col(column)).cast("string")
 
 
+def _in_small_tasks(totals: DataFrame, input_bytes: int) -> DataFrame:
+    """Compute a few ``totals`` so that more input makes more tasks, not larger ones."""
+    spark = totals.sparkSession
+    split = min(spark._jconf.filesMaxPartitionBytes(), _PROFILE_TASK_BYTES)
+    tasks = max(shuffle_partitions(spark), input_bytes // _PROFILE_TASK_BYTES)
+    with (
+        session_setting(spark, "spark.sql.files.maxPartitionBytes", str(split)),
+        session_setting(spark, "spark.sql.shuffle.partitions", str(tasks)),
+    ):
+        return small_table(spark, totals.collect(), totals.schema)
+
+
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Each table's shape, with the exact null and distinct counts of every column, in one pass."""
+    """Each table's shape, with the exact null and distinct counts of every column, in one pass.
+
+    That pass runs at once, and leaves one row per column.
+    """
     columns, scans = [], []
     for name, table in tables.items():
         first = len(columns)
@@ -70,6 +90,7 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
         F.sum(F.when(F.isnull("col"), F.col("count"))).alias("null_count"),
         F.count("col").alias("distinct_count"),
     )
+    counts = _in_small_tasks(counts, sum(map(scanned_bytes, tables.values())))
     schema = schema_of(number=INT, table_name=STRING, column_name=STRING, column_count=INT)
     profile = small_table(values.sparkSession, columns, schema).join(counts, "number", "left")
     return profile.fillna(0).select(

@@ -112,6 +112,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the sources that ``rows`` reads, leaving out those whose size is unknown."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size())]
+    return sum(size for size in sizes if size < rows.sparkSession._jconf.defaultSizeInBytes())
+
+
 def source_stamp(rows: DataFrame) -> dict:
     """A digest of the files behind ``rows``. It changes if one is added, removed or rewritten."""
     paths = [re.sub(r"([*?\[\]{}\\])", r"\\\1", unquote(uri)) for uri in rows.inputFiles()]

@@ -6,10 +6,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from footcast.operators.profiling import column_profile
 from footcast.operators.weekly import feature_table
 from footcast.plans import analysis, demand_index, estimates, features, quality, reports
 from footcast.session import session_setting
+from footcast.sources.storage import materialize
 from footcast.sources.tables import read_table
+from tests.work import measured_work
 
 
 def final_plan(rows):
@@ -90,3 +93,19 @@ def test_one_pass_over_the_visits_with_only_equi_joins(spark, sample_dir, no_bro
     plan = final_plan(job(spark, sample_dir))
     assert len(visit_scans(plan)) == 1
     assert not re.search("CartesianProduct|NestedLoop|Python", plan)
+
+
+def test_a_profile_gathers_distinct_values_in_small_tasks(spark):
+    digest = F.sha2(F.col("id").cast("string"), 512).alias("digest")
+    digests = materialize(spark.range(360_000, numPartitions=6).select(digest))
+    usual_split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    # As on a large table, splits are filled up instead of being spread over the cores.
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        with measured_work(spark) as work:
+            (profile,) = column_profile({"digests": digests}).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert tuple(profile) == ("digests", "digest", 360_000, 1, 0, 360_000)
+    assert work["most_read"] <= 120_000
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual_split

@@ -14,6 +14,7 @@ def measured_work(spark):
     """Yields a counter that holds the records ``read`` and ``shuffled`` once the block ends.
 
     ``broadcasts`` counts the plans that send a table to every task.
+    ``most_read`` is the number of records that the largest task read.
     """
     context, work = spark.sparkContext._jsc.sc(), Counter()
     settings = context.getConf()
@@ -39,5 +40,7 @@ def measured_work(spark):
         for event in map(json.loads, Path(folder, "work").read_text().split("\n")[:-1]):
             work["broadcasts"] += "BroadcastExchange" in event.get("physicalPlanDescription", "")
             if metrics := event.get("Task Metrics"):
-                work["read"] += metrics["Input Metrics"]["Records Read"]
+                read = metrics["Input Metrics"]["Records Read"]
+                work["read"] += read
+                work["most_read"] = max(work["most_read"], read)
                 work["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
