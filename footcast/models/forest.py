@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from footcast.columns import COUNT, PREDICTION, SERIES, SERIES_WEEK, TARGET
 from footcast.models.encoding import ModelInputs, fill_values
+from footcast.models.tree_growth import grow_forest
 from footcast.operators.joins import lookup
 from footcast.schemas import DOUBLE, STRING, schema_of
 from footcast.session import concurrently
@@ -42,6 +43,8 @@ _FEW_PARTITIONS = 4
 # Spark keeps 4 bytes per tree for each row, beside its binned inputs.
 _BINNED_ROW_BYTES = 200
 _MAX_PARTITION_BYTES = 360_000_000
+# From so many rows times trees, packing the rows into blocks repays its fixed cost.
+_MANY_DRAWS = 50_000_000
 
 
 @dataclass(frozen=True)
@@ -193,6 +196,10 @@ class DemandForest:
             featureSubsetStrategy=settings.inputs_per_split,
             seed=seed,
         )
+        is_large = encoder.train_rows * settings.trees >= _MANY_DRAWS
+        # Both ways grow the same trees.
+        if is_large and settings.inputs_per_split == "all":
+            return cls(encoder, grow_forest(regressor, laid_out), settings.target_scale)
         return cls(encoder, regressor.fit(laid_out), settings.target_scale)
 
     @property
