daily_peak_occupancy: shuffle whole visits by landmark and day

Symptom: The job shuffled over eight times the bytes it read.
Evidence: On 0.1 GB, each visit's arrival and departure crossed two shuffles as separate rows (176 and 269 MB), and 3.8 million hourly totals crossed another (168 MB).
Fix: Send each visit to its landmark's day as one row and split it there, so that only daily totals travel on. Days are cut into parts as shuffle partitions grow, which keeps a busy landmark spread out. Copies are still merged before any shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 927 -> 753 s, shuffle 8.45 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4390 -> 2599 s, shuffle 52.01 -> 22.71 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 5.28 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 914 -> 592 s, shuffle 8.40 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -1,5 +1,7 @@
 """How much demand there is: monthly subtotals, growth and peak occupancy."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,8 +11,11 @@ from footcast.functions.nulls import or_zero, present
 from footcast.operators.joins import lookup
 from footcast.operators.levels import PLACE_LEVELS, aggregate_by_level
 from footcast.operators.records import distinct_visits
+from footcast.session import shuffle_partitions
 
 _PLACED = [*SERIES, "visit_timestamp"]
+_DAYS_PER_YEAR = 365
+_MINUTES_PER_DAY = 24 * 60
 
 
 def _people() -> Column:
@@ -73,9 +78,23 @@ def year_over_year(visits: DataFrame) -> DataFrame:
     )
 
 
+def _period(instant: Column, tasks: int) -> Column:
+    """Consecutive numbers for days, or for parts of days so that a year has one for every task."""
+    day, parts = F.unix_date(F.to_date(instant)).cast("long"), math.ceil(tasks / _DAYS_PER_YEAR)
+    if parts == 1:
+        return day
+    minute = F.hour(instant) * 60 + F.minute(instant)
+    return day * parts + F.floor(minute * parts / _MINUTES_PER_DAY)
+
+
 def _movements(visits: DataFrame) -> DataFrame:
-    """Per landmark and instant: the net ``change`` in people present and the ``arrivals``."""
+    """Per landmark and instant: the net ``change`` in people present and the ``arrivals``.
+
+    One task sums up a landmark's whole ``period``. A visit is shuffled there as one row, or as two
+    if it ends in a later period. However crowded the period, the task holds one row per instant.
+    """
     timed = visits.where(present(*_PLACED)).where(F.col("session_duration_sec") > 0)
+    tasks = shuffle_partitions(visits.sparkSession)
     start = F.col("visit_timestamp")
     end = start + F.col("session_duration_sec") * F.expr("INTERVAL 1 SECOND")
 
@@ -84,11 +103,16 @@ def _movements(visits: DataFrame) -> DataFrame:
             instant.alias("instant"), change.alias("change"), F.lit(arrivals).alias("arrivals")
         )
 
+    periods = F.array_distinct(F.array(_period(start, tasks), _period(end, tasks)))
     in_and_out = F.array(movement(start, _people(), 1), movement(end, -_people(), 0))
     return (
         distinct_visits(timed, *_PLACED, "party_size", "session_duration_sec")
-        .select(*SERIES, F.inline(in_and_out))
-        .groupBy(*SERIES, "instant")
+        .withColumn("period", F.explode(periods))
+        # A task holds both steps of the sum and then a sort, so it gets a quarter of the usual rows.
+        .repartition(4 * tasks, *SERIES, "period")
+        .select(*SERIES, "period", F.inline(in_and_out))
+        .where(_period(F.col("instant"), tasks) == F.col("period"))
+        .groupBy(*SERIES, "period", "instant")
         .agg(F.sum("change").alias("change"), F.sum("arrivals").alias("arrivals"))
     )
 
@@ -96,33 +120,32 @@ def _movements(visits: DataFrame) -> DataFrame:
 def daily_peak_occupancy(visits: DataFrame) -> DataFrame:
     """The most people present at each landmark at any arrival of a day, and when that first was.
 
-    Arrivals and departures are summed within each hour, so a busy landmark is spread over as many
-    tasks as it has hours. The people carried into an hour, from however long ago, then follow
-    from a window over one row per hour.
+    Arrivals and departures are summed within periods of a day or less, which get shorter as the
+    shuffle partitions grow in number, so a busy landmark stays spread over the tasks. The people
+    carried into a period, from however long ago, then follow from a window over one row per period.
     """
-    # Sorts compare a short prefix first. Leading with a hash makes that prefix tell hours apart.
-    hour = ("hour_hash", *SERIES, "date", "hour")
-    since_hour_began = F.sum("change").over(Window.partitionBy(*hour).orderBy("instant"))
+    # Sorts compare a short prefix first. Leading with a hash makes that prefix tell periods apart.
+    period = ("period_hash", *SERIES, "period")
+    since_period_began = F.sum("change").over(Window.partitionBy(*period).orderBy("instant"))
     # Head counts are negated, so that one minimum finds the highest count at the earliest instant.
     candidate = F.struct((-F.col("present")).alias("negated"), "instant")
-    hours = (
+    periods = (
         _movements(visits)
-        .withColumns({"date": F.to_date("instant"), "hour": F.hour("instant")})
-        .withColumn("hour_hash", F.xxhash64(*hour[1:]))
-        .withColumn("present", since_hour_began)
-        .groupBy(*hour)
+        .withColumn("period_hash", F.xxhash64(*period[1:]))
+        .withColumn("present", since_period_began)
+        .groupBy(*period)
         .agg(
+            F.to_date(F.min("instant")).alias("date"),
             F.sum("change").alias("change"),
             F.sum("arrivals").alias("arrivals"),
             F.min(F.when(F.col("arrivals") > 0, candidate)).alias("peak"),
         )
+        .select(*SERIES, "date", "period", "change", "arrivals", "peak.*")
     )
-    until_hour_ends = F.sum("change").over(Window.partitionBy(*SERIES).orderBy("date", "hour"))
-    peak = F.min(
-        F.struct((F.col("peak.negated") - F.col("carried")).alias("negated"), "peak.instant")
-    )
+    until_period_ends = F.sum("change").over(Window.partitionBy(*SERIES).orderBy("date", "period"))
+    peak = F.min(F.struct((F.col("negated") - F.col("carried")).alias("negated"), "instant"))
     return (
-        hours.withColumn("carried", until_hour_ends - F.col("change"))
+        periods.withColumn("carried", until_period_ends - F.col("change"))
         .where(F.col("arrivals") > 0)
         .groupBy(*SERIES, "date")
         .agg(
