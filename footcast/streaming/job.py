stream_visitor_state: pass over each batch three times instead of six

Symptom: The job read almost seven rows for every visit in its input.
Evidence: Each batch was scanned for its days, for its size and to store it. The stored rows were then scanned for their user buckets, for their users and to sum them up.
Fix: Take days and sizes from one scan. Sum the new visits per user once and join the stored users to those sums. Stop listing user buckets as soon as all of them have turned up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 932 -> 748 s, shuffle 5.39 -> 5.15 GB, spill 0.00 -> 0.00 GB, read 6.85 -> 4.69 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3772 -> 3434 s, shuffle 33.61 -> 32.64 GB, spill 0.00 -> 0.00 GB, read 42.07 -> 28.48 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1095 -> 726 s, shuffle 4.98 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 6.84 -> 4.61 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -55,12 +55,17 @@ def replay_table(
     return watch_folder(spark, folder, table, min(share, MAX_BATCH_BYTES))
 
 
-def among_values_of(rows: DataFrame, column: str) -> Column:
+def among_values_of(rows: DataFrame, column: str, possible: int | None = None) -> Column:
     """A filter for the values that ``rows`` holds in a ``column`` of dates or bucket numbers.
 
     The calendar or the number of buckets bounds the list. As a literal, it lets scans of a stored
-    table skip the files and row groups of all other values.
+    table skip the files and row groups of all other values. If the leading rows already hold as
+    many values as are ``possible``, the list is complete without a pass over the rest.
     """
+    if possible:
+        leading = {value for (value,) in rows.select(column).take(32 * possible)}
+        if len(leading) == possible:
+            return F.col(column).isin(leading)
     return F.col(column).isin(rows.agg(F.collect_set(column)).first()[0])
 
 

@@ -6,12 +6,13 @@ and so share their day, which means that only the days in the batch have to be r
 """
 
 import math
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,7 +28,7 @@ from footcast.sources.tables import read_partitions
 from footcast.streaming.job import StreamJob, among_values_of
 
 _USER_BUCKETS = 1024
-_ID_BUCKETS = 1024
+_ID_BUCKETS = 32
 _TASK_ROWS = 250_000
 _FILE_ORDER = ("visit_month", "batch", "visit_date")
 _SIGHTINGS = schema_of(
@@ -46,19 +47,34 @@ _VISITORS = schema_of(
 )
 
 
-def _deal_by_month(rows: DataFrame) -> DataFrame:
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("visit_month", F.coalesce(year_month("visit_date"), F.lit("undated")))
+
+
+def _daily_sizes(visits: DataFrame) -> list[Row]:
+    """For each day, its month, its number of ``rows`` and about the ``most_copies`` of one visit.
+
+    Copies share a bucket of ids, and so lift it above the day's average bucket.
+    """
+    bucket = F.pmod(F.xxhash64("visit_id"), F.lit(_ID_BUCKETS))
+    most_copies = F.max("count") - F.sum("count") / _ID_BUCKETS
+    days = (
+        visits.groupBy("visit_date", bucket)
+        .count()
+        .groupBy("visit_date")
+        .agg(F.sum("count").alias("rows"), most_copies.alias("most_copies"))
+    )
+    return _with_month(days).collect()
+
+
+def _deal_by_month(rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     """Shuffle visits into tasks of equal size, numbered in ``_task``, keeping copies together.
 
-    The months are laid end to end and cut into tasks, so a small month makes one or two files, and
-    a large one is split by a hash of the id.
+    The months, whose rows ``sizes`` counts, are laid end to end and cut into tasks, so a small
+    month makes one or two files, and a large one is split by a hash of the id.
     """
     scrambled = F.xxhash64("visit_id")
-    buckets = rows.groupBy("visit_month", F.pmod(scrambled, F.lit(_ID_BUCKETS))).count()
-    sizes = buckets.groupBy("visit_month").agg(F.sum("count"), F.max("count")).collect()
-    months, counts, fullest_buckets = zip(*sorted(sizes))
-    if max(fullest_buckets) > _TASK_ROWS:
-        # One visit's copies could swamp their task, so they are merged where they are read.
-        rows = rows.distinct()
+    months, counts = zip(*sorted(sizes.items()))
     starts = accumulate(counts, initial=0)
     spans = [F.array(F.lit(start), F.lit(count)) for start, count in zip(starts, counts)]
     span = F.map_from_arrays(F.lit(list(months)), F.array(*spans))[F.col("visit_month")]
@@ -67,7 +83,9 @@ def _deal_by_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_task", task).repartitionById(tasks, "_task")
 
 
-def _first_deliveries(arrivals: DataFrame, seen: DataFrame, batch: int) -> DataFrame:
+def _first_deliveries(
+    arrivals: DataFrame, seen: DataFrame, sizes: Mapping[str, int], batch: int
+) -> DataFrame:
     """One copy of each arrival whose id is not ``seen``, laid out for the files of ``batch``.
 
     One shuffle and one sort serve to drop copies, to meet the seen ids and to order the files.
@@ -82,7 +100,7 @@ def _first_deliveries(arrivals: DataFrame, seen: DataFrame, batch: int) -> DataF
     is_unseen = F.first("_is_new").over(same_id.rowsBetween(Window.unboundedPreceding, 0))
     is_first_copy = F.rank().over(same_id) == F.row_number().over(same_id)
     return (
-        _deal_by_month(sides[0].unionByName(sides[1], allowMissingColumns=True))
+        _deal_by_month(sides[0].unionByName(sides[1], allowMissingColumns=True), sizes)
         .withColumn("_is_kept", is_unseen & is_first_copy)
         .where("_is_kept")
         .select(*arrivals.columns, "batch")
@@ -138,21 +156,26 @@ class VisitLedger:
             gathered = ids.withColumn("batch", F.lit(batch - 1)).hint("rebalance", "visit_month")
             _write_batch(gathered, compacted)
         recent = self._read(self.path, months, range(first_recent, batch))
-        return self._read(compacted, months, None).unionByName(recent)
+        return self._read(compacted, months, None).unionByName(recent) if first_recent else recent
 
     def append_unseen(self, visits: DataFrame, batch: int) -> DataFrame:
         """Store the visits that no earlier batch holds, and return them. Batches count from 0.
 
         A replayed batch finds the same visits again and overwrites its own partitions.
         """
-        month = F.coalesce(year_month("visit_timestamp"), F.lit("undated"))
-        day = F.to_date("visit_timestamp")
-        months, days = visits.agg(F.collect_set(month), F.collect_set(day)).first()
-        on_those_days = F.col("visit_date").isin(days) | F.isnull("visit_date")
+        arrivals = visits.withColumn("visit_date", F.to_date("visit_timestamp"))
+        days, sizes = _daily_sizes(arrivals), Counter()
+        for day in days:
+            sizes[day.visit_month] += day.rows
+        months, dates = set(sizes), [day.visit_date for day in days if day.visit_date]
+        on_those_days = F.col("visit_date").isin(dates) | F.isnull("visit_date")
         seen = self._seen_before(batch, months).where(on_those_days)
+        if any(day.most_copies > _TASK_ROWS for day in days):
+            # One visit's copies could swamp their task, so they are merged where they are read.
+            arrivals = arrivals.distinct()
         if months:
-            dated = visits.withColumns({"visit_date": day, "visit_month": month})
-            _write_batch(_first_deliveries(dated, seen, batch), self.path)
+            sizes.update(dict(seen.groupBy("visit_month").count().collect()))
+            _write_batch(_first_deliveries(_with_month(arrivals), seen, sizes, batch), self.path)
         return self._read(self.path, months, range(batch, batch + 1))
 
 
@@ -183,7 +206,7 @@ class VisitIngest(StreamJob):
 class VisitorState(StreamJob):
     """Each user's number of visits, first and latest visit, and whether they have returned.
 
-    A user's stored row and their new visits are merged by an ordinary aggregation, so the busiest
+    A batch's new visits are summed up per user before they meet the stored rows, so the busiest
     account costs one row per task. Users are stored by hash bucket, and a batch reads only its own.
     """
 
@@ -201,27 +224,27 @@ class VisitorState(StreamJob):
         arrivals = self.counted.append_unseen(rows, batch).select(
             "user_id",
             F.pmod(F.hash("user_id"), F.lit(_USER_BUCKETS)).alias("user_bucket"),
-            F.lit(1).alias("visits"),
             F.col("visit_timestamp").alias("first_visit_at"),
-            F.col("visit_timestamp").alias("last_visit_at"),
             *[F.col(name).alias(f"first_{name}") for name in ("visit_id", *SERIES)],
         )
-        stored = self.visitors.read(before=batch).where(among_values_of(arrivals, "user_bucket"))
-        # Joining on all the table's keys reuses the shuffle by which it picks its current rows.
         keys = list(self.visitors.keys)
-        known = stored.join(arrivals.select(*keys).distinct(), keys, "left_semi")
         first = F.struct("first_visit_at", "first_visit_id", "first_city", "first_landmark_id")
-        merged = (
-            arrivals.unionByName(known.drop("has_returned"))
-            .groupBy("user_id", "user_bucket")
-            .agg(
-                F.sum("visits").alias("visits"),
-                F.min(first).alias("first"),
-                F.max("last_visit_at").alias("last_visit_at"),
-            )
-            .select("*", "first.*", (F.col("visits") > 1).alias("has_returned"))
+        per_user = arrivals.groupBy(*keys).agg(
+            F.count("*").alias("new_visits"),
+            F.min(first).alias("new_first"),
+            F.max("first_visit_at").alias("new_last"),
+        )
+        in_their_buckets = among_values_of(arrivals, "user_bucket", possible=_USER_BUCKETS)
+        stored = self.visitors.read(before=batch).where(in_their_buckets)
+        # Both sides are already shuffled by all the table's keys, so the join adds no shuffle.
+        merged = per_user.join(stored, keys, "left").select(
+            *keys,
+            (F.col("new_visits") + or_zero("visits")).alias("visits"),
+            F.least("new_first", F.when(present("visits"), first)).alias("first"),
+            F.greatest("new_last", "last_visit_at").alias("last_visit_at"),
         )
-        self.visitors.upsert(merged, batch)
+        has_returned = (F.col("visits") > 1).alias("has_returned")
+        self.visitors.upsert(merged.select("*", "first.*", has_returned), batch)
 
     def result(self) -> DataFrame:
         return self.visitors.read().drop("first_visit_id", "user_bucket")

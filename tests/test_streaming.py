@@ -13,10 +13,10 @@ from footcast.plans.forecasts import prepare_model
 from footcast.schemas import VISITS
 from footcast.sources.feature_store import read_features
 from footcast.sources.incremental import KeyedTable
-from footcast.sources.storage import MissingOutputError
+from footcast.sources.storage import MissingOutputError, materialize
 from footcast.sources.tables import read_table, read_tables, table_path
 from footcast.streaming.demand import DailyDemand, ForecastErrors, WeeklyVisits
-from footcast.streaming.job import replay_table, watch_folder
+from footcast.streaming.job import among_values_of, replay_table, watch_folder
 from footcast.streaming.scoring import RequestScoring
 from footcast.streaming.visits import VisitIngest, VisitLedger, VisitorState
 from footcast.streaming.weather import WeeklyWeather
@@ -193,3 +193,50 @@ def test_stored_visitors_are_shuffled_once_per_batch(spark, tmp_path, no_broadca
         job.store(job.transform(again.withColumn("user_id", F.col("user_id") - users)), 1)
     assert dict(job.result().groupBy("visits").count().collect()) == {1: users - 5000, 2: 5000}
     assert work["shuffled"] < 1.5 * users
+
+
+def test_a_batch_of_visitors_is_read_twice_and_read_back_once(spark, tmp_path):
+    job, visits = VisitorState(spark, str(tmp_path)), 200_000
+    arrivals = materialize(numbered_visits(spark, 0, visits).coalesce(2))
+    with measured_work(spark) as work:
+        job.store(job.transform(arrivals), 0)
+    assert job.result().count() == visits
+    assert work["read"] < 3.5 * visits
+
+
+def test_a_value_in_the_last_row_only_is_still_listed(spark):
+    rows = spark.range(1000).select(F.expr("IF(id = 999, 2, id % 2)").alias("bucket"))
+    buckets = spark.range(4).toDF("bucket")
+    for possible in (None, 3, 4):
+        listed = buckets.where(among_values_of(rows, "bucket", possible))
+        assert_same_rows(listed, [(0,), (1,), (2,)])
+
+
+@pytest.mark.parametrize(
+    "kind, sql",
+    [
+        (VisitIngest, streams_sql.STREAM_VISIT_INGEST),
+        (VisitorState, streams_sql.STREAM_VISITOR_STATE),
+    ],
+    ids=["ingest", "visitors"],
+)
+def test_odd_and_empty_batches_add_up_to_the_whole_log(spark, tmp_path, kind, sql):
+    # Made up for the test: late first visits, a tie across batches, nulls and copies.
+    repeated, undated = visit("2023-02-01", user_id=1), visit(None, user_id=4)
+    batches = [
+        [repeated, repeated, undated, visit(user_id=2, visit_id="b"), visit(user_id=3, city=None)],
+        [],
+        [repeated, undated],
+        [
+            visit("2000-01-01", user_id=1, city=None, landmark_id=None),
+            visit(user_id=2, visit_id="B", city="Bree", party_size=None),
+            visit("2023-03-01", user_id=3),
+            visit(user_id=4),
+            visit(user_id=None),
+        ],
+    ]
+    job = kind(spark, str(tmp_path / "job"))
+    for batch, visits in enumerate(batches):
+        job.store(job.transform(table(spark, "visits", visits)), batch)
+    data_dir = write_data_dir(tmp_path / "data", visits=sum(batches, []))
+    assert_matches_sql(job.result(), data_dir, sql)
