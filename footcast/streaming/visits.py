stream_visit_ingest: sort a batch with only the stored ids it may repeat

Symptom: Shuffle grew faster than the input once batches held days that were already stored.
Evidence: Every stored id of those days was shuffled and sorted again with each batch. On a 0.37 GB log, the last batch of 3.1 million visits moved 11.1 million rows.
Fix: When stored ids are many, first match them to the batch by hash, and pass on only the candidates through a filter of at most 2^20 hash slots. Whole ids still decide what is a copy.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 920 -> 769 s, shuffle 4.30 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 8.21 -> 6.84 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 4187 -> 2958 s, shuffle 26.95 -> 22.91 GB, spill 0.00 -> 0.00 GB, read 50.35 -> 42.09 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 989 -> 728 s, shuffle 4.40 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 8.33 -> 6.97 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -8,6 +8,7 @@ and so share their day, which means that only the days in the batch have to be r
 import math
 from collections import Counter
 from collections.abc import Collection, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -23,12 +24,13 @@ from footcast.operators.cleaning import lacks_key
 from footcast.schemas import BOOLEAN, DATE, INT, LOCAL_TIME, LONG, STRING, VISITS, schema_of
 from footcast.session import concurrently
 from footcast.sources.incremental import KeyedTable
-from footcast.sources.storage import child, matching_paths
+from footcast.sources.storage import child, matching_paths, materialize, scratch_space
 from footcast.sources.tables import read_partitions
 from footcast.streaming.job import StreamJob, among_values_of
 
 _USER_BUCKETS = 1024
 _ID_BUCKETS = 32
+_ID_SLOTS = 1 << 20
 _TASK_ROWS = 250_000
 _FILE_ORDER = ("visit_month", "batch", "visit_date")
 _SIGHTINGS = schema_of(
@@ -67,6 +69,28 @@ def _daily_sizes(visits: DataFrame) -> list[Row]:
     return _with_month(days).collect()
 
 
+def _monthly_sizes(ids: DataFrame) -> Counter[str]:
+    return Counter(dict(ids.groupBy("visit_month").count().collect()))
+
+
+def _maybe_repeated(seen: DataFrame, arrivals: DataFrame, tasks: int) -> DataFrame:
+    """The ``seen`` ids that are among the ``arrivals``, and some that only share their hash slots.
+
+    Only hashes are shuffled, and a task holds just its share of the arriving ones. The slots of the
+    hashes on both sides are then broadcast: at most 2^20, however many visits are repeated.
+    """
+    id_hash = F.xxhash64("visit_id")
+    stored, arriving = (
+        rows.where(present("visit_id")).select(id_hash.alias("_hash")).repartition(tasks, "_hash")
+        for rows in (seen, arrivals)
+    )
+    shared = stored.join(arriving.hint("shuffle_hash"), "_hash", "left_semi")
+    slots = shared.select(F.pmod("_hash", F.lit(_ID_SLOTS)).alias("_slot")).distinct()
+    in_slot = F.pmod(id_hash, F.lit(_ID_SLOTS)) == F.col("_slot")
+    ids = seen.select("visit_id", "visit_date", "visit_month")
+    return ids.join(F.broadcast(slots), in_slot, "left_semi")
+
+
 def _deal_by_month(rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     """Shuffle visits into tasks of equal size, numbered in ``_task``, keeping copies together.
 
@@ -125,12 +149,16 @@ class VisitLedger:
     Its files are sorted by ``visit_date``, so a scan for some days skips the rest of their months.
     The ids of every ``compact_after`` batches are gathered in a hidden folder, and later batches
     are checked against those few files instead.
+
+    With ``match_hashes``, a batch whose days already hold many visits first finds the stored ids
+    that it may repeat, so that only those are sorted with it. That costs another scan of the ids.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     compact_after: int = 32
+    match_hashes: bool = False
 
     def _read(self, path: str, months: Collection[str] | None, batches: range | None) -> DataFrame:
         folders = matching_paths(self.spark, child(path, "visit_month=*"))
@@ -170,12 +198,19 @@ class VisitLedger:
         months, dates = set(sizes), [day.visit_date for day in days if day.visit_date]
         on_those_days = F.col("visit_date").isin(dates) | F.isnull("visit_date")
         seen = self._seen_before(batch, months).where(on_those_days)
-        if any(day.most_copies > _TASK_ROWS for day in days):
-            # One visit's copies could swamp their task, so they are merged where they are read.
-            arrivals = arrivals.distinct()
-        if months:
-            sizes.update(dict(seen.groupBy("visit_month").count().collect()))
-            _write_batch(_first_deliveries(_with_month(arrivals), seen, sizes, batch), self.path)
+        seen_sizes = _monthly_sizes(seen)
+        with ExitStack() as cleanup:
+            if any(day.most_copies > _TASK_ROWS for day in days):
+                # One visit's copies could swamp their task, so they are merged where they are read.
+                arrivals = arrivals.distinct()
+            elif self.match_hashes and seen_sizes.total() > max(sizes.total() / 2, _TASK_ROWS):
+                tasks = math.ceil((sizes + seen_sizes).total() / _TASK_ROWS)
+                scratch = cleanup.enter_context(scratch_space(self.spark))
+                seen = materialize(_maybe_repeated(seen, arrivals, tasks), scratch)
+                seen_sizes = _monthly_sizes(seen)
+            if months:
+                unseen = _first_deliveries(_with_month(arrivals), seen, sizes + seen_sizes, batch)
+                _write_batch(unseen, self.path)
         return self._read(self.path, months, range(batch, batch + 1))
 
 
@@ -184,7 +219,7 @@ class VisitIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.accepted = VisitLedger(spark, child(folder, "accepted"), VISITS)
+        self.accepted = VisitLedger(spark, child(folder, "accepted"), VISITS, match_hashes=True)
         self.quarantine = VisitLedger(spark, child(folder, "quarantine"), VISITS)
 
     def store(self, rows: DataFrame, batch: int) -> None:

@@ -240,3 +240,35 @@ def test_odd_and_empty_batches_add_up_to_the_whole_log(spark, tmp_path, kind, sq
         job.store(job.transform(table(spark, "visits", visits)), batch)
     data_dir = write_data_dir(tmp_path / "data", visits=sum(batches, []))
     assert_matches_sql(job.result(), data_dir, sql)
+
+
+def test_a_batch_is_sorted_with_only_the_stored_ids_it_may_repeat(spark, tmp_path):
+    def visits(first, end):
+        return numbered_visits(spark, first, end).withColumn("visit_id", F.md5("visit_id"))
+
+    job, stored = VisitIngest(spark, str(tmp_path)), 300_000
+    job.store(visits(0, stored), 0)
+    with measured_work(spark) as work:
+        job.store(visits(stored - 500, stored + 500), 1)
+    assert dict(job.accepted.read().groupBy("batch").count().collect()) == {0: stored, 1: 500}
+    assert work["shuffled_bytes"] < 16 * stored
+
+
+@pytest.mark.parametrize("slots", [1, 1 << 20], ids=["all ids collide", "usual slots"])
+def test_matching_hashes_first_stores_the_same_visits(spark, tmp_path, monkeypatch, slots):
+    monkeypatch.setattr("footcast.streaming.visits._TASK_ROWS", 5)
+    monkeypatch.setattr("footcast.streaming.visits._ID_SLOTS", slots)
+    # Made up for the test: missing ids and times, and copies within and across batches.
+    known, unnamed = [*weekly_series([8]), visit(None), visit(visit_id="")], visit(visit_id=None)
+    new, last = [visit(), visit(None), visit("2023-02-01")], visit()
+    deliveries = [
+        (0, [*known, unnamed], [*known, unnamed]),
+        (1, [*known[5:], *new, *new, unnamed, unnamed], [*new, unnamed]),
+        (2, [known[0], new[0], last], [last]),
+        (2, [known[0], new[0], last], [last]),
+        (3, [unnamed], [unnamed]),
+    ]
+    ledger = VisitLedger(spark, str(tmp_path), VISITS, compact_after=2, match_hashes=True)
+    for batch, arrivals, unseen in deliveries:
+        stored = ledger.append_unseen(table(spark, "visits", arrivals), batch)
+        assert_same_rows(stored.select(*VISITS.names), table(spark, "visits", unseen))

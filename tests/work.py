@@ -15,6 +15,7 @@ def measured_work(spark):
 
     ``broadcasts`` counts the plans that send a table to every task.
     ``most_read`` is the number of records that the largest task read.
+    ``shuffled_bytes`` is the compressed size of the shuffled records.
     """
     context, work = spark.sparkContext._jsc.sc(), Counter()
     settings = context.getConf()
@@ -44,3 +45,4 @@ def measured_work(spark):
                 work["read"] += read
                 work["most_read"] = max(work["most_read"], read)
                 work["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                work["shuffled_bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
