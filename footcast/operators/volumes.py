daily_peak_occupancy: fit a comment to the line length

Symptom: One comment was longer than the project's 100 columns.
Evidence: It had 101.
Fix: Drop a word.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 927 -> 753 s, shuffle 8.45 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4390 -> 2599 s, shuffle 52.01 -> 22.71 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 5.28 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 914 -> 592 s, shuffle 8.40 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -108,7 +108,7 @@ def _movements(visits: DataFrame) -> DataFrame:
     return (
         distinct_visits(timed, *_PLACED, "party_size", "session_duration_sec")
         .withColumn("period", F.explode(periods))
-        # A task holds both steps of the sum and then a sort, so it gets a quarter of the usual rows.
+        # A task holds both steps of the sum and a sort, so it gets a quarter of the usual rows.
         .repartition(4 * tasks, *SERIES, "period")
         .select(*SERIES, "period", F.inline(in_and_out))
         .where(_period(F.col("instant"), tasks) == F.col("period"))
